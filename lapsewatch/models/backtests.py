@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.rules import FEATURES, HORIZON, MODEL_NAMES
+from lapsewatch.functions.rules import HORIZON, MODEL_NAMES
 from lapsewatch.models.classifier import ChurnModel, Evaluation, concurrently, evaluate_scores
 from lapsewatch.models.examples import Examples, Split, SplitError
 from lapsewatch.models.families import Recipe
@@ -81,7 +81,9 @@ def leak_free_backtest(
         return name, train.census.n_rows, train.census.n_churned, last_day, test.census.n_rows, result.roc_auc
 
     rows = concurrently(row_for, [("all_history", checkpoint), ("closed_labels", first_open_day)])
-    schema = "variant string, n_train bigint, n_train_churned bigint, last_train_day date, n_test bigint, roc_auc double"
+    schema = (
+        "variant string, n_train bigint, n_train_churned bigint, last_train_day date, n_test bigint, roc_auc double"
+    )
     return small_table(features.sparkSession, rows, schema)
 
 

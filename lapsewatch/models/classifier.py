@@ -7,24 +7,26 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.rules import predicted_class
-from lapsewatch.models.examples import Examples
+from lapsewatch.models.examples import Census, Examples
 from lapsewatch.models.families import Recipe
+from lapsewatch.models.newton import LogisticScorer, finish
 from lapsewatch.operators import metrics
+from lapsewatch.sources.scratch import pin_partitions
 
 Task = TypeVar("Task")
 Result = TypeVar("Result")
 
 _CONCURRENT_FITS = 6
-_LEAST_ROWS_PER_TASK = 20_000
+_LEAST_WORK_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 2_000_000
-_PIECES_PER_EXAMPLE = 8
+_PIECES_OF_THE_WHOLE = 10_000
 
 
 class Evaluation(NamedTuple):
@@ -53,9 +55,8 @@ class ChurnModel:
     def fit(cls, recipe: Recipe, train: Examples) -> Self:
         """Fit on all of `train`. Raises `SplitError` if it is empty or has one class."""
         train.require_both_labels("training")
-        assembler = VectorAssembler(inputCols=list(train.feature_names), outputCol="features")
-        classifier = recipe.estimator(train.census).fit(assembler.transform(_training_rows(recipe, train)))
-        return cls(PipelineModel([assembler, classifier]))
+        fit_stages = _fit_logistic if recipe.model_name == "logistic_regression" else _fit_trees
+        return cls(PipelineModel(fit_stages(recipe, train)))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -70,15 +71,16 @@ class ChurnModel:
         return self.pipeline.stages[0].getInputCols()
 
     @property
-    def classifier(self):
-        """The MLlib model, for its coefficients or trees."""
+    def classifier(self) -> Transformer:
+        """The last stage, for its coefficients or trees."""
         return self.pipeline.stages[-1]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the churn probability `pred_proba` and the class `pred_class`, in one pass and without a shuffle."""
-        probability = vector_to_array(F.col("probability"))[1]
-        scored = self.pipeline.transform(rows).select(*rows.columns, probability.alias("pred_proba"))
-        return scored.withColumn("pred_class", predicted_class(F.col("pred_proba")))
+        scored = self.pipeline.transform(rows)
+        if not isinstance(self.classifier, LogisticScorer):
+            scored = scored.withColumn("pred_proba", vector_to_array(F.col("probability"))[1])
+        return scored.select(*rows.columns, "pred_proba", predicted_class(F.col("pred_proba")).alias("pred_class"))
 
     def evaluate(self, test: Examples) -> Evaluation:
         return evaluate_scores(self.score(test.rows), "pred_proba")
@@ -93,27 +95,52 @@ def evaluate_scores(example_rows: DataFrame, score: str) -> Evaluation:
 def concurrently(work: Callable[[Task], Result], tasks: Iterable[Task]) -> list[Result]:
     """Run independent fits side by side. A fit is a long chain of short jobs, which alone leaves a cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(work), task) for task in tasks]
+        futures = [pool.submit(inheritable_thread_target(SparkSession.active())(work), task) for task in tasks]
         return [future.result() for future in futures]
 
 
-def for_iteration(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Lay out about `n_rows` rows for an algorithm that passes over them many times.
+def for_iteration(rows: DataFrame, n_rows: int, work_per_row: int = 1) -> DataFrame:
+    """Lay out at most `n_rows` rows for an algorithm that passes over them many times, and checkpoint them.
 
     Tasks are neither so small that scheduling dominates nor too large to cache. Placement and order depend only on
-    the values, so a seeded fit comes out the same on every run, also when lost partitions are computed again.
+    the values, so a seeded fit comes out the same on every run.
     """
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _LEAST_ROWS_PER_TASK)
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows * work_per_row // _LEAST_WORK_PER_TASK)
     tasks = max(1, busy, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(rows.columns)
+    return pin_partitions(rows.repartition(tasks, *rows.columns).sortWithinPartitions(rows.columns))
 
 
-def _training_rows(recipe: Recipe, train: Examples) -> DataFrame:
-    rows = train.rows.groupBy(*dict.fromkeys(train.feature_names), "label").agg(F.sum("weight").alias("weight"))
+def _fit_logistic(recipe: Recipe, train: Examples) -> list[Transformer]:
+    inputs = list(train.feature_names)
+    rows = _training_rows(train.rows, inputs, recipe, train.census)
+    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+    return [finish(recipe.estimator(train.census).fit(vectors), rows, inputs, keep_limit="maxIter" in recipe.chosen)]
+
+
+def _fit_trees(recipe: Recipe, train: Examples) -> list[Transformer]:
+    """Trees only ever see quantile bins of the features.
+
+    Making the bins up front lets all rows that share theirs merge, after which the size of a fit has a bound that
+    does not depend on the size of the log.
+    """
+    estimator = recipe.estimator(train.census)
+    cuts = train.quantiles(estimator.getMaxBins())
+    edges = [[-math.inf, *(math.nextafter(cut, math.inf) for cut in values), math.inf] for values in cuts.values()]
+    bins = [f"{name}_bin" for name in cuts]
+    binning = Bucketizer(splitsArray=edges, inputCols=list(cuts), outputCols=bins)
+    assembler = VectorAssembler(inputCols=bins, outputCol="features")
+    rows = _training_rows(binning.transform(train.rows), bins, recipe, train.census)
+    return [binning, assembler, estimator.fit(assembler.transform(rows))]
+
+
+def _training_rows(rows: DataFrame, inputs: list[str], recipe: Recipe, census: Census) -> DataFrame:
+    # Without their metadata, bins are treated as ordered numbers instead of as categories.
+    ordered = [F.col(name).alias(name, metadata={"ordered": True}) for name in inputs]
+    merged = rows.groupBy(*ordered, "label").agg(F.sum("weight").alias("weight"))
     if recipe.resamples_rows:
-        # A draw takes or leaves a merged row whole. In several pieces, a common value is never missing from a tree.
-        pieces = F.least("weight", F.lit(_PIECES_PER_EXAMPLE)).cast("int")
-        rows = rows.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
-    stayed, churned = recipe.class_weights(train.census)
+        # A draw takes or leaves a merged row whole. Cut into pieces, common values are never missing from a tree.
+        pieces = F.least("weight", F.ceil(F.col("weight") * _PIECES_OF_THE_WHOLE / census.n_rows)).cast("int")
+        merged = merged.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
+    stayed, churned = recipe.class_weights(census)
     weight = F.col("weight") * F.when(F.col("label") == 1, churned).otherwise(stayed)
-    return for_iteration(rows.withColumn("weight", weight), train.census.n_stored)
+    return for_iteration(merged.withColumn("weight", weight), census.n_stored, recipe.trees_per_pass)

@@ -17,6 +17,8 @@ from pyspark.sql.types import NumericType
 
 from lapsewatch.functions.numbers import sum_if
 from lapsewatch.functions.rules import FEATURES, TARGET
+from lapsewatch.operators.diagnostics import feature_values
+from lapsewatch.operators.ordering import running_totals
 from lapsewatch.sources.scratch import materialize
 
 
@@ -56,10 +58,11 @@ class Examples:
         A merged row keeps the latest `day` of those it stands for.
         """
         require_columns(features, feature_names, target)
-        merged = features.groupBy(*by, *dict.fromkeys(feature_names), F.col(target).cast("int").alias("label")).agg(
+        names = tuple(dict.fromkeys(feature_names))
+        merged = features.groupBy(*by, *names, F.col(target).cast("int").alias("label")).agg(
             F.count("*").alias("weight"), F.max("day").alias("day")
         )
-        return cls(materialize(merged), tuple(feature_names))
+        return cls(materialize(merged), names)
 
     @classmethod
     def around(
@@ -80,7 +83,7 @@ class Examples:
 
     def using(self, feature_names: Iterable[str]) -> Self:
         """The same examples with only some of their features."""
-        return type(self)(self.rows, tuple(feature_names))
+        return type(self)(self.rows, tuple(dict.fromkeys(feature_names)))
 
     def split(self, checkpoint: date) -> "Split":
         """Train on the days before the checkpoint and test on the checkpoint itself."""
@@ -89,7 +92,21 @@ class Examples:
     @cached_property
     def census(self) -> Census:
         label = F.col("label")
-        return Census(*self.rows.agg(sum_if(label.isNotNull(), "weight"), sum_if(label == 1, "weight"), F.count("*")).first())
+        counts = self.rows.agg(sum_if(label.isNotNull(), "weight"), sum_if(label == 1, "weight"), F.count("*"))
+        return Census(*counts.first())
+
+    def quantiles(self, parts: int) -> dict[str, list[float]]:
+        """For each feature, the values that cut its rows into equal parts: exact, ascending and without repeats."""
+        names = self.feature_names
+        value_counts = (
+            feature_values(self.rows, ["weight"], names).groupBy("feature", "value").agg(F.sum("weight").alias("n"))
+        )
+        cuts = (
+            running_totals(value_counts, ["feature"], ["value"], ["n"])
+            .where(f"least(n_through * {parts:d} div n_total, {parts:d} - 1) > (n_through - n) * {parts:d} div n_total")
+            .collect()
+        )
+        return {name: sorted(cut.value for cut in cuts if cut.feature == name) for name in names}
 
     def require_both_labels(self, role: str) -> Self:
         """Raise `SplitError` unless there are churners and stayers. `role` names the set in the message."""

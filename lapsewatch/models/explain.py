@@ -8,19 +8,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch.models.classifier import ChurnModel
 from lapsewatch.models.examples import Examples
-from lapsewatch.operators.diagnostics import feature_values
-from lapsewatch.operators.ordering import running_totals
 
 
 def typical_stayer(train: Examples) -> dict[str, float]:
     """The median of each feature over the training rows after which the learner kept studying."""
-    value_counts = (
-        feature_values(train.rows.where(F.col("label") == 0), ["weight"], train.feature_names)
-        .groupBy("feature", "value")
-        .agg(F.sum("weight").alias("n"))
-    )
-    upper_half = running_totals(value_counts, ["feature"], ["value"], ["n"]).where("2 * n_through >= n_total")
-    return dict(upper_half.groupBy("feature").agg(F.min("value")).collect())
+    return {name: median for name, (median,) in train.where(F.col("label") == 0).quantiles(2).items()}
 
 
 def explain_risk(model: ChurnModel, learners: DataFrame, baseline: Mapping[str, float]) -> DataFrame:
@@ -62,5 +54,6 @@ def explain_risk(model: ChurnModel, learners: DataFrame, baseline: Mapping[str,
             *(contribution(place).alias(f"from_{name}") for place, name in enumerate(names)),
         )
     )
-    largest = F.array_max(F.array([F.struct(F.col(f"from_{name}").alias("part"), F.lit(name).alias("name")) for name in names]))
+    parts = [F.struct(F.col(f"from_{name}").alias("part"), F.lit(name).alias("name")) for name in names]
+    largest = F.array_max(F.array(parts))
     return explained.withColumn("main_reason", F.when(largest["part"] > 0, largest["name"]))

@@ -93,7 +93,7 @@ class _Family:
 _FAMILIES = {
     "boosted_trees": _Family(
         GBTClassifier,
-        {"seed": SEED, "maxIter": 10, "maxDepth": 5, "stepSize": 0.3, "maxBins": 64},
+        {"seed": SEED, "maxIter": 10, "maxDepth": 5, "stepSize": 0.3},
         (
             *_TREES,
             (("iterations", "n_estimators", "num_trees"), "maxIter", _whole(1)),
@@ -104,7 +104,7 @@ _FAMILIES = {
     ),
     "logistic_regression": _Family(
         LogisticRegression,
-        {"C": 1.0, "penalty": "l2", "maxIter": 300, "tol": 1e-12, "standardization": False, "family": "binomial"},
+        {"C": 1.0, "penalty": "l2", "standardization": False, "family": "binomial"},
         (
             (("C",), "C", _positive()),
             (("penalty",), "penalty", _one_of(l2="l2", l1="l1", elasticnet="elasticnet", none="none")),
@@ -138,8 +138,12 @@ class Recipe:
         self.model_name = model_name
         self.params = dict(params or {})
         self._family = _FAMILIES[model_name]
-        given = (self._translate(*item) for item in self.params.items() if item[1] is not None and item[0] not in IGNORED)
-        self._settings = {**self._family.defaults, **dict(given)}
+        self.chosen = dict(
+            self._translate(name, value)
+            for name, value in self.params.items()
+            if value is not None and name not in IGNORED
+        )
+        self._settings = {**self._family.defaults, **self.chosen}
 
     @property
     def resamples_rows(self) -> bool:
@@ -147,6 +151,11 @@ class Recipe:
         bootstraps = self.model_name == "random_forest" and self._settings.get("bootstrap", True)
         return bootstraps or self._settings.get("subsamplingRate", 1.0) < 1.0
 
+    @property
+    def trees_per_pass(self) -> int:
+        """How many trees grow in one pass over the rows."""
+        return self._settings.get("numTrees", 1)
+
     def class_weights(self, census: Census) -> tuple[float, float]:
         """The weight of a row labelled 0 and of a row labelled 1."""
         weights = self._settings.get("class_weights", (1.0, 1.0))

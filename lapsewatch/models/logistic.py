@@ -14,6 +14,7 @@ from lapsewatch.models.backtests import backtest
 from lapsewatch.models.classifier import ChurnModel, Evaluation, concurrently
 from lapsewatch.models.examples import Examples, Split
 from lapsewatch.models.families import Recipe
+from lapsewatch.models.newton import log_loss
 from lapsewatch.sources.literals import small_table
 
 LOGISTIC = Recipe("logistic_regression")
@@ -21,13 +22,8 @@ LOGISTIC = Recipe("logistic_regression")
 
 def objective(model: ChurnModel, train: Examples) -> float:
     """The objective at a fitted logistic model's coefficients."""
-    weights = model.classifier.coefficients.toArray().tolist()
-    margin = model.classifier.intercept + sum(F.col(name) * weight for name, weight in zip(model.feature_names, weights))
-    against = F.when(F.col("label") == 1, -margin).otherwise(margin)
-    # log(1 + e^x), in a form that does not overflow for accounts with extreme features.
-    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-    (total,) = train.rows.agg(F.sum(F.col("weight") * loss)).first()
-    return total + sum(weight**2 for weight in weights) / 2
+    (loss,) = train.rows.agg(F.sum(F.col("weight") * log_loss(model.classifier.margin()))).first()
+    return loss + sum(weight**2 for weight in model.classifier.coefficients) / 2
 
 
 def coefficients(features: DataFrame, checkpoint: date, feature_names: Sequence[str] = FEATURES) -> DataFrame:
@@ -35,7 +31,7 @@ def coefficients(features: DataFrame, checkpoint: date, feature_names: Sequence[
     train = Examples.of(features.where(F.col("day") < checkpoint), feature_names)
     model = ChurnModel.fit(LOGISTIC, train)
     fitted = model.classifier
-    row = (train.census.n_rows, fitted.intercept, *fitted.coefficients.toArray().tolist(), objective(model, train))
+    row = (train.census.n_rows, fitted.intercept, *fitted.coefficients, objective(model, train))
     weights = ", ".join(f"w_{name} double" for name in feature_names)
     return small_table(features.sparkSession, [row], f"n_train bigint, intercept double, {weights}, objective double")
 

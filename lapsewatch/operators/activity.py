@@ -1,20 +1,25 @@
 """From raw submissions to clean activity, and from activity to counts per learner and day."""
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import is_dated_from, utc_day
 from lapsewatch.functions.numbers import nan_to_null
 from lapsewatch.functions.rules import is_solved, weighted_score
+from lapsewatch.sources.literals import small_table
 
 Admins = DataFrame | Iterable[int]
 
 ACTIVITY_COLUMNS = ("submission_id", "step_id", "user_id", "day", "status", "score", "step_cost")
 COUNTS = ("n_submits", "n_tasks", "n_solved_tasks")
 
+MOST_STEPS_IN_A_BITMAP = 1000
+_BITS_PER_WORD = 63
+
 
 def join_step_cost(submissions: DataFrame, course_structure: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Attach each step's cost, and the structure columns named in `carry`.
@@ -70,25 +75,58 @@ def of_learners(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("user_id").isNotNull())
 
 
-def daily_counts(activity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Submissions, attempted steps and solved steps per user and day.
+def daily_counts(activity: DataFrame, course_structure: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Submissions, attempted steps and solved steps per user and day, all exact.
 
     Activity without a user is counted under a null `user_id`, because it still makes its day an observed one.
-    Grouping by step first spreads a heavy account over all tasks, and turns both distinct counts into plain ones.
+    This is the only stage of most jobs that sees every submission. `course_structure`, the one that `activity` was
+    cleaned with, decides how the distinct steps are counted.
     """
-    steps = activity.groupBy(*by, "user_id", "day", "step_id").agg(
+    listed = course_structure.select("step_id").dropna().take(MOST_STEPS_IN_A_BITMAP + 1)
+    if 0 < len(listed) <= MOST_STEPS_IN_A_BITMAP:
+        return _count_with_bitmaps(activity, [*by, "user_id", "day"], sorted({row.step_id for row in listed}))
+    return _count_by_step(activity, [*by, "user_id", "day"])
+
+
+def _count_with_bitmaps(activity: DataFrame, keys: Sequence[str], step_ids: Sequence[int]) -> DataFrame:
+    """With one bit per step, a learner-day is merged into a single row before the only shuffle."""
+    words = [f"word_{number}" for number in range(math.ceil(len(step_ids) / _BITS_PER_WORD))]
+    bits = [[step_id] + [0] * len(words) for step_id in step_ids]
+    for place, row in enumerate(bits):
+        word, bit = divmod(place, _BITS_PER_WORD)
+        row[1 + word] = 1 << bit
+    step_bits = small_table(activity.sparkSession, bits, ", ".join(f"{name} bigint" for name in ("step_id", *words)))
+
+    def distinct_steps(mask: Column) -> Column:
+        return sum(F.bit_count(F.bit_or(mask.bitwiseAND(F.col(word)))) for word in words).cast("bigint")
+
+    return (
+        activity.withColumn("if_solved", -is_solved().cast("bigint"))
+        .join(F.broadcast(step_bits), "step_id")
+        .groupBy(*keys)
+        .agg(
+            F.count("submission_id").alias("n_submits"),
+            distinct_steps(F.lit(-1)).alias("n_tasks"),
+            distinct_steps(F.col("if_solved")).alias("n_solved_tasks"),
+        )
+    )
+
+
+def _count_by_step(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For any number of steps: grouping by step first turns both distinct counts into plain ones."""
+    steps = activity.groupBy(*keys, "step_id").agg(
         F.count("submission_id").alias("n_submits"), F.max(is_solved()).alias("solved")
     )
-    return steps.groupBy(*by, "user_id", "day").agg(
+    return steps.groupBy(*keys).agg(
         F.sum("n_submits").alias("n_submits"),
         F.count("*").alias("n_tasks"),
         F.count_if("solved").alias("n_solved_tasks"),
     )
 
 
-def daily_stats(activity: DataFrame) -> DataFrame:
+def daily_stats(activity: DataFrame, course_structure: DataFrame) -> DataFrame:
     """`daily_counts` of the learners: one row for every day on which a learner was active."""
-    return daily_counts(of_learners(activity))
+    return daily_counts(of_learners(activity), course_structure)
 
 
 def daily_submits(activity: DataFrame) -> DataFrame:

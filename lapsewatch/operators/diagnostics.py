@@ -126,9 +126,10 @@ def feature_drift(features: DataFrame, checkpoint: date) -> DataFrame:
     right at one of those values or just below it. Only those points are compared.
     """
     is_training = F.col("day") < checkpoint
-    periods = features.withColumn("day", F.greatest("day", F.date_sub(F.lit(checkpoint), 1)))
+    training_as_one_day = F.greatest("day", F.date_sub(F.lit(checkpoint), 1)).alias("day")
+    cells = features.groupBy(training_as_one_day, *FEATURES).count()
     value_counts = materialize(
-        feature_values(periods, ["day"]).groupBy("day", "feature", "value").agg(F.count("*").alias("n"))
+        feature_values(cells, ["day", "count"]).groupBy("day", "feature", "value").agg(F.sum("count").alias("n"))
     )
     every_value = (
         value_counts.groupBy("feature", "value")

@@ -130,9 +130,10 @@ def study_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
     # Each row names a submission and a step. Listing both in one column takes the distinct counts in one shuffle.
     is_step = F.col("is_step")
+    member = F.when(is_step, F.col("step_id")).otherwise(F.col("submission_id"))
     members = (
         placed.withColumn("is_step", F.explode(F.lit([False, True])))
-        .groupBy("user_id", "start_time", "is_step", F.when(is_step, F.col("step_id")).otherwise(F.col("submission_id")))
+        .groupBy("user_id", "start_time", "is_step", member)
         .agg(F.max("last_time").alias("last_time"), F.max("solved").alias("solved"))
     )
     return members.groupBy("user_id", "start_time").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import SECONDS_PER_DAY, is_dated_from, utc_day
-from lapsewatch.functions.numbers import sum_if
+from lapsewatch.functions.numbers import nan_to_null, sum_if
 from lapsewatch.functions.rules import HORIZON, is_probability, is_solved
 from lapsewatch.operators.activity import COUNTS
 from lapsewatch.operators.calendar import observed_days
@@ -45,6 +45,19 @@ def verdict_counts(judged: DataFrame) -> DataFrame:
     )
 
 
+def newest_versions(submissions: DataFrame) -> DataFrame:
+    """Each submission once, as its latest export has it, nulls included, with the time of its first export."""
+    return (
+        submissions.withColumn("score", nan_to_null(F.col("score")))
+        .groupBy("submission_id")
+        .agg(
+            F.max_by(F.struct(submissions.drop("submission_id").columns), "exported_at").alias("newest"),
+            F.min("exported_at").alias("first_exported_at"),
+        )
+        .select("submission_id", "newest.*", "first_exported_at")
+    )
+
+
 def export_lateness(submissions: DataFrame, first_course_day: date) -> DataFrame:
     """How long each day's submissions took to be exported for the first time, with exact percentiles."""
     time = F.col("submission_time")

@@ -84,7 +84,8 @@ def recency_counts(daily: DataFrame) -> DataFrame:
 
 
 def _learner_days(daily: DataFrame, calendar: DataFrame, by: Sequence[str], horizons: Sequence[int]) -> DataFrame:
-    stretches = _stretches(with_quiet_gaps(daily, calendar, by), by, horizons)
+    by_learner = of_learners(daily).repartition(*by, "user_id")
+    stretches = _stretches(with_quiet_gaps(by_learner, calendar, by), by, horizons)
     labels = {f"target_{horizon}d": _label(horizon) for horizon in horizons}
     return each_day(stretches, "start", "end", calendar, by).withColumns({"days_offline": days_offline(), **labels})
 

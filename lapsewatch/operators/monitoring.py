@@ -158,8 +158,9 @@ def bootstrap_auc_interval(
             }
         )
 
+    block_no = F.expr(f"(n_through - 1) div {block_size:d}").alias("block_no")
     blocks = (
-        ranked.select("model_name", F.expr(f"(n_through - 1) div {block_size:d}").alias("block_no"), "score", "churned", "stayed")
+        ranked.select("model_name", block_no, "score", "churned", "stayed")
         .groupBy("model_name", "block_no")
         .applyInPandas(
             resample_block,

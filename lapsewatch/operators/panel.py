@@ -20,27 +20,25 @@ def learner_day_grid(daily: DataFrame) -> DataFrame:
     return first_days(daily).select("user_id", F.explode(observed_days(daily)).alias("day"), "first_day")
 
 
-def spread_over_calendar(daily: DataFrame) -> DataFrame:
+def spread_over_calendar(daily: DataFrame, ordered: bool = False) -> DataFrame:
     """Each learner on every observed day from their first, with the day's counts, or nulls if they were inactive.
 
-    Every active day is extended over the silence after it. The long table is never shuffled or joined to itself.
+    Every active day is extended over the silence after it, so only active days are shuffled. That holds even when
+    the result is `ordered` by learner and day: learners are then dealt out in ranges, and each range sorts itself.
     """
     calendar = observed_calendar(daily)
-    gaps = with_quiet_gaps(daily, calendar).select("user_id", *COUNTS, F.col("day_no").alias("start"), "quiet_through")
-    active = F.col("day_no") == F.col("start")
-    return each_day(gaps, "start", "quiet_through", calendar).select(
-        "user_id", "day", *(F.when(active, F.col(count)).alias(count) for count in COUNTS)
+    active_days = of_learners(daily).repartitionByRange("user_id") if ordered else daily
+    gaps = with_quiet_gaps(active_days, calendar).drop("day").withColumnRenamed("day_no", "start")
+    is_active = F.col("day_no") == F.col("start")
+    panel = each_day(gaps, "start", "quiet_through", calendar).select(
+        "user_id", "day", *(F.when(is_active, F.col(count)).alias(count) for count in COUNTS)
     )
+    return panel.orderBy("user_id", "day") if ordered else panel
 
 
-def user_day_panel(daily: DataFrame) -> DataFrame:
+def user_day_panel(daily: DataFrame, ordered: bool = False) -> DataFrame:
     """The panel of `daily_counts`: zeros on inactive days, from each learner's first day to the last observed one."""
-    return spread_over_calendar(daily).fillna(0, subset=list(COUNTS))
-
-
-def ordered_panel(daily: DataFrame) -> DataFrame:
-    """`user_day_panel` by learner, then day. Only the active days are shuffled; the long table is sorted in place."""
-    return user_day_panel(daily.repartitionByRange("user_id")).orderBy("user_id", "day")
+    return spread_over_calendar(daily, ordered).fillna(0, subset=list(COUNTS))
 
 
 def with_date_days(panel: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ def certificate_progress(activity: DataFrame, threshold: float) -> DataFrame:
     """Each learner's points at the end of every active day, and the day on which they reach the threshold."""
     step_so_far = Window.partitionBy("user_id", "step_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     record = F.coalesce(F.max("best").over(step_so_far), F.lit(0.0))
+    gain = F.when(F.col("best") > F.col("record"), F.col("best") - F.col("record")).otherwise(0.0)
     history = Window.partitionBy("user_id").orderBy("day")
     goal = threshold - POINT_TOLERANCE
     reached_before = F.coalesce(F.lag("points").over(history) >= goal, F.lit(False))
@@ -47,7 +48,7 @@ def certificate_progress(activity: DataFrame, threshold: float) -> DataFrame:
         .agg(F.max(F.greatest("score", F.lit(0.0))).alias("best"))
         .withColumn("record", record)
         .groupBy("user_id", "day")
-        .agg(F.sum(F.when(F.col("best") > F.col("record"), F.col("best") - F.col("record")).otherwise(0.0)).alias("gain"))
+        .agg(F.sum(gain).alias("gain"))
         .select("user_id", "day", F.sum("gain").over(history).alias("points"))
         .withColumn("reached_today", (F.col("points") >= goal) & ~reached_before)
     )

@@ -16,8 +16,6 @@ _HLL_BITS = 14
 # A KLL sketch of this size holds about 12,000 values and is off by less than 0.1% in rank.
 _KLL_SIZE = 4096
 _AUC_QUANTILES = 1000
-# Quantiles are off by at most one part in this many, in rank.
-_QUANTILE_ACCURACY = 1000
 # Tracking this many accounts keeps every count within 0.05% of the week's rows.
 _TRACKED_ACCOUNTS = 10_000
 
@@ -45,16 +43,15 @@ def active_learners(sketches: DataFrame) -> DataFrame:
 
 
 def feature_quantiles(features: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
-    """Each day's percentiles of each feature: values that occur, within 0.1% of the asked rank."""
-    fractions = [percent / 100 for percent in percents]
+    """Each day's percentiles of each feature: values that occur, within about 0.1% of the asked rank."""
     summaries = features.groupBy("day").agg(
         F.count("*").alias("n_rows"),
-        *(F.percentile_approx(F.col(name).cast("double"), fractions, _QUANTILE_ACCURACY).alias(name) for name in FEATURES),
+        *(F.kll_sketch_agg_double(F.col(name).cast("double"), _KLL_SIZE).alias(name) for name in FEATURES),
     )
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
     return (
-        summaries.unpivot(["day", "n_rows"], list(FEATURES), "feature", "estimates")
-        .select("*", F.explode(by_percent).alias("percent", "estimate"))
+        summaries.unpivot(["day", "n_rows"], list(FEATURES), "feature", "sketch")
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), estimates)).alias("percent", "estimate"))
         .select("day", "feature", "percent", "n_rows", "estimate")
     )
 
@@ -79,19 +76,19 @@ def cumulative_roc_auc(sketches: DataFrame) -> DataFrame:
     Each label's scores are stood in for by evenly spaced quantiles. The error is one of rank, below 0.003, and
     holds however closely the scores crowd together, which a histogram of fixed bins could not promise.
     """
-    key = ["model_name", "checkpoint_day"]
+    key, totals = ["model_name", "checkpoint_day"], ["n_scores", "n_churned"]
     so_far = Window.partitionBy("model_name").orderBy("checkpoint_day")
+    merged = [F.kll_merge_agg_double(name, _KLL_SIZE).over(so_far) for name in ("stayer_scores", "churner_scores")]
     pooled = sketches.select(
-        *key,
-        *(F.sum(name).over(so_far).alias(name) for name in ("n_scores", "n_churned")),
-        *(F.kll_merge_agg_double(name, _KLL_SIZE).over(so_far).alias(name) for name in ("stayer_scores", "churner_scores")),
+        *key, *(F.sum(name).over(so_far).alias(name) for name in totals), F.array(merged).alias("by_label")
     )
-    ranks = F.expr(f"array({', '.join(f'{(step + 0.5) / _AUC_QUANTILES}d' for step in range(_AUC_QUANTILES))})")
+    midpoints = ", ".join(f"{(step + 0.5) / _AUC_QUANTILES}d" for step in range(_AUC_QUANTILES))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.expr(f"array({midpoints})"))
     has_both = F.col("n_churned").between(1, F.col("n_scores") - 1)
-    groups = [*key, "n_scores", "n_churned"]
-    stand_ins = pooled.select(
-        *groups, F.posexplode(F.array("stayer_scores", "churner_scores")).alias("label", "sketch")
-    ).withColumn("pred_proba", F.explode_outer(F.when(has_both, F.kll_sketch_get_quantile_double("sketch", ranks))))
+    groups = [*key, *totals]
+    stand_ins = pooled.select(*groups, F.posexplode("by_label").alias("label", "sketch")).withColumn(
+        "pred_proba", F.explode_outer(F.when(has_both, quantiles))
+    )
     upward = Window.partitionBy(key).orderBy("score")
     return (
         metrics.score_counts(stand_ins, groups)

@@ -24,7 +24,7 @@ def step_difficulty(activity: DataFrame, course_structure: DataFrame) -> DataFra
     """For every step: who tried it, who solved it, and how many attempts that took.
 
     An attempt is a distinct submission, however often it was exported. The number of the first solved attempt is
-    found by counting the attempts up to it, so no learner's attempts are ever sorted in one task.
+    found by counting the misses before it, so no learner's attempts are ever sorted in one task.
     """
     pair = ["user_id", "step_id"]
     attempts = materialize(
@@ -32,24 +32,36 @@ def step_difficulty(activity: DataFrame, course_structure: DataFrame) -> DataFra
         .groupBy(*pair, "submission_id")
         .agg(F.min("submission_time").alias("submission_time"), F.max(is_solved()).alias("solved"))
     )
-    turn = F.struct("submission_time", "submission_id")
-    breakthroughs = materialize(attempts.where("solved").groupBy(pair).agg(F.min(turn).alias("first_solved")))
-    needed = F.nullif(F.count_if(turn <= F.col("first_solved")), F.lit(0))
-    steps = (
-        attempts.join(breakthroughs, pair, "left")
-        .groupBy(pair)
-        .agg(F.count("*").alias("n_attempts"), needed.alias("needed"))
-        .groupBy("step_id")
-        .agg(
-            F.count("*").alias("n_learners"),
-            F.sum("n_attempts").alias("n_attempts"),
-            F.count("needed").alias("n_solvers"),
-            F.count_if(F.col("needed") == 1).alias("n_first_try"),
-            F.avg("needed").alias("mean_attempts_to_solve"),
+    turn, first_turn, first_solved = F.struct("submission_time", "submission_id"), F.col("first"), F.col("first_solved")
+    pairs = materialize(
+        attempts.groupBy(pair).agg(
+            F.count("*").alias("n_attempts"),
+            F.min(turn).alias("first"),
+            F.min(F.when(F.col("solved"), turn)).alias("first_solved"),
         )
     )
-    listed = course_structure.select("step_id").distinct()
-    return listed.join(steps, "step_id", "left").fillna(0, ["n_learners", "n_attempts", "n_solvers", "n_first_try"])
+    totals = pairs.groupBy("step_id").agg(
+        F.count("*").alias("n_learners"),
+        F.sum("n_attempts").alias("n_attempts"),
+        F.count(first_solved).alias("n_solvers"),
+        F.count_if(first_turn == first_solved).alias("n_first_try"),
+    )
+    misses = (
+        attempts.where(~F.col("solved"))
+        .join(pairs.where(first_turn < first_solved), pair)
+        .where(turn < first_solved)
+        .groupBy("step_id")
+        .agg(F.count("*").alias("n_misses"))
+    )
+    return (
+        course_structure.select("step_id")
+        .distinct()
+        .join(totals, "step_id", "left")
+        .join(misses, "step_id", "left")
+        .fillna(0)
+        .withColumn("mean_attempts_to_solve", share(F.col("n_solvers") + F.col("n_misses"), "n_solvers"))
+        .drop("n_misses")
+    )
 
 
 def dropout_steps(activity: DataFrame) -> DataFrame:

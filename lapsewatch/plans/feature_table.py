@@ -23,8 +23,9 @@ def features_from_exports(
     spark: SparkSession, submissions_path: Paths, course_structure_path: Paths, first_course_day: date, admins: Admins
 ) -> DataFrame:
     """The features of the two exports. The CSV is parsed once, however often the result is used."""
-    activity = activity_from_exports(spark, submissions_path, course_structure_path, first_course_day, admins)
-    return churn_features(materialize(daily_counts(activity)))
+    submissions, steps = read_submissions(spark, submissions_path), read_course_structure(spark, course_structure_path)
+    activity = clean_activity(submissions, steps, first_course_day, admins)
+    return churn_features(materialize(daily_counts(activity, steps)))
 
 
 def build_feature_table(

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import nan_to_null
 from lapsewatch.functions.rules import HORIZON, RISK_CUTOFF
 from lapsewatch.operators.activity import count_step_sets, daily_step_sets, of_learners
 from lapsewatch.operators.calendar import observed_calendar
+from lapsewatch.operators.exports import newest_versions
 from lapsewatch.operators.features import churn_features
 from lapsewatch.operators.scores import usable_scores
 from lapsewatch.sources.schemas import TABLES
@@ -29,24 +29,30 @@ class CurrentSubmissions:
         self.table = KeyedTable(spark, path, schema, ["submission_id"])
 
     def apply(self, load_id: str, exported: DataFrame) -> None:
-        """Merge exported rows. Loads may overlap and come in any order: an older version never wins."""
+        """Merge exported rows. Loads may overlap and come in any order: an older version never wins.
+
+        The stored table is looked up by its ids and times alone. Its answer texts, most of its size, are read only
+        for the rare submission of which an even earlier export turns up.
+        """
         if self.table.has(load_id):
             return
-        arriving = exported.withColumns({"score": nan_to_null(F.col("score")), "first_exported_at": F.col("exported_at")})
-        span = F.struct("exported_at", "first_exported_at")
-        stored = self.table.read(exported.select("submission_id")).withColumn("stored_span", span)
-        version = F.struct([name for name in self.table.columns if name != "first_exported_at"])
-        merged = (
-            stored.unionByName(arriving.select(self.table.columns), allowMissingColumns=True)
-            .groupBy("submission_id")
-            .agg(
-                F.max_by(version, "exported_at").alias("newest"),
-                F.min("first_exported_at").alias("first_exported_at"),
-                F.max("stored_span").alias("stored_span"),
-            )
-            .select("newest.*", "first_exported_at", "stored_span")
+        arriving = newest_versions(exported)
+        if not self.table.load_ids():
+            self.table.upsert(load_id, arriving)
+            return
+        known = self.table.read(exported.select("submission_id")).select(
+            "submission_id", F.col("exported_at").alias("known_last"), F.col("first_exported_at").alias("known_first")
+        )
+        is_newer = F.coalesce(F.col("exported_at") > F.col("known_last"), F.lit(True))
+        changes = materialize(
+            arriving.join(known, "submission_id", "left")
+            .where(is_newer | (F.col("first_exported_at") < F.col("known_first")))
+            .withColumn("first_exported_at", F.least("first_exported_at", "known_first"))
         )
-        self.table.upsert(load_id, merged.where(~span.eqNullSafe(F.col("stored_span"))))
+        earlier = materialize(changes.where(~is_newer).select("submission_id", "first_exported_at"))
+        outdated = self.table.read(earlier.select("submission_id"))
+        backdated = outdated.drop("first_exported_at").join(earlier, "submission_id")
+        self.table.upsert(load_id, changes.where(is_newer).select(self.table.columns).unionByName(backdated))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -75,7 +81,8 @@ class StoredDailyStats:
                 .groupBy("user_id", "day")
                 .agg(
                     F.sum("n_submits").alias("n_submits"),
-                    *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("steps", "solved_steps")),
+                    _union_of("steps").alias("steps"),
+                    _union_of("solved_steps").alias("solved_steps"),
                     _change_type(F.count("*") > 1),
                 )
             )
@@ -162,12 +169,12 @@ class LatestRisk:
         self.table = KeyedTable(spark, path, schema, ["user_id", "model_name"])
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
-        """Merge a batch of issued scores. Batches may come in any order, and values that are no probability are ignored."""
+        """Merge a batch of issued scores, in any order. A value that is no probability replaces nothing."""
         if self.table.has(load_id):
             return
         key = self.table.key
         arriving = usable_scores(batch).select(*key, F.array(F.struct("checkpoint_day", "pred_proba")).alias("scores"))
-        latest_first = F.sort_array(F.array_distinct(F.flatten(F.collect_list("scores"))), asc=False)
+        latest_first = F.sort_array(_union_of("scores"), asc=False)
         known = arriving.unionByName(self.table.read(batch.select(key)))
         self.table.upsert(load_id, known.groupBy(key).agg(F.slice(latest_first, 1, 2).alias("scores")))
 
@@ -196,5 +203,10 @@ def changed_rows(fresh: DataFrame, stored: DataFrame, key: Sequence[str]) -> Dat
     )
 
 
+def _union_of(arrays: str) -> Column:
+    """Aggregate: the distinct elements of a key's stored array and its arriving ones."""
+    return F.array_distinct(F.flatten(F.collect_list(arrays)))
+
+
 def _change_type(existed: Column) -> Column:
     return F.when(existed, "updated").otherwise("inserted").alias("change_type")

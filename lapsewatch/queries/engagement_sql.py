@@ -26,7 +26,8 @@ GROUP BY 1, 2, 3"""
 _SPELLS = f"""{FEATURES},
     spell_days AS (
         SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY day)::INTEGER AS spell_no FROM (
-            SELECT *, coalesce(day_no - lag(day_no) OVER (PARTITION BY user_id ORDER BY day) > 14, true)::INTEGER AS opens
+            SELECT *, coalesce(day_no - lag(day_no) OVER (PARTITION BY user_id ORDER BY day) > 14, true)::INTEGER
+                      AS opens
             FROM daily JOIN calendar USING (part, day))),
     spells AS (
         SELECT user_id, spell_no, min(day) AS first_day, max(day) AS last_day, count(*) AS n_active_days,
@@ -95,7 +96,8 @@ MODULE_FUNNEL = f"""WITH {ACTIVITY},
         FROM (SELECT user_id, step_id, solved FROM learner_activity)
         JOIN listed USING (step_id) JOIN modules USING (course_id, module_position) GROUP BY 1, 2, 3),
     through AS (
-        SELECT p.course_id, p.module_position, p.user_id, p.completed, bool_and(coalesce(e.completed, false)) AS unbroken
+        SELECT p.course_id, p.module_position, p.user_id, p.completed,
+               bool_and(coalesce(e.completed, false)) AS unbroken
         FROM progress p JOIN modules m ON m.course_id = p.course_id AND m.module_position <= p.module_position
         LEFT JOIN progress e
             ON e.course_id = m.course_id AND e.module_position = m.module_position AND e.user_id = p.user_id
@@ -107,7 +109,8 @@ FROM modules LEFT JOIN through USING (course_id, module_position) GROUP BY ALL""
 GRADEBOOK_RECONCILIATION = f"""WITH {ACTIVITY},
     earned AS (
         SELECT user_id, sum(best) AS log_points
-        FROM (SELECT user_id, step_id, max(coalesce(score, 0)) AS best FROM learner_activity GROUP BY ALL) GROUP BY ALL),
+        FROM (SELECT user_id, step_id, max(coalesce(score, 0)) AS best FROM learner_activity GROUP BY ALL)
+        GROUP BY user_id),
     booked AS (SELECT user_id, {not_nan("total")} AS gradebook_points, true AS is_booked FROM gradebook)
 SELECT user_id, log_points, gradebook_points,
        CASE WHEN is_booked IS NULL THEN 'not_in_gradebook' WHEN gradebook_points IS NULL THEN 'no_total'
@@ -119,7 +122,8 @@ CERTIFICATE_PROGRESS = f"""WITH {ACTIVITY},
     day_bests AS (SELECT user_id, step_id, day, max(greatest(score, 0)) AS best FROM learner_activity GROUP BY ALL),
     bests_so_far AS (
         SELECT d.user_id, d.day, step_id, max(best) AS best
-        FROM (SELECT DISTINCT user_id, day FROM day_bests) d JOIN day_bests b ON b.user_id = d.user_id AND b.day <= d.day
+        FROM (SELECT DISTINCT user_id, day FROM day_bests) d
+        JOIN day_bests b ON b.user_id = d.user_id AND b.day <= d.day
         GROUP BY ALL),
     standing AS (SELECT user_id, day, sum(best) AS points FROM bests_so_far GROUP BY ALL)
 SELECT *, coalesce(day = min(CASE WHEN points >= 79.999999 THEN day END) OVER (PARTITION BY user_id), false)

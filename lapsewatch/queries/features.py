@@ -10,12 +10,13 @@ from lapsewatch.queries.programme import Programme
 
 def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's submissions, attempted steps and solved steps on every active day."""
-    return activity.daily_stats(Programme(spark, data_dir).activity())
+    programme = Programme(spark, data_dir)
+    return activity.daily_stats(programme.activity(), programme.table("course_structure"))
 
 
 def user_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-filled daily counts of every learner since their first activity, ordered by learner and day."""
-    return panel.ordered_panel(Programme(spark, data_dir).daily_counts())
+    return panel.user_day_panel(Programme(spark, data_dir).daily_counts(), ordered=True)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ CHURN_FEATURES_BY_COURSE = f"""WITH {ACTIVITY}, {feature_chain("SELECT *, course
 SELECT part AS course_id, user_id, day, {FEATURE_COLUMNS}, target_14d FROM features"""
 
 CHURN_FEATURES_CALENDAR_DAYS = f"""WITH {FEATURES},
-    all_dates AS (SELECT 0 AS part, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM calendar),
+    all_dates AS (
+        SELECT 0 AS part, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM calendar),
     {panel_and_features("daily", "all_dates", "dated_")}
 SELECT user_id, day, {FEATURE_COLUMNS},
        CASE WHEN day + 14 <= (SELECT max(day) FROM calendar) THEN target_14d END AS target_14d

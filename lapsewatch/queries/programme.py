@@ -50,7 +50,7 @@ class Programme:
         return clean_activity(log, steps, since or self.first_course_day, admins, keep)
 
     def daily_counts(self, since: date | None = None) -> DataFrame:
-        return materialize(daily_counts(self.activity(since=since)))
+        return materialize(daily_counts(self.activity(since=since), self.table("course_structure")))
 
     def daily_submits(self, since: date | None = None) -> DataFrame:
         return materialize(daily_submits(self.activity(since=since)))
@@ -60,7 +60,7 @@ class Programme:
 
     def course_features(self) -> DataFrame:
         by = ["course_id"]
-        return churn_features(materialize(daily_counts(self.activity(*by), by)), by)
+        return churn_features(materialize(daily_counts(self.activity(*by), self.table("course_structure"), by)), by)
 
     def labelled_scores(self) -> DataFrame:
         return labelled_scores(self.table("past_scores"), self.activity())

@@ -93,7 +93,8 @@ SCORES = "scores AS (SELECT DISTINCT * FROM past_scores WHERE pred_proba BETWEEN
 
 LABELLED = f"""{FEATURES}, {SCORES},
     labelled AS (
-        SELECT s.*, target_14d AS label FROM scores s JOIN features f ON s.user_id = f.user_id AND checkpoint_day = day)"""
+        SELECT s.*, target_14d AS label
+        FROM scores s JOIN features f ON s.user_id = f.user_id AND checkpoint_day = day)"""
 
 SCORED_TOTALS = f"""{SCORES},
     totals AS (SELECT user_id, {round2(not_nan("total"))} AS total FROM gradebook),

@@ -8,6 +8,7 @@ from lapsewatch.models import backtests, examples, scoring
 from lapsewatch.models.logistic import LOGISTIC
 from lapsewatch.operators import activity, metrics, panel, report, scores
 from lapsewatch.plans.training import run_experiment
+from lapsewatch.queries.features import daily_stats
 from lapsewatch.queries.programme import Programme
 from lapsewatch.sources.run_log import RunLog
 from lapsewatch.sources.schemas import GRADEBOOK_COLUMNS
@@ -77,12 +78,12 @@ def daily_submits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct attempted steps per learner and active day."""
-    return activity.daily_stats(project_activity(spark, data_dir)).select("user_id", "day", "n_tasks")
+    return daily_stats(spark, data_dir).select("user_id", "day", "n_tasks")
 
 
 def daily_solved_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct solved steps per learner and active day."""
-    return activity.daily_stats(project_activity(spark, data_dir)).select("user_id", "day", "n_solved_tasks")
+    return daily_stats(spark, data_dir).select("user_id", "day", "n_solved_tasks")
 
 
 def learner_day_grid(spark: SparkSession, data_dir: str) -> DataFrame:

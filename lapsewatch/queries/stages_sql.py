@@ -26,7 +26,8 @@ FROM submissions JOIN course_structure USING (step_id)"""
 EPOCH_TO_DAY = f"SELECT submission_id, submission_time, {_DAY} AS day FROM submissions"
 FILTER_COURSE_START = f"SELECT submission_id, user_id, {_DAY} AS day FROM submissions WHERE {_DAY} >= {FIRST_DAY}"
 EXCLUDE_ADMINS = "SELECT submission_id, user_id FROM submissions ANTI JOIN course_admins USING (user_id)"
-PROJECT_ACTIVITY = f"WITH {ACTIVITY} SELECT submission_id, step_id, user_id, day, status, score, step_cost FROM activity"
+PROJECT_ACTIVITY = f"""WITH {ACTIVITY}
+SELECT submission_id, step_id, user_id, day, status, score, step_cost FROM activity"""
 WEIGHTED_SCORE = f"WITH {ACTIVITY} SELECT submission_id, step_id, score FROM activity"
 FLAG_SOLVED = f"WITH {ACTIVITY} SELECT submission_id, step_id, solved FROM activity"
 
@@ -65,7 +66,8 @@ CHECKPOINT_LABELS = f"WITH {FEATURES} SELECT user_id, target_14d FROM features W
 ROC_AUC = f"WITH {LABELLED} SELECT model_name, roc_auc FROM ({_POOLED})"
 CONFUSION_COUNTS = f"WITH {LABELLED} SELECT * EXCLUDE (roc_auc) FROM ({_POOLED})"
 LOGGED_CHECKPOINTS = """SELECT DISTINCT run_id,
-    CASE WHEN try_cast(param_value AS DATE)::VARCHAR = param_value THEN try_cast(param_value AS DATE) END AS checkpoint_day
+    CASE WHEN try_cast(param_value AS DATE)::VARCHAR = param_value
+         THEN try_cast(param_value AS DATE) END AS checkpoint_day
 FROM run_params WHERE param = 'checkpoint'"""
 
 PROJECT_GRADEBOOK = f"SELECT user_id, last_name, first_name, {not_nan('total')} AS total FROM gradebook"

@@ -25,7 +25,8 @@ SELECT {day_of(_EXPORT_SECOND)} AS export_day,
 FROM submissions GROUP BY 1, 2"""
 
 EXPORT_LATENESS = f"""WITH
-    firsts AS (SELECT * FROM submissions QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY exported_at) = 1),
+    firsts AS (
+        SELECT * FROM submissions QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY exported_at) = 1),
     delays AS (SELECT {day_of("submission_time")} AS day, {_EXPORT_SECOND} - submission_time AS delay FROM firsts),
     ranked AS (
         SELECT *, count(*) OVER (PARTITION BY day ORDER BY delay) AS within, count(*) OVER (PARTITION BY day) AS n

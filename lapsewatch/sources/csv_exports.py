@@ -113,6 +113,7 @@ def _typed(text: Column, name: str, kind: str) -> Column:
 
 
 def _whole_number(text: Column) -> Column:
-    """A 64-bit integer. Spellings like 17.0 go through a decimal, because a double would lose digits."""
+    """A 64-bit integer, also if spelled like 17.0 or 1.7e1. It never passes through a double, which loses digits."""
+    plain = F.when(~text.contains("."), text).when(text.endswith(".0"), F.left(text, F.length(text) - 2))
     decimal = text.try_cast("decimal(38, 18)")
-    return F.when(~text.contains("."), text.try_cast("bigint")).when(decimal % 1 == 0, decimal.try_cast("bigint"))
+    return F.coalesce(plain.try_cast("bigint"), F.when(decimal % 1 == 0, decimal.try_cast("bigint")))

@@ -12,6 +12,7 @@ class Location:
     """A file or folder on any file system that the session is set up for."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._hadoop = spark._jvm.org.apache.hadoop
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = self._hadoop.fs.Path(path)
@@ -46,6 +47,6 @@ class Location:
     def make_session_folder(self) -> None:
         """Create a new folder that goes away when the application ends. Fails if the path is taken."""
         if self.exists():
-            raise FileExistsError(str(self._path))
+            raise FileExistsError(self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)

@@ -54,8 +54,10 @@ class RunLog:
 
     def entries(self, run_id: str) -> DataFrame:
         """Everything logged for one run, as rows of `kind` metric or param."""
-        metrics = self.metrics().select("run_id", F.lit("metric").alias("kind"), F.col("metric").alias("name"), "metric_value")
-        params = self.params().select("run_id", F.lit("param").alias("kind"), F.col("param").alias("name"), "param_value")
+        metrics, params = (
+            rows.select("run_id", F.lit(kind).alias("kind"), F.col(kind).alias("name"), f"{kind}_value")
+            for kind, rows in (("metric", self.metrics()), ("param", self.params()))
+        )
         return metrics.unionByName(params, allowMissingColumns=True).where(F.col("run_id") == run_id)
 
     def _read(self, table: str) -> DataFrame:

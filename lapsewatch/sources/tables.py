@@ -97,7 +97,7 @@ class KeyedTable(_LoadedTable):
 
         def scan(loads: Sequence[_Load]) -> DataFrame:
             rows = self._scan(loads)
-            return rows if matching is None else match_rows(rows, matching, matching.columns, "left_semi")
+            return rows if matching is None else match_rows(rows, matching.distinct(), matching.columns, "left_semi")
 
         live = self._live_loads()
         if not live:

@@ -57,11 +57,13 @@ class StepWindowsStream(AggregatingStream):
     def start(self, submissions: DataFrame, first_course_day: date, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Count raw submissions. A row delivered twice by the same export counts once, whenever its copy comes."""
         time = F.col("submission_time")
+        correct = (F.col("status") == CORRECT_STATUS).alias("correct")
+        window_start = F.window(F.timestamp_seconds(time), "24 hours", "6 hours")["start"].alias("window_start")
         windows = (
             submissions.where(F.col("step_id").isNotNull() & is_dated_from(time, first_course_day))
-            .select("submission_id", "exported_at", "step_id", time, (F.col("status") == CORRECT_STATUS).alias("correct"))
+            .select("submission_id", "exported_at", "step_id", time, correct)
             .dropDuplicates(["submission_id", "exported_at"])
-            .groupBy("step_id", F.window(F.timestamp_seconds(time), "24 hours", "6 hours")["start"].alias("window_start"))
+            .groupBy("step_id", window_start)
             .agg(F.count("*").alias("n_submits"), F.count_if("correct").alias("n_correct"))
         )
         return self._start(windows, trigger)

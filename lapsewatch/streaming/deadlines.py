@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lapsewatch.functions.dates import EPOCH
 from lapsewatch.functions.rules import HORIZON, is_probability
 from lapsewatch.operators.activity import of_learners
 from lapsewatch.sources.tables import KeyedTable
@@ -33,7 +34,7 @@ class _DeadlineStream(AggregatingStream):
     def _follow(self, load_id: str) -> None:
         accounts = self.state.written_by(load_id)
         frames = self._frames.advance(load_id, accounts.select(F.explode("active_days").alias("day")))
-        previous, today = (max(frame, default=date.min) for frame in frames)
+        previous, today = (max(frame, default=EPOCH) for frame in frames)
         if today > previous:
             falls_due = F.exists(
                 self._waiting_since(),
@@ -111,12 +112,9 @@ class ScoreOutcomesStream(_DeadlineStream):
         checkpoint = F.col("checkpoint_day")
         deadline = F.date_add(checkpoint, HORIZON)
         outcome = F.when(F.col("return_day").isNotNull(), "stayed").when(deadline <= today, "churned")
-        self.outcomes.upsert(
-            load_id,
-            accounts.select("user_id", "active_days", F.inline("scores"))
-            .withColumn("return_day", F.array_min(F.filter("active_days", lambda day: (day > checkpoint) & (day <= deadline))))
-            .withColumn("outcome", outcome.otherwise("pending")),
-        )
+        return_day = F.array_min(F.filter("active_days", lambda day: (day > checkpoint) & (day <= deadline)))
+        scores = accounts.select("user_id", "active_days", F.inline("scores")).withColumn("return_day", return_day)
+        self.outcomes.upsert(load_id, scores.withColumn("outcome", outcome.otherwise("pending")))
 
 
 def _active_days() -> Column:
