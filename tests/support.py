@@ -1,14 +1,22 @@
 """Helpers for comparing Spark's results with DuckDB's and with values worked out by hand."""
 
 import os
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lapsewatch.functions.rules import TARGET
+from lapsewatch.sources.files import Location
 from lapsewatch.sources.schemas import TABLES
 
 
@@ -67,3 +75,49 @@ def exact_auc(labels, scores) -> float:
     churned = np.asarray(labels) == 1
     ranks = pd.Series(np.asarray(scores)).rank().to_numpy()
     return (ranks[churned].mean() - (churned.sum() + 1) / 2) / (~churned).sum()
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time it was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
+
+@contextmanager
+def stopped_before_publishing(table_name: str, loads_allowed: int = 0) -> Iterator[None]:
+    """Stop the enclosed job when it has written a load of the named table, just before that becomes visible."""
+    create, published = Location.create, count()
+
+    def create_or_stop(location: Location, text: str = "") -> None:
+        if f"/{table_name}/_loads/" in location.path and next(published) >= loads_allowed:
+            raise OSError("stopped on purpose")
+        create(location, text)
+
+    with patch.object(Location, "create", create_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def logistic_minimiser(rows: pd.DataFrame, names: Sequence[str], c: float = 1.0) -> tuple[np.ndarray, float]:
+    """Intercept and weights that minimise the penalised log loss, by Newton's method, and that minimum."""
+    inputs, labels = _with_intercept(rows, names), rows[TARGET].to_numpy()
+    penalty, weights = np.diag([0.0] + [1 / c] * len(names)), np.zeros(len(names) + 1)
+    for _ in range(50):
+        chance = logistic_chance(rows, names, weights)
+        curvature = (inputs.T * chance * (1 - chance)) @ inputs + penalty
+        weights -= np.linalg.solve(curvature, inputs.T @ (chance - labels) + penalty @ weights)
+    loss = np.logaddexp(0, (1 - 2 * labels) * (inputs @ weights)).sum()
+    return weights, loss + weights @ penalty @ weights / 2
+
+
+def logistic_chance(rows: pd.DataFrame, names: Sequence[str], weights: np.ndarray) -> np.ndarray:
+    margins = (_with_intercept(rows, names) * weights).sum(axis=1)
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def _with_intercept(rows: pd.DataFrame, names: Sequence[str]) -> np.ndarray:
+    return np.column_stack([np.ones(len(rows)), rows[list(names)].to_numpy(float)])
+
+
+def deliveries(submissions: DataFrame) -> list[DataFrame]:
+    """The log in three parts, by the time of export."""
+    first, second = (F.col("exported_at") >= F.lit(day).cast("timestamp") for day in ("2024-02-10", "2024-03-25"))
+    return [submissions.where(~first), submissions.where(first & ~second), submissions.where(second)]
