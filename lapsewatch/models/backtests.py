@@ -14,6 +14,7 @@ from lapsewatch.models.classifier import ChurnModel, Evaluation, concurrently, e
 from lapsewatch.models.examples import Examples, Split, SplitError
 from lapsewatch.models.families import Recipe
 from lapsewatch.sources.literals import small_table
+from lapsewatch.sources.scratch import scratch_scope
 
 SIZES_SCHEMA = "n_train bigint, n_test bigint, n_test_churned bigint"
 METRICS_SCHEMA = (
@@ -28,6 +29,7 @@ def backtest(recipe: Recipe, split: Split) -> Evaluation:
     return ChurnModel.fit(recipe, train).evaluate(test)
 
 
+@scratch_scope()
 def compare_model_families(
     features: DataFrame, checkpoint: date, model_names: Sequence[str] = MODEL_NAMES
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def compare_model_families(
     return small_table(spark, rows, f"model_name string, {SIZES_SCHEMA}, {METRICS_SCHEMA}, is_best boolean")
 
 
+@scratch_scope()
 def rolling_backtest(features: DataFrame, checkpoints: Sequence[date], recipe: Recipe = BOOSTED_TREES) -> DataFrame:
     """A fresh fit at each checkpoint, beside the ROC AUC of `days_offline` alone.
 
@@ -62,6 +65,7 @@ def rolling_backtest(features: DataFrame, checkpoints: Sequence[date], recipe: R
     return small_table(features.sparkSession, concurrently(row_for, checkpoints), schema)
 
 
+@scratch_scope()
 def leak_free_backtest(
     features: DataFrame, observed_days: Sequence[date], checkpoint: date, recipe: Recipe = BOOSTED_TREES
 ) -> DataFrame:
@@ -87,6 +91,7 @@ def leak_free_backtest(
     return small_table(features.sparkSession, rows, schema)
 
 
+@scratch_scope()
 def tune_boosted_trees(
     features: DataFrame,
     validation_day: date,

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import NamedTuple, Self, TypeVar
 
@@ -24,8 +25,9 @@ Task = TypeVar("Task")
 Result = TypeVar("Result")
 
 _CONCURRENT_FITS = 6
-_LEAST_WORK_PER_TASK = 20_000
-_MOST_ROWS_PER_TASK = 2_000_000
+_LEAST_WORK_PER_TASK = 15_000
+_MOST_ROWS_PER_TASK = 200_000
+_TASKS_OF_A_SMALL_FIT = 8
 _PIECES_OF_THE_WHOLE = 10_000
 
 
@@ -94,19 +96,21 @@ def evaluate_scores(example_rows: DataFrame, score: str) -> Evaluation:
 
 def concurrently(work: Callable[[Task], Result], tasks: Iterable[Task]) -> list[Result]:
     """Run independent fits side by side. A fit is a long chain of short jobs, which alone leaves a cluster idle."""
+    in_same_job_group = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(SparkSession.active())(work), task) for task in tasks]
+        futures = [pool.submit(copy_context().run, in_same_job_group(work), task) for task in tasks]
         return [future.result() for future in futures]
 
 
-def for_iteration(rows: DataFrame, n_rows: int, work_per_row: int = 1) -> DataFrame:
-    """Lay out at most `n_rows` rows for an algorithm that passes over them many times, and checkpoint them.
+def for_iteration(rows: DataFrame, work_per_row: int = 1) -> DataFrame:
+    """Lay out stored rows for an algorithm that passes over them many times, and checkpoint them.
 
-    Tasks are neither so small that scheduling dominates nor too large to cache. Placement and order depend only on
-    the values, so a seeded fit comes out the same on every run.
+    Tasks are neither so small that scheduling dominates nor too large to cache. The layout depends only on the
+    rows, not on how they were stored or on the cluster, so a seed draws the same rows everywhere.
     """
-    busy = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows * work_per_row // _LEAST_WORK_PER_TASK)
-    tasks = max(1, busy, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    n_rows = rows.count()
+    worthwhile = min(n_rows * work_per_row // _LEAST_WORK_PER_TASK, _TASKS_OF_A_SMALL_FIT)
+    tasks = max(1, worthwhile, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     return pin_partitions(rows.repartition(tasks, *rows.columns).sortWithinPartitions(rows.columns))
 
 
@@ -143,4 +147,4 @@ def _training_rows(rows: DataFrame, inputs: list[str], recipe: Recipe, census: C
         merged = merged.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
     stayed, churned = recipe.class_weights(census)
     weight = F.col("weight") * F.when(F.col("label") == 1, churned).otherwise(stayed)
-    return for_iteration(merged.withColumn("weight", weight), census.n_stored, recipe.trees_per_pass)
+    return for_iteration(pin_partitions(merged.withColumn("weight", weight)), recipe.trees_per_pass)

@@ -16,6 +16,7 @@ from lapsewatch.models.examples import Examples, Split
 from lapsewatch.models.families import Recipe
 from lapsewatch.models.newton import log_loss
 from lapsewatch.sources.literals import small_table
+from lapsewatch.sources.scratch import scratch_scope
 
 LOGISTIC = Recipe("logistic_regression")
 
@@ -26,6 +27,7 @@ def objective(model: ChurnModel, train: Examples) -> float:
     return loss + sum(weight**2 for weight in model.classifier.coefficients) / 2
 
 
+@scratch_scope()
 def coefficients(features: DataFrame, checkpoint: date, feature_names: Sequence[str] = FEATURES) -> DataFrame:
     """One row: the intercept, a `w_` weight per feature and the objective of the fit on all rows before a day."""
     train = Examples.of(features.where(F.col("day") < checkpoint), feature_names)
@@ -36,6 +38,7 @@ def coefficients(features: DataFrame, checkpoint: date, feature_names: Sequence[
     return small_table(features.sparkSession, [row], f"n_train bigint, intercept double, {weights}, objective double")
 
 
+@scratch_scope()
 def feature_ablation(features: DataFrame, checkpoint: date, feature_names: Sequence[str] = FEATURES) -> DataFrame:
     """The objective and test ROC AUC with every feature, and with each one `left_out` in turn."""
     train, test = Examples.around(features, [checkpoint], feature_names).split(checkpoint).checked()
@@ -49,6 +52,7 @@ def feature_ablation(features: DataFrame, checkpoint: date, feature_names: Seque
     return small_table(features.sparkSession, rows, schema)
 
 
+@scratch_scope()
 def cross_validate_by_learner(features: DataFrame, folds: int = 5, recipe: Recipe = LOGISTIC) -> DataFrame:
     """ROC AUC and Brier score on learners that the model has never seen. A learner's id decides their fold.
 

@@ -29,7 +29,7 @@ def learner_segments(
     points = materialize(located.groupBy("point").agg(F.count("*").alias("weight")))
     n_points = points.count()
     if n_points > n_segments:
-        model = _best_clustering(for_iteration(points, n_points), n_segments, seed)
+        model = _best_clustering(for_iteration(points), n_segments, seed)
         assigned = model.transform(located.withColumn("features", array_to_vector("point")))
     else:
         all_points = points.agg(F.sort_array(F.collect_list("point"))).scalar()

@@ -27,6 +27,12 @@ def running_totals(
         return running_totals(rows.withColumn("group_no", F.lit(0)), ["group_no"], order, amounts).drop("group_no")
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("range_no", F.spark_partition_id()))
     group = Window.partitionBy(*by)
+    if len(ranged.inputFiles()) == 1:
+        # So few rows that Spark made a single range of them.
+        upward = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        frames = {"through": upward, "total": group}
+        sums = {f"{amount}_{name}": F.sum(amount).over(frame) for name, frame in frames.items() for amount in amounts}
+        return ranged.withColumns(sums).drop("range_no")
     earlier = group.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*by, "range_no")

@@ -1,7 +1,7 @@
 """Stored tables that are brought up to date load by load.
 
 Every `apply` takes a load id, such as the export's name. A load that was already applied changes nothing, and one
-that was stopped halfway is completed by applying it again. Only rows that change are written.
+that was stopped halfway is completed by applying it again.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.rules import HORIZON, RISK_CUTOFF
+from lapsewatch.functions.rules import HORIZON, RISK_CUTOFF, is_probability
 from lapsewatch.operators.activity import count_step_sets, daily_step_sets, of_learners
 from lapsewatch.operators.calendar import observed_calendar
 from lapsewatch.operators.exports import newest_versions
 from lapsewatch.operators.features import churn_features
-from lapsewatch.operators.scores import usable_scores
 from lapsewatch.sources.schemas import TABLES
-from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.scratch import materialize, scratch_scope
 from lapsewatch.sources.tables import KeyedTable
 
 
@@ -28,6 +27,7 @@ class CurrentSubmissions:
         schema = f"{TABLES['submissions']}, first_exported_at timestamp"
         self.table = KeyedTable(spark, path, schema, ["submission_id"])
 
+    @scratch_scope()
     def apply(self, load_id: str, exported: DataFrame) -> None:
         """Merge exported rows. Loads may overlap and come in any order: an older version never wins.
 
@@ -68,6 +68,7 @@ class StoredDailyStats:
         )
         self.table = KeyedTable(spark, path, schema, ["user_id", "day"])
 
+    @scratch_scope()
     def apply(self, load_id: str, activity: DataFrame) -> None:
         """Add a load of clean activity to the learner-days it belongs to."""
         if self.table.has(load_id):
@@ -116,6 +117,7 @@ class StoredFeatures:
         self.daily = StoredDailyStats(spark, f"{path}/daily")
         self.table = KeyedTable(spark, f"{path}/features", schema, ["user_id", "day"])
 
+    @scratch_scope()
     def apply(self, load_id: str, activity: DataFrame) -> None:
         """Add a load of clean activity, and correct every feature and label that it bears on."""
         for stopped_halfway in self.daily.table.load_ids() - self.table.load_ids():
@@ -169,14 +171,15 @@ class LatestRisk:
         self.table = KeyedTable(spark, path, schema, ["user_id", "model_name"])
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
-        """Merge a batch of issued scores, in any order. A value that is no probability replaces nothing."""
-        if self.table.has(load_id):
-            return
+        """Merge a batch of issued scores, in any order. A value that is no probability replaces nothing.
+
+        A batch scores nearly everybody, so writing the table anew costs less than looking up what changed.
+        """
         key = self.table.key
-        arriving = usable_scores(batch).select(*key, F.array(F.struct("checkpoint_day", "pred_proba")).alias("scores"))
-        latest_first = F.sort_array(_union_of("scores"), asc=False)
-        known = arriving.unionByName(self.table.read(batch.select(key)))
-        self.table.upsert(load_id, known.groupBy(key).agg(F.slice(latest_first, 1, 2).alias("scores")))
+        stored = self.table.read().select(*key, F.inline("scores"))
+        known = stored.unionByName(batch.where(is_probability(F.col("pred_proba"))).select(stored.columns))
+        latest_first = F.sort_array(F.collect_set(F.struct("checkpoint_day", "pred_proba")), asc=False)
+        self.table.replace(load_id, known.groupBy(key).agg(F.slice(latest_first, 1, 2).alias("scores")))
 
     def read(self) -> DataFrame:
         """The table, with `newly_at_risk` where the current score is above one half and the previous was not."""

@@ -15,6 +15,7 @@ from lapsewatch.models.families import Recipe
 from lapsewatch.plans.feature_table import features_from_exports
 from lapsewatch.sources.literals import small_table
 from lapsewatch.sources.run_log import RUN_SETTINGS, RunLog, new_run_id
+from lapsewatch.sources.scratch import scratch_scope
 
 
 class Experiment(NamedTuple):
@@ -55,6 +56,7 @@ def run_experiment(
     return run
 
 
+@scratch_scope()
 def train_and_evaluate(spark: SparkSession, config_path: str, log_path: str | None = None) -> DataFrame:
     """Backtest the model of a configuration file: one row with the split's sizes and the five metrics.
 

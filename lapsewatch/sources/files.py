@@ -1,6 +1,7 @@
 """File metadata through Hadoop's file systems, so that every path Spark can read works here too."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,11 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def count(self) -> int:
+        """The number of `names`, at far less cost."""
+        return len(self._entries())
 
     def create(self, text: str = "") -> None:
         """Write a small new file. Fails if it exists."""
@@ -44,9 +47,18 @@ class Location:
         """The content of a small text file."""
         return b"".join(self.chunks()).decode("utf-8-sig")
 
-    def make_session_folder(self) -> None:
-        """Create a new folder that goes away when the application ends. Fails if the path is taken."""
-        if self.exists():
-            raise FileExistsError(self.path)
+    def _entries(self) -> Sequence:
+        return self._fs.listStatus(self._path) if self.exists() else []
+
+
+class OwnFolder(Location):
+    """A folder created here and now, and so the only kind that may be removed. It lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

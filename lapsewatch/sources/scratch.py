@@ -2,15 +2,18 @@
 
 import tempfile
 import threading
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.sources.files import Location
+from lapsewatch.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_root = threading.Lock()
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,10 +31,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    path = f"{checkpoint_root(spark).rstrip('/')}/lapsewatch-{uuid.uuid4().hex}"
-    Location(spark, path).make_session_folder()
-    return path
+    """A new, empty folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
+    folder = OwnFolder(spark, checkpoint_root(spark), prefix="lapsewatch-")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch space taken inside a block or function. No DataFrame that reads it may outlive it."""
+    folders = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ class _LoadedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self._known_loads: list[_Load] = []
 
     def load_ids(self) -> set[str]:
         """The ids of the loads published so far."""
@@ -44,26 +45,50 @@ class _LoadedTable:
     def has(self, load_id: str) -> bool:
         return load_id in self.load_ids()
 
+    def written_by(self, load_id: str) -> DataFrame:
+        """The rows that one published load wrote."""
+        loads = [load for load in self._loads() if load.load_id == load_id]
+        if not loads:
+            raise KeyError(f"{self.path} has no load {load_id!r}")
+        return self._scan(loads).select(self.columns)
+
     def _loads(self) -> list[_Load]:
-        markers = (name.split(".", 3) for name in Location(self.spark, f"{self.path}/_loads").names())
-        return [
-            _Load(int(number), self._folder(int(number), attempt), kind == "whole", unquote(load_id))
-            for number, attempt, kind, load_id in markers
-        ]
+        markers = Location(self.spark, f"{self.path}/_loads")
+        # Markers are only ever added, so the same number means the same loads.
+        if markers.count() != len(self._known_loads):
+            self._known_loads = [self._load_of(marker) for marker in markers.names()]
+        return self._known_loads
 
-    def _folder(self, number: int, attempt: str) -> str:
-        return f"{self.path}/load_no={number}/attempt={attempt}"
+    def _load_of(self, marker: str) -> _Load:
+        number, attempt, kind, load_id = marker.split(".", 3)
+        folder = f"{self.path}/load_no={number}/attempt={attempt}"
+        return _Load(int(number), folder, kind == "whole", unquote(load_id))
 
     def _publish(self, load_id: str, rows: DataFrame, whole: bool = False, partition_by: Sequence[str] = ()) -> None:
-        number, attempt = len(self._loads()), uuid.uuid4().hex
-        rows.select(self.columns).write.parquet(self._folder(number, attempt), partitionBy=list(partition_by))
-        marker = f"{number:09d}.{attempt}.{'whole' if whole else 'part'}.{quote(load_id, safe='')}"
+        earlier = self._loads()
+        marker = f"{len(earlier):09d}.{uuid.uuid4().hex}.{'whole' if whole else 'part'}.{quote(load_id, safe='')}"
+        load = self._load_of(marker)
+        rows.select(self.columns).write.parquet(load.folder, partitionBy=list(partition_by))
         Location(self.spark, f"{self.path}/_loads/{marker}").create()
+        self._known_loads = [*earlier, load]
 
     def _scan(self, loads: Iterable[_Load]) -> DataFrame:
         """The rows of some loads, each with its `load_no`."""
-        reader = self.spark.read.schema(f"{self.schema}, load_no int, attempt string").option("basePath", self.path)
-        return reader.parquet(*(load.folder for load in loads))
+        schema, folders = f"{self.schema}, load_no int, attempt string", [load.folder for load in loads]
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+
+class AppendTable(_LoadedTable):
+    """A table that only grows, by each load once."""
+
+    def append(self, load_id: str, rows: DataFrame) -> None:
+        if not self.has(load_id):
+            self._publish(load_id, rows)
+
+    def read(self) -> DataFrame:
+        return self._scan(self._loads()).select(self.columns)
 
 
 class KeyedTable(_LoadedTable):
@@ -100,10 +125,8 @@ class KeyedTable(_LoadedTable):
             return rows if matching is None else match_rows(rows, matching.distinct(), matching.columns, "left_semi")
 
         live = self._live_loads()
-        if not live:
-            return small_table(self.spark, [], self.schema)
         base = scan(live[:1]).select(self.columns)
-        if len(live) == 1:
+        if len(live) <= 1:
             return base
         later = scan(live[1:])
         if len(live) > 2:
@@ -112,13 +135,6 @@ class KeyedTable(_LoadedTable):
         later = later.select(self.columns)
         return match_rows(base, later, self.key, "left_anti").unionByName(later)
 
-    def written_by(self, load_id: str) -> DataFrame:
-        """The rows that one published load wrote."""
-        loads = [load for load in self._loads() if load.load_id == load_id]
-        if not loads:
-            raise KeyError(f"{self.path} has no load {load_id!r}")
-        return self._scan(loads).select(self.columns)
-
     def superseded_folders(self) -> list[str]:
         """Folders that `read` no longer needs, for a retention policy to remove."""
         loads = self._loads()
@@ -143,8 +159,6 @@ class DayTable(_LoadedTable):
     def read(self) -> DataFrame:
         """The current rows of all days. Replaced days are pruned by their folder names and never opened."""
         newest = self._newest_loads()
-        if not newest:
-            return small_table(self.spark, [], self.schema)
         is_current = F.concat_ws("/", "load_no", "day").isin([f"{load.number}/{day}" for day, load in newest.items()])
         return self._scan(set(newest.values())).where(is_current).select(self.columns)
 

@@ -10,7 +10,8 @@ from lapsewatch.functions.dates import is_dated_from
 from lapsewatch.functions.numbers import share
 from lapsewatch.functions.rules import CORRECT_STATUS
 from lapsewatch.operators.activity import ACTIVITY_COLUMNS, count_step_sets, daily_step_sets, of_learners
-from lapsewatch.sources.tables import KeyedTable
+from lapsewatch.sources.scratch import materialize, scratch_scope
+from lapsewatch.sources.tables import AppendTable, KeyedTable
 from lapsewatch.streaming.base import CATCH_UP, AggregatingStream, Trigger
 
 _ACTIVITY_SCHEMA = (
@@ -47,26 +48,49 @@ class DailyStatsStream(AggregatingStream):
         return of_learners(self.state.read())
 
 
-class StepWindowsStream(AggregatingStream):
-    """Each step's submissions and correct answers in 24-hour windows that start every six hours, in UTC."""
+class StepWindowsStream:
+    """Each step's submissions and correct answers in 24-hour windows that start every six hours, in UTC.
+
+    A row that one export delivers twice counts once, however late its copy comes. That takes a memory of every row,
+    which is kept as Parquet rather than in a state store: copies share their export time, so a batch looks only at
+    the few row groups whose export times overlap its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        counted = "submission_id bigint, export_time bigint, step_id bigint, submission_time bigint, correct boolean"
+        self.counted = AppendTable(spark, f"{path}/counted", counted)
         schema = "step_id bigint, window_start timestamp, n_submits bigint, n_correct bigint"
-        super().__init__(spark, path, KeyedTable(spark, f"{path}/windows", schema, ["step_id", "window_start"]))
+        self.windows = KeyedTable(spark, f"{path}/windows", schema, ["step_id", "window_start"])
 
     def start(self, submissions: DataFrame, first_course_day: date, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-        """Count raw submissions. A row delivered twice by the same export counts once, whenever its copy comes."""
+        """Count a stream of raw submissions, to any step and by any account."""
         time = F.col("submission_time")
-        correct = (F.col("status") == CORRECT_STATUS).alias("correct")
-        window_start = F.window(F.timestamp_seconds(time), "24 hours", "6 hours")["start"].alias("window_start")
-        windows = (
-            submissions.where(F.col("step_id").isNotNull() & is_dated_from(time, first_course_day))
-            .select("submission_id", "exported_at", "step_id", time, correct)
-            .dropDuplicates(["submission_id", "exported_at"])
-            .groupBy("step_id", window_start)
-            .agg(F.count("*").alias("n_submits"), F.count_if("correct").alias("n_correct"))
+        rows = submissions.where(F.col("step_id").isNotNull() & is_dated_from(time, first_course_day)).select(
+            "submission_id",
+            F.unix_micros("exported_at").alias("export_time"),
+            "step_id",
+            time,
+            (F.col("status") == CORRECT_STATUS).alias("correct"),
         )
-        return self._start(windows, trigger)
+        writer = rows.writeStream.foreachBatch(self._take_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def read(self) -> DataFrame:
-        return self.state.read().withColumn("correct_share", share("n_correct", "n_submits"))
+        return self.windows.read().withColumn("correct_share", share("n_correct", "n_submits"))
+
+    @scratch_scope()
+    def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
+        load_id, key = f"batch-{batch_no}", self.windows.key
+        first, last = rows.agg(F.min("export_time"), F.max("export_time")).first()
+        same_exports = self.counted.read().where(F.col("export_time").between(first, last))
+        self.counted.append(load_id, rows.distinct().join(same_exports, ["submission_id", "export_time"], "left_anti"))
+
+        window = F.window(F.timestamp_seconds("submission_time"), "24 hours", "6 hours")
+        added = materialize(
+            self.counted.written_by(load_id)
+            .groupBy("step_id", window["start"].alias("window_start"))
+            .agg(F.count("*").alias("n_submits"), F.count_if("correct").alias("n_correct"))
+        )
+        totals = (F.sum(count).alias(count) for count in ("n_submits", "n_correct"))
+        self.windows.upsert(load_id, added.unionByName(self.windows.read(added.select(key))).groupBy(key).agg(*totals))
