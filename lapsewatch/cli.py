@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.config import read_config
 from lapsewatch.plans import feature_table, scoring, training
 from lapsewatch.queries import engagement, experiments, features, modelling, monitoring, stages, upkeep
+from lapsewatch.queries.programme import Programme
 from lapsewatch.session import get_session
 from lapsewatch.sources.scratch import write_table
+from lapsewatch.streaming.base import CATCH_UP
+from lapsewatch.streaming.launch import STREAMS, run_stream
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -49,7 +52,7 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return training.train_and_evaluate(spark, args.config, args.run_log)
+    return training.train_and_evaluate(spark, args.config, args.run_log, args.save_model)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -65,6 +68,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return named_queries()[args.name](spark, args.data_dir)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    trigger = {"processingTime": args.every} if args.every else CATCH_UP
+    return run_stream(args.name, Programme(spark, args.data_dir), args.landing, args.state, args.model, trigger)
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
@@ -91,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     command("features", _features, "build the feature table from CSV exports", exports)
     train = command("train", _train, "backtest the configured model", configured)
     train.add_argument("--run-log", help="folder of the experiment log, needed when tracking is on")
+    train.add_argument("--save-model", help="new folder in which to store the fitted model")
     command("score", _score, "score the learners at the configured checkpoint", configured)
     report = command("report", _report, "rank the learners short of the certificate", exports)
     report.add_argument("--gradebook", required=True, help="CSV file, folder or glob")
@@ -99,5 +108,12 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
+    stream = command("stream", _stream, "keep a table current while Parquet exports land")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("data_dir", help="folder with the course_structure and course_admins tables")
+    stream.add_argument("--landing", required=True, help="folder in whose subfolders new files land")
+    stream.add_argument("--state", required=True, help="the job's own folder; give the same one to resume")
+    stream.add_argument("--model", help="a saved model, for risk_scores")
+    stream.add_argument("--every", help='keep running at this interval, such as "1 hour"')
     commands.add_parser("list", help="list the named queries")
     return parser

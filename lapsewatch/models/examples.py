@@ -59,7 +59,8 @@ class Examples:
         """
         require_columns(features, feature_names, target)
         names = tuple(dict.fromkeys(feature_names))
-        merged = features.groupBy(*by, *names, F.col(target).cast("int").alias("label")).agg(
+        label = F.when(F.col(target).isin(0, 1), F.col(target)).otherwise(F.raise_error(f"{target} must be 0 or 1"))
+        merged = features.groupBy(*by, *names, label.cast("int").alias("label")).agg(
             F.count("*").alias("weight"), F.max("day").alias("day")
         )
         return cls(materialize(merged), names)

@@ -18,7 +18,10 @@ from lapsewatch.models.examples import Census
 SEED = 2023
 
 # Settings of single-machine libraries that have no bearing on the fitted model.
-IGNORED = frozenset({"verbose", "silent", "logging_level", "allow_writing_files", "n_jobs", "thread_count", "solver"})
+IGNORED = frozenset(
+    {"verbose", "silent", "logging_level", "eval_metric", "oob_score", "allow_writing_files", "train_dir"}
+    | {"n_jobs", "thread_count", "task_type", "solver"}
+)
 
 _DEEPEST_TREE = 30
 
@@ -100,6 +103,8 @@ _FAMILIES = {
             (("learning_rate", "eta"), "stepSize", _positive(1)),
             (("subsample",), "subsamplingRate", _positive(1)),
             (("border_count", "max_bin"), "maxBins", _whole(2)),
+            (("loss_function",), "lossType", _one_of(logloss="logistic")),
+            (("scale_pos_weight",), "class_weights", lambda weight: _class_weights([1, weight])),
         ),
     ),
     "logistic_regression": _Family(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MOST_STEPS = 100
-# A step this small, relative to each coefficient, leaves an error of about its square.
+# A step this small, relative to a coefficient or in its effect on any margin, leaves an error of about its square.
 _SETTLED = 1e-5
 
 
@@ -72,6 +72,7 @@ def _minimise(rows: DataFrame, inputs: Sequence[str], terms: np.ndarray, strengt
     upper = np.triu_indices(len(values))
     sums = [
         F.sum(weight),
+        F.array([F.max(F.abs(value)).cast("double") for value in values]),
         F.sum(weight * log_loss(margin)),
         F.array([F.sum(F.col("slope") * value) for value in values]),
         F.array([F.sum(F.col("bend") * values[row] * values[column]) for row, column in zip(*upper)]),
@@ -85,7 +86,7 @@ def _minimise(rows: DataFrame, inputs: Sequence[str], terms: np.ndarray, strengt
     for _ in range(_MOST_STEPS):
         trial = terms + step
         at_trial = rows.withColumn("margin", LogisticScorer.of(inputs, trial).margin()).withColumns(derivatives)
-        total, loss, slopes, bends = at_trial.agg(*sums).first()
+        total, extremes, loss, slopes, bends = at_trial.agg(*sums).first()
         objective = loss / total + trial @ penalty @ trial / 2
         if objective > least * (1 + 1e-12):
             step /= 2
@@ -95,7 +96,7 @@ def _minimise(rows: DataFrame, inputs: Sequence[str], terms: np.ndarray, strengt
         curvature[upper] = bends
         curvature += np.triu(curvature, 1).T
         step = -np.linalg.solve(curvature / total + penalty, np.array(slopes) / total + penalty @ terms)
-        if np.allclose(terms + step, terms, rtol=_SETTLED, atol=1e-13):
+        if np.all(np.abs(step * extremes) <= _SETTLED * (1 + np.abs(terms * extremes))):
             return terms + step
     return terms
 

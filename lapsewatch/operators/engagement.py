@@ -12,6 +12,7 @@ from lapsewatch.functions.rules import HORIZON, TARGET, is_solved
 from lapsewatch.operators.activity import of_learners
 from lapsewatch.operators.calendar import last_observed_day, observed_calendar, with_quiet_gaps
 from lapsewatch.operators.features import recency_counts
+from lapsewatch.operators.skew import join_skewed
 from lapsewatch.sources.scratch import materialize
 
 
@@ -109,6 +110,28 @@ def survival_curve(spells: DataFrame) -> DataFrame:
     )
 
 
+def return_curve(daily: DataFrame) -> DataFrame:
+    """How soon learners come back after an active day: the evidence for where to draw the line that defines churn.
+
+    Per `month` of the active day, there is a row for each wait, in observed days, that ended in a return.
+    `n_waiting` counts the waits seen to get that far, and `still_away` is the Kaplan-Meier share that last longer.
+    """
+    came_back = F.col("quiet_through") < F.col("last_day_no")
+    waited = F.col("quiet_through") - F.col("day_no") + came_back.cast("int")
+    waits = (
+        with_quiet_gaps(daily, observed_calendar(daily))
+        .groupBy(F.trunc("day", "month").alias("month"), waited.alias("days_waited"))
+        .agg(F.count("*").alias("n_waiting"), F.count_if(came_back).alias("n_returned"))
+    )
+    month = Window.partitionBy("month")
+    still_away = F.product(1 - F.col("n_returned") / F.col("n_waiting")).over(month.orderBy("days_waited"))
+    return (
+        waits.withColumn("n_waiting", F.sum("n_waiting").over(month.orderBy(F.desc("days_waited"))))
+        .where(F.col("n_returned") > 0)
+        .withColumn("still_away", still_away)
+    )
+
+
 def study_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Group each learner's submissions into sittings separated by more than `gap_seconds`.
 
@@ -121,13 +144,16 @@ def study_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     continues = F.col("first_time") - F.lag("last_time").over(in_order) <= gap_seconds
     slots = materialize(
         rows.groupBy("user_id", "slot")
-        .agg(F.min("submission_time").alias("first_time"), F.max("submission_time").alias("last_time"))
+        .agg(
+            F.min("submission_time").alias("first_time"),
+            F.max("submission_time").alias("last_time"),
+            F.count("*").alias("n_rows"),
+        )
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first_time")))
-        .select("user_id", "slot", "last_time", F.max("opening").over(in_order).alias("start_time"))
-    )
-    placed = rows.select("user_id", "slot", "submission_id", "step_id", is_solved().alias("solved")).join(
-        slots, ["user_id", "slot"]
+        .select("user_id", "slot", "n_rows", "last_time", F.max("opening").over(in_order).alias("start_time"))
     )
+    narrow = rows.select("user_id", "slot", "submission_id", "step_id", is_solved().alias("solved"))
+    placed = join_skewed(narrow, slots, ["user_id", "slot"], "n_rows")
     # Each row names a submission and a step. Listing both in one column takes the distinct counts in one shuffle.
     is_step = F.col("is_step")
     member = F.when(is_step, F.col("step_id")).otherwise(F.col("submission_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import SECONDS_PER_DAY, is_dated_from, utc_day
 from lapsewatch.functions.numbers import nan_to_null, sum_if
-from lapsewatch.functions.rules import HORIZON, is_probability, is_solved
+from lapsewatch.functions.rules import CORRECT_STATUS, HORIZON, is_probability, is_solved
 from lapsewatch.operators.activity import COUNTS
 from lapsewatch.operators.calendar import observed_days
 from lapsewatch.operators.features import FEATURE_COLUMNS, features_on
@@ -58,6 +58,31 @@ def newest_versions(submissions: DataFrame) -> DataFrame:
     )
 
 
+def regrade_report(submissions: DataFrame) -> DataFrame:
+    """For each step: how many submissions were exported again, and how many of those gained or lost `correct`.
+
+    Features count every exported version, so the steps high on this list are the ones that distort them.
+    """
+    is_correct = F.col("status").eqNullSafe(CORRECT_STATUS)
+    at_first, at_last = F.col("at_first"), F.col("at_last")
+    return (
+        submissions.where(F.col("step_id").isNotNull())
+        .groupBy("step_id", "submission_id")
+        .agg(
+            (F.min("exported_at") < F.max("exported_at")).alias("exported_again"),
+            F.min_by(is_correct, "exported_at").alias("at_first"),
+            F.max_by(is_correct, "exported_at").alias("at_last"),
+        )
+        .groupBy("step_id")
+        .agg(
+            F.count("*").alias("n_submissions"),
+            F.count_if("exported_again").alias("n_exported_again"),
+            F.count_if(~at_first & at_last).alias("n_upgraded"),
+            F.count_if(at_first & ~at_last).alias("n_downgraded"),
+        )
+    )
+
+
 def export_lateness(submissions: DataFrame, first_course_day: date) -> DataFrame:
     """How long each day's submissions took to be exported for the first time, with exact percentiles."""
     time = F.col("submission_time")

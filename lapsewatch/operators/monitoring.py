@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import share
 from lapsewatch.operators import metrics
-from lapsewatch.operators.ordering import running_totals
+from lapsewatch.operators.ordering import number_rows, running_totals
 from lapsewatch.operators.scores import BATCH, latest_checkpoints
+from lapsewatch.operators.skew import join_skewed
 from lapsewatch.sources.scratch import materialize
 
 _MODEL_PAIR = ("checkpoint_day", "model_a", "model_b")
@@ -39,8 +40,7 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
 
 def calibration_table(labelled: DataFrame, bands: int = 10) -> DataFrame:
     """Predicted against observed churn, with the Brier score, in equally wide probability bands of each batch."""
-    band = F.least(F.floor(F.col("pred_proba") * bands), F.lit(bands - 1)).cast("int")
-    return labelled.groupBy(*BATCH, band.alias("band")).agg(
+    return labelled.groupBy(*BATCH, _band(bands).alias("band")).agg(
         F.count("*").alias("n_scores"),
         F.avg("pred_proba").alias("mean_proba"),
         F.avg("label").alias("churn_rate"),
@@ -48,11 +48,38 @@ def calibration_table(labelled: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
+def score_drift(scores: DataFrame, bands: int = 10) -> DataFrame:
+    """The population stability index of each batch of `usable_scores` against the same model's previous batch.
+
+    It needs no labels, so it warns two weeks before any evaluation can; above 0.25 is commonly read as a major
+    shift. Half a score is added to every band, which keeps the index finite when one is empty.
+    """
+    earlier = Window.partitionBy("model_name").orderBy("checkpoint_day")
+    shares = [(F.count_if(F.col("band") == band) + 0.5) / (F.count("*") + bands / 2) for band in range(bands)]
+    terms = F.zip_with("shares", F.lag("shares").over(earlier), lambda now, then: (now - then) * F.log(now / then))
+    return (
+        scores.withColumn("band", _band(bands))
+        .groupBy("model_name", "checkpoint_day")
+        .agg(F.count("*").alias("n_scores"), F.avg("pred_proba").alias("mean_proba"), F.array(shares).alias("shares"))
+        .withColumn("previous_day", F.lag("checkpoint_day").over(earlier))
+        .withColumn("stability_index", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
+        .drop("shares")
+    )
+
+
+def _band(bands: int) -> Column:
+    """Which of so many equally wide bands a score lies in, from 0. A score of 1 belongs to the last."""
+    return F.least(F.floor(F.col("pred_proba") * bands), F.lit(bands - 1)).cast("int")
+
+
 def lift_deciles(labelled: DataFrame) -> DataFrame:
     """For each tenth of a batch, riskiest first: its lift, and the share of churners caught down to it."""
-    ranked = running_totals(labelled.withColumn("n", F.lit(1)), BATCH, [F.desc("pred_proba"), "user_id"], ["n"])
-    deciles = ranked.groupBy(*BATCH, F.expr("int((n_through - 1) * 10 div n_total) + 1").alias("decile")).agg(
-        F.count("*").alias("n_scores"), F.sum("label").alias("n_churned")
+    ranked = number_rows(labelled, [*BATCH, F.desc("pred_proba"), "user_id"], "row_no")
+    extents = materialize(ranked.groupBy(*BATCH).agg(F.min("row_no").alias("first_no"), F.count("*").alias("size")))
+    deciles = (
+        ranked.join(extents, list(BATCH))
+        .groupBy(*BATCH, F.expr("int((row_no - first_no) * 10 div size) + 1").alias("decile"))
+        .agg(F.count("*").alias("n_scores"), F.sum("label").alias("n_churned"))
     )
     batch = Window.partitionBy(*BATCH)
     all_churned = F.sum("n_churned").over(batch)
@@ -77,6 +104,7 @@ def paired_auc_comparison(labelled: DataFrame) -> DataFrame:
         metrics.ranked_counts(metrics.score_counts(sides, by_side, weight="n"), by_side).select(
             *by_side,
             "score",
+            (F.col("churned") + F.col("stayed")).alias("n_tied"),
             share(metrics.stayers_outranked(), "stayed_total").alias("if_churned"),
             (1 - share(F.col("churned_through") - F.col("churned") / 2, "churned_total")).alias("if_stayed"),
         )
@@ -85,7 +113,8 @@ def paired_auc_comparison(labelled: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         lookup = placements.where(F.col("side") == side).withColumnRenamed("score", side)
         placement = F.when(churned, F.col("if_churned")).otherwise(F.col("if_stayed"))
-        shared = shared.join(lookup, [*_MODEL_PAIR, side]).select(*shared.columns, placement.alias(f"placement_{side}"))
+        placed = join_skewed(shared, lookup, [*_MODEL_PAIR, side], "n_tied")
+        shared = placed.select(*shared.columns, placement.alias(f"placement_{side}"))
 
     def mean(value: Column, among: Column) -> Column:
         return share(F.sum(F.when(among, n * value)), F.sum(F.when(among, n)))

@@ -1,9 +1,12 @@
 """Points as the submission log shows them: each step earns a learner their best score on it, once."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import nan_to_null
+from lapsewatch.functions.numbers import nan_to_null, share
+from lapsewatch.functions.rules import HORIZON
 from lapsewatch.operators.activity import Admins, exclude_admins, of_learners
 
 # Sums of fractional points that differ by no more than this are equal.
@@ -52,3 +55,23 @@ def certificate_progress(activity: DataFrame, threshold: float) -> DataFrame:
         .select("user_id", "day", F.sum("gain").over(history).alias("points"))
         .withColumn("reached_today", (F.col("points") >= goal) & ~reached_before)
     )
+
+
+def certificate_forecast(activity: DataFrame, today: date, threshold: float, pace_days: int = HORIZON) -> DataFrame:
+    """For each learner still short of the threshold on `today`: the days they need at their recent pace.
+
+    `recent_points` are those gained in the last `pace_days` calendar days. Without any, `days_to_go` is null.
+    """
+    score = F.greatest("score", F.lit(0.0))
+    earlier_score = F.when(F.col("day") <= today - timedelta(pace_days), score).otherwise(0.0)
+    missing = threshold - POINT_TOLERANCE - F.col("points")
+    return (
+        of_learners(activity)
+        .where(F.col("day") <= today)
+        .groupBy("user_id", "step_id")
+        .agg(F.max(score).alias("best"), (F.max(score) - F.max(earlier_score)).alias("gain"))
+        .groupBy("user_id")
+        .agg(F.sum("best").alias("points"), F.sum("gain").alias("recent_points"))
+        .where(missing > 0)
+        .withColumn("days_to_go", F.ceil(share(missing * pace_days, "recent_points")))
+    )

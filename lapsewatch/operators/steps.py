@@ -12,6 +12,7 @@ from lapsewatch.functions.numbers import nan_to_null, share
 from lapsewatch.functions.rules import is_solved
 from lapsewatch.operators.activity import of_learners
 from lapsewatch.operators.calendar import last_closed_day
+from lapsewatch.operators.skew import join_skewed
 from lapsewatch.sources.scratch import materialize
 
 
@@ -47,8 +48,7 @@ def step_difficulty(activity: DataFrame, course_structure: DataFrame) -> DataFra
         F.count_if(first_turn == first_solved).alias("n_first_try"),
     )
     misses = (
-        attempts.where(~F.col("solved"))
-        .join(pairs.where(first_turn < first_solved), pair)
+        join_skewed(attempts.where(~F.col("solved")), pairs.where(first_turn < first_solved), pair, "n_attempts")
         .where(turn < first_solved)
         .groupBy("step_id")
         .agg(F.count("*").alias("n_misses"))

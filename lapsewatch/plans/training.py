@@ -57,11 +57,14 @@ def run_experiment(
 
 
 @scratch_scope()
-def train_and_evaluate(spark: SparkSession, config_path: str, log_path: str | None = None) -> DataFrame:
+def train_and_evaluate(
+    spark: SparkSession, config_path: str, log_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Backtest the model of a configuration file: one row with the split's sizes and the five metrics.
 
-    The run is added to the log at `log_path` only if the file switches tracking on. Labels come from the whole
-    log, so the metrics lean optimistic; `models.backtests.leak_free_backtest` measures by how much.
+    The run is added to the log at `log_path` only if the file switches tracking on, and the model is kept only if
+    there is a `model_path`. Labels come from the whole log, so the metrics lean optimistic;
+    `models.backtests.leak_free_backtest` measures by how much.
     """
     config = read_config(spark, config_path)
     if config.use_tracking and not log_path:
@@ -69,5 +72,7 @@ def train_and_evaluate(spark: SparkSession, config_path: str, log_path: str | No
     log = RunLog(spark, log_path) if config.use_tracking else None
     features = configured_features(spark, config)
     run = run_experiment(features, config.checkpoint, config.recipe, config.features, config.target, log)
+    if model_path:
+        run.model.save(model_path)
     row = (*run.split.sizes, *run.evaluation.metrics.values())
     return small_table(spark, [row], f"{SIZES_SCHEMA}, {METRICS_SCHEMA}")

@@ -28,6 +28,11 @@ def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.survival_curve(activity_spells(spark, data_dir))
 
 
+def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon learners come back after an active day, month by month."""
+    return engagement.return_curve(Programme(spark, data_dir).daily_submits())
+
+
 def study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's sittings, separated by more than half an hour."""
     return engagement.study_sessions(Programme(spark, data_dir).activity("submission_time"))
@@ -78,3 +83,9 @@ def certificate_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's points day by day, and when they reach the certificate."""
     programme = Programme(spark, data_dir)
     return points.certificate_progress(programme.activity(), programme.certificate_threshold)
+
+
+def certificate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each learner still needs for the certificate, at their pace up to the checkpoint."""
+    programme = Programme(spark, data_dir)
+    return points.certificate_forecast(programme.activity(), programme.checkpoint, programme.certificate_threshold)

@@ -1,6 +1,6 @@
 """What the queries of `engagement` return, in plain SQL."""
 
-from lapsewatch.queries.programme_sql import ACTIVITY, FEATURES, not_nan
+from lapsewatch.queries.programme_sql import ACTIVITY, CHECKPOINT, FEATURES, not_nan
 
 DAILY_ENGAGEMENT = f"""WITH {FEATURES},
     firsts AS (SELECT min(day) AS first_day FROM daily GROUP BY user_id),
@@ -50,6 +50,16 @@ FROM (
            count(*) FILTER (outcome <> 'open') AS n_churned, count(*) FILTER (outcome = 'open') AS n_censored
     FROM lives GROUP BY cohort_month, duration_days)"""
 
+RETURN_CURVE = f"""WITH {FEATURES},
+    waits AS (
+        SELECT date_trunc('month', day)::DATE AS month, days_after,
+               (lead(day_no) OVER (PARTITION BY user_id ORDER BY day) - day_no)::INTEGER AS back_after
+        FROM daily JOIN calendar USING (part, day))
+SELECT *, product(1 - n_returned / n_waiting) OVER (PARTITION BY month ORDER BY days_waited) AS still_away FROM (
+    SELECT month, days_waited, count(*) AS n_waiting, count(*) FILTER (back_after = days_waited) AS n_returned
+    FROM (SELECT DISTINCT month, back_after AS days_waited FROM waits) JOIN waits USING (month)
+    WHERE coalesce(back_after, days_after) >= days_waited GROUP BY ALL)"""
+
 STUDY_SESSIONS = f"""WITH {ACTIVITY},
     gaps AS (
         SELECT *, submission_time - lag(submission_time) OVER (PARTITION BY user_id ORDER BY submission_time) AS gap
@@ -129,3 +139,10 @@ CERTIFICATE_PROGRESS = f"""WITH {ACTIVITY},
 SELECT *, coalesce(day = min(CASE WHEN points >= 79.999999 THEN day END) OVER (PARTITION BY user_id), false)
           AS reached_today
 FROM standing"""
+
+CERTIFICATE_FORECAST = f"""WITH standings AS (
+    SELECT user_id, max(points) AS points,
+           max(points) - coalesce(max(points) FILTER (day <= {CHECKPOINT} - 14), 0) AS recent_points
+    FROM ({CERTIFICATE_PROGRESS}) WHERE day <= {CHECKPOINT} GROUP BY user_id)
+SELECT *, CASE WHEN recent_points > 1e-9 THEN ceil((79.999999 - points) * 14 / recent_points)::BIGINT END AS days_to_go
+FROM standings WHERE points < 79.999999"""

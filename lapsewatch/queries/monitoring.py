@@ -29,6 +29,11 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.calibration_table(Programme(spark, data_dir).labelled_scores())
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each batch of scores has shifted from the model's previous one, known before any label is."""
+    return monitoring.score_drift(scores.usable_scores(Programme(spark, data_dir).table("past_scores")))
+
+
 def lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churners caught by contacting the riskiest tenth of a batch, the riskiest fifth, and so on."""
     return monitoring.lift_deciles(Programme(spark, data_dir).labelled_scores())

@@ -23,6 +23,17 @@ SELECT {_BATCH}, least(floor(pred_proba * 10), 9)::INTEGER AS band, count(*) AS
        avg(pred_proba) AS mean_proba, avg(label) AS churn_rate, avg((pred_proba - label) ** 2) AS brier
 FROM labelled GROUP BY 1, 2, 3"""
 
+SCORE_DRIFT = f"""WITH {SCORES},
+    shares AS (
+        SELECT {_BATCH}, band, count(*) AS n_scores, avg(pred_proba) AS mean_proba,
+               (count(*) FILTER (least(floor(pred_proba * 10), 9) = band) + 0.5) / (count(*) + 5) AS part
+        FROM (SELECT *, unnest(range(10)) AS band FROM scores) GROUP BY 1, 2, 3)
+SELECT model_name, checkpoint_day, max(n_scores) AS n_scores, max(mean_proba) AS mean_proba, previous_day,
+       sum((part - previous_part) * ln(part / previous_part)) AS stability_index
+FROM (SELECT *, lag(checkpoint_day) OVER earlier AS previous_day, lag(part) OVER earlier AS previous_part
+      FROM shares WINDOW earlier AS (PARTITION BY model_name, band ORDER BY checkpoint_day))
+GROUP BY model_name, checkpoint_day, previous_day"""
+
 LIFT_DECILES = f"""WITH {LABELLED},
     placed AS (
         SELECT *, avg(label) OVER batch AS batch_rate, sum(label) OVER batch AS batch_churned,

@@ -24,6 +24,11 @@ def export_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_lateness(programme.table("submissions"), programme.first_course_day)
 
 
+def regrade_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each step's submissions are exported again with another grade."""
+    return exports.regrade_report(Programme(spark, data_dir).table("submissions"))
+
+
 def approx_heavy_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared or scripted accounts that send an outsized share of a week's submissions."""
     programme = Programme(spark, data_dir)

@@ -36,6 +36,14 @@ SELECT day, count(*) AS n_submissions, count(*) FILTER (delay > 86400) AS n_late
        min(delay) FILTER (100 * ranked.within >= 99 * n) AS p99_seconds, max(delay) AS max_seconds
 FROM ranked GROUP BY day"""
 
+REGRADE_REPORT = """
+SELECT step_id, count(*) AS n_submissions, count(*) FILTER (len(grades) > 1) AS n_exported_again,
+       count(*) FILTER (grades[1] < grades[-1]) AS n_upgraded, count(*) FILTER (grades[1] > grades[-1]) AS n_downgraded
+FROM (SELECT step_id, list(coalesce(status = 'correct', false) ORDER BY exported_at) AS grades
+      FROM (SELECT DISTINCT step_id, submission_id, exported_at, status FROM submissions)
+      WHERE step_id IS NOT NULL GROUP BY step_id, submission_id)
+GROUP BY step_id"""
+
 MERGE_SUBMISSION_EXPORTS = f"""
 SELECT submission_id, step_id, user_id, submission_time, status, {not_nan("score")} AS score, reply, exported_at,
        min(exported_at) OVER (PARTITION BY submission_id) AS first_exported_at

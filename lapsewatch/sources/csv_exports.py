@@ -17,8 +17,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lapsewatch.functions.numbers import nan_to_null, round2
+from lapsewatch.sources.csv_records import read_records
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.schemas import GRADEBOOK_COLUMNS, STEP_COLUMNS, SUBMISSION_COLUMNS
 
@@ -27,6 +29,13 @@ Paths = str | Sequence[str]
 # How spreadsheets and dataframe libraries spell a missing number, in lower case.
 MISSING_NUMBERS = ("", "nan", "na", "n/a", "#n/a", "<na>", "null", "none")
 
+# Splitting a file with quoted line breaks takes over ten times the work of reading it in one go. So it is done only
+# to a file that exceeds both this size and this many times what one core has to read on average.
+OUTSIZED_BYTES = 2 << 30
+OUTSIZED_SHARES = 16
+
+_DIALECT = {"escape": '"'}
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _FIRST_RECORD = re.compile(r'[\r\n]*+((?:"[^"]*+"|[^"\r\n])++)(\r\n|\n|\r(?=.))', re.DOTALL)
 _HEADER_THREADS = 32
 
@@ -36,9 +45,34 @@ class ExportError(ValueError):
 
 
 class _Layout(NamedTuple):
-    names: tuple[str, ...]
+    header: str
     line_end: str
 
+    @property
+    def names(self) -> list[str]:
+        return next(csv.reader([self.header]))
+
+    @property
+    def schema(self) -> StructType:
+        """Every column as text. A name that is empty or repeats an earlier one gets its position added."""
+        fields, taken = [], {""}
+        for place, name in enumerate(self.names):
+            fields.append(StructField(f"{name} #{place}" if name.lower() in taken else name, StringType()))
+            taken.add(name.lower())
+        return StructType(fields)
+
+    def typed(self, fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        by_place = fields.toDF(*map(str, range(len(self.names))))
+        return by_place.select(
+            [_typed(F.col(str(self.names.index(name))), name, kind).alias(name) for name, kind in columns.items()]
+        )
+
+
+class _File(NamedTuple):
+    path: str
+    layout: _Layout
+    splittable_bytes: int
+
 
 def read_submissions(spark: SparkSession, paths: Paths, multiline: bool = True) -> DataFrame:
     """The submission log: one typed row per exported row, repeats included."""
@@ -59,47 +93,52 @@ def read_export(spark: SparkSession, paths: Paths, columns: Mapping[str, str], m
     """Read `columns` (name to bigint, double or string) from UTF-8 CSV files, folders or globs.
 
     Empty text and NaN become null. A file that lacks a column raises `ExportError` at once; a field that is no
-    number fails the job that reads it. Quoted line breaks make a file one task; pass `multiline=False` for exports
-    known to have none, and Spark splits large files.
+    number fails the job that reads it.
+
+    Because of quoted line breaks, a file is normally one task. One so large that it would hold up the job is split
+    at the price of a shuffle. Pass `multiline=False` for exports without such breaks, and every file is split freely.
     """
-    files = [unquote(uri) for uri in spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()]
-    if not files:
+    names = [unquote(uri) for uri in spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()]
+    if not names:
         raise ExportError(f"No CSV files in {paths}")
-    files_by_layout = defaultdict(list)
-    with ThreadPoolExecutor(min(_HEADER_THREADS, len(files))) as pool:
-        for file, layout in zip(files, pool.map(partial(_layout_of, spark), files)):
-            if missing := [name for name in columns if name not in layout.names]:
-                raise ExportError(f"{file} lacks required columns: {', '.join(missing)}")
-            files_by_layout[layout].append(file)
-    scans = [_scan(spark, alike, layout, columns, multiline) for layout, alike in files_by_layout.items()]
+    with ThreadPoolExecutor(min(_HEADER_THREADS, len(names))) as pool:
+        files = list(pool.map(partial(_look_at, spark), names))
+    bytes_per_core = sum(file.splittable_bytes for file in files) / spark.sparkContext.defaultParallelism
+    alike = defaultdict(list)
+    for file in files:
+        if missing := [name for name in columns if name not in file.layout.names]:
+            raise ExportError(f"{file.path} lacks required columns: {', '.join(missing)}")
+        is_outsized = multiline and file.splittable_bytes > max(OUTSIZED_BYTES, OUTSIZED_SHARES * bytes_per_core)
+        alike[file.layout, is_outsized].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path))
+    scans = []
+    for (layout, is_outsized), group in alike.items():
+        fields = _split_scan(spark, group, layout) if is_outsized else _scan(spark, group, layout, multiline)
+        scans.append(layout.typed(fields, columns))
     return reduce(DataFrame.unionByName, scans)
 
 
-def _layout_of(spark: SparkSession, file: str) -> _Layout:
-    text = ""
-    with closing(Location(spark, file).chunks()) as chunks:
+def _look_at(spark: SparkSession, path: str) -> _File:
+    location, text = Location(spark, path), ""
+    with closing(location.chunks()) as chunks:
         for piece in codecs.iterdecode(chunks, "utf-8-sig", errors="replace"):
             text += piece
             if _FIRST_RECORD.match(text) or len(text) > csv.field_size_limit():
                 break
     record = _FIRST_RECORD.match(text + "\n")
     if not record:
-        raise ExportError(f"{file} has no header")
-    return _Layout(tuple(next(csv.reader([record[1]]))), record[2])
-
-
-def _scan(
-    spark: SparkSession, files: list[str], layout: _Layout, columns: Mapping[str, str], multiline: bool
-) -> DataFrame:
-    reader = spark.read.schema(", ".join(f"field_{place} string" for place in range(len(layout.names))))
-    if multiline:
-        # Left to guess the line ending, the reader would also rewrite it inside quoted values.
-        reader = reader.options(multiLine=True, lineSep=layout.line_end)
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-    fields = reader.csv(literal_paths, header=True, escape='"')
-    return fields.select(
-        [_typed(F.col(f"field_{layout.names.index(name)}"), name, kind).alias(name) for name, kind in columns.items()]
-    )
+        raise ExportError(f"{path} has no header")
+    return _File(path, _Layout(*record.groups()), 0 if location.is_compressed() else location.size())
+
+
+def _scan(spark: SparkSession, paths: list[str], layout: _Layout, multiline: bool) -> DataFrame:
+    # Left to guess the line ending, the reader would also rewrite it inside quoted values.
+    line_breaks = {"multiLine": True, "lineSep": layout.line_end} if multiline else {}
+    return spark.read.options(**_DIALECT, **line_breaks).csv(paths, layout.schema, header=True)
+
+
+def _split_scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    records = read_records(spark, paths, layout.line_end).where(~F.col("value").isin("", layout.header))
+    return records.select(F.from_csv("value", layout.schema.toDDL(), _DIALECT).alias("fields")).select("fields.*")
 
 
 def _typed(text: Column, name: str, kind: str) -> Column:

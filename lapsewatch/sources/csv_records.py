@@ -1,0 +1,57 @@
+"""The records of very large CSV files with quoted line breaks, read by many tasks at once.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot tell whether it is inside a
+quoted value. But quotes come in pairs, so a line begins a record exactly when an even number of them precedes it. One
+pass counts the quotes of every block; a second joins up the lines of each record.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lapsewatch.sources.scratch import materialize
+
+_BLOCK = ["file", "block"]
+
+
+def read_records(spark: SparkSession, paths: Sequence[str], line_end: str) -> DataFrame:
+    """One row per record, headers included, with its whole text as `value`."""
+    lines = spark.read.text(list(paths), lineSep=line_end).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        "value",
+    )
+    quotes, record = F.col("quotes"), F.col("record")
+    blocks = materialize(
+        lines.groupBy(_BLOCK)
+        .agg(F.sum(quotes).alias("quotes"))
+        .select(*_BLOCK, (F.sum(quotes).over(Window.partitionBy("file").orderBy("block")) - quotes).alias("before"))
+    )
+    in_block = Window.partitionBy(_BLOCK).orderBy("line")
+    # Piece 0 of a block, if there is one, continues a record from an earlier block.
+    pieces = (
+        lines.join(blocks, _BLOCK)
+        .withColumn("begins", (F.col("before") + F.sum(quotes).over(in_block) - quotes) % 2 == 0)
+        .withColumn("record", F.count(F.when(F.col("begins"), 1)).over(in_block))
+        .groupBy(*_BLOCK, "record")
+        .agg(_joined("line", line_end), F.sum(quotes).alias("quotes"))
+    )
+    is_whole = (record > 0) & (quotes % 2 == 0)
+    in_file = Window.partitionBy("file").orderBy("block", "record")
+    straddling = (
+        pieces.where(~is_whole)
+        .withColumn("first_block", F.max(F.when(record > 0, F.col("block"))).over(in_file))
+        .groupBy("file", "first_block")
+        .agg(_joined("block", line_end), F.sum(quotes).alias("quotes"))
+    )
+    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
+    closed = straddling.select(F.when(quotes % 2 == 0, F.col("value")).otherwise(unclosed))
+    return pieces.where(is_whole).select("value").union(closed)
+
+
+def _joined(position: str, line_end: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(position, "value")))
+    return F.array_join(in_order["value"], line_end).alias("value")

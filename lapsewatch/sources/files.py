@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -14,14 +15,20 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop = spark._jvm.org.apache.hadoop
+        self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
-        self._path = self._hadoop.fs.Path(path)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(self._conf)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def is_compressed(self) -> bool:
+        return self._codec is not None
+
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -37,9 +44,8 @@ class Location:
 
     def chunks(self) -> Iterator[bytes]:
         """The file's bytes, decompressed if its name asks for it, fetched only as far as they are consumed."""
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(self._path)
         raw = self._fs.open(self._path)
-        with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        with closing(self._codec.createInputStream(raw) if self.is_compressed() else raw) as stream:
             while chunk := stream.readNBytes(_READ_BYTES):
                 yield chunk
 
@@ -47,6 +53,11 @@ class Location:
         """The content of a small text file."""
         return b"".join(self.chunks()).decode("utf-8-sig")
 
+    @cached_property
+    def _codec(self):
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf)
+        return codecs.getCodec(self._path)
+
     def _entries(self) -> Sequence:
         return self._fs.listStatus(self._path) if self.exists() else []
 

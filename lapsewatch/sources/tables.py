@@ -43,6 +43,8 @@ class _LoadedTable:
         return {load.load_id for load in self._loads() if load.load_id}
 
     def has(self, load_id: str) -> bool:
+        if not load_id:
+            raise ValueError("A load needs an id")
         return load_id in self.load_ids()
 
     def written_by(self, load_id: str) -> DataFrame:

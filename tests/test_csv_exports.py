@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lapsewatch.plans.ingest import import_submissions
+from lapsewatch.sources import csv_exports
 from lapsewatch.sources.csv_exports import ExportError, read_course_structure, read_gradebook, read_submissions
 from lapsewatch.sources.schemas import SUBMISSION_COLUMNS
 from tests.support import tuples
@@ -48,8 +49,8 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 
 @pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig"), ("\r", "utf-8")])
 def test_names_keep_every_character(spark, tmp_path, line_end, encoding):
-    rows = [(text, "extra", 1.0, number, text) for number, text in enumerate(HARD_TEXTS)]
-    header = ["first_name", 'an "odd",\nheader', "total", "user_id", "last_name"]
+    rows = [(text, "extra", "extra", "extra", 1.0, number, text) for number, text in enumerate(HARD_TEXTS)]
+    header = ["first_name", 'an "odd",\nheader.', "", "Total", "total", "user_id", "last_name"]
     path = write_csv(tmp_path / "gradebook.csv", [header, *rows], line_end, encoding)
     assert tuples(read_gradebook(spark, path)) == [(number, text, text, 1.0) for number, text in enumerate(HARD_TEXTS)]
 
@@ -102,3 +103,26 @@ def test_a_file_without_quoted_line_breaks_is_split_over_tasks(spark, tmp_path,
     steps = read_course_structure(spark, write_csv(tmp_path / "s.csv", [["step_id", "step_cost"], *rows]), False)
     assert steps.rdd.getNumPartitions() > 1
     assert tuples(steps) == rows
+
+
+@pytest.fixture
+def every_file_is_outsized(monkeypatch, with_settings):
+    monkeypatch.setattr(csv_exports, "OUTSIZED_BYTES", 0)
+    monkeypatch.setattr(csv_exports, "OUTSIZED_SHARES", 0)
+    with_settings({"spark.sql.files.maxPartitionBytes": "401"})
+
+
+@pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
+def test_an_outsized_file_is_split_despite_its_line_breaks(spark, tmp_path, every_file_is_outsized, line_end, encoding):
+    header = ["user_id", "last_name", "first_name", "total"]
+    # Answers that look like records themselves, one of them longer than several blocks.
+    texts = [*HARD_TEXTS[:-1], f"{line_end}1,a,b,2.0{line_end}", f'7,"x",y,1{line_end}{line_end}' * 90]
+    rows = [(number, texts[number % 13], texts[number % 7], 1.0) for number in range(80)]
+    path = write_csv(tmp_path / "gradebook.csv", [header, *rows], line_end, encoding)
+    assert tuples(read_gradebook(spark, path)) == rows
+
+
+def test_an_outsized_file_with_an_unclosed_quote_fails(spark, tmp_path, every_file_is_outsized):
+    (tmp_path / "steps.csv").write_text('step_id,step_cost,title\n1,1,"cut off\n2,1,fine\n')
+    with pytest.raises(SparkRuntimeException, match="quote is never closed"):
+        read_course_structure(spark, str(tmp_path)).collect()

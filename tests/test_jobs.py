@@ -130,6 +130,16 @@ def test_report_from_the_three_exports(spark, exports, awkward_dir, tmp_path):
     assert order == sorted(order)
 
 
+def test_a_model_saved_by_training_scores_a_stream(spark, awkward, config_file, tmp_path):
+    awkward.table("submissions").write.parquet(str(tmp_path / "landing" / "submissions"))
+    main(["train", "--config", config_file(features=["days_offline"]), f"--save-model={tmp_path / 'model'}"])
+    folders = [f"--{name}={tmp_path / name}" for name in ("landing", "state", "model", "output")]
+    main(["stream", "risk_scores", awkward.data_dir, *folders])
+    scores = pq.read_table(tmp_path / "output").to_pandas().sort_values("days_offline")
+    assert sorted(scores.user_id) == sorted(sql_frame(awkward.data_dir, stages_sql.DISTINCT_USERS).user_id)
+    assert scores.pred_proba.is_monotonic_increasing
+
+
 def test_named_queries_follow_the_session_settings(spark, awkward_dir, with_settings, capsys):
     with_settings({"spark.lapsewatch.firstCourseDay": "2024-04-29"})
     main(["list"])

@@ -143,6 +143,11 @@ def test_unknown_columns_are_refused(spark, names, target):
         split_at_checkpoint(tiny(spark), CHECKPOINT, names, target)
 
 
+def test_a_target_that_is_no_label_is_refused(spark):
+    with pytest.raises(Exception, match="days_offline must be 0 or 1"):
+        Examples.of(tiny(spark, (1, 1, EVE, 2, 0)), ["solved_total"], "days_offline")
+
+
 def test_each_course_learns_from_its_own_rows_and_none_stops_the_others(spark):
     labels = {1: (0, 1), 2: (1, 0), 3: (1, 1)}
     history = [(course, user, EVE, user * 9, labels[course][user]) for course in labels for user in (0, 1)]

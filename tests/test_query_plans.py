@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.activity import daily_counts
 from lapsewatch.operators.ordering import top_per_group
 from lapsewatch.operators.panel import panel_features, user_day_panel
+from lapsewatch.operators.skew import join_skewed
 from lapsewatch.sources.scratch import materialize
+from tests.support import assert_same_rows
 
 
 def plan_of(rows, capsys):
@@ -55,3 +57,11 @@ def test_all_frames_over_a_stored_panel_share_one_sort(awkward, capsys):
 def test_the_top_of_a_group_is_cut_before_the_shuffle(awkward, capsys):
     plan = plan_of(top_per_group(awkward.table("past_scores"), ["model_name"], [F.desc("pred_proba")], 50), capsys)
     assert plan.index("Exchange hashpartitioning") < plan.index("50, Partial")
+
+
+def test_a_key_with_half_of_all_rows_is_joined_where_it_lies(spark, spread_out):
+    rows = spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") % 2 * F.col("id"))
+    lookup = materialize(rows.where("id <> 1").groupBy("key").count())
+    joined = join_skewed(rows, lookup, ["key"], "count")
+    assert_same_rows(joined, rows.join(lookup, "key"))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 4000

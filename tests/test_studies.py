@@ -49,6 +49,11 @@ def test_an_extreme_account_does_not_derail_the_logistic_fit(spark, feature_rows
     assert logistic.coefficients(spark.createDataFrame(train), CHECKPOINT).first().objective == pytest.approx(least)
 
 
+def test_a_constant_feature_gets_no_weight(features):
+    fitted = logistic.coefficients(features.withColumn("solved_total", F.lit(3)), CHECKPOINT).first()
+    assert fitted.w_solved_total == pytest.approx(0, abs=1e-8)
+
+
 def test_each_ablation_reaches_its_own_minimum(features, feature_rows):
     train, test = sides(feature_rows)
     results = logistic.feature_ablation(features, CHECKPOINT).collect()

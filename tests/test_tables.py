@@ -1,13 +1,15 @@
 """Stored tables take each load once, wholly or not at all, and never touch what is already written."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lapsewatch.sources.files import Location
 from lapsewatch.sources.literals import small_table
-from lapsewatch.sources.scratch import CHECKPOINT_SETTING, materialize, write_table
+from lapsewatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, write_table
 from lapsewatch.sources.tables import DayTable, KeyedTable
 from tests.support import files_in, stopped_before_publishing, tuples
 
@@ -89,3 +91,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_computed_once(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in file for file in stored.inputFiles())
     assert tuples(stored) == tuples(stored.select("*"))
+
+
+def test_a_scope_removes_only_the_scratch_space_taken_inside_it(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+        assert Location(spark, inside).exists()
+    assert [Location(spark, folder).exists() for folder in (outside, inside)] == [True, False]
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = Mock(sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None), conf={})
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(session)
