@@ -1,6 +1,7 @@
 """Fit, apply, evaluate, save and load a churn classifier."""
 
 import math
+import posixpath
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -19,15 +20,18 @@ from lapsewatch.models.examples import Census, Examples
 from lapsewatch.models.families import Recipe
 from lapsewatch.models.newton import LogisticScorer, finish
 from lapsewatch.operators import metrics
+from lapsewatch.sources.files import staging_folder
 from lapsewatch.sources.scratch import pin_partitions
 
 Task = TypeVar("Task")
 Result = TypeVar("Result")
 
 _CONCURRENT_FITS = 6
+# A small fit gets up to this many tasks, as long as each has this many rows times trees to work on.
+_TASKS_OF_A_SMALL_FIT = 8
 _LEAST_WORK_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 200_000
-_TASKS_OF_A_SMALL_FIT = 8
+# No row that a forest draws weighs more than one part in this many of the training set.
 _PIECES_OF_THE_WHOLE = 10_000
 
 
@@ -65,8 +69,10 @@ class ChurnModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model in MLlib's format. An existing path is an error, never replaced."""
-        self.pipeline.save(path)
+        """Store the model in MLlib's format, wholly or not at all. An existing path is an error, never replaced."""
+        with staging_folder(SparkSession.active(), posixpath.dirname(path.rstrip("/")) or ".") as staging:
+            self.pipeline.save(f"{staging.path}/model")
+            staging.hand_over("model", path)
 
     @property
     def feature_names(self) -> list[str]:

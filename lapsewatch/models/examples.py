@@ -78,6 +78,20 @@ class Examples:
         period = sum((day >= checkpoint).cast("int") + (day > checkpoint).cast("int") for checkpoint in checkpoints)
         return cls.of(features.where(day <= checkpoints[-1]), feature_names, target, [period.alias("period")])
 
+    @classmethod
+    def for_scoring(
+        cls,
+        features: DataFrame,
+        checkpoint: date,
+        feature_names: Sequence[str] = FEATURES,
+        target: str = TARGET,
+        by: Sequence[str] = (),
+    ) -> "Split":
+        """A split whose test rows are not merged: each keeps its `user_id`. One pass yields both sides."""
+        learner = F.when(F.col("day") == checkpoint, F.col("user_id")).alias("user_id")
+        rows = features.where(F.col("day") <= checkpoint)
+        return cls.of(rows, feature_names, target, [*by, learner]).split(checkpoint)
+
     def where(self, condition: Column) -> Self:
         """The examples that meet a condition on the columns they were kept apart by."""
         return type(self)(self.rows.where(condition), self.feature_names)
@@ -109,11 +123,15 @@ class Examples:
         )
         return {name: sorted(cut.value for cut in cuts if cut.feature == name) for name in names}
 
-    def require_both_labels(self, role: str) -> Self:
-        """Raise `SplitError` unless there are churners and stayers. `role` names the set in the message."""
+    def require_rows(self, role: str) -> Self:
+        """Raise `SplitError` if there are no examples. `role` names the set in the message."""
         if not self.census.n_rows:
-            raise SplitError(f"The {role} set is empty")
-        if not self.census.has_both_labels:
+            raise SplitError(f"The {role} set is empty; the checkpoint must be an observed day, and not the first")
+        return self
+
+    def require_both_labels(self, role: str) -> Self:
+        """Raise `SplitError` unless there are churners and stayers."""
+        if not self.require_rows(role).census.has_both_labels:
             raise SplitError(f"The {role} set has only one class")
         return self
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.rules import FEATURES, TARGET
 from lapsewatch.models.classifier import ChurnModel, concurrently
-from lapsewatch.models.examples import Examples, SplitError, require_columns
+from lapsewatch.models.examples import Examples
 from lapsewatch.models.families import Recipe
-from lapsewatch.sources.scratch import materialize
+
+_SCORED = ("user_id", "label", "pred_proba", "pred_class")
 
 
 def fit_on_history(
@@ -21,22 +22,13 @@ def fit_on_history(
     return ChurnModel.fit(recipe, Examples.of(features.where(F.col("day") < checkpoint), feature_names, target))
 
 
-def rows_at(features: DataFrame, checkpoint: date) -> DataFrame:
-    """The checkpoint's rows, stored: everyone who has started by then, however long ago they left."""
-    rows = materialize(features.where(F.col("day") == checkpoint))
-    if rows.isEmpty():
-        raise SplitError(f"The test set is empty: nobody has a row on {checkpoint}")
-    return rows
-
-
 def score_checkpoint(
     features: DataFrame, checkpoint: date, recipe: Recipe, feature_names: Sequence[str] = FEATURES, target: str = TARGET
 ) -> DataFrame:
     """Each checkpoint learner's true `label`, with `pred_proba` and `pred_class` from a fresh fit on history."""
-    require_columns(features, feature_names, target)
-    present = rows_at(features, checkpoint)
-    model = fit_on_history(features, checkpoint, recipe, feature_names, target)
-    return model.score(present).select("user_id", F.col(target).alias("label"), "pred_proba", "pred_class")
+    history, present = Examples.for_scoring(features, checkpoint, feature_names, target)
+    present.require_rows("test")
+    return ChurnModel.fit(recipe, history).score(present.rows).select(*_SCORED)
 
 
 def score_by_course(course_features: DataFrame, checkpoint: date, recipe: Recipe) -> DataFrame:
@@ -45,8 +37,8 @@ def score_by_course(course_features: DataFrame, checkpoint: date, recipe: Recipe
     A course whose history is missing or has one class keeps its learners, with null predictions.
     """
     course_id = F.col("course_id")
-    history = Examples.of(course_features.where(F.col("day") < checkpoint), by=["course_id"])
-    present = materialize(course_features.where(F.col("day") == checkpoint).sortWithinPartitions("course_id"))
+    history, test = Examples.for_scoring(course_features, checkpoint, by=["course_id"])
+    present = test.rows
     unscored = present.withColumns({"pred_proba": F.lit(None).cast("double"), "pred_class": F.lit(None).cast("int")})
 
     def scores_for(course: int) -> DataFrame:
@@ -57,4 +49,4 @@ def score_by_course(course_features: DataFrame, checkpoint: date, recipe: Recipe
 
     courses = [row.course_id for row in present.select(course_id).distinct().collect()]
     scored = reduce(DataFrame.unionByName, concurrently(scores_for, courses) or [unscored])
-    return scored.select("course_id", "user_id", F.col(TARGET).alias("label"), "pred_proba", "pred_class")
+    return scored.select("course_id", *_SCORED)

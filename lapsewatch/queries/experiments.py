@@ -21,15 +21,14 @@ def check_train_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_config_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of every valid training configuration, run as one batch."""
     programme = Programme(spark, data_dir)
-    batch = ConfigBatch(spark, programme.new_path("batch"), RunLog(spark, programme.new_path("run_log")))
+    batch = ConfigBatch(spark, programme.state_path("batch"), _writable_log(programme))
     return batch.run(programme.table("train_configs"), programme.daily_counts(since=date.min))
 
 
 def tracked_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new random forest run, as read back from a writable copy of the experiment log."""
     programme = Programme(spark, data_dir)
-    log = RunLog(spark, programme.new_path("run_log"))
-    log.import_runs(programme.table("run_metrics"), programme.table("run_params"))
+    log = _writable_log(programme)
     recipe = Recipe("random_forest", {"random_state": SEED, "n_estimators": 100, "max_depth": 10})
     return log.entries(run_experiment(programme.features(), programme.checkpoint, recipe, log=log).run_id)
 
@@ -44,3 +43,9 @@ def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged runs' ROC AUC by hyperparameter value."""
     programme = Programme(spark, data_dir)
     return experiments.hyperparameter_effects(programme.table("run_metrics"), programme.table("run_params"))
+
+
+def _writable_log(programme: Programme) -> RunLog:
+    log = RunLog(programme.spark, programme.state_path("run_log"))
+    log.start_from(programme.table("run_metrics"), programme.table("run_params"))
+    return log

@@ -12,6 +12,7 @@ from lapsewatch.operators.calendar import list_observed_days
 from lapsewatch.operators.features import churn_features
 from lapsewatch.plans.scoring import DailyScores
 from lapsewatch.queries.programme import Programme
+from lapsewatch.sources.files import Location
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +80,11 @@ def score_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner's risk on every day from the checkpoint on, from one model that is saved and loaded again."""
     programme = Programme(spark, data_dir)
-    daily, model_path = programme.daily_counts(), programme.new_path("model")
+    daily, model_path = programme.daily_counts(), programme.state_path("model")
     features = churn_features(daily)
-    scoring.fit_on_history(features, programme.checkpoint, BOOSTED_TREES).save(model_path)
-    scores = DailyScores(spark, model_path, programme.new_path("daily_scores"))
+    if not Location(spark, model_path).exists():
+        scoring.fit_on_history(features, programme.checkpoint, BOOSTED_TREES).save(model_path)
+    scores = DailyScores(spark, model_path, programme.state_path("daily_scores"))
     scores.backfill(features, [day for day in list_observed_days(daily) if day >= programme.checkpoint])
     return scores.read()
 
@@ -96,7 +98,6 @@ def learner_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_learner_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to a learner's boosted-tree risk, compared with a typical learner who stays."""
     programme = Programme(spark, data_dir)
-    features = programme.features()
-    learners = scoring.rows_at(features, programme.checkpoint)
-    train = Examples.of(features.where(F.col("day") < programme.checkpoint))
-    return explain.explain_risk(ChurnModel.fit(BOOSTED_TREES, train), learners, explain.typical_stayer(train))
+    history, present = Examples.for_scoring(programme.features(), programme.checkpoint)
+    learners = present.require_rows("test").rows
+    return explain.explain_risk(ChurnModel.fit(BOOSTED_TREES, history), learners, explain.typical_stayer(history))

@@ -1,6 +1,6 @@
 """A study programme's data folder: one Parquet table per export, and the dates and threshold that go with them."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ DEFAULT_SETTINGS = {
     "certificateThreshold": "80",
     "secondLoadFrom": "2024-04-01",
     "scoringModel": "boosted_trees",
+    "stateDir": "",
 }
 
 
@@ -32,6 +33,7 @@ class Programme:
         self.certificate_threshold = float(settings["certificateThreshold"])
         self.second_load_from = date.fromisoformat(settings["secondLoadFrom"])
         self.scoring_model = settings["scoringModel"]
+        self.state_dir = settings["stateDir"].rstrip("/")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
@@ -39,9 +41,13 @@ class Programme:
     def weeks_from_checkpoint(self, weeks: int) -> date:
         return self.checkpoint + timedelta(weeks=weeks)
 
+    def state_path(self, name: str) -> str:
+        """Where a query keeps a table that its next run takes up again. Without a `stateDir`, each run starts anew."""
+        return f"{self.state_dir or scratch_folder(self.spark)}/{name}"
+
     def new_path(self, name: str) -> str:
-        """An unused path in shared scratch space, for a table that a query writes on its way."""
-        return f"{scratch_folder(self.spark)}/{name}"
+        """An unused path beside those of `state_path`, for a table that every run writes afresh."""
+        return self.state_path(f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
 
     def activity(self, *keep: str, submissions: DataFrame | None = None, since: date | None = None) -> DataFrame:
         """`clean_activity` with the further columns `keep`; by default of the whole log since the course began."""

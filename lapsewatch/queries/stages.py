@@ -169,7 +169,7 @@ def select_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learners of the test set with their true labels."""
     programme = Programme(spark, data_dir)
-    return scoring.rows_at(programme.features(), programme.checkpoint).select("user_id", rules.TARGET)
+    return programme.features().where(F.col("day") == programme.checkpoint).select("user_id", rules.TARGET)
 
 
 def train_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

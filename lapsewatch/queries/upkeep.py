@@ -38,7 +38,7 @@ def approx_heavy_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_submission_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every submission, after merging the later load into the stored earlier one."""
     programme = Programme(spark, data_dir)
-    current = refresh.CurrentSubmissions(spark, programme.new_path("submissions"))
+    current = refresh.CurrentSubmissions(spark, programme.state_path("submissions"))
     for load_id, exported in _two_loads(programme).items():
         current.apply(load_id, exported)
     return current.read()
@@ -47,7 +47,7 @@ def merge_submission_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts that the later load inserts or updates."""
     programme = Programme(spark, data_dir)
-    stats = refresh.StoredDailyStats(spark, programme.new_path("daily_stats"))
+    stats = refresh.StoredDailyStats(spark, programme.state_path("daily_stats"))
     for load_id, exported in _two_loads(programme).items():
         stats.apply(load_id, programme.activity(submissions=exported))
     return stats.changes("later")
@@ -56,7 +56,7 @@ def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature rows that the later load inserts or corrects."""
     programme = Programme(spark, data_dir)
-    features = refresh.StoredFeatures(spark, programme.new_path("churn_features"))
+    features = refresh.StoredFeatures(spark, programme.state_path("churn_features"))
     for load_id, exported in _two_loads(programme).items():
         features.apply(load_id, programme.activity(submissions=exported))
     return features.changes("later")
@@ -66,7 +66,7 @@ def upsert_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's current and previous score, after merging the scoring days one by one."""
     programme = Programme(spark, data_dir)
     issued = programme.table("past_scores")
-    risk = refresh.LatestRisk(spark, programme.new_path("latest_risk"))
+    risk = refresh.LatestRisk(spark, programme.state_path("latest_risk"))
     for day in list_observed_days(issued.select(F.col("checkpoint_day").alias("day"))):
         risk.apply(day.isoformat(), issued.where(F.col("checkpoint_day") == day))
     return risk.read()

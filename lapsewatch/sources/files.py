@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(self._conf)
@@ -70,6 +70,24 @@ class OwnFolder(Location):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def hand_over(self, name: str, destination: str) -> None:
+        """Move a finished file or folder out of this one, so that it appears at a new path all at once."""
+        source, target = (Location(self._spark, path) for path in (f"{self.path}/{name}", destination))
+        if target.exists():
+            raise FileExistsError(f"{destination} already exists")
+        if not self._fs.rename(source._path, target._path):
+            raise OSError(f"Could not create {destination}")
+
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[OwnFolder]:
+    """A folder for unfinished output, under a name that readers of `parent` skip."""
+    folder = OwnFolder(spark, parent, prefix="_staging-")
+    try:
+        yield folder
+    finally:
+        folder.remove()

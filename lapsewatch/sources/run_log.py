@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.sources.files import Location
+from lapsewatch.sources.files import Location, staging_folder
 from lapsewatch.sources.literals import small_table
 from lapsewatch.sources.schemas import TABLES
+from lapsewatch.sources.scratch import write_table
 
 # The parameters that describe a run. All others are its hyperparameters.
 RUN_SETTINGS = ("checkpoint", "model_name", "features", "target")
@@ -20,7 +21,7 @@ def new_run_id() -> str:
 
 
 class RunLog:
-    """The log kept in a folder, as the tables `run_metrics` and `run_params`. It has one writer at a time."""
+    """The log kept in a folder, as the tables `run_metrics` and `run_params`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -34,10 +35,13 @@ class RunLog:
         """One row per run and parameter, with the value as text."""
         return self._read("run_params")
 
-    def import_runs(self, run_metrics: DataFrame, run_params: DataFrame) -> None:
-        """Add the runs of another log as they are."""
+    def start_from(self, run_metrics: DataFrame, run_params: DataFrame) -> None:
+        """Begin a new log with the runs of an earlier one. A log that has begun already is left as it is."""
         for table, rows in (("run_metrics", run_metrics), ("run_params", run_params)):
-            rows.select(self._read(table).columns).write.parquet(f"{self.path}/{table}", mode="append")
+            if not Location(self.spark, f"{self.path}/{table}").exists():
+                with staging_folder(self.spark, self.path) as staging:
+                    rows.select(self._read(table).columns).write.parquet(f"{staging.path}/{table}")
+                    staging.hand_over(table, f"{self.path}/{table}")
 
     def record(self, run_id: str, metrics: Mapping[str, float], params: Mapping[str, object]) -> None:
         """Append one finished run. Calling it again, also after a stop halfway, adds only what is still missing.
@@ -49,8 +53,7 @@ class RunLog:
         for table, values in (("run_params", texts), ("run_metrics", numbers)):
             if self._read(table).where(F.col("run_id") == run_id).isEmpty():
                 rows = small_table(self.spark, [(run_id, *entry) for entry in values.items()], TABLES[table])
-                # A single file appears all at once or not at all.
-                rows.coalesce(1).write.parquet(f"{self.path}/{table}", mode="append")
+                self._add_file(table, rows)
 
     def entries(self, run_id: str) -> DataFrame:
         """Everything logged for one run, as rows of `kind` metric or param."""
@@ -60,6 +63,14 @@ class RunLog:
         )
         return metrics.unionByName(params, allowMissingColumns=True).where(F.col("run_id") == run_id)
 
+    def _add_file(self, table: str, rows: DataFrame) -> None:
+        """Add a few rows as one file that appears all at once, so that runs can be logged side by side."""
+        folder = f"{self.path}/{table}"
+        with staging_folder(self.spark, folder) as staging:
+            (file,) = write_table(rows.coalesce(1), f"{staging.path}/rows").inputFiles()
+            name = file.rpartition("/")[2]
+            staging.hand_over(f"rows/{name}", f"{folder}/{name}")
+
     def _read(self, table: str) -> DataFrame:
         path = f"{self.path}/{table}"
         if not Location(self.spark, path).exists():

@@ -17,10 +17,10 @@ from lapsewatch.operators.metrics import METRICS
 from lapsewatch.plans.config_batch import BatchError, ConfigBatch
 from lapsewatch.plans.feature_table import build_feature_table
 from lapsewatch.plans.training import train_and_evaluate
-from lapsewatch.queries import features_sql, monitoring_sql, stages_sql
-from lapsewatch.sources.run_log import RunLog
+from lapsewatch.queries import experiments, features_sql, modelling, monitoring_sql, stages_sql, upkeep
+from lapsewatch.sources.run_log import RUN_SETTINGS, RunLog
 from tests.awkward import ADMIN, START
-from tests.support import assert_same_rows, run_sql, sql_frame, tuples
+from tests.support import assert_same_rows, files_in, run_sql, sql_frame, tuples
 
 EXAMPLE = Path(__file__).parents[1] / "configs" / "backtest.example.yaml"
 
@@ -86,7 +86,7 @@ def test_feature_table_from_csv(spark, exports, awkward_dir, tmp_path):
 
 def test_a_run_is_logged_only_when_tracked_and_finished(spark, awkward, config_file, tmp_path):
     log = RunLog(spark, str(tmp_path / "log"))
-    log.import_runs(awkward.table("run_metrics"), awkward.table("run_params"))
+    log.start_from(awkward.table("run_metrics"), awkward.table("run_params"))
     untracked = train_and_evaluate(spark, config_file(), log.path).first()
     with pytest.raises(SplitError):
         train_and_evaluate(spark, config_file(use_tracking=True, checkpoint="2024-01-10"), log.path)
@@ -148,6 +148,24 @@ def test_named_queries_follow_the_session_settings(spark, awkward_dir, with_sett
     assert capsys.readouterr().out.count("2024-") == 1
 
 
+def test_named_queries_take_up_their_state_again(spark, awkward_dir, with_settings, tmp_path):
+    with_settings({"spark.lapsewatch.stateDir": str(tmp_path)})
+    for query in (modelling.score_with_saved_model, upkeep.refresh_daily_stats):
+        first, written = tuples(query(spark, awkward_dir)), files_in(tmp_path)
+        assert tuples(query(spark, awkward_dir)) == first
+        assert files_in(tmp_path) == written
+
+
+def test_every_tracked_experiment_adds_one_new_run(spark, awkward, with_settings, tmp_path):
+    with_settings({"spark.lapsewatch.stateDir": str(tmp_path)})
+    first, second = (experiments.tracked_experiment(spark, awkward.data_dir).collect() for _ in range(2))
+    assert len({row.run_id for row in first + second}) == 2
+    assert {row.name for row in second} == {*METRICS, *RUN_SETTINGS, "random_state", "n_estimators", "max_depth"}
+    log = RunLog(spark, str(tmp_path / "run_log"))
+    assert log.metrics().count() == awkward.table("run_metrics").count() + 2 * 5
+    assert log.params().count() == awkward.table("run_params").count() + 2 * 7
+
+
 def test_the_command_line_reports_a_mistake_without_a_traceback(spark, config_file, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["train", "--config", config_file(target=None)])
