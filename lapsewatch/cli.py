@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.config import read_config
+from lapsewatch.operators.report import CAPTIONS
 from lapsewatch.plans import feature_table, scoring, training
 from lapsewatch.queries import engagement, experiments, features, modelling, monitoring, stages, upkeep
 from lapsewatch.queries.programme import Programme
@@ -61,7 +62,8 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     paths = args.submissions, args.course_structure, args.gradebook
-    return scoring.risk_report(spark, *paths, args.first_course_day, args.admin_ids, args.checkpoint, args.threshold)
+    settings = args.first_course_day, args.admin_ids, args.checkpoint, args.threshold
+    return scoring.risk_report(spark, *paths, *settings, dict(zip(CAPTIONS, args.captions)))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -105,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--gradebook", required=True, help="CSV file, folder or glob")
     report.add_argument("--checkpoint", required=True, type=date.fromisoformat)
     report.add_argument("--threshold", required=True, type=float, help="points needed for the certificate")
+    report.add_argument(
+        "--captions", nargs=2, default=CAPTIONS.values(), metavar=("POINTS", "RISK"), help="names of the two columns"
+    )
     query = command("query", _query, "run a named query on a folder of Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")

@@ -38,7 +38,10 @@ def gradebook_reconciliation(activity: DataFrame, gradebook: DataFrame, admins:
 
 
 def certificate_progress(activity: DataFrame, threshold: float) -> DataFrame:
-    """Each learner's points at the end of every active day, and the day on which they reach the threshold."""
+    """Each learner's points at the end of every active day, and the day on which they reach the threshold.
+
+    Once a learner is down to one row per step and day, one more shuffle serves all the windows and sums.
+    """
     step_so_far = Window.partitionBy("user_id", "step_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     record = F.coalesce(F.max("best").over(step_so_far), F.lit(0.0))
     gain = F.when(F.col("best") > F.col("record"), F.col("best") - F.col("record")).otherwise(0.0)
@@ -49,6 +52,7 @@ def certificate_progress(activity: DataFrame, threshold: float) -> DataFrame:
         of_learners(activity)
         .groupBy("user_id", "step_id", "day")
         .agg(F.max(F.greatest("score", F.lit(0.0))).alias("best"))
+        .repartition("user_id")
         .withColumn("record", record)
         .groupBy("user_id", "day")
         .agg(F.sum(gain).alias("gain"))

@@ -6,7 +6,7 @@ from lapsewatch.queries.programme import Programme
 from lapsewatch.session import get_session
 from lapsewatch.sources.scratch import materialize
 from tests.awkward import write_awkward_programme
-from tests.support import given_data, sql_frame
+from tests.support import SPREAD_OUT, given_data, sql_frame
 
 
 @pytest.fixture(scope="session")
@@ -46,10 +46,7 @@ def with_settings(spark):
 
 @pytest.fixture
 def spread_out(with_settings):
-    """Plan small tables like large ones: many partitions, and no broadcast that was not asked for."""
-    with_settings(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    )
+    with_settings(SPREAD_OUT)
 
 
 @pytest.fixture(scope="session")

@@ -19,6 +19,9 @@ from lapsewatch.functions.rules import TARGET
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.schemas import TABLES
 
+# Plans small tables like large ones: many partitions, and no broadcast that was not asked for.
+SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def given_data(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -1,40 +1,89 @@
-"""Every query that plain SQL can state returns exactly what that SQL does."""
+"""Every query that plain SQL can state returns exactly what that SQL does.
 
+The queries of a test class run side by side, because on tables this small they mostly wait for Spark's scheduler.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from lapsewatch.cli import named_queries
-from tests.support import assert_same_rows, given_data, run_sql
+from tests.awkward import write_programme
+from tests.support import SPREAD_OUT, assert_same_rows, given_data, run_sql
 
 ORDERED = {"user_day_panel", "risk_report_from_scores", "sort_by_risk"}
 
 
 def statements(*topics):
-    return [
-        pytest.param(name.lower(), sql, id=name.lower())
+    return {
+        name.lower(): sql
         for topic in topics
         for name, sql in vars(import_module(f"lapsewatch.queries.{topic}_sql")).items()
         if name.isupper() and name.lower() in named_queries()
-    ]
+    }
 
 
 JOBS = statements("features", "engagement", "monitoring", "upkeep", "experiments")
+SQL = JOBS | statements("stages")
+
+
+@pytest.fixture(scope="class")
+def check(request, spark, data_dir):
+    """Start the queries of the class's selected tests, and give a function that compares one with its SQL."""
+    session = spark.newSession()
+    for setting, value in request.cls.settings.items():
+        session.conf.set(setting, value)
+
+    def run(name):
+        return named_queries()[name](session, data_dir).toArrow()
+
+    def compare(name):
+        expected = run_sql(data_dir, SQL[name])
+        assert_same_rows(results[name].result(), expected, name in ORDERED)
+        return expected.num_rows
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(5) as pool:
+        results = {name: pool.submit(run, name) for name in names}
+        yield compare
+
+
+class TestOnAwkwardRowsInManyPartitions:
+    settings = SPREAD_OUT
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(awkward_dir):
+        return awkward_dir
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_query(self, check, name):
+        assert check(name) > 0
+
+
+class TestOnTheSmallProgramme:
+    settings = {}
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir():
+        return given_data("sf0.001")
 
-@pytest.mark.parametrize(("name", "sql"), JOBS)
-def test_job_on_awkward_rows_in_many_partitions(spark, awkward_dir, spread_out, name, sql):
-    expected = run_sql(awkward_dir, sql)
-    assert expected.num_rows > 0
-    assert_same_rows(named_queries()[name](spark, awkward_dir), expected, name in ORDERED)
+    @pytest.mark.parametrize("name", JOBS)
+    def test_query(self, check, name):
+        assert check(name) > 0
 
 
-@pytest.mark.parametrize(("name", "sql"), statements("stages"))
-def test_stage_on_awkward_rows(spark, awkward_dir, name, sql):
-    assert_same_rows(named_queries()[name](spark, awkward_dir), run_sql(awkward_dir, sql), name in ORDERED)
+class TestOnEmptyTables:
+    settings = {}
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(tmp_path_factory):
+        return write_programme(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize(("name", "sql"), JOBS)
-def test_job_on_the_small_programme(spark, name, sql):
-    data_dir = given_data("sf0.001")
-    assert_same_rows(named_queries()[name](spark, data_dir), run_sql(data_dir, sql), name in ORDERED)
+    # An empty split is an error, and has a test of its own.
+    @pytest.mark.parametrize("name", sorted(JOBS.keys() - {"split_at_checkpoint"}))
+    def test_query(self, check, name):
+        check(name)
