@@ -119,6 +119,21 @@ def feature_correlations(features: DataFrame, columns: Sequence[str] = (*FEATURE
     return cells.agg(F.array(pairs).alias("pairs")).select(F.inline("pairs"))
 
 
+def feature_quantiles(features: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
+    """Each day's percentiles of each feature: the least value that so many percent of the rows do not exceed.
+
+    The features take so few distinct values that counting them shuffles less than a sketch per day would. The
+    `estimate` is therefore exact.
+    """
+    rank = F.col("percent") * F.col("n_total")
+    return (
+        running_totals(_daily_value_counts(features), ["day", "feature"], ["value"], ["n"])
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(((F.col("n_through") - F.col("n")) * 100 < rank) & (rank <= F.col("n_through") * 100))
+        .select("day", "feature", "percent", F.col("n_total").alias("n_rows"), F.col("value").alias("estimate"))
+    )
+
+
 def feature_drift(features: DataFrame, checkpoint: date) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each later day's features from those before the checkpoint.
 
@@ -126,11 +141,8 @@ def feature_drift(features: DataFrame, checkpoint: date) -> DataFrame:
     right at one of those values or just below it. Only those points are compared.
     """
     is_training = F.col("day") < checkpoint
-    training_as_one_day = F.greatest("day", F.date_sub(F.lit(checkpoint), 1)).alias("day")
-    cells = features.groupBy(training_as_one_day, *FEATURES).count()
-    value_counts = materialize(
-        feature_values(cells, ["day", "count"]).groupBy("day", "feature", "value").agg(F.sum("count").alias("n"))
-    )
+    training_as_one_day = features.withColumn("day", F.greatest("day", F.date_sub(F.lit(checkpoint), 1)))
+    value_counts = materialize(_daily_value_counts(training_as_one_day))
     every_value = (
         value_counts.groupBy("feature", "value")
         .agg(sum_if(is_training, "n").alias("train"))
@@ -152,3 +164,8 @@ def feature_drift(features: DataFrame, checkpoint: date) -> DataFrame:
             F.max(F.greatest(F.abs(gap_at), F.abs(gap_below))).alias("ks_distance"),
         )
     )
+
+
+def _daily_value_counts(features: DataFrame) -> DataFrame:
+    cells = features.groupBy("day", *FEATURES).count()
+    return feature_values(cells, ["day", "count"]).groupBy("day", "feature", "value").agg(F.sum("count").alias("n"))

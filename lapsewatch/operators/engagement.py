@@ -12,7 +12,7 @@ from lapsewatch.functions.rules import HORIZON, TARGET, is_solved
 from lapsewatch.operators.activity import of_learners
 from lapsewatch.operators.calendar import last_observed_day, observed_calendar, with_quiet_gaps
 from lapsewatch.operators.features import recency_counts
-from lapsewatch.operators.skew import join_skewed
+from lapsewatch.operators.skew import join_skewed, split_hot
 from lapsewatch.sources.scratch import materialize
 
 
@@ -135,36 +135,44 @@ def return_curve(daily: DataFrame) -> DataFrame:
 def study_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Group each learner's submissions into sittings separated by more than `gap_seconds`.
 
-    `activity` needs `submission_time`. Time is cut into slots one gap long. No sitting can end inside a slot, so
-    the sittings are found among a learner's slots instead of their rows, and no account, however busy, puts more
-    than one row per slot into a window.
+    `activity` needs `submission_time`. Ordinary learners take one shuffle and one window. For the busiest accounts,
+    time is cut into slots one gap long. No sitting can end inside a slot, so their sittings are found among their
+    slots, and their rows stay spread over all tasks.
     """
-    rows = of_learners(activity).withColumn("slot", F.floor(F.col("submission_time") / gap_seconds))
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first_time") - F.lag("last_time").over(in_order) <= gap_seconds
-    slots = materialize(
-        rows.groupBy("user_id", "slot")
-        .agg(
-            F.min("submission_time").alias("first_time"),
-            F.max("submission_time").alias("last_time"),
-            F.count("*").alias("n_rows"),
-        )
-        .withColumn("opening", F.when(continues, None).otherwise(F.col("first_time")))
-        .select("user_id", "slot", "n_rows", "last_time", F.max("opening").over(in_order).alias("start_time"))
+    time = F.col("submission_time")
+    rows = of_learners(activity).select("user_id", "submission_id", "step_id", time, is_solved().alias("solved"))
+    hot, others = split_hot(rows, ["user_id"])
+    placed = _with_start_time(others.withColumns({"first_time": time, "last_time": time}), gap_seconds)
+
+    hot = hot.withColumn("slot", F.floor(time / gap_seconds))
+    slots = hot.groupBy("user_id", "slot").agg(
+        F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.count("*").alias("n_rows")
     )
-    narrow = rows.select("user_id", "slot", "submission_id", "step_id", is_solved().alias("solved"))
-    placed = join_skewed(narrow, slots, ["user_id", "slot"], "n_rows")
-    # Each row names a submission and a step. Listing both in one column takes the distinct counts in one shuffle.
+    placed_hot = join_skewed(hot, materialize(_with_start_time(slots, gap_seconds)), ["user_id", "slot"], "n_rows")
+    return _count_sittings(placed).unionByName(_count_sittings(placed_hot))
+
+
+def _with_start_time(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add the start of its sitting to each of a learner's spans, from `first_time` to `last_time`."""
+    in_order = Window.partitionBy("user_id").orderBy("first_time")
+    continues = F.col("first_time") - F.lag("last_time").over(in_order) <= gap_seconds
+    openings = spans.withColumn("opening", F.when(continues, None).otherwise(F.col("first_time")))
+    return openings.withColumn("start_time", F.max("opening").over(in_order))
+
+
+def _count_sittings(placed: DataFrame) -> DataFrame:
+    """Each row names a submission and a step. Listing both in one column takes both distinct counts at once."""
     is_step = F.col("is_step")
     member = F.when(is_step, F.col("step_id")).otherwise(F.col("submission_id"))
-    members = (
+    return (
         placed.withColumn("is_step", F.explode(F.lit([False, True])))
         .groupBy("user_id", "start_time", "is_step", member)
         .agg(F.max("last_time").alias("last_time"), F.max("solved").alias("solved"))
-    )
-    return members.groupBy("user_id", "start_time").agg(
-        F.max("last_time").alias("end_time"),
-        F.count_if(~is_step).alias("n_submissions"),
-        F.count_if(is_step).alias("n_tasks"),
-        F.count_if(is_step & F.col("solved")).alias("n_solved_tasks"),
+        .groupBy("user_id", "start_time")
+        .agg(
+            F.max("last_time").alias("end_time"),
+            F.count_if(~is_step).alias("n_submissions"),
+            F.count_if(is_step).alias("n_tasks"),
+            F.count_if(is_step & F.col("solved")).alias("n_solved_tasks"),
+        )
     )

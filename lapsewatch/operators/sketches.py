@@ -1,13 +1,12 @@
 """Dashboard figures from summaries of bounded size, where a small known error buys a much cheaper job."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import is_dated_from, utc_day, week_start
-from lapsewatch.functions.rules import FEATURES, HORIZON
+from lapsewatch.functions.rules import HORIZON
 from lapsewatch.operators import metrics
 from lapsewatch.operators.activity import of_learners
 
@@ -16,8 +15,10 @@ _HLL_BITS = 14
 # A KLL sketch of this size holds about 12,000 values and is off by less than 0.1% in rank.
 _KLL_SIZE = 4096
 _AUC_QUANTILES = 1000
-# Tracking this many accounts keeps every count within 0.05% of the week's rows.
-_TRACKED_ACCOUNTS = 10_000
+# The tasks' KLL sketches are first merged in this many groups, so that no task has to take in all of them.
+_MERGE_GROUPS = 64
+# Tracking this many accounts keeps every count within 0.1% of the week's rows.
+_TRACKED_ACCOUNTS = 2000
 
 
 def learner_sketches(activity: DataFrame) -> DataFrame:
@@ -42,31 +43,26 @@ def active_learners(sketches: DataFrame) -> DataFrame:
     )
 
 
-def feature_quantiles(features: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
-    """Each day's percentiles of each feature: values that occur, within about 0.1% of the asked rank."""
-    summaries = features.groupBy("day").agg(
-        F.count("*").alias("n_rows"),
-        *(F.kll_sketch_agg_double(F.col(name).cast("double"), _KLL_SIZE).alias(name) for name in FEATURES),
-    )
-    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
-    return (
-        summaries.unpivot(["day", "n_rows"], list(FEATURES), "feature", "sketch")
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), estimates)).alias("percent", "estimate"))
-        .select("day", "feature", "percent", "n_rows", "estimate")
-    )
-
-
 def score_sketches(labelled: DataFrame) -> DataFrame:
     """Per model and checkpoint: exact counts, and a mergeable rank sketch of the scores of each label."""
 
     def sketch(label: int) -> Column:
         return F.kll_sketch_agg_double(F.when(F.col("label") == label, F.col("pred_proba")), _KLL_SIZE)
 
-    return labelled.groupBy("model_name", "checkpoint_day").agg(
-        F.count("*").alias("n_scores"),
-        F.sum("label").alias("n_churned"),
-        sketch(1).alias("churner_scores"),
-        sketch(0).alias("stayer_scores"),
+    return (
+        labelled.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("model_name", "checkpoint_day", "merge_group")
+        .agg(
+            F.count("*").alias("n_scores"),
+            F.sum("label").alias("n_churned"),
+            sketch(1).alias("churner_scores"),
+            sketch(0).alias("stayer_scores"),
+        )
+        .groupBy("model_name", "checkpoint_day")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_scores", "n_churned")),
+            *(F.kll_merge_agg_double(name, _KLL_SIZE).alias(name) for name in ("churner_scores", "stayer_scores")),
+        )
     )
 
 

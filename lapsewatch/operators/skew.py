@@ -1,14 +1,27 @@
-"""A join that holds up when one key has a large share of all rows."""
+"""Ways around a key that has a large share of all rows. Hot keys and the others both get exact results."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.sources.scratch import materialize
+
 MOST_HOT_KEYS = 10_000
 LEAST_HOT_ROWS = 5_000
 
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the busiest keys, ten thousand at most, and all the other rows.
+
+    Each of the other keys has few rows or under a ten-thousandth of them, so it is safe to partition a window by.
+    """
+    keys = list(keys)
+    busy = rows.groupBy(keys).count().where(F.col("count") >= LEAST_HOT_ROWS)
+    hot = F.broadcast(materialize(busy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS)))
+    return rows.join(hot, keys, "left_semi"), rows.join(hot, keys, "left_anti")
+
+
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Inner-join `rows` with a stored `lookup` of one row per key, whose column `size` counts that key's rows.
 

@@ -1,7 +1,6 @@
 """Where in a course learners struggle and stop.
 
-`activity` is `clean_activity` with `submission_time` kept. Everything is first reduced to one row per learner and
-step, so a learner never has more rows than the course has steps.
+`activity` is `clean_activity` with `submission_time` kept.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +11,7 @@ from lapsewatch.functions.numbers import nan_to_null, share
 from lapsewatch.functions.rules import is_solved
 from lapsewatch.operators.activity import of_learners
 from lapsewatch.operators.calendar import last_closed_day
-from lapsewatch.operators.skew import join_skewed
+from lapsewatch.operators.skew import split_hot
 from lapsewatch.sources.scratch import materialize
 
 
@@ -25,42 +24,36 @@ def step_difficulty(activity: DataFrame, course_structure: DataFrame) -> DataFra
     """For every step: who tried it, who solved it, and how many attempts that took.
 
     An attempt is a distinct submission, however often it was exported. The number of the first solved attempt is
-    found by counting the misses before it, so no learner's attempts are ever sorted in one task.
+    found by counting the attempts up to it, so a learner who hammers one step is never sorted in one task.
     """
-    pair = ["user_id", "step_id"]
-    attempts = materialize(
-        of_learners(activity)
-        .groupBy(*pair, "submission_id")
-        .agg(F.min("submission_time").alias("submission_time"), F.max(is_solved()).alias("solved"))
-    )
-    turn, first_turn, first_solved = F.struct("submission_time", "submission_id"), F.col("first"), F.col("first_solved")
-    pairs = materialize(
-        attempts.groupBy(pair).agg(
-            F.count("*").alias("n_attempts"),
-            F.min(turn).alias("first"),
-            F.min(F.when(F.col("solved"), turn)).alias("first_solved"),
+    pair, turn, solved = ["user_id", "step_id"], F.struct("submission_time", "submission_id"), F.col("solved")
+    hot, others = (
+        rows.groupBy(*pair, "submission_id").agg(
+            F.min("submission_time").alias("submission_time"), F.max(is_solved()).alias("solved")
         )
+        for rows in split_hot(of_learners(activity), pair)
     )
-    totals = pairs.groupBy("step_id").agg(
-        F.count("*").alias("n_learners"),
-        F.sum("n_attempts").alias("n_attempts"),
-        F.count(first_solved).alias("n_solvers"),
-        F.count_if(first_turn == first_solved).alias("n_first_try"),
-    )
-    misses = (
-        join_skewed(attempts.where(~F.col("solved")), pairs.where(first_turn < first_solved), pair, "n_attempts")
-        .where(turn < first_solved)
+    firsts = {"first": F.min(turn), "first_solved": F.min(F.when(solved, turn))}
+    hot_firsts = hot.groupBy(pair).agg(*(value.alias(name) for name, value in firsts.items()))
+    steps = (
+        others.withColumns({name: value.over(Window.partitionBy(pair)) for name, value in firsts.items()})
+        .unionByName(hot.join(F.broadcast(hot_firsts), pair))
         .groupBy("step_id")
-        .agg(F.count("*").alias("n_misses"))
+        .agg(
+            F.count_if(turn == F.col("first")).alias("n_learners"),
+            F.count("*").alias("n_attempts"),
+            F.count_if(turn == F.col("first_solved")).alias("n_solvers"),
+            F.count_if(solved & (turn == F.col("first"))).alias("n_first_try"),
+            F.count_if(turn <= F.col("first_solved")).alias("n_needed"),
+        )
     )
     return (
         course_structure.select("step_id")
         .distinct()
-        .join(totals, "step_id", "left")
-        .join(misses, "step_id", "left")
+        .join(steps, "step_id", "left")
         .fillna(0)
-        .withColumn("mean_attempts_to_solve", share(F.col("n_solvers") + F.col("n_misses"), "n_solvers"))
-        .drop("n_misses")
+        .withColumn("mean_attempts_to_solve", share("n_needed", "n_solvers"))
+        .drop("n_needed")
     )
 
 

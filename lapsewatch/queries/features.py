@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models import examples
-from lapsewatch.operators import activity, diagnostics, exports, features, panel, sketches
+from lapsewatch.operators import activity, diagnostics, exports, features, panel
 from lapsewatch.queries.programme import Programme
 
 
@@ -76,5 +76,5 @@ def churn_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each feature on each day."""
-    return sketches.feature_quantiles(Programme(spark, data_dir).features())
+    """Percentiles of each feature on each day, for dashboards and alert thresholds."""
+    return diagnostics.feature_quantiles(Programme(spark, data_dir).features())

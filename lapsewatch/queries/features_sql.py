@@ -108,3 +108,8 @@ CHURN_RATE_BY_FEATURE = f"""WITH {FEATURES}, {_FEATURE_VALUES}
 SELECT feature, round(value * 100)::BIGINT AS value_hundredths, count(*) AS n_rows,
        count(DISTINCT user_id) AS n_learners, sum(target_14d)::BIGINT AS n_churned, avg(target_14d) AS churn_rate
 FROM feature_values JOIN calendar USING (day) WHERE days_after >= 14 GROUP BY 1, 2"""
+
+APPROX_FEATURE_QUANTILES = f"""WITH {FEATURES}, {_FEATURE_VALUES},
+    sorted AS (SELECT day, feature, list(value ORDER BY value) AS upward FROM feature_values GROUP BY ALL)
+SELECT day, feature, "percent", len(upward) AS n_rows, upward[("percent" * len(upward) + 99) // 100] AS estimate
+FROM (SELECT *, unnest([10, 25, 50, 75, 90, 99]) AS "percent" FROM sorted)"""

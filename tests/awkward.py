@@ -55,6 +55,8 @@ _COSTS = {1: 2.0, 2: 30.0, 3: 0.0, 4: None, 5: NAN, 6: 0.1, 7: 50.0, 8: -1.0, -9
 _SILENT_DAYS = {8, 9, 50}
 _ANONYMOUS_DAYS = {20, 118}
 _DAY_EXPORTED_LATE = 30
+# Learners who are followed by exactly 14 observed days, and by one fewer.
+_JUST_GONE_OR_NOT = {101: [103], 102: [104]}
 
 
 def write_programme(folder: Path, **tables: list[tuple]) -> str:
@@ -95,6 +97,8 @@ def _active_days(chance: random.Random, user: int | None) -> list[int]:
         return [3, 40, *_ANONYMOUS_DAYS]
     if user == ADMIN:
         return [5, *_SILENT_DAYS]
+    if user in _JUST_GONE_OR_NOT:
+        return [60, *_JUST_GONE_OR_NOT[user] * 3]
     days = list(range(-2, 117)) if user == GUEST else [chance.randrange(-3, 95)]
     while user != GUEST and chance.random() < 0.9:
         days.append(days[-1] + chance.choice([1, 1, 1, 2, 2, 3, 5, 13, 14, 15, 16]))

@@ -12,7 +12,7 @@ from lapsewatch.functions.dates import midnight
 from lapsewatch.functions.rules import FEATURES
 from lapsewatch.models.dropout_chain import step_dropout_chain
 from lapsewatch.models.ratings import ability_and_difficulty
-from lapsewatch.operators import monitoring, sketches
+from lapsewatch.operators import diagnostics, monitoring, sketches
 from lapsewatch.queries import engagement
 from lapsewatch.queries.monitoring import approx_roc_auc, calibrate_scores
 from lapsewatch.queries.programme_sql import ACTIVITY, LABELLED, SCORES
@@ -69,7 +69,7 @@ def test_quantiles_are_values_that_occur_at_about_the_right_rank(spark):
     skewed = [F.floor(F.exp(F.randn(seed) * seed)).alias(name) for seed, name in enumerate(FEATURES)]
     day = F.when(F.col("id") > 0, MONDAY).otherwise(date(2024, 1, 1))
     rows = spark.range(300_001).select(day.alias("day"), *skewed)
-    values, estimates = dict(list(rows.toPandas().groupby("day"))), tuples(sketches.feature_quantiles(rows))
+    values, estimates = dict(list(rows.toPandas().groupby("day"))), tuples(diagnostics.feature_quantiles(rows))
     assert len(estimates) == 2 * 4 * 6
     for day, feature, percent, n_rows, estimate in estimates:
         column = values[day][feature]

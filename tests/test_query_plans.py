@@ -2,14 +2,16 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.operators import skew
 from lapsewatch.operators.activity import daily_counts
 from lapsewatch.operators.ordering import top_per_group
 from lapsewatch.operators.panel import panel_features, user_day_panel
-from lapsewatch.operators.skew import join_skewed
+from lapsewatch.queries import engagement, engagement_sql, monitoring, monitoring_sql
 from lapsewatch.sources.scratch import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_sql
 
 
 def plan_of(rows, capsys):
@@ -62,6 +64,20 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(awkward, capsys):
 def test_a_key_with_half_of_all_rows_is_joined_where_it_lies(spark, spread_out):
     rows = spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") % 2 * F.col("id"))
     lookup = materialize(rows.where("id <> 1").groupBy("key").count())
-    joined = join_skewed(rows, lookup, ["key"], "count")
+    joined = skew.join_skewed(rows, lookup, ["key"], "count")
     assert_same_rows(joined, rows.join(lookup, "key"))
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 4000
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(engagement.study_sessions, engagement_sql.STUDY_SESSIONS, id="sessions"),
+        pytest.param(engagement.step_difficulty, engagement_sql.STEP_DIFFICULTY, id="difficulty"),
+        pytest.param(monitoring.paired_auc_comparison, monitoring_sql.PAIRED_AUC_COMPARISON, id="paired areas"),
+    ],
+)
+def test_results_stay_exact_when_some_keys_count_as_hot(spark, awkward_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 2)
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 40)
+    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql))
