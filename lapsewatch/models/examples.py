@@ -27,11 +27,10 @@ class SplitError(ValueError):
 
 
 class Census(NamedTuple):
-    """The size of a set of examples: the rows it stands for, those labelled 1, and the rows it takes to store."""
+    """The size of a set of examples: the rows it stands for, and those of them labelled 1."""
 
     n_rows: int
     n_churned: int
-    n_stored: int
 
     @property
     def has_both_labels(self) -> bool:
@@ -107,7 +106,7 @@ class Examples:
     @cached_property
     def census(self) -> Census:
         label = F.col("label")
-        counts = self.rows.agg(sum_if(label.isNotNull(), "weight"), sum_if(label == 1, "weight"), F.count("*"))
+        counts = self.rows.agg(sum_if(label.isNotNull(), "weight"), sum_if(label == 1, "weight"))
         return Census(*counts.first())
 
     def quantiles(self, parts: int) -> dict[str, list[float]]:

@@ -47,7 +47,8 @@ GROUP BY step_id"""
 MERGE_SUBMISSION_EXPORTS = f"""
 SELECT submission_id, step_id, user_id, submission_time, status, {not_nan("score")} AS score, reply, exported_at,
        min(exported_at) OVER (PARTITION BY submission_id) AS first_exported_at
-FROM submissions QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY exported_at DESC) = 1"""
+FROM (SELECT * REPLACE (make_timestamp(epoch_us(exported_at)) AS exported_at) FROM submissions)
+QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY exported_at DESC) = 1"""
 
 
 def _changes(table: str, values: str) -> str:

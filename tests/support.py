@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -19,6 +20,8 @@ from lapsewatch.functions.rules import TARGET
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.schemas import TABLES
 
+CHECKPOINT = date(2024, 3, 15)
+
 # Plans small tables like large ones: many partitions, and no broadcast that was not asked for.
 SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -80,6 +83,23 @@ def exact_auc(labels, scores) -> float:
     return (ranks[churned].mean() - (churned.sum() + 1) / 2) / (~churned).sum()
 
 
+def sides(rows, checkpoint=CHECKPOINT):
+    """The training rows and the test rows of a pandas feature table."""
+    return rows[rows.day < checkpoint], rows[rows.day == checkpoint]
+
+
+def baseline_auc(test):
+    """The ROC AUC of days offline alone."""
+    return exact_auc(test[TARGET], test.days_offline)
+
+
+def assert_sound_backtest(result, train, test):
+    assert (result.n_train, result.n_test, result.n_test_churned) == (len(train), len(test), test[TARGET].sum())
+    assert result.true_positive + result.false_negative == result.n_test_churned
+    assert result.true_negative + result.false_positive == result.n_test - result.n_test_churned
+    assert result.roc_auc > baseline_auc(test) - 0.03
+
+
 def files_in(folder: Path) -> dict[Path, int]:
     """Every file below a folder, with the time it was last written."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}

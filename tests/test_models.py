@@ -43,7 +43,8 @@ def tiny(spark, *rows):
 
 def test_merged_examples_stand_for_every_row(split, feature_rows):
     train = feature_rows[feature_rows.day < CHECKPOINT]
-    assert split.train.census == (len(train), train[TARGET].sum(), len(train.drop_duplicates([*FEATURES, TARGET])))
+    assert split.train.census == (len(train), train[TARGET].sum())
+    assert split.train.rows.count() == len(train.drop_duplicates([*FEATURES, TARGET]))
     expected = {
         name: sorted(set(np.quantile(train[name], np.arange(1, 8) / 8, method="inverted_cdf"))) for name in FEATURES
     }
@@ -97,7 +98,7 @@ def test_c_and_class_weights_mean_what_they_usually_do(split, feature_rows):
     ],
 )
 def test_hyperparameters_reach_the_estimator(spark, model_name, given, expected):
-    estimator = Recipe(model_name, given).estimator(Census(100, 25, 10))
+    estimator = Recipe(model_name, given).estimator(Census(100, 25))
     assert {name: estimator.getOrDefault(name) for name in expected} == expected
 
 

@@ -11,24 +11,15 @@ from lapsewatch.models import backtests, logistic
 from lapsewatch.models.examples import SplitError
 from lapsewatch.models.segments import learner_segments
 from lapsewatch.sources.literals import small_table
-from tests.support import exact_auc, logistic_chance, logistic_minimiser
-
-CHECKPOINT = date(2024, 3, 15)
-
-
-def sides(rows, checkpoint=CHECKPOINT):
-    return rows[rows.day < checkpoint], rows[rows.day == checkpoint]
-
-
-def baseline_auc(test):
-    return exact_auc(test[TARGET], test.days_offline)
-
-
-def assert_sound_backtest(result, train, test):
-    assert (result.n_train, result.n_test, result.n_test_churned) == (len(train), len(test), test[TARGET].sum())
-    assert result.true_positive + result.false_negative == result.n_test_churned
-    assert result.true_negative + result.false_positive == result.n_test - result.n_test_churned
-    assert result.roc_auc > baseline_auc(test) - 0.03
+from tests.support import (
+    CHECKPOINT,
+    assert_sound_backtest,
+    baseline_auc,
+    exact_auc,
+    logistic_chance,
+    logistic_minimiser,
+    sides,
+)
 
 
 def test_logistic_coefficients_minimise_the_objective(features, feature_rows):
