@@ -74,6 +74,7 @@ def _class_weights(value: Any) -> str | tuple[float, float]:
 
 _flag = _one_of(true=True, false=False)
 
+# The names that a hyperparameter goes by, the setting it becomes, and the check that converts its value.
 _Spellings = Sequence[tuple[tuple[str, ...], str, Callable[[Any], Any]]]
 
 _ALL_FAMILIES: _Spellings = (

@@ -19,6 +19,7 @@ _AUC_QUANTILES = 1000
 _MERGE_GROUPS = 64
 # Tracking this many accounts keeps every count within 0.1% of the week's rows.
 _TRACKED_ACCOUNTS = 2000
+_HEAVY_SHARE = 0.0075
 
 
 def learner_sketches(activity: DataFrame) -> DataFrame:
@@ -101,12 +102,12 @@ def heavy_submitters(submissions: DataFrame, first_course_day: date) -> DataFram
     Every account with 1% of the week is reported and none with less than 0.5%; the cut lies halfway between.
     """
     time = F.col("submission_time")
-    busiest = F.call_function("approx_top_k", F.col("user_id"), F.lit(200), F.lit(_TRACKED_ACCOUNTS))
+    busiest = F.call_function("approx_top_k", F.col("user_id"), F.lit(int(1 / _HEAVY_SHARE)), F.lit(_TRACKED_ACCOUNTS))
     return (
         of_learners(submissions)
         .where(is_dated_from(time, first_course_day))
         .groupBy(week_start(utc_day(time)).alias("week_start"))
         .agg(busiest.alias("busiest"), F.count("*").alias("week_rows"))
         .select("week_start", F.inline("busiest").alias("user_id", "n_rows"), "week_rows")
-        .where(F.col("n_rows") >= F.col("week_rows") * 0.0075)
+        .where(F.col("n_rows") >= F.col("week_rows") * _HEAVY_SHARE)
     )

@@ -34,6 +34,7 @@ def step_difficulty(activity: DataFrame, course_structure: DataFrame) -> DataFra
         for rows in split_hot(of_learners(activity), pair)
     )
     firsts = {"first": F.min(turn), "first_solved": F.min(F.when(solved, turn))}
+    # One row per hot pair, and `split_hot` bounds their number.
     hot_firsts = hot.groupBy(pair).agg(*(value.alias(name) for name, value in firsts.items()))
     steps = (
         others.withColumns({name: value.over(Window.partitionBy(pair)) for name, value in firsts.items()})
@@ -94,6 +95,7 @@ def module_funnel(activity: DataFrame, course_structure: DataFrame) -> DataFrame
         .withColumn("module_no", F.dense_rank().over(Window.partitionBy("course_id").orderBy("module_position")))
         .withColumn("n_graded_steps", F.count(F.when(F.col("graded"), 1)).over(Window.partitionBy(module)))
     )
+    # A learner skipped nothing if by the course's n-th module they have completed n modules.
     in_course = Window.partitionBy("user_id", "course_id").orderBy("module_no")
     completed_so_far = F.count(F.when(F.col("completed"), 1)).over(in_course)
     reached = (
