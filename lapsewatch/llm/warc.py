@@ -176,7 +176,7 @@ def _scan_files(
 def _open(path: str, content: pa.BinaryScalar) -> io.BufferedReader:
     if content.is_valid:
         return io.BufferedReader(pa.BufferReader(content.as_buffer()), SLICE_BYTES)
-    file_system, name = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    file_system, name = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
     return io.BufferedReader(file_system.open_input_file(name), SLICE_BYTES)
 
 
