@@ -1,15 +1,9 @@
-"""Byte-level BPE by dynamic programming over prefixes (van Antwerpen and Neubeck, 2024).
-
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are the encoding of theirs. So
-each prefix of a byte string has one valid last token: the one that can follow the last token of the prefix before
-it. With those stored, an append only adds entries, and an edit changes only the entries near it.
-"""
+"""Texts to token ids and back, with a byte-level BPE vocabulary. `bpe_prefixes` has the encoding method."""
 
 import base64
 import os
 from array import array
 from collections.abc import Iterator, Mapping
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +13,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import offsets_of
-from lapsewatch.llm.words import map_texts, slices
+from lapsewatch.llm.bpe_prefixes import LONGEST_SHARED, Memo, Vocabulary
+from lapsewatch.llm.words import byte_lengths, map_texts, slices
 
 # The public pattern that cuts a text into the pieces which GPT-2 style vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each task remembers this many token pairs, and this many short pieces.
-_MOST_REMEMBERED = 400_000
-_LONGEST_REMEMBERED = 64
+# Letters and numbers added to Unicode after version 16. To tiktoken they are neither, and ids must not depend on how
+# recent the installed regex module is.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.compile(regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_CODE_POINTS}]"))
+_PIECE = regex.compile(SPLIT_PATTERN)
+
+# The bytes that a white space character can start with in UTF-8.
+_WHITE_SPACE_STARTS = list(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3")
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -35,100 +41,15 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-class Vocabulary:
-    """Tokens with their ranks, which serve as ids and as the order of merging."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks = ranks
-        self.longest = max(map(len, ranks))
-        self._valid_pairs = {}
-
-    @cached_property
-    def _by_ending(self) -> dict[bytes, list[int]]:
-        """The lengths of the tokens that may end in two given bytes, longest first."""
-        lengths = {}
-        for token in self.ranks:
-            lengths.setdefault(token[-2:], {1}).add(len(token))
-        return {ending: sorted(sizes, reverse=True) for ending, sizes in lengths.items()}
-
-    def extend(self, data: bytes, last_tokens: list[bytes], stop: int) -> None:
-        """Add the last token of each further prefix of `data`, up to that of `stop` bytes."""
-        ranks, valid_pairs, by_ending = self.ranks, self._valid_pairs, self._by_ending
-        for end in range(len(last_tokens), stop + 1):
-            for length in by_ending.get(data[end - 2 : end], (1,)) if end > 1 else (1,):
-                if length <= end and (token := data[end - length : end]) in ranks:
-                    pair = last_tokens[end - length], token
-                    if valid_pairs.get(pair) or (pair not in valid_pairs and self._check(pair)):
-                        last_tokens.append(token)
-                        break
-
-    def _check(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens by rank gives those two again. The first is empty at the start."""
-        data, never = b"".join(pair), float("inf")
-        cuts = list(range(len(data) + 1))
-        merges = [self.ranks.get(data[at : at + 2], never) for at in range(len(data) - 1)]
-        while merges and (best := min(merges)) != never and cuts[(at := merges.index(best)) + 1] != len(pair[0]):
-            del cuts[at + 1], merges[at]
-            for neighbour in (at - 1, at):
-                if 0 <= neighbour < len(merges):
-                    merges[neighbour] = self.ranks.get(data[cuts[neighbour] : cuts[neighbour + 2]], never)
-        if len(self._valid_pairs) >= _MOST_REMEMBERED:
-            self._valid_pairs.clear()
-        self._valid_pairs[pair] = merges == ([never] if pair[0] else [])
-        return self._valid_pairs[pair]
-
-
-class PrefixTable:
-    """A byte string with the last token of each of its prefixes."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.data = b""
-        self._vocabulary, self._last_tokens = vocabulary, [b""]
-
-    def ids(self, length: int | None = None) -> list[int]:
-        """The encoding of the first `length` bytes, by default of all."""
-        ids, end = [], len(self.data) if length is None else length
-        while end:
-            token = self._last_tokens[end]
-            ids.append(self._vocabulary.ranks[token])
-            end -= len(token)
-        return ids[::-1]
-
-    def append(self, more: bytes, keep: int | None = None) -> None:
-        """Add bytes at the end, or after the first `keep` bytes in place of the rest."""
-        if keep is not None:
-            del self._last_tokens[keep + 1 :]
-        self.data = self.data[:keep] + more
-        self._vocabulary.extend(self.data, self._last_tokens, len(self.data))
-
-    def replace(self, start: int, stop: int, new: bytes) -> int:
-        """Put `new` in place of the bytes from `start` to `stop`. Returns how many entries had to be computed.
-
-        An entry depends only on as many earlier ones as the longest token has bytes. Once that many are back to what
-        they were, so are all later ones.
-        """
-        tail, old_entries = self.data[stop:], self._last_tokens[stop + 1 :]
-        self.append(new, keep=start)
-        edit_end, reach, done = len(self.data), self._vocabulary.longest, 0
-        self.data += tail
-        while done < len(tail) and (not done or self._last_tokens[-reach:] != old_entries[done - reach : done]):
-            done = min(done + reach, len(tail))
-            self._vocabulary.extend(self.data, self._last_tokens, edit_end + done)
-        self._last_tokens += old_entries[done:]
-        return len(new) + done
-
-
 class BytePairCodec:
     """Column functions between texts and token ids. They leave rows and other columns alone and need no shuffle."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._vocabulary, self._pattern = Vocabulary(ranks), regex.compile(pattern)
-        self._packed_ids: dict[str, bytes] = {}
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._vocabulary = Vocabulary(ranks)
+        self._short_chunks = Memo(self._packed_ids)
 
     def encode(self, text: Column) -> Column:
-        """The ids of a whole text, each match of the pattern by itself. Null and empty texts have none.
+        """The ids of a whole text, each match of `SPLIT_PATTERN` by itself. Null and empty texts have none.
 
         There are no special tokens. A piece that is a token gets that id, as in tiktoken.
         """
@@ -151,27 +72,36 @@ class BytePairCodec:
         return decoded(ids.cast("array<int>"))
 
     def encode_slice(self, texts: pa.Array) -> pa.Array:
-        """In a task: `encode` for a slice of texts without nulls."""
-        known = self._packed_ids
-        if len(known) >= _MOST_REMEMBERED:
-            known.clear()
-        pieces = [self._pattern.findall(text) for text in texts.to_pylist()]
-        new_pieces = sorted(set().union(*pieces).difference(known))
-
-        # In sorted order, a piece takes over the entries of the beginning that it shares with the one before.
-        table, ranks = PrefixTable(self._vocabulary), self._vocabulary.ranks
-        for piece in new_pieces:
-            data, shared = piece.encode(), 0
-            for ours, theirs in zip(data, table.data):
-                if ours != theirs:
-                    break
-                shared += 1
-            table.append(data[shared:], keep=shared)
-            known[piece] = array("i", [ranks[data]] if data in ranks else table.ids()).tobytes()
-
-        packed = [b"".join(map(known.__getitem__, own)) for own in pieces]
-        for piece in new_pieces:
-            if len(piece) > _LONGEST_REMEMBERED:
-                del known[piece]
-        ends = offsets_of(np.array([len(ids) // 4 for ids in packed])).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
+        """In a task: `encode` for a slice of texts without nulls. Each distinct chunk is encoded once."""
+        chunks, text_ends = _chunks(texts)
+        coded, short = chunks.dictionary_encode(), self._short_chunks
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = [short[chunk] if len(chunk) <= LONGEST_SHARED else self._packed_ids(chunk) for chunk in distinct]
+        packed = pa.array(packed, pa.binary()).take(coded.indices)
+        ends = (offsets_of(byte_lengths(packed))[text_ends] // 4).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(packed.buffers()[2], np.int32, ends[-1]))
+
+    def _packed_ids(self, chunk: bytes) -> bytes:
+        text, ids, ranks = chunk.decode(), array("i"), self._vocabulary.ranks
+        if text.isascii() or not _NEWER.search(text):
+            pieces = _PIECE.findall(text)
+        else:
+            pieces = [text[slice(*match.span())] for match in _PIECE.finditer(_NEWER.sub("?", text))]
+        for piece in map(str.encode, pieces):
+            ids.extend([ranks[piece]] if piece in ranks else self._vocabulary.encode(piece))
+        return ids.tobytes()
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The texts cut before spaces that no white space follows, and how many chunks come before each text and in all.
+
+    A match of the pattern starts at every such space, so the chunks have the same pieces as the whole.
+    """
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
+    spaces, text_ends = np.flatnonzero(data[:-1] == ord(" ")), offsets_of(byte_lengths(texts))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = ~np.isin(data[spaces + 1], _WHITE_SPACE_STARTS)
+    is_cut[text_ends] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return chunks, np.searchsorted(cuts, text_ends)
