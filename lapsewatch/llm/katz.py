@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lapsewatch.llm.arrays import row_hashes, sum_by
+from lapsewatch.llm.arrays import row_hashes, scramble, sum_by
 from lapsewatch.llm.blocks import BLOCK_SCHEMA, Columns, Router, block, concatenate, received, unpack
 from lapsewatch.llm.ngram_tables import (
     CONTEXTS,
@@ -42,6 +43,7 @@ from lapsewatch.sources.files import Location
 from lapsewatch.sources.scratch import scratch_folder
 
 _LEAST_FREQUENT_COUNT = 32
+_DOCUMENTS_PER_SHARD = 20_000
 # Stands for a null `doc_id` inside blocks.
 _NO_ID = -(2**63)
 
@@ -113,14 +115,16 @@ class KatzModel:
         """Each token asks the highest order, and goes on to the next lower one as long as its n-gram is unseen."""
         start = partial(_ask_for_tokens, orders[-1].level, self.short_ids, measure)
         sent, sums = _texts(documents).mapInArrow(start, BLOCK_SCHEMA), []
+        to_documents = Router(documents.count() // _DOCUMENTS_PER_SHARD + 1)
         for tables in reversed(orders):
             lower = orders[tables.level.order - 2].level if tables.level.order > 1 else None
-            answers = store(tables.beside(sent).mapInArrow(partial(_answer, tables.level, lower, measure), BLOCK_SCHEMA))
+            answer = partial(_answer, tables.level, lower, measure, to_documents)
+            answers = store(tables.beside(sent).mapInArrow(answer, BLOCK_SCHEMA))
             sums.append(answers.where(F.col("kind") == SUMS))
             sent = answers.where(F.col("kind") == QUESTIONS)
-        parts = _unpacked(reduce(lambda left, right: left.union(right), sums), f"doc_id long, {sums_schema}")
-        totals = (F.sum(name).alias(name) for name in parts.columns[1:])
-        return store(parts.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")).agg(*totals))
+        schema = StructType.fromDDL(f"doc_id long, {sums_schema}")
+        totals = to_documents.deliver(reduce(DataFrame.union, sums)).mapInArrow(partial(_totals, schema.names), schema)
+        return store(totals.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))))
 
 
 def fit_katz(documents: DataFrame, settings: KatzSettings = KatzSettings(), folder: str | None = None) -> KatzModel:
@@ -183,11 +187,6 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(doc_id.alias("doc_id"), F.col("text").cast("string"))
 
 
-def _unpacked(blocks: DataFrame, schema: str) -> DataFrame:
-    names = [column.split()[0] for column in schema.split(",")]
-    return blocks.mapInArrow(lambda rows: (pa.record_batch(part, names) for *_, part in received(rows)), schema)
-
-
 def _collect(blocks: DataFrame, choose: Callable[[Batches], Batches], n_columns: int) -> Columns:
     """The boundedly many records that `choose` picks from a table."""
     payloads = blocks.mapInArrow(choose, BLOCK_SCHEMA).toArrow()["payload"]
@@ -310,17 +309,24 @@ def _ask_for_tokens(level: Level, short_ids: Lookup, measure: Measure, batches:
         yield level.router.send(SUMS, any_shard.repeat(len(sums[0])), sums)
 
 
-def _answer(level: Level, lower: Level | None, measure: Measure, batches: Batches) -> Batches:
+def _answer(level: Level, lower: Level | None, measure: Measure, to_documents: Router, batches: Batches) -> Batches:
+    def report(sums: Columns) -> pa.RecordBatch:
+        return to_documents.send(SUMS, scramble(sums[0]) % np.uint64(to_documents.shards), sums)
+
     for shard, kind, columns in level.shards(batches):
         if kind == SUMS:
-            yield block(shard.number, SUMS, columns)
+            yield report(columns)
         elif kind == QUESTIONS:
             *ids, doc_id, times = columns
             count, factor = shard.answer(ids)
-            amounts = [amount * times for amount in measure(level.order, count, factor)]
-            yield block(shard.number, SUMS, sum_by([doc_id], amounts))
+            yield report(sum_by([doc_id], [amount * times for amount in measure(level.order, count, factor)]))
             if lower:
                 *shorter, doc_id, times = (column[count == 0] for column in columns[1:])
                 sums, questions = _settle_or_ask(lower, measure, shorter, doc_id, times)
-                yield block(shard.number, SUMS, sums)
+                yield report(sums)
                 yield questions
+
+
+def _totals(names: Sequence[str], batches: Batches) -> Batches:
+    for _, columns in _summed_by_shard(batches, n_keys=1):
+        yield pa.record_batch(columns, names)
