@@ -48,22 +48,22 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return feature_table.features_from_exports(
-        spark, args.submissions, args.course_structure, args.first_course_day, args.admin_ids
+        spark, args.submissions, args.course_structure, args.first_course_day, args.admin_ids, args.multiline
     )
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return training.train_and_evaluate(spark, args.config, args.run_log, args.save_model)
+    return training.train_and_evaluate(spark, args.config, args.run_log, args.save_model, args.multiline)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return scoring.score_at_checkpoint(spark, read_config(spark, args.config))
+    return scoring.score_at_checkpoint(spark, read_config(spark, args.config), args.multiline)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     paths = args.submissions, args.course_structure, args.gradebook
     settings = args.first_course_day, args.admin_ids, args.checkpoint, args.threshold
-    return scoring.risk_report(spark, *paths, *settings, dict(zip(CAPTIONS, args.captions)))
+    return scoring.risk_report(spark, *paths, *settings, dict(zip(CAPTIONS, args.captions)), args.multiline)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -81,13 +81,21 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to show (default: 50)")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
-    exports = argparse.ArgumentParser(add_help=False)
+    csv = argparse.ArgumentParser(add_help=False)
+    csv.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="whether answers may hold line breaks; without them, large submission files are split over tasks",
+    )
+
+    exports = argparse.ArgumentParser(add_help=False, parents=[csv])
     exports.add_argument("--submissions", required=True, help="CSV file, folder or glob")
     exports.add_argument("--course-structure", required=True, help="CSV file, folder or glob")
     exports.add_argument("--first-course-day", required=True, type=date.fromisoformat)
     exports.add_argument("--admin-ids", nargs="*", type=int, default=[], help="accounts to leave out")
 
-    configured = argparse.ArgumentParser(add_help=False)
+    configured = argparse.ArgumentParser(add_help=False, parents=[csv])
     configured.add_argument("--config", required=True, help="YAML file with the ten job settings")
 
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Learner engagement and churn analytics.")

@@ -1,4 +1,7 @@
-"""From the raw CSV exports, or from a stored panel, to the feature table."""
+"""From the raw CSV exports, or from a stored panel, to the feature table.
+
+`multiline=False` promises a submission log without quoted line breaks, so that its large files can be split.
+"""
 
 from datetime import date
 
@@ -12,19 +15,29 @@ from lapsewatch.sources.scratch import materialize, write_table
 
 
 def activity_from_exports(
-    spark: SparkSession, submissions_path: Paths, course_structure_path: Paths, first_course_day: date, admins: Admins
+    spark: SparkSession,
+    submissions_path: Paths,
+    course_structure_path: Paths,
+    first_course_day: date,
+    admins: Admins,
+    multiline: bool = True,
 ) -> DataFrame:
     """The clean activity in the two exports."""
-    submissions, steps = read_submissions(spark, submissions_path), read_course_structure(spark, course_structure_path)
-    return clean_activity(submissions, steps, first_course_day, admins)
+    submissions = read_submissions(spark, submissions_path, multiline)
+    return clean_activity(submissions, read_course_structure(spark, course_structure_path), first_course_day, admins)
 
 
 def features_from_exports(
-    spark: SparkSession, submissions_path: Paths, course_structure_path: Paths, first_course_day: date, admins: Admins
+    spark: SparkSession,
+    submissions_path: Paths,
+    course_structure_path: Paths,
+    first_course_day: date,
+    admins: Admins,
+    multiline: bool = True,
 ) -> DataFrame:
     """The features of the two exports. The CSV is parsed once, however often the result is used."""
-    submissions, steps = read_submissions(spark, submissions_path), read_course_structure(spark, course_structure_path)
-    activity = clean_activity(submissions, steps, first_course_day, admins)
+    steps = read_course_structure(spark, course_structure_path)
+    activity = clean_activity(read_submissions(spark, submissions_path, multiline), steps, first_course_day, admins)
     return churn_features(materialize(daily_counts(activity, steps)))
 
 
@@ -35,10 +48,11 @@ def build_feature_table(
     first_course_day: date,
     admins: Admins,
     output_path: str,
+    multiline: bool = True,
 ) -> DataFrame:
     """Write the features of the two exports as a new Parquet table, and return it."""
-    features = features_from_exports(spark, submissions_path, course_structure_path, first_course_day, admins)
-    return write_table(features, output_path)
+    paths = submissions_path, course_structure_path
+    return write_table(features_from_exports(spark, *paths, first_course_day, admins, multiline), output_path)
 
 
 def features_from_panel(spark: SparkSession, panel_path: str) -> DataFrame:

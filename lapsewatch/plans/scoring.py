@@ -16,9 +16,9 @@ from lapsewatch.sources.csv_exports import read_gradebook
 from lapsewatch.sources.tables import DayTable
 
 
-def score_at_checkpoint(spark: SparkSession, config: JobConfig) -> DataFrame:
+def score_at_checkpoint(spark: SparkSession, config: JobConfig, multiline: bool = True) -> DataFrame:
     """Fit anew and score every learner present at the checkpoint. Here `target_14d` is the predicted class."""
-    recipe, features = config.recipe, configured_features(spark, config)
+    recipe, features = config.recipe, configured_features(spark, config, multiline)
     scored = score_checkpoint(features, config.checkpoint, recipe, config.features, config.target)
     return scored.select("user_id", F.col("pred_class").alias(TARGET), "pred_proba")
 
@@ -33,11 +33,12 @@ def risk_report(
     checkpoint: date,
     threshold: float,
     captions: Mapping[str, str] = report.CAPTIONS,
+    multiline: bool = True,
 ) -> DataFrame:
     """From the three CSV exports to the ranked learners below the certificate, with boosted trees' churn risk."""
     gradebook = read_gradebook(spark, gradebook_path)
     config = JobConfig(submissions_path, course_structure_path, first_course_day, admin_ids, checkpoint)
-    return report.risk_report(gradebook, score_at_checkpoint(spark, config), admin_ids, threshold, captions)
+    return report.risk_report(gradebook, score_at_checkpoint(spark, config, multiline), admin_ids, threshold, captions)
 
 
 class DailyScores:
@@ -49,9 +50,7 @@ class DailyScores:
 
     def score_days(self, features: DataFrame, days: Iterable[date]) -> None:
         """Score the given days, replacing whatever the table holds for them."""
-        scored = self.model.score(features.where(F.col("day").isin(list(days)))).select(self.table.columns)
-        # Gathers each day into few files, and still splits a day that is too large for one task.
-        self.table.replace_days(scored.hint("rebalance", "day"))
+        self.table.replace_days(self.model.score(features.where(F.col("day").isin(list(days)))))
 
     def backfill(self, features: DataFrame, days: Iterable[date], days_per_load: int = 60) -> list[date]:
         """Score those of `days` that the table lacks, and return them. A stop loses at most one load's work."""

@@ -27,11 +27,10 @@ class Experiment(NamedTuple):
     evaluation: Evaluation
 
 
-def configured_features(spark: SparkSession, config: JobConfig) -> DataFrame:
+def configured_features(spark: SparkSession, config: JobConfig, multiline: bool = True) -> DataFrame:
     """The features of the exports that a configuration names."""
-    return features_from_exports(
-        spark, config.submissions_path, config.course_structure_path, config.first_course_day, config.admin_ids
-    )
+    paths = config.submissions_path, config.course_structure_path
+    return features_from_exports(spark, *paths, config.first_course_day, config.admin_ids, multiline)
 
 
 def describe_run(recipe: Recipe, checkpoint: date, feature_names: Sequence[str], target: str) -> dict[str, object]:
@@ -58,7 +57,11 @@ def run_experiment(
 
 @scratch_scope()
 def train_and_evaluate(
-    spark: SparkSession, config_path: str, log_path: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    config_path: str,
+    log_path: str | None = None,
+    model_path: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Backtest the model of a configuration file: one row with the split's sizes and the five metrics.
 
@@ -70,7 +73,7 @@ def train_and_evaluate(
     if config.use_tracking and not log_path:
         raise ConfigError("Tracking is switched on, but no folder was given for the run log")
     log = RunLog(spark, log_path) if config.use_tracking else None
-    features = configured_features(spark, config)
+    features = configured_features(spark, config, multiline)
     run = run_experiment(features, config.checkpoint, config.recipe, config.features, config.target, log)
     if model_path:
         run.model.save(model_path)

@@ -1,79 +1,29 @@
 """Read the platform's CSV exports, binding each file's columns by its own header.
 
 Spark applies one schema to all files of a scan, by position, and would silently misread a file whose columns come
-in another order. So the header line of each file is looked at first, and the files of each layout get their own scan.
+in another order. So the files are inspected first, and those of each layout get their own scan.
 """
 
-import codecs
-import csv
-import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
-from functools import partial, reduce
-from typing import NamedTuple
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lapsewatch.functions.numbers import nan_to_null, round2
-from lapsewatch.sources.csv_records import read_records
-from lapsewatch.sources.files import Location
+from lapsewatch.sources.csv_inspection import CsvFile, Layout, Paths, inspect_files, literal_paths
 from lapsewatch.sources.schemas import GRADEBOOK_COLUMNS, STEP_COLUMNS, SUBMISSION_COLUMNS
 
-Paths = str | Sequence[str]
-
 # How spreadsheets and dataframe libraries spell a missing number, in lower case.
 MISSING_NUMBERS = ("", "nan", "na", "n/a", "#n/a", "<na>", "null", "none")
 
-# Splitting a file with quoted line breaks takes over ten times the work of reading it in one go. So it is done only
-# to a file that exceeds both this size and this many times what one core has to read on average.
-OUTSIZED_BYTES = 2 << 30
-OUTSIZED_SHARES = 16
-
-_DIALECT = {"escape": '"'}
-_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
-_FIRST_RECORD = re.compile(r'[\r\n]*+((?:"[^"]*+"|[^"\r\n])++)(\r\n|\n|\r(?=.))', re.DOTALL)
-_HEADER_THREADS = 32
-
 
 class ExportError(ValueError):
     """An export cannot be read as the table it is meant to be."""
 
 
-class _Layout(NamedTuple):
-    header: str
-    line_end: str
-
-    @property
-    def names(self) -> list[str]:
-        return next(csv.reader([self.header]))
-
-    @property
-    def schema(self) -> StructType:
-        """Every column as text. A name that is empty or repeats an earlier one gets its position added."""
-        fields, taken = [], {""}
-        for place, name in enumerate(self.names):
-            fields.append(StructField(f"{name} #{place}" if name.lower() in taken else name, StringType()))
-            taken.add(name.lower())
-        return StructType(fields)
-
-    def typed(self, fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        by_place = fields.toDF(*map(str, range(len(self.names))))
-        return by_place.select(
-            [_typed(F.col(str(self.names.index(name))), name, kind).alias(name) for name, kind in columns.items()]
-        )
-
-
-class _File(NamedTuple):
-    path: str
-    layout: _Layout
-    splittable_bytes: int
-
-
 def read_submissions(spark: SparkSession, paths: Paths, multiline: bool = True) -> DataFrame:
     """The submission log: one typed row per exported row, repeats included."""
     return read_export(spark, paths, SUBMISSION_COLUMNS, multiline)
@@ -90,65 +40,74 @@ def read_gradebook(spark: SparkSession, paths: Paths, multiline: bool = True) ->
 
 
 def read_export(spark: SparkSession, paths: Paths, columns: Mapping[str, str], multiline: bool = True) -> DataFrame:
-    """Read `columns` (name to bigint, double or string) from UTF-8 CSV files, folders or globs.
+    """Read `columns` (name to bigint, double, timestamp or string) from UTF-8 CSV files, folders or globs.
 
-    Empty text and NaN become null. A file that lacks a column raises `ExportError` at once; a field that is no
-    number fails the job that reads it.
+    Empty text and NaN become null. A file that lacks a column or leaves a quote open raises `ExportError` at once; a
+    field that is no number fails the job that reads it.
 
-    Because of quoted line breaks, a file is normally one task. One so large that it would hold up the job is split
-    at the price of a shuffle. Pass `multiline=False` for exports without such breaks, and every file is split freely.
+    Because of quoted line breaks, each file is parsed by one task, whatever its size. Pass `multiline=False` for
+    exports without such breaks, and every file is split freely.
     """
-    names = [unquote(uri) for uri in spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()]
-    if not names:
+    files = inspect_files(spark, paths, list(columns), multiline)
+    if not files:
         raise ExportError(f"No CSV files in {paths}")
-    with ThreadPoolExecutor(min(_HEADER_THREADS, len(names))) as pool:
-        files = list(pool.map(partial(_look_at, spark), names))
-    bytes_per_core = sum(file.splittable_bytes for file in files) / spark.sparkContext.defaultParallelism
+    for file in files:
+        if file.fault:
+            raise ExportError(f"{file.path} {file.fault}")
+    return typed(read_fields(spark, files, list(columns), multiline), columns)
+
+
+def read_fields(spark: SparkSession, files: Sequence[CsvFile], names: Sequence[str], multiline: bool = True) -> DataFrame:
+    """The named columns of sound files as text, and each row's `source_file`."""
     alike = defaultdict(list)
     for file in files:
-        if missing := [name for name in columns if name not in file.layout.names]:
-            raise ExportError(f"{file.path} lacks required columns: {', '.join(missing)}")
-        is_outsized = multiline and file.splittable_bytes > max(OUTSIZED_BYTES, OUTSIZED_SHARES * bytes_per_core)
-        alike[file.layout, is_outsized].append(_GLOB_CHARACTER.sub(r"\\\g<0>", file.path))
-    scans = []
-    for (layout, is_outsized), group in alike.items():
-        fields = _split_scan(spark, group, layout) if is_outsized else _scan(spark, group, layout, multiline)
-        scans.append(layout.typed(fields, columns))
+        alike[file.layout].append(file.path)
+    scans = (_scan(spark, literal_paths(paths), layout, names, multiline) for layout, paths in alike.items())
     return reduce(DataFrame.unionByName, scans)
 
 
-def _look_at(spark: SparkSession, path: str) -> _File:
-    location, text = Location(spark, path), ""
-    with closing(location.chunks()) as chunks:
-        for piece in codecs.iterdecode(chunks, "utf-8-sig", errors="replace"):
-            text += piece
-            if _FIRST_RECORD.match(text) or len(text) > csv.field_size_limit():
-                break
-    record = _FIRST_RECORD.match(text + "\n")
-    if not record:
-        raise ExportError(f"{path} has no header")
-    return _File(path, _Layout(*record.groups()), 0 if location.is_compressed() else location.size())
+def typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return fields.select([_typed(F.col(name), name, kind).alias(name) for name, kind in columns.items()])
 
 
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout, multiline: bool) -> DataFrame:
-    # Left to guess the line ending, the reader would also rewrite it inside quoted values.
-    line_breaks = {"multiLine": True, "lineSep": layout.line_end} if multiline else {}
-    return spark.read.options(**_DIALECT, **line_breaks).csv(paths, layout.schema, header=True)
+def is_unreadable(text: Column, kind: str) -> Column:
+    """Whether a field is neither a value of its kind nor a way to say that there is none."""
+    return F.lit(False) if kind == "string" else _parsed(text, kind).isNull() & _is_given(text)
 
 
-def _split_scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    records = read_records(spark, paths, layout.line_end).where(~F.col("value").isin("", layout.header))
-    return records.select(F.from_csv("value", layout.schema.toDDL(), _DIALECT).alias("fields")).select("fields.*")
+def _scan(spark: SparkSession, paths: list[str], layout: Layout, names: Sequence[str], multiline: bool) -> DataFrame:
+    # A name that is empty or repeats an earlier one gets its position added.
+    schema, taken = StructType(), {""}
+    for place, name in enumerate(layout.names):
+        schema.add(StructField(f"{name} #{place}" if name.lower() in taken else name, StringType()))
+        taken.add(name.lower())
+    # Left to guess the line ending, the reader would also rewrite it inside quoted values.
+    line_breaks = {"multiLine": True, "lineSep": layout.line_end} if multiline else {}
+    fields = spark.read.options(escape='"', **line_breaks).csv(paths, schema, header=True)
+    uri = fields.metadataColumn("_metadata")["file_path"]
+    fields = fields.select("*", F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
+    by_place = fields.toDF(*map(str, range(len(layout.names))), "source_file")
+    return by_place.select(*(F.col(str(layout.names.index(name))).alias(name) for name in names), "source_file")
 
 
 def _typed(text: Column, name: str, kind: str) -> Column:
     if kind == "string":
         return F.nullif(text, F.lit(""))
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} holds a value that is no {kind}: "), text))
-    unreadable = F.when(~F.lower(F.trim(text)).isin(*MISSING_NUMBERS), complaint)
-    if kind == "double":
-        return nan_to_null(F.coalesce(text.try_cast("double"), unreadable))
-    return F.coalesce(_whole_number(text), unreadable)
+    value = F.coalesce(_parsed(text, kind), F.when(_is_given(text), complaint))
+    return nan_to_null(value) if kind == "double" else value
+
+
+def _is_given(text: Column) -> Column:
+    return ~F.lower(F.trim(text)).isin(*MISSING_NUMBERS)
+
+
+def _parsed(text: Column, kind: str) -> Column:
+    if kind == "timestamp":
+        # A time that names no zone is in UTC, not in the session's.
+        ending = F.when(~text.contains(":"), "T00:00:00Z").when(text.rlike(r"[ T][0-9:.]+\z"), "Z").otherwise("")
+        return F.concat(text, ending).try_cast(kind)
+    return _whole_number(text) if kind == "bigint" else text.try_cast(kind)
 
 
 def _whole_number(text: Column) -> Column:

@@ -23,12 +23,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
-
-    def is_compressed(self) -> bool:
-        return self._codec is not None
-
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -45,7 +39,7 @@ class Location:
     def chunks(self) -> Iterator[bytes]:
         """The file's bytes, decompressed if its name asks for it, fetched only as far as they are consumed."""
         raw = self._fs.open(self._path)
-        with closing(self._codec.createInputStream(raw) if self.is_compressed() else raw) as stream:
+        with closing(raw if self._codec is None else self._codec.createInputStream(raw)) as stream:
             while chunk := stream.readNBytes(_READ_BYTES):
                 yield chunk
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lapsewatch.plans.ingest import import_submissions
-from lapsewatch.sources import csv_exports
 from lapsewatch.sources.csv_exports import ExportError, read_course_structure, read_gradebook, read_submissions
+from lapsewatch.sources.files import Location
 from lapsewatch.sources.schemas import SUBMISSION_COLUMNS
 from tests.support import tuples
 
@@ -105,15 +105,18 @@ def test_a_file_without_quoted_line_breaks_is_split_over_tasks(spark, tmp_path,
     assert tuples(steps) == rows
 
 
-@pytest.fixture
-def every_file_is_outsized(monkeypatch, with_settings):
-    monkeypatch.setattr(csv_exports, "OUTSIZED_BYTES", 0)
-    monkeypatch.setattr(csv_exports, "OUTSIZED_SHARES", 0)
-    with_settings({"spark.sql.files.maxPartitionBytes": "401"})
+@pytest.fixture(params=["401", "128m"])
+def any_split_size(request, with_settings):
+    with_settings({"spark.sql.files.maxPartitionBytes": request.param})
+
+
+def hundred_steps(path, titles):
+    path.write_text("step_id,step_cost,title\n" + "".join(f"{step},1,{titles.get(step, 'ok')}\n" for step in range(100)))
+    return str(path)
 
 
 @pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_an_outsized_file_is_split_despite_its_line_breaks(spark, tmp_path, every_file_is_outsized, line_end, encoding):
+def test_quoted_line_breaks_may_span_many_blocks(spark, tmp_path, any_split_size, line_end, encoding):
     header = ["user_id", "last_name", "first_name", "total"]
     # Answers that look like records themselves, one of them longer than several blocks.
     texts = [*HARD_TEXTS[:-1], f"{line_end}1,a,b,2.0{line_end}", f'7,"x",y,1{line_end}{line_end}' * 90]
@@ -122,7 +125,26 @@ def test_an_outsized_file_is_split_despite_its_line_breaks(spark, tmp_path, ever
     assert tuples(read_gradebook(spark, path)) == rows
 
 
-def test_an_outsized_file_with_an_unclosed_quote_fails(spark, tmp_path, every_file_is_outsized):
-    (tmp_path / "steps.csv").write_text('step_id,step_cost,title\n1,1,"cut off\n2,1,fine\n')
-    with pytest.raises(SparkRuntimeException, match="quote is never closed"):
-        read_course_structure(spark, str(tmp_path)).collect()
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("steps", [[10], [10, 90]])
+def test_a_quote_inside_an_unquoted_value_is_text(spark, tmp_path, any_split_size, steps, multiline):
+    path = hundred_steps(tmp_path / "steps.csv", dict.fromkeys(steps, '5" disk'))
+    assert tuples(read_course_structure(spark, path, multiline)) == [(step, 1.0) for step in range(100)]
+
+
+@pytest.mark.parametrize("titles", [{10: '"cut off'}, {99: '"cut ""off""'}, {10: '"cut off', 90: '"whole"'}])
+def test_an_unclosed_quote_fails_and_names_its_file(spark, tmp_path, any_split_size, titles):
+    hundred_steps(tmp_path / "sound.csv", {})
+    hundred_steps(tmp_path / "cut.csv", titles)
+    with pytest.raises(ExportError, match="cut.csv has a quote that is never closed"):
+        read_course_structure(spark, str(tmp_path))
+
+
+def test_a_broken_promise_of_no_line_breaks_is_noticed(spark, tmp_path):
+    with pytest.raises(ExportError, match="never closed on its line"):
+        read_course_structure(spark, hundred_steps(tmp_path / "steps.csv", {10: '"two\nlines"'}), multiline=False)
+
+
+def test_headers_are_read_by_the_executors(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "chunks")
+    assert read_course_structure(spark, hundred_steps(tmp_path / "steps.csv", {})).count() == 100
