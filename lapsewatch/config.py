@@ -9,15 +9,10 @@ import yaml
 from pyspark.sql import SparkSession
 
 from lapsewatch.functions.rules import FEATURES, TARGET
-from lapsewatch.models.families import SEED, Recipe
+from lapsewatch.models.families import ESTIMATOR_NAMES, SEED, Recipe
 from lapsewatch.sources.files import Location
 
-# A file may name the model by its usual estimator, and tracking by its usual service.
-ESTIMATOR_NAMES = {
-    "CatBoost": "boosted_trees",
-    "LogisticRegression": "logistic_regression",
-    "RandomForest": "random_forest",
-}
+# A file may name tracking by its usual service.
 KEY_ALIASES = {"use_mlflow": "use_tracking"}
 
 

@@ -14,18 +14,21 @@ def midnight(day: date) -> int:
     return (day - EPOCH).days * SECONDS_PER_DAY
 
 
-def is_dated_from(epoch_seconds: Column, first_day: date = date.min) -> Column:
-    """Whether a time lies from `first_day` through the year 9999; anything later is no date at all.
+def is_dated_from(epoch_seconds: Column, first_day: date) -> Column:
+    """Whether a time lies on or after `first_day`. The test is on the raw seconds, so it reaches Parquet statistics."""
+    return epoch_seconds >= midnight(first_day)
 
-    The test is on the raw seconds, so that it reaches Parquet statistics. The upper end also bounds the size of
-    every calendar derived from the times.
-    """
-    return epoch_seconds.between(midnight(first_day), midnight(date.max) + SECONDS_PER_DAY - 1)
+
+def checked_time(epoch_seconds: Column) -> Column:
+    """The time itself. One past the year 9999 fails the job: it is no date, and most likely in milliseconds."""
+    complaint = F.concat(F.lit("This is no time in epoch seconds: "), epoch_seconds.cast("string"))
+    is_too_late = epoch_seconds >= midnight(date.max) + SECONDS_PER_DAY
+    return F.when(is_too_late, F.raise_error(complaint)).otherwise(epoch_seconds)
 
 
 def utc_day(epoch_seconds: Column) -> Column:
-    """The UTC date of a time in epoch seconds."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).try_cast("int"))
+    """The UTC date of a `checked_time`."""
+    return F.date_from_unix_date(F.floor(checked_time(epoch_seconds) / SECONDS_PER_DAY).try_cast("int"))
 
 
 def week_start(day: Column) -> Column:

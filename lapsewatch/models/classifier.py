@@ -31,8 +31,6 @@ _CONCURRENT_FITS = 6
 _TASKS_OF_A_SMALL_FIT = 8
 _LEAST_WORK_PER_TASK = 15_000
 _MOST_ROWS_PER_TASK = 200_000
-# No row that a forest draws weighs more than one part in this many of the training set.
-_PIECES_OF_THE_WHOLE = 10_000
 
 
 class Evaluation(NamedTuple):
@@ -149,7 +147,8 @@ def _training_rows(rows: DataFrame, inputs: list[str], recipe: Recipe, census: C
     merged = rows.groupBy(*ordered, "label").agg(F.sum("weight").alias("weight"))
     if recipe.resamples_rows:
         # A draw takes or leaves a merged row whole. Cut into pieces, common values are never missing from a tree.
-        pieces = F.least("weight", F.ceil(F.col("weight") * _PIECES_OF_THE_WHOLE / census.n_rows)).cast("int")
+        needed = F.ceil(F.col("weight") * float(recipe.bootstrap_pieces) / census.n_rows)
+        pieces = F.least("weight", needed).cast("int")
         merged = merged.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / pieces, pieces)))
     stayed, churned = recipe.class_weights(census)
     weight = F.col("weight") * F.when(F.col("label") == 1, churned).otherwise(stayed)

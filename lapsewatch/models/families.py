@@ -1,6 +1,12 @@
 """The three model families, and how hyperparameters in their customary spelling map to MLlib's.
 
-Values may be given as text, as they are in a configuration table. A value of None asks for the default.
+Values may be given as text, as they are in a configuration table. A value is used as given or refused, never altered.
+None means no `penalty`, all features for `max_features`, and no limit for `max_depth`, which MLlib cannot do. For any
+other hyperparameter it asks for the default.
+
+Trees are fitted on merged rows with weights, and a random draw takes or leaves such a row whole. So heavy rows are cut
+until none weighs more than one part in `bootstrap_pieces` of the training set. With at least as many pieces as there
+are training rows, single rows are drawn.
 """
 
 import math
@@ -23,11 +29,25 @@ IGNORED = frozenset(
     | {"n_jobs", "thread_count", "task_type", "solver"}
 )
 
+# A model may also be named by its usual estimator.
+ESTIMATOR_NAMES = {
+    "CatBoost": "boosted_trees",
+    "LogisticRegression": "logistic_regression",
+    "RandomForest": "random_forest",
+}
+
+BOOTSTRAP_PIECES = 10_000
+
 _DEEPEST_TREE = 30
+_MEANING_OF_NONE = {"penalty": "none", "max_features": "all", "max_depth": math.inf}
 
 
 class HyperparameterError(ValueError):
-    """A hyperparameter is unknown to the model family, or its value cannot be used."""
+    """The hyperparameter `param` is unknown to the model family, or its value cannot be used."""
+
+    def __init__(self, param: str, message: str):
+        super().__init__(message)
+        self.param = param
 
 
 def _whole(least: float = -math.inf) -> Callable[[Any], int]:
@@ -59,7 +79,31 @@ def _one_of(**choices: Any) -> Callable[[Any], Any]:
 
 
 def _depth(value: Any) -> int:
-    return min(_whole(1)(value), _DEEPEST_TREE)
+    if float(value) > _DEEPEST_TREE:
+        raise ValueError(f"MLlib grows no tree deeper than {_DEEPEST_TREE}")
+    return _whole(1)(value)
+
+
+def _feature_share(value: Any) -> str:
+    return str(_positive(1)(value))
+
+
+def _features_per_split(value: Any) -> str:
+    """A rule's name, a number of features, or with a decimal point a share of them."""
+    if str(value) in ("all", "sqrt", "log2"):
+        return str(value)
+    return str(_whole(1)(value)) if str(value).isdigit() else _feature_share(value)
+
+
+def _only(neutral: float) -> Callable[[Any], float]:
+    """For a hyperparameter that MLlib lacks: the one value that asks for what it does anyway."""
+
+    def convert(value: Any) -> float:
+        if float(value) != neutral:
+            raise ValueError(f"MLlib has no such setting, so only {neutral} can be honoured")
+        return neutral
+
+    return convert
 
 
 def _class_weights(value: Any) -> str | tuple[float, float]:
@@ -82,7 +126,11 @@ _ALL_FAMILIES: _Spellings = (
     (("class_weight", "class_weights", "auto_class_weights"), "class_weights", _class_weights),
 )
 _TREES: _Spellings = (
-    (("max_depth", "depth"), "maxDepth", _depth),
+    (("max_depth", "depth", "maxDepth"), "maxDepth", _depth),
+    (("max_features",), "featureSubsetStrategy", _features_per_split),
+    (("rsm", "colsample_bylevel"), "featureSubsetStrategy", _feature_share),
+    (("min_samples_split",), "rows_per_split", _only(2)),
+    (("bootstrap_pieces",), "bootstrap_pieces", _whole(1)),
     (("min_samples_leaf", "min_data_in_leaf"), "rows_per_leaf", _whole(1)),
 )
 
@@ -104,6 +152,7 @@ _FAMILIES = {
             (("learning_rate", "eta"), "stepSize", _positive(1)),
             (("subsample",), "subsamplingRate", _positive(1)),
             (("border_count", "max_bin"), "maxBins", _whole(2)),
+            (("l2_leaf_reg", "reg_lambda"), "leaf_penalty", _only(0)),
             (("loss_function",), "lossType", _one_of(logloss="logistic")),
             (("scale_pos_weight",), "class_weights", lambda weight: _class_weights([1, weight])),
         ),
@@ -126,7 +175,6 @@ _FAMILIES = {
         (
             *_TREES,
             (("n_estimators",), "numTrees", _whole(1)),
-            (("max_features",), "featureSubsetStrategy", str),
             (("criterion",), "impurity", _one_of(gini="gini", entropy="entropy", log_loss="entropy")),
             (("bootstrap",), "bootstrap", _flag),
             (("max_samples",), "subsamplingRate", _positive(1)),
@@ -139,18 +187,24 @@ class Recipe:
     """A model family with checked hyperparameters. Needs no session, so mistakes show before any data is read."""
 
     def __init__(self, model_name: str, params: Mapping[str, Any] | None = None):
-        if model_name not in _FAMILIES:
+        self.model_name = ESTIMATOR_NAMES.get(model_name, model_name)
+        if self.model_name not in _FAMILIES:
             raise ValueError(f"Unknown model {model_name!r}; choose from {', '.join(_FAMILIES)}")
-        self.model_name = model_name
         self.params = dict(params or {})
-        self._family = _FAMILIES[model_name]
-        self.chosen = dict(
-            self._translate(name, value)
-            for name, value in self.params.items()
-            if value is not None and name not in IGNORED
-        )
+        self._family = _FAMILIES[self.model_name]
+        self.chosen, self._given_as = {}, {}
+        for name, value in self.params.items():
+            if name not in IGNORED and (value is not None or name in _MEANING_OF_NONE):
+                setting, converted = self._translate(name, value)
+                if self.chosen.setdefault(setting, converted) != converted:
+                    raise HyperparameterError(name, f"{name} contradicts {self._given_as[setting]}")
+                self._given_as[setting] = name
         self._settings = {**self._family.defaults, **self.chosen}
 
+    @property
+    def bootstrap_pieces(self) -> int:
+        return self._settings.get("bootstrap_pieces", BOOTSTRAP_PIECES)
+
     @property
     def resamples_rows(self) -> bool:
         """Whether each tree is grown on a random draw of the rows."""
@@ -180,17 +234,20 @@ class Recipe:
             l1_share = {"l1": 1.0, "elasticnet": self._settings.get("l1_ratio", 0.5)}.get(penalty, 0.0)
             settings.setdefault("elasticNetParam", l1_share)
         if rows_per_leaf := self._settings.get("rows_per_leaf"):
-            settings["minWeightFractionPerNode"] = min((rows_per_leaf - 0.5) / total_weight, 0.499)
+            settings["minWeightFractionPerNode"] = (rows_per_leaf - 0.5) / total_weight
+            if settings["minWeightFractionPerNode"] >= 0.5:
+                name = self._given_as["rows_per_leaf"]
+                raise HyperparameterError(name, f"Cannot use {name}={rows_per_leaf}: that is over half of all rows")
         return self._family.estimator(**settings, weightCol="weight")
 
     def _translate(self, name: str, value: Any) -> tuple[str, Any]:
         try:
             for spellings, setting, convert in (*_ALL_FAMILIES, *self._family.spellings):
                 if name in spellings:
-                    return setting, convert(value)
+                    return setting, convert(_MEANING_OF_NONE[name] if value is None else value)
             native = getattr(self._family.estimator, name, None)
             if isinstance(native, Param) and not name.endswith("Col"):
                 return name, native.typeConverter(yaml.safe_load(value) if isinstance(value, str) else value)
         except (TypeError, ValueError, yaml.YAMLError) as error:
-            raise HyperparameterError(f"Cannot use {name}={value!r} for {self.model_name}: {error}") from error
-        raise HyperparameterError(f"{self.model_name} has no hyperparameter {name!r}")
+            raise HyperparameterError(name, f"Cannot use {name}={value!r} for {self.model_name}: {error}") from error
+        raise HyperparameterError(name, f"{self.model_name} has no hyperparameter {name!r}")

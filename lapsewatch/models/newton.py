@@ -54,7 +54,7 @@ def log_loss(margin: Column) -> Column:
 
 
 def finish(fitted: LogisticRegressionModel, rows: DataFrame, inputs: Sequence[str], keep_limit: bool) -> LogisticScorer:
-    """Carry a fit with an intercept and a plain L2 penalty on to its exact minimiser.
+    """Carry a fit with an intercept and a plain L2 penalty on to its exact minimiser, or raise `ArithmeticError`.
 
     Any other fit stays as it is. With `keep_limit`, so does one that has used up its iterations.
     """
@@ -98,7 +98,7 @@ def _minimise(rows: DataFrame, inputs: Sequence[str], terms: np.ndarray, strengt
         step = -np.linalg.solve(curvature / total + penalty, np.array(slopes) / total + penalty @ terms)
         if np.all(np.abs(step * extremes) <= _SETTLED * (1 + np.abs(terms * extremes))):
             return terms + step
-    return terms
+    raise ArithmeticError(f"The logistic fit has not converged after {_MOST_STEPS} Newton steps")
 
 
 def _logistic(margin: Column) -> Column:

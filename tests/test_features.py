@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import midnight
@@ -87,8 +88,14 @@ def test_a_step_listed_twice_doubles_only_the_submissions(spark):
     assert tuples(daily) == [(1, day(0), 2, 1, 1)]
 
 
-def test_a_time_that_is_no_date_is_left_out(spark):
-    times = [at(0), at(0) * 1000, 2**63 - 1, -(2**63)]
+@pytest.mark.parametrize("time", [at(0) * 1000, 2**63 - 1])
+def test_a_time_that_is_no_date_fails_the_job(spark, time):
+    with pytest.raises(SparkRuntimeException, match=f"no time in epoch seconds: {time}"):
+        counts_of(spark, [(101, 1, at(0), "wrong", 0.0), (101, 1, time, "wrong", 0.0)]).collect()
+
+
+def test_any_time_before_the_course_is_left_out(spark):
+    times = [at(0), 0, -(2**63), None]
     assert tuples(counts_of(spark, [(101, 1, time, "wrong", 0.0) for time in times])) == [(1, day(0), 1, 1, 0)]
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.rules import FEATURES, MODEL_NAMES, TARGET
+from lapsewatch.models import classifier, newton
 from lapsewatch.models.classifier import ChurnModel
 from lapsewatch.models.examples import Census, Examples, SplitError, split_at_checkpoint
 from lapsewatch.models.explain import explain_risk, typical_stayer
@@ -90,8 +91,12 @@ def test_c_and_class_weights_mean_what_they_usually_do(split, feature_rows):
     [
         ("boosted_trees", {"iterations": "7", "depth": 3.0, "verbose": "False"}, {"maxIter": 7, "maxDepth": 3}),
         ("boosted_trees", {"random_seed": 5, "learning_rate": "0.05"}, {"seed": 5, "stepSize": 0.05}),
-        ("random_forest", {"max_depth": None, "n_jobs": -1}, {"maxDepth": 10, "numTrees": 100, "seed": 2023}),
-        ("random_forest", {"max_depth": 99, "maxBins": "16"}, {"maxDepth": 30, "maxBins": 16}),
+        ("CatBoost", {"rsm": 1, "l2_leaf_reg": 0, "depth": None}, {"featureSubsetStrategy": "1.0", "maxDepth": 5}),
+        ("RandomForest", {"n_estimators": None, "n_jobs": -1}, {"maxDepth": 10, "numTrees": 100, "seed": 2023}),
+        ("random_forest", {"max_depth": 30, "maxBins": "16"}, {"maxDepth": 30, "maxBins": 16}),
+        ("random_forest", {"max_features": None, "min_samples_split": 2}, {"featureSubsetStrategy": "all"}),
+        ("random_forest", {"max_features": "0.5"}, {"featureSubsetStrategy": "0.5"}),
+        ("LogisticRegression", {"penalty": None}, {"regParam": 0}),
         ("random_forest", {"min_samples_leaf": 5}, {"minWeightFractionPerNode": 0.045}),
         ("logistic_regression", {"C": 0.5, "random_state": 1}, {"regParam": 0.02, "elasticNetParam": 0.0}),
         ("logistic_regression", {"penalty": "l1", "fit_intercept": "False"}, {"elasticNetParam": 1, "fitIntercept": 0}),
@@ -104,11 +109,31 @@ def test_hyperparameters_reach_the_estimator(spark, model_name, given, expected)
 
 @pytest.mark.parametrize(
     "given",
-    [{"n_estimators": 0}, {"max_depth": "2.5"}, {"random_state": "soon"}, {"C": 1}, {"labelCol": "x"}, {None: 1}],
+    [
+        *({"n_estimators": 0}, {"max_depth": "2.5"}, {"random_state": "soon"}, {"C": 1}, {"labelCol": "x"}, {None: 1}),
+        *({"max_depth": 99}, {"maxDepth": 31}, {"max_depth": None}, {"depth": 3, "max_depth": 4}),
+        *({"min_samples_leaf": 51}, {"min_samples_split": 10}, {"class_weight": "balanced_subsample"}, {"rsm": 2}),
+    ],
 )
-def test_unusable_hyperparameters_are_refused(given):
-    with pytest.raises(HyperparameterError):
-        Recipe("random_forest", given)
+def test_unusable_hyperparameters_are_refused_by_name(given):
+    with pytest.raises(HyperparameterError) as refusal:
+        Recipe("random_forest", given).estimator(Census(100, 25))
+    assert refusal.value.param == list(given)[-1]
+
+
+def test_a_forest_can_draw_single_rows(split):
+    def n_drawable(pieces):
+        recipe = Recipe("random_forest", {"bootstrap_pieces": pieces})
+        return classifier._training_rows(split.train.rows, ["days_offline"], recipe, split.train.census).count()
+
+    assert n_drawable(10) < 1000 < n_drawable(10**9) == split.train.census.n_rows
+
+
+def test_a_logistic_fit_that_has_not_converged_fails(split, monkeypatch):
+    monkeypatch.setattr(newton, "_MOST_STEPS", 1)
+    monkeypatch.setattr(newton, "_SETTLED", 0.0)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        ChurnModel.fit(Recipe("logistic_regression"), split.train)
 
 
 @pytest.mark.parametrize("model_name", ["Boosted_Trees", "nearest_neighbours", ""])
