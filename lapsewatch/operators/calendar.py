@@ -7,11 +7,12 @@ at most one row per date, whatever the size of the log. That bound is what makes
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.rules import HORIZON
 from lapsewatch.operators.activity import of_learners
+from lapsewatch.sources.literals import small_table
 from lapsewatch.sources.scratch import materialize
 
 
@@ -25,6 +26,11 @@ def observed_calendar(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return materialize(calendar) if by else F.broadcast(calendar)
 
 
+def calendar_of(spark: SparkSession, days: Sequence[date]) -> DataFrame:
+    """Like `observed_calendar`, for ascending days that are already known."""
+    return F.broadcast(_numbered(small_table(spark, [(list(days),)], "days array<date>"), ()))
+
+
 def full_calendar(daily: DataFrame) -> DataFrame:
     """Like `observed_calendar`, but with every date from the first observed day through the last."""
     span = daily.agg(F.unix_date(F.min("day")).alias("first"), F.unix_date(F.max("day")).alias("last"))

@@ -14,23 +14,34 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import sum_if
 from lapsewatch.functions.rules import HORIZON, TARGET, avg_submits, churn_label_of_gap, days_offline, success_rate
-from lapsewatch.operators.activity import of_learners
+from lapsewatch.operators.activity import COUNTS, of_learners
 from lapsewatch.operators.calendar import each_day, full_calendar, observed_calendar, with_quiet_gaps
 
 FEATURE_COLUMNS = ("solved_total", "days_offline", "success_rate_14d", "avg_submits_14d")
 
 
-def churn_features(daily: DataFrame, by: Sequence[str] = (), calendar: DataFrame | None = None) -> DataFrame:
+def churn_features(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four features and the label of each learner on every observed day from their first.
 
     `target_14d` is 1 when the next 14 observed days, or as many as remain, hold no submission. It is therefore 0
     for everyone on the last day. With `by`, such as `course_id`, each group has its own calendar and histories.
-    Pass the whole course's `calendar` when `daily` holds only some of its learners.
     """
-    calendar = observed_calendar(daily, by) if calendar is None else calendar
+    calendar = observed_calendar(daily, by)
     return _learner_days(daily, calendar, by, [HORIZON]).select(*by, "user_id", "day", *FEATURE_COLUMNS, TARGET)
 
 
+def continued_features(daily: DataFrame, before: DataFrame, calendar: DataFrame, first_day_no: int) -> DataFrame:
+    """`churn_features` from position `first_day_no` of the whole course's `calendar` on, without the older history.
+
+    `daily` starts with that position's trailing frame. `before` has the feature rows of the observed day before that
+    frame. Each stands in for all of its learner's past as one active day, which has left the frame by then.
+    """
+    last_active_day, nothing = F.date_sub("day", "days_offline"), F.lit(0).cast("bigint")
+    past = before.select("user_id", last_active_day, nothing, nothing, "solved_total").toDF("user_id", "day", *COUNTS)
+    rows = _learner_days(daily.unionByName(past), calendar, (), [HORIZON], first_day_no)
+    return rows.select("user_id", "day", *FEATURE_COLUMNS, TARGET)
+
+
 def calendar_day_features(daily: DataFrame) -> DataFrame:
     """`churn_features` over true calendar days, with a null label where fewer than 14 dates follow."""
     label = F.when(F.col("day_no") + HORIZON <= F.col("last_day_no"), F.col(TARGET))
@@ -83,9 +94,14 @@ def recency_counts(daily: DataFrame) -> DataFrame:
     )
 
 
-def _learner_days(daily: DataFrame, calendar: DataFrame, by: Sequence[str], horizons: Sequence[int]) -> DataFrame:
+def _learner_days(
+    daily: DataFrame, calendar: DataFrame, by: Sequence[str], horizons: Sequence[int], first_day_no: int = 0
+) -> DataFrame:
     by_learner = of_learners(daily).repartition(*by, "user_id")
     stretches = _stretches(with_quiet_gaps(by_learner, calendar, by), by, horizons)
+    if first_day_no:
+        start = F.greatest("start", F.lit(first_day_no))
+        stretches = stretches.where(F.col("end") >= first_day_no).withColumn("start", start)
     labels = {f"target_{horizon}d": _label(horizon) for horizon in horizons}
     return each_day(stretches, "start", "end", calendar, by).withColumns({"days_offline": days_offline(), **labels})
 

@@ -4,7 +4,7 @@ Every `apply` takes a load id, such as the export's name. A load that was alread
 that was stopped halfway is completed by applying it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.rules import HORIZON, RISK_CUTOFF, is_probability
 from lapsewatch.operators.activity import count_step_sets, daily_step_sets, of_learners
-from lapsewatch.operators.calendar import observed_calendar
+from lapsewatch.operators.calendar import calendar_of, list_observed_days
 from lapsewatch.operators.exports import newest_versions
-from lapsewatch.operators.features import churn_features
+from lapsewatch.operators.features import churn_features, continued_features
 from lapsewatch.sources.schemas import TABLES
 from lapsewatch.sources.scratch import materialize, scratch_scope
 from lapsewatch.sources.tables import KeyedTable
@@ -66,17 +66,17 @@ class StoredDailyStats:
             "user_id bigint, day date, n_submits bigint, steps array<bigint>, solved_steps array<bigint>, "
             "change_type string"
         )
-        self.table = KeyedTable(spark, path, schema, ["user_id", "day"])
+        self.table = KeyedTable(spark, path, schema, ["user_id", "day"], by_day=True)
 
     @scratch_scope()
     def apply(self, load_id: str, activity: DataFrame) -> None:
-        """Add a load of clean activity to the learner-days it belongs to."""
+        """Add a load of clean activity to the learner-days it belongs to. No other day's files are opened."""
         if self.table.has(load_id):
             return
         arriving = daily_step_sets(activity).withColumn("change_type", F.lit("inserted"))
         if self.table.load_ids():
             arriving = materialize(arriving)
-            stored = self.table.read(arriving.select("user_id", "day")).withColumn("change_type", F.lit("updated"))
+            stored = self.table.read(arriving.select("user_id", "day"), set(list_observed_days(arriving)))
             arriving = (
                 arriving.unionByName(stored)
                 .groupBy("user_id", "day")
@@ -89,9 +89,9 @@ class StoredDailyStats:
             )
         self.table.upsert(load_id, arriving)
 
-    def counts(self) -> DataFrame:
-        """The table as `daily_counts`, with the rows that have no user."""
-        return count_step_sets(self.table.read())
+    def counts(self, days: Container[date] | None = None) -> DataFrame:
+        """The table, or some of its days, as `daily_counts`, with the rows that have no user."""
+        return count_step_sets(self.table.read(days=days))
 
     def read(self) -> DataFrame:
         """The table as `daily_stats`."""
@@ -115,7 +115,7 @@ class StoredFeatures:
             "avg_submits_14d double, target_14d int, change_type string"
         )
         self.daily = StoredDailyStats(spark, f"{path}/daily")
-        self.table = KeyedTable(spark, f"{path}/features", schema, ["user_id", "day"])
+        self.table = KeyedTable(spark, f"{path}/features", schema, ["user_id", "day"], by_day=True)
 
     @scratch_scope()
     def apply(self, load_id: str, activity: DataFrame) -> None:
@@ -136,31 +136,38 @@ class StoredFeatures:
     def _follow(self, load_id: str) -> None:
         """Recompute what the latest load of the daily counts can have changed.
 
-        New activity bears on its own learner's rows. A day that is new to the calendar bears on everybody's recent
-        rows, because it shifts their frames and lengthens their horizons.
+        A day that is new to the calendar bears on everybody's rows from 14 days before it on, because it lengthens
+        their horizons. Activity for earlier days bears on earlier rows too, but only on those of its own learners.
         """
-        counts = materialize(self.daily.counts())
         if not self.table.load_ids():
-            self.table.upsert(load_id, churn_features(counts).withColumn("change_type", F.lit("inserted")))
+            features = churn_features(materialize(self.daily.counts()))
+            self.table.upsert(load_id, features.withColumn("change_type", F.lit("inserted")))
             return
-        touched = self.daily.touched_by(load_id)
-        learners = touched.select("user_id")
-        fresh = churn_features(counts.join(learners, "user_id", "left_semi"), calendar=observed_calendar(counts))
-        stored = self.table.read(learners)
-        if since := _first_day_seeing_a_new_day(counts, touched):
-            recent = F.col("day") >= since
-            fresh = fresh.where(~recent).unionByName(churn_features(counts).where(recent))
-            stored = stored.where(~recent).unionByName(self.table.read().where(recent))
-        self.table.upsert(load_id, changed_rows(fresh, stored, self.table.key))
-
-
-def _first_day_seeing_a_new_day(counts: DataFrame, touched: DataFrame) -> date | None:
-    """The earliest day whose label can see a day that the load added to the calendar, if it added one."""
-    all_rows = dict(counts.groupBy("day").count().collect())
-    inserted = dict(touched.where(F.col("change_type") == "inserted").groupBy("day").count().collect())
-    calendar = sorted(all_rows)
-    new_places = [place for place, day in enumerate(calendar) if inserted.get(day) == all_rows[day]]
-    return calendar[max(new_places[0] - HORIZON, 0)] if new_places else None
+        touched_days = self.daily.table.days(lambda other: other == load_id)
+        known_days = self.daily.table.days(lambda other: other != load_id)
+        days, first_new_day = sorted(touched_days | known_days), min(touched_days - known_days, default=date.max)
+        late = self.daily.touched_by(load_id).where(F.col("day") < first_new_day).select("user_id")
+        changes = self.table.read(days=())
+        if first_new_day in touched_days:
+            changes = changes.unionByName(self._changes_from(first_new_day, days, late, "left_anti"))
+        if min(touched_days, default=date.max) < first_new_day:
+            changes = changes.unionByName(self._changes_from(min(touched_days), days, late, "left_semi"))
+        self.table.upsert(load_id, changes)
+
+    def _changes_from(self, changed_day: date, days: Sequence[date], learners: DataFrame, how: str) -> DataFrame:
+        """The changed rows of `learners`, or of all others, given that nothing of theirs changed before a day."""
+        first = max(days.index(changed_day) - HORIZON, 0)
+        frame_start = max(first - HORIZON + 1, 0)
+        counts, before, stored = (
+            rows.join(learners, "user_id", how)
+            for rows in (
+                self.daily.counts(set(days[frame_start:])),
+                self.table.read(days=days[:frame_start][-1:]),
+                self.table.read(days=set(days[first:])),
+            )
+        )
+        fresh = continued_features(counts, before, calendar_of(self.table.spark, days), first)
+        return changed_rows(fresh, stored, self.table.key)
 
 
 class LatestRisk:

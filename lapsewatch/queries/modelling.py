@@ -80,11 +80,12 @@ def score_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner's risk on every day from the checkpoint on, from one model that is saved and loaded again."""
     programme = Programme(spark, data_dir)
-    daily, model_path = programme.daily_counts(), programme.state_path("model")
+    folder = programme.state_path(f"scoring-{programme.first_course_day}-to-{programme.checkpoint}")
+    daily, model_path = programme.daily_counts(), f"{folder}/model"
     features = churn_features(daily)
     if not Location(spark, model_path).exists():
         scoring.fit_on_history(features, programme.checkpoint, BOOSTED_TREES).save(model_path)
-    scores = DailyScores(spark, model_path, programme.state_path("daily_scores"))
+    scores = DailyScores(spark, model_path, f"{folder}/daily_scores")
     scores.backfill(features, [day for day in list_observed_days(daily) if day >= programme.checkpoint])
     return scores.read()
 

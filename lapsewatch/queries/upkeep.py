@@ -1,12 +1,14 @@
 """The health of the exports, and the stored tables that follow them load by load."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import midnight
 from lapsewatch.operators import exports, sketches
 from lapsewatch.operators.calendar import list_observed_days
 from lapsewatch.plans import ingest, refresh
+from lapsewatch.plans.export_loads import apply_new_exports
 from lapsewatch.queries.programme import Programme
 
 
@@ -36,30 +38,26 @@ def approx_heavy_submitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_submission_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every submission, after merging the later load into the stored earlier one."""
+    """The newest version of every submission, after merging all new exports into the stored table."""
     programme = Programme(spark, data_dir)
     current = refresh.CurrentSubmissions(spark, programme.state_path("submissions"))
-    for load_id, exported in _two_loads(programme).items():
-        current.apply(load_id, exported)
+    applied = current.table.load_ids()
+    apply_new_exports(programme.table("submissions"), programme.second_load_from, applied, current.apply)
     return current.read()
 
 
 def refresh_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily counts that the later load inserts or updates."""
+    """The stored daily counts that the latest load of exports inserts or updates."""
     programme = Programme(spark, data_dir)
     stats = refresh.StoredDailyStats(spark, programme.state_path("daily_stats"))
-    for load_id, exported in _two_loads(programme).items():
-        stats.apply(load_id, programme.activity(submissions=exported))
-    return stats.changes("later")
+    return stats.changes(_apply_new_activity(programme, stats.table.load_ids(), stats.apply))
 
 
 def refresh_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature rows that the later load inserts or corrects."""
+    """The stored feature rows that the latest load of exports inserts or corrects."""
     programme = Programme(spark, data_dir)
     features = refresh.StoredFeatures(spark, programme.state_path("churn_features"))
-    for load_id, exported in _two_loads(programme).items():
-        features.apply(load_id, programme.activity(submissions=exported))
-    return features.changes("later")
+    return features.changes(_apply_new_activity(programme, features.daily.table.load_ids(), features.apply))
 
 
 def upsert_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +70,10 @@ def upsert_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.read()
 
 
-def _two_loads(programme: Programme) -> dict[str, DataFrame]:
-    """The log as it was delivered: what had been exported before the second load, and everything since."""
-    submissions = programme.table("submissions")
-    is_earlier = F.col("exported_at") < F.timestamp_seconds(F.lit(midnight(programme.second_load_from)))
-    return {"earlier": submissions.where(is_earlier), "later": submissions.where(~is_earlier)}
+def _apply_new_activity(programme: Programme, applied: set[str], apply: Callable[[str, DataFrame], None]) -> str:
+    return apply_new_exports(
+        programme.table("submissions"),
+        programme.second_load_from,
+        applied,
+        lambda load_id, exported: apply(load_id, programme.activity(submissions=exported)),
+    )

@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -24,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not root:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            root = tempfile.mkdtemp(prefix="lapsewatch-")
+            root = OwnFolder(spark, tempfile.gettempdir(), prefix="lapsewatch-").path
         if not context.getCheckpointDir():
             context.setCheckpointDir(root)
     return root
@@ -32,9 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, checkpoint_root(spark), prefix="lapsewatch-")
     _made_in_scope.get([]).append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -50,14 +54,28 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
     Unlike a cache this survives lost executors, and it tells Spark the true size of the result: a join broadcasts
     it only if it really is small, and shuffles it otherwise.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    return write_table(rows, path)
+    return write_table(rows, path, partition_by)
+
+
+class IteratedTable:
+    """`materialize` for the state of an iteration: storing a version gives back the space of the one before."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        outdated, self._folder = self._folder, _new_folder(rows.sparkSession)
+        stored = write_table(rows, f"{self._folder.path}/rows")
+        if outdated:
+            outdated.remove()
+        return stored
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:
@@ -66,7 +84,8 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its rows as stored. An existing path is an error, never replaced."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored

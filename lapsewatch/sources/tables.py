@@ -6,7 +6,7 @@ its id: writing the same id again does nothing. A table has one writer at a time
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -31,8 +31,9 @@ class _Load(NamedTuple):
 
 
 class _LoadedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, by_day: bool = False):
         self.spark = spark
+        self.by_day = by_day
         self.path = path.rstrip("/")
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
@@ -66,17 +67,29 @@ class _LoadedTable:
         folder = f"{self.path}/load_no={number}/attempt={attempt}"
         return _Load(int(number), folder, kind == "whole", unquote(load_id))
 
-    def _publish(self, load_id: str, rows: DataFrame, whole: bool = False, partition_by: Sequence[str] = ()) -> None:
+    def _publish(self, load_id: str, rows: DataFrame, whole: bool = False) -> None:
         earlier = self._loads()
         marker = f"{len(earlier):09d}.{uuid.uuid4().hex}.{'whole' if whole else 'part'}.{quote(load_id, safe='')}"
         load = self._load_of(marker)
-        rows.select(self.columns).write.parquet(load.folder, partitionBy=list(partition_by))
+        if self.by_day:
+            # Gathers each day into few files, and still splits a day that is too large for one task.
+            rows.select(self.columns).hint("rebalance", "day").write.parquet(load.folder, partitionBy="day")
+        else:
+            rows.select(self.columns).write.parquet(load.folder)
         Location(self.spark, f"{self.path}/_loads/{marker}").create()
         self._known_loads = [*earlier, load]
 
-    def _scan(self, loads: Iterable[_Load]) -> DataFrame:
-        """The rows of some loads, each with its `load_no`."""
-        schema, folders = f"{self.schema}, load_no int, attempt string", [load.folder for load in loads]
+    def _days_of(self, load: _Load) -> list[date]:
+        names = Location(self.spark, load.folder).names()
+        return [date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day=")]
+
+    def _scan(self, loads: Iterable[_Load], days: Container[date] | None = None) -> DataFrame:
+        """The rows of some loads, each with its `load_no`. With `days`, no other day's folder is even listed."""
+        schema = f"{self.schema}, load_no int, attempt string"
+        if days is None:
+            folders = [load.folder for load in loads]
+        else:
+            folders = [f"{load.folder}/day={day}" for load in loads for day in self._days_of(load) if day in days]
         if not folders:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -89,19 +102,29 @@ class AppendTable(_LoadedTable):
         if not self.has(load_id):
             self._publish(load_id, rows)
 
-    def read(self) -> DataFrame:
-        return self._scan(self._loads()).select(self.columns)
+    def read(self, is_wanted: Callable[[str], bool] = bool) -> DataFrame:
+        """The rows of all loads, or of those whose id `is_wanted`."""
+        return self._scan(load for load in self._loads() if is_wanted(load.load_id)).select(self.columns)
 
 
 class KeyedTable(_LoadedTable):
     """A table with one row per key, changed by upserts that cost only the size of the change.
 
     Reading lays the later loads over the last whole copy. After `compact_after` loads a new whole copy is written,
-    which keeps reads cheap however long the table lives.
+    which keeps reads cheap however long the table lives. With `by_day`, the key has a column `day` that is never null,
+    and each day has a folder of its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 24):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        compact_after: int = 24,
+        by_day: bool = False,
+    ):
+        super().__init__(spark, path, schema, by_day)
         self.key = list(key)
         self.compact_after = compact_after
 
@@ -119,11 +142,18 @@ class KeyedTable(_LoadedTable):
         if not self.has(load_id):
             self._publish(load_id, rows, whole=True)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, which holds some of the key columns, only those that occur in it."""
+    def days(self, is_wanted: Callable[[str], bool] = lambda load_id: True) -> set[date]:
+        """The days of a table stored `by_day`, known from folder names alone; or those of some of its recent loads."""
+        return {day for load in self._live_loads() if is_wanted(load.load_id) for day in self._days_of(load)}
+
+    def read(self, matching: DataFrame | None = None, days: Container[date] | None = None) -> DataFrame:
+        """The current rows; with `matching`, which holds some of the key columns, only those that occur in it.
+
+        A table stored `by_day` can be read for some `days` alone.
+        """
 
         def scan(loads: Sequence[_Load]) -> DataFrame:
-            rows = self._scan(loads)
+            rows = self._scan(loads, days)
             return rows if matching is None else match_rows(rows, matching.distinct(), matching.columns, "left_semi")
 
         live = self._live_loads()
@@ -150,9 +180,12 @@ class KeyedTable(_LoadedTable):
 class DayTable(_LoadedTable):
     """A table partitioned by its `day` column, in which writing a day replaces all of that day's rows."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema, by_day=True)
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in `rows`."""
-        self._publish("", rows, partition_by=["day"])
+        self._publish("", rows)
 
     def days(self) -> set[date]:
         """The stored days, known from folder names alone."""
@@ -165,12 +198,7 @@ class DayTable(_LoadedTable):
         return self._scan(set(newest.values())).where(is_current).select(self.columns)
 
     def _newest_loads(self) -> dict[date, _Load]:
-        return {
-            date.fromisoformat(name.removeprefix("day=")): load
-            for load in self._loads()
-            for name in Location(self.spark, load.folder).names()
-            if name.startswith("day=")
-        }
+        return {day: load for load in self._loads() for day in self._days_of(load)}
 
 
 def match_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.functions.dates import is_dated_from
+from lapsewatch.functions.dates import checked_time, is_dated_from
 from lapsewatch.functions.numbers import share
 from lapsewatch.functions.rules import CORRECT_STATUS
 from lapsewatch.operators.activity import ACTIVITY_COLUMNS, count_step_sets, daily_step_sets, of_learners
@@ -52,8 +52,8 @@ class StepWindowsStream:
     """Each step's submissions and correct answers in 24-hour windows that start every six hours, in UTC.
 
     A row that one export delivers twice counts once, however late its copy comes. That takes a memory of every row,
-    which is kept as Parquet rather than in a state store: copies share their export time, so a batch looks only at
-    the few row groups whose export times overlap its own.
+    which is kept as Parquet rather than in a state store: copies share their export time, and each load's id
+    holds its range of those, so a batch opens only the few earlier loads that overlap its own.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -70,7 +70,7 @@ class StepWindowsStream:
             "submission_id",
             F.unix_micros("exported_at").alias("export_time"),
             "step_id",
-            time,
+            checked_time(time).alias("submission_time"),
             (F.col("status") == CORRECT_STATUS).alias("correct"),
         )
         writer = rows.writeStream.foreachBatch(self._take_batch).trigger(**trigger)
@@ -81,9 +81,14 @@ class StepWindowsStream:
 
     @scratch_scope()
     def _take_batch(self, rows: DataFrame, batch_no: int) -> None:
-        load_id, key = f"batch-{batch_no}", self.windows.key
-        first, last = rows.agg(F.min("export_time"), F.max("export_time")).first()
-        same_exports = self.counted.read().where(F.col("export_time").between(first, last))
+        first, last = (end or 0 for end in rows.agg(F.min("export_time"), F.max("export_time")).first())
+        load_id, key = f"batch_{batch_no}_exported_{first}_{last}", self.windows.key
+
+        def overlaps(other_id: str) -> bool:
+            other_first, other_last = map(int, other_id.split("_")[-2:])
+            return other_first <= last and first <= other_last
+
+        same_exports = self.counted.read(overlaps).where(F.col("export_time").between(first, last))
         self.counted.append(load_id, rows.distinct().join(same_exports, ["submission_id", "export_time"], "left_anti"))
 
         window = F.window(F.timestamp_seconds("submission_time"), "24 hours", "6 hours")

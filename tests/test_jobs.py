@@ -11,11 +11,12 @@ import yaml
 from pyspark.errors import PySparkRuntimeError
 
 from lapsewatch.cli import main
-from lapsewatch.config import ConfigError, parse_config, read_config
+from lapsewatch.config import ConfigError, JobConfig, parse_config, read_config
 from lapsewatch.models.examples import SplitError
 from lapsewatch.operators.metrics import METRICS
 from lapsewatch.plans.config_batch import BatchError, ConfigBatch
 from lapsewatch.plans.feature_table import build_feature_table
+from lapsewatch.plans.scoring import score_at_checkpoint
 from lapsewatch.plans.training import train_and_evaluate
 from lapsewatch.queries import experiments, features_sql, modelling, monitoring_sql, stages_sql, upkeep
 from lapsewatch.sources.run_log import RUN_SETTINGS, RunLog
@@ -155,6 +156,17 @@ def test_named_queries_take_up_their_state_again(spark, awkward_dir, with_settin
         assert tuples(query(spark, awkward_dir)) == first
         assert files_in(tmp_path) == written
 
+    with_settings({"spark.lapsewatch.checkpoint": "2024-04-20"})
+    assert min(row.day for row in modelling.score_with_saved_model(spark, awkward_dir).collect()) == date(2024, 4, 20)
+    assert len(list(tmp_path.glob("*/model"))) == 2
+
+
+def test_settings_made_in_code_may_name_the_usual_estimator(spark, exports):
+    settings = exports["submissions"], exports["course_structure"], START, [ADMIN], date(2024, 3, 15)
+    params = {"random_state": 2023, "verbose": False, "rsm": 0.5, "iterations": 2}
+    scores = score_at_checkpoint(spark, JobConfig(*settings, model_name="CatBoost", model_params=params)).toPandas()
+    assert len(scores) > 0 and scores.pred_proba.between(0, 1).all()
+
 
 def test_every_tracked_experiment_adds_one_new_run(spark, awkward, with_settings, tmp_path):
     with_settings({"spark.lapsewatch.stateDir": str(tmp_path)})

@@ -1,13 +1,19 @@
 """Tables kept up load by load equal a full rebuild, whatever the order of the loads and wherever a job stops."""
 
+import re
+import shutil
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.calendar import list_observed_days
+from lapsewatch.operators.exports import with_verdicts
+from lapsewatch.plans.export_loads import LoadOrderError
 from lapsewatch.plans.ingest import audit_submissions
 from lapsewatch.plans.refresh import CurrentSubmissions, LatestRisk, StoredDailyStats, StoredFeatures
-from lapsewatch.queries import features_sql, upkeep_sql
+from lapsewatch.queries import features_sql, upkeep, upkeep_sql
 from tests.support import assert_same_rows, deliveries, files_in, run_sql, stopped_before_publishing, tuples
 
 
@@ -81,3 +87,59 @@ def test_the_quarantine_holds_every_unusable_row_whole(spark, awkward, tmp_path)
     assert counted.keys() == {"no_time", "before_start", "unknown_step", "admin", "no_user", "usable"}
     assert quarantine.columns == [*submissions.columns, "verdict"]
     assert dict(quarantine.groupBy("verdict").count().collect()) | {"usable": counted["usable"]} == counted
+
+
+def test_only_a_null_time_is_no_time(awkward):
+    in_milliseconds = awkward.table("submissions").withColumn("submission_time", F.col("submission_time") * 1000)
+    steps, admins = awkward.table("course_structure"), awkward.table("course_admins")
+    judged = with_verdicts(in_milliseconds, steps, awkward.first_course_day, admins)
+    assert judged.where("(verdict = 'no_time') <> (submission_time IS NULL)").isEmpty()
+
+
+def test_a_one_day_load_opens_only_the_days_that_its_frames_need(spark, awkward, tmp_path, monkeypatch):
+    activity, features = awkward.activity(), StoredFeatures(spark, str(tmp_path))
+    days = [str(day) for day in list_observed_days(activity)]
+    is_held_back = (F.col("day") == days[-2]) & (F.col("submission_id") % 2 == 0)
+    features.apply("history", activity.where((F.col("day") < days[-1]) & ~is_held_back))
+
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+
+    def days_opened(table):
+        earlier_loads = [path for path in opened if f"/{table}/load_no=000000000/" in path]
+        return sorted({re.sub(".*/day=", "", path) for path in earlier_loads})
+
+    features.daily.apply("late", activity.where(is_held_back))
+    assert days_opened("daily") == days[-2:-1]
+    features.apply("late", activity.where(is_held_back))
+    opened.clear()
+    features.apply("today", activity.where(F.col("day") == days[-1]))
+    assert (days_opened("daily"), days_opened("features")) == (days[-28:-1], [days[-29], *days[-15:-1]])
+    features.apply("nothing", activity.limit(0))
+    assert_same_rows(features.read(), run_sql(awkward.data_dir, features_sql.FEATURE_TABLE))
+
+
+def test_named_queries_take_the_exports_that_came_since_their_last_run(spark, awkward, with_settings, tmp_path):
+    data_dir, state = tmp_path / "data", tmp_path / "state"
+    shutil.copytree(awkward.data_dir, data_dir, ignore=shutil.ignore_patterns("submissions*"))
+    with_settings({"spark.lapsewatch.stateDir": str(state), "spark.lapsewatch.secondLoadFrom": "2024-02-10"})
+    early, middle, late = deliveries(awkward.table("submissions"))
+
+    def deliver_and_run(exported):
+        exported.write.parquet(str(data_dir / "submissions.parquet"), mode="append")
+        queries = upkeep.merge_submission_exports, upkeep.refresh_daily_stats, upkeep.refresh_churn_features
+        return [query(spark, str(data_dir)) for query in queries]
+
+    deliver_and_run(early.union(middle))
+    merged, _, _ = deliver_and_run(late)
+    for table, sql in (
+        (merged, upkeep_sql.MERGE_SUBMISSION_EXPORTS),
+        (StoredDailyStats(spark, str(state / "daily_stats")).read(), features_sql.DAILY_STATS),
+        (StoredFeatures(spark, str(state / "churn_features")).read(), features_sql.FEATURE_TABLE),
+    ):
+        assert_same_rows(table, run_sql(awkward.data_dir, sql))
+    written = files_in(state)
+    deliver_and_run(late.limit(0))
+    assert files_in(state) == written
+    with pytest.raises(LoadOrderError):
+        deliver_and_run(early)
