@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.numbers import sum_if
+from lapsewatch.models.walks import solve_by_blocks, solve_walks
 from lapsewatch.operators.activity import of_learners
 from lapsewatch.operators.steps import has_left
 from lapsewatch.sources.scratch import materialize
@@ -13,14 +14,17 @@ from lapsewatch.sources.scratch import materialize
 # Up to this many steps, the chain's matrix takes at most 128 MB and is solved directly.
 MOST_STEPS_IN_A_MATRIX = 4000
 
-_NEGLIGIBLE = 1e-13
+_QUANTITIES = ("leave_chance", "steps_ahead")
 
 
-def step_dropout_chain(activity: DataFrame, matrix_limit: int = MOST_STEPS_IN_A_MATRIX) -> DataFrame:
+def step_dropout_chain(
+    activity: DataFrame, matrix_limit: int = MOST_STEPS_IN_A_MATRIX, block_size: int = 1000, max_passes: int = 200
+) -> DataFrame:
     """For each step: the chance that a walk from it ends in leaving, and the steps it visits until it ends.
 
     The walk goes on from a step as the learners who passed through it did. `activity` needs `submission_time`.
-    Spark reduces the log to counts of moves between steps, a table that does not grow with the learners.
+    Spark reduces the log to counts of moves between steps, a table that does not grow with the learners. With more
+    than `matrix_limit` steps, `solve_by_blocks` reaches the same values, or raises after `max_passes`.
     """
     moves = materialize(count_moves(activity))
     goes_on = F.col("next_step_id").isNotNull()
@@ -29,6 +33,7 @@ def step_dropout_chain(activity: DataFrame, matrix_limit: int = MOST_STEPS_IN_A_
             F.sum("n").alias("n_learners"),
             (sum_if(F.col("leaves"), "n") / F.sum("n")).alias("leave_chance"),
             (sum_if(goes_on, "n") / F.sum("n")).alias("steps_ahead"),
+            (F.sum("places") / F.sum("n")).alias("usual_place"),
         )
     )
     links = (
@@ -36,11 +41,19 @@ def step_dropout_chain(activity: DataFrame, matrix_limit: int = MOST_STEPS_IN_A_
         .join(steps, "step_id")
         .select("step_id", "next_step_id", (F.col("n") / F.col("n_learners")).alias("chance"))
     )
-    return (_solve_directly if steps.count() <= matrix_limit else _solve_by_walking)(steps, links)
+    if steps.count() <= matrix_limit:
+        solved = _solve_directly(steps, links)
+    else:
+        values = solve_by_blocks(steps, links, _QUANTITIES, block_size, max_passes)
+        solved = steps.drop(*_QUANTITIES).join(values, "step_id")
+    return solved.withColumn("leave_chance", F.least("leave_chance", F.lit(1.0))).drop("usual_place")
 
 
 def count_moves(activity: DataFrame) -> DataFrame:
-    """How many paths, `n`, go from each step to each next one. Where they end, `leaves` tells how."""
+    """How many paths, `n`, go from each step to each next one. Where they end, `leaves` tells how.
+
+    `places` adds up how far into those paths the step lies.
+    """
     path = Window.partitionBy("user_id").orderBy("first_time", "step_id")
     whole_path = path.rowsBetween(Window.unboundedPreceding, 0)
     visits = (
@@ -50,43 +63,18 @@ def count_moves(activity: DataFrame) -> DataFrame:
         .select(
             "step_id",
             F.lead("step_id").over(path).alias("next_step_id"),
+            F.row_number().over(path).alias("place"),
             F.max("last_time").over(whole_path).alias("last_time"),
         )
     )
     leaves = F.col("next_step_id").isNull() & has_left(F.col("last_time"), activity)
-    return visits.withColumn("leaves", leaves).groupBy("step_id", "next_step_id", "leaves").agg(F.count("*").alias("n"))
+    moves = visits.withColumn("leaves", leaves).groupBy("step_id", "next_step_id", "leaves")
+    return moves.agg(F.count("*").alias("n"), F.sum("place").alias("places"))
 
 
 def _solve_directly(steps: DataFrame, links: DataFrame) -> DataFrame:
-    """Both values solve x = b + Qx, where Q holds the links and b what the first move contributes."""
-    table, edges = steps.toArrow().sort_by("step_id"), links.toArrow()
-    source, target = (np.searchsorted(table["step_id"], edges[end]) for end in ("step_id", "next_step_id"))
-    system = np.eye(len(table))
-    system[source, target] -= edges["chance"].to_numpy()
-    for name in ("leave_chance", "steps_ahead"):
-        first_move = table[name].to_numpy()
-        # Where no walk contributes the answer is exactly 0, not what is left of the solver's arithmetic.
-        contributes = first_move > 0
-        while len(newly := source[contributes[target] & ~contributes[source]]):
-            contributes[newly] = True
-        values = np.where(contributes, np.linalg.solve(system, first_move), 0.0)
+    table = steps.toArrow().sort_by("step_id")
+    first_moves = np.column_stack([table[name] for name in _QUANTITIES])
+    for name, values in zip(_QUANTITIES, solve_walks(table["step_id"].to_numpy(), first_moves, links.toArrow()).T):
         table = table.drop_columns(name).append_column(name, pa.array(values))
-    return steps.sparkSession.createDataFrame(table).withColumn("leave_chance", F.least("leave_chance", F.lit(1.0)))
-
-
-def _solve_by_walking(steps: DataFrame, links: DataFrame) -> DataFrame:
-    """For any number of steps: add one move at a time, by a join, until next to no walk is still under way."""
-    links = materialize(links)
-    names = ("leave_chance", "steps_ahead", "under_way")
-    first_move = steps.withColumn("under_way", F.lit(0.0))
-    values = steps.withColumn("under_way", F.col("steps_ahead"))
-    while not values.where(F.col("under_way") > _NEGLIGIBLE).isEmpty():
-        onward = links.join(values.withColumnRenamed("step_id", "next_step_id"), "next_step_id").select(
-            "step_id", *((F.col("chance") * F.col(name)).alias(name) for name in names)
-        )
-        values = materialize(
-            first_move.unionByName(onward, allowMissingColumns=True)
-            .groupBy("step_id")
-            .agg(*(F.sum(name).alias(name) for name in ("n_learners", *names)))
-        )
-    return values.drop("under_way")
+    return steps.sparkSession.createDataFrame(table)

@@ -5,7 +5,8 @@ values. Equal rows are merged into one with a weight before any model sees them.
 of a fit go over a table that grows far more slowly than the log.
 """
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -43,6 +44,7 @@ class Examples:
 
     rows: DataFrame
     feature_names: tuple[str, ...]
+    known_census: Census | None = None
 
     @classmethod
     def of(
@@ -79,35 +81,35 @@ class Examples:
 
     @classmethod
     def for_scoring(
-        cls,
-        features: DataFrame,
-        checkpoint: date,
-        feature_names: Sequence[str] = FEATURES,
-        target: str = TARGET,
-        by: Sequence[str] = (),
+        cls, features: DataFrame, checkpoint: date, feature_names: Sequence[str] = FEATURES, target: str = TARGET
     ) -> "Split":
         """A split whose test rows are not merged: each keeps its `user_id`. One pass yields both sides."""
         learner = F.when(F.col("day") == checkpoint, F.col("user_id")).alias("user_id")
         rows = features.where(F.col("day") <= checkpoint)
-        return cls.of(rows, feature_names, target, [*by, learner]).split(checkpoint)
+        return cls.of(rows, feature_names, target, [learner]).split(checkpoint)
 
-    def where(self, condition: Column) -> Self:
+    def where(self, condition: Column, known_census: Census | None = None) -> Self:
         """The examples that meet a condition on the columns they were kept apart by."""
-        return type(self)(self.rows.where(condition), self.feature_names)
+        return type(self)(self.rows.where(condition), self.feature_names, known_census)
 
     def using(self, feature_names: Iterable[str]) -> Self:
         """The same examples with only some of their features."""
-        return type(self)(self.rows, tuple(dict.fromkeys(feature_names)))
+        return type(self)(self.rows, tuple(dict.fromkeys(feature_names)), self.known_census)
 
     def split(self, checkpoint: date) -> "Split":
         """Train on the days before the checkpoint and test on the checkpoint itself."""
-        return Split(self.where(F.col("day") < checkpoint), self.where(F.col("day") == checkpoint))
+        day = F.col("day")
+        sides = self.where(day <= checkpoint).censuses(day == checkpoint)
+        return Split(self.where(day < checkpoint, sides[False]), self.where(day == checkpoint, sides[True]))
 
     @cached_property
     def census(self) -> Census:
-        label = F.col("label")
-        counts = self.rows.agg(sum_if(label.isNotNull(), "weight"), sum_if(label == 1, "weight"))
-        return Census(*counts.first())
+        return self.known_census or self.censuses(F.lit(True))[True]
+
+    def censuses(self, part: Column) -> Mapping[object, Census]:
+        """The census of each of a few parts of the examples, from one aggregation."""
+        counts = self.rows.groupBy(part.alias("part")).agg(F.sum("weight"), sum_if(F.col("label") == 1, "weight"))
+        return defaultdict(lambda: Census(0, 0), {value: Census(*sizes) for value, *sizes in counts.collect()})
 
     def quantiles(self, parts: int) -> dict[str, list[float]]:
         """For each feature, the values that cut its rows into equal parts: exact, ascending and without repeats."""

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.numbers import sum_if
 from lapsewatch.functions.rules import FEATURES, TARGET
 from lapsewatch.models.classifier import ChurnModel, concurrently
-from lapsewatch.models.examples import Examples
+from lapsewatch.models.examples import Census, Examples
 from lapsewatch.models.families import Recipe
+from lapsewatch.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _SCORED = ("user_id", "label", "pred_proba", "pred_class")
+_COURSES_AT_A_TIME = 60
 
 
 def fit_on_history(
@@ -34,19 +37,29 @@ def score_checkpoint(
 def score_by_course(course_features: DataFrame, checkpoint: date, recipe: Recipe) -> DataFrame:
     """`score_checkpoint` with a separate model for each course.
 
-    A course whose history is missing or has one class keeps its learners, with null predictions.
+    A course whose history is missing or has one class keeps its learners, with null predictions. Examples are stored
+    by course, so that each fit reads only its own, and all fits write to one table of scores.
     """
-    course_id = F.col("course_id")
-    history, test = Examples.for_scoring(course_features, checkpoint, by=["course_id"])
-    present = test.rows
-    unscored = present.withColumns({"pred_proba": F.lit(None).cast("double"), "pred_class": F.lit(None).cast("int")})
-
-    def scores_for(course: int) -> DataFrame:
-        train = history.where(course_id == course)
-        if not train.census.has_both_labels:
-            return unscored.where(course_id == course)
-        return ChurnModel.fit(recipe, train).score(present.where(course_id == course))
-
-    courses = [row.course_id for row in present.select(course_id).distinct().collect()]
-    scored = reduce(DataFrame.unionByName, concurrently(scores_for, courses) or [unscored])
-    return scored.select("course_id", *_SCORED)
+    spark, course_id, is_history = course_features.sparkSession, F.col("course_id"), F.col("day") < checkpoint
+    learner = F.when(~is_history, F.col("user_id")).alias("user_id")
+    merged = Examples.of(course_features.where(F.col("day") <= checkpoint), by=["course_id", learner])
+    rows = materialize(merged.rows.hint("rebalance", "course_id"), partition_by=["course_id"])
+    courses = rows.groupBy(course_id).agg(
+        sum_if(is_history, "weight").alias("n_rows"),
+        sum_if(is_history & (F.col("label") == 1), "weight").alias("n_churned"),
+        F.bool_or(~is_history).alias("has_learners"),
+    )
+    folder = scratch_folder(spark)
+
+    @scratch_scope()
+    def write_scores(course: Row) -> None:
+        own = rows.where(course_id == course.course_id)
+        train = Examples(own.where(is_history), merged.feature_names, Census(course.n_rows, course.n_churned))
+        scored = ChurnModel.fit(recipe, train).score(own.where(~is_history))
+        scored.select("user_id", "pred_proba", "pred_class").write.parquet(f"{folder}/course_id={course.course_id}")
+
+    queue = courses.where("has_learners AND n_churned BETWEEN 1 AND n_rows - 1").toLocalIterator()
+    while group := list(islice(queue, _COURSES_AT_A_TIME)):
+        concurrently(write_scores, group)
+    scores = spark.read.schema("course_id bigint, user_id bigint, pred_proba double, pred_class int").parquet(folder)
+    return rows.where(~is_history).join(scores, ["course_id", "user_id"], "left").select("course_id", *_SCORED)

@@ -1,18 +1,14 @@
-"""The quality of the hourly exports: what is usable, what arrives late, and what was known when."""
+"""The quality of the hourly exports: what is usable, what arrives late, and what is graded again."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import SECONDS_PER_DAY, is_dated_from, utc_day
 from lapsewatch.functions.numbers import nan_to_null, sum_if
-from lapsewatch.functions.rules import CORRECT_STATUS, HORIZON, is_probability, is_solved
-from lapsewatch.operators.activity import COUNTS
-from lapsewatch.operators.calendar import observed_days
-from lapsewatch.operators.features import FEATURE_COLUMNS, features_on
+from lapsewatch.functions.rules import CORRECT_STATUS, is_probability
 from lapsewatch.operators.ordering import running_totals
-from lapsewatch.sources.scratch import materialize
 
 USABLE = "usable"
 
@@ -25,7 +21,7 @@ def with_verdicts(
     staff = admins.select("user_id", F.lit(True).alias("is_admin")).distinct()
     time = F.col("submission_time")
     verdict = (
-        F.when(time.isNull() | ~is_dated_from(F.greatest(time, F.lit(0))), "no_time")
+        F.when(time.isNull(), "no_time")
         .when(~is_dated_from(time, first_course_day), "before_start")
         .when(F.col("known_step").isNull(), "unknown_step")
         .when(F.col("is_admin"), "admin")
@@ -108,65 +104,3 @@ def export_lateness(submissions: DataFrame, first_course_day: date) -> DataFrame
             F.max("delay").alias("max_seconds"),
         )
     )
-
-
-def point_in_time_features(activity: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The features on each `checkpoint_day` as they were known at the end of that day.
-
-    `restated` marks the learners whose features for that day have been changed by later exports. `activity` needs
-    `exported_at`. The log is read once, however many checkpoints there are.
-    """
-    counts = materialize(_counts_by_arrival(activity))
-    checkpoint_days = observed_days(checkpoints.select(F.col("checkpoint_day").alias("day")))
-    then = _features_at_checkpoints(counts, checkpoint_days, "known_from")
-    now = _features_at_checkpoints(counts, checkpoint_days, "day")
-    values = F.struct(*FEATURE_COLUMNS)
-    return then.join(now.select("user_id", "day", values.alias("now")), ["user_id", "day"]).select(
-        F.col("day").alias("checkpoint_day"), "user_id", *FEATURE_COLUMNS, (values != F.col("now")).alias("restated")
-    )
-
-
-def _counts_by_arrival(activity: DataFrame) -> DataFrame:
-    """Daily counts split by `known_from`, the first day by whose end they had been exported.
-
-    A step is credited to the export that first showed it tried, or solved, so the parts add up exactly.
-    """
-    just_before = F.col("exported_at") - F.expr("interval 1 microsecond")
-    known_from = F.greatest("day", utc_day(F.unix_seconds(just_before))).alias("known_from")
-    step_day = Window.partitionBy("user_id", "day", "step_id")
-    return (
-        activity.groupBy("user_id", "day", "step_id", known_from)
-        .agg(F.count("submission_id").alias("n_submits"), F.max(is_solved()).alias("solved"))
-        .repartition("user_id", "day")
-        .withColumns(
-            {
-                "first_tried": F.min("known_from").over(step_day),
-                "first_solved": F.min(F.when(F.col("solved"), F.col("known_from"))).over(step_day),
-            }
-        )
-        .groupBy("user_id", "day", "known_from")
-        .agg(
-            F.sum("n_submits").alias("n_submits"),
-            F.count_if(F.col("known_from") == F.col("first_tried")).alias("n_tasks"),
-            F.count_if(F.col("known_from") == F.col("first_solved")).alias("n_solved_tasks"),
-        )
-    )
-
-
-def _features_at_checkpoints(counts: DataFrame, checkpoint_days: Column, visible_from: str) -> DataFrame:
-    """Features on each checkpoint that is an observed day, from the counts whose `visible_from` is no later."""
-    visible = (
-        counts.withColumn("checkpoint_day", F.explode(checkpoint_days))
-        .where(F.col(visible_from) <= F.col("checkpoint_day"))
-        .select("checkpoint_day", "user_id", "day", *COUNTS)
-    )
-    latest_first = F.sort_array(F.collect_set("day"), asc=False)
-    frames = (
-        visible.groupBy("checkpoint_day")
-        .agg(F.slice(latest_first, 1, HORIZON).alias("frame"))
-        .where(F.array_max("frame") == F.col("checkpoint_day"))
-        .select("checkpoint_day", F.array_min("frame").alias("frame_start"))
-    )
-    # One row per date at most, like a calendar.
-    framed = visible.join(F.broadcast(frames), "checkpoint_day")
-    return features_on(framed, F.col("checkpoint_day"), F.col("frame_start"))

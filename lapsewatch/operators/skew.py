@@ -15,11 +15,13 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     """The rows of the busiest keys, ten thousand at most, and all the other rows.
 
     Each of the other keys has few rows or under a ten-thousandth of them, so it is safe to partition a window by.
+    `rows` are read twice, and both parts are stored, so pass only the columns that are needed.
     """
     keys = list(keys)
     busy = rows.groupBy(keys).count().where(F.col("count") >= LEAST_HOT_ROWS)
-    hot = F.broadcast(materialize(busy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS)))
-    return rows.join(hot, keys, "left_semi"), rows.join(hot, keys, "left_anti")
+    hot = busy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).select(*keys, F.lit(1).alias("is_hot"))
+    marked = materialize(rows.join(F.broadcast(hot), keys, "left").fillna({"is_hot": 0}), partition_by=["is_hot"])
+    return marked.where("is_hot = 1").drop("is_hot"), marked.where("is_hot = 0").drop("is_hot")
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

@@ -27,11 +27,12 @@ def step_difficulty(activity: DataFrame, course_structure: DataFrame) -> DataFra
     found by counting the attempts up to it, so a learner who hammers one step is never sorted in one task.
     """
     pair, turn, solved = ["user_id", "step_id"], F.struct("submission_time", "submission_id"), F.col("solved")
+    attempts = of_learners(activity).select(*pair, "submission_id", "submission_time", is_solved().alias("solved"))
     hot, others = (
         rows.groupBy(*pair, "submission_id").agg(
-            F.min("submission_time").alias("submission_time"), F.max(is_solved()).alias("solved")
+            F.min("submission_time").alias("submission_time"), F.max(solved).alias("solved")
         )
-        for rows in split_hot(of_learners(activity), pair)
+        for rows in split_hot(attempts, pair)
     )
     firsts = {"first": F.min(turn), "first_solved": F.min(F.when(solved, turn))}
     # One row per hot pair, and `split_hot` bounds their number.

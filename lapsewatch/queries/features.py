@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models import examples
-from lapsewatch.operators import activity, diagnostics, exports, features, panel
+from lapsewatch.operators import activity, diagnostics, features, panel, point_in_time
 from lapsewatch.queries.programme import Programme
 
 
@@ -42,7 +42,7 @@ def churn_features_multi_horizon(spark: SparkSession, data_dir: str) -> DataFram
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features as they were known on each past scoring day, and whether late exports have changed them."""
     programme = Programme(spark, data_dir)
-    return exports.point_in_time_features(programme.activity("exported_at"), programme.table("past_scores"))
+    return point_in_time.point_in_time_features(programme.activity("exported_at"), programme.table("past_scores"))
 
 
 def split_at_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from lapsewatch.models.ratings import ability_and_difficulty
 from lapsewatch.operators import diagnostics, monitoring, sketches
 from lapsewatch.queries import engagement
 from lapsewatch.queries.monitoring import approx_roc_auc, calibrate_scores
+from lapsewatch.queries.programme import Programme
 from lapsewatch.queries.programme_sql import ACTIVITY, LABELLED, SCORES
 from lapsewatch.sources.literals import small_table
 from tests.support import exact_auc, given_data, sql_frame, tuples
@@ -215,3 +216,11 @@ def test_a_small_chain_by_either_method(spark, matrix_limit):
     stayer = [(3, 1, 0), (3, 2, 0), (3, 3, 0), *((3, 4, number) for number in range(15))]
     chain = step_dropout_chain(small_activity(spark, [(*row, True) for row in leavers + stayer]), matrix_limit)
     assert tuples(chain) == [pytest.approx((1, 3, 2 / 3, 4 / 3)), (2, 2, 0.5, 1), (3, 1, 0, 1), (4, 1, 0, 0)]
+
+
+def test_a_chain_solved_in_blocks_settles_in_tens_of_passes(spark):
+    activity = Programme(spark, given_data("sf0.01")).activity("submission_time")
+    in_blocks = step_dropout_chain(activity, matrix_limit=0, block_size=150, max_passes=40)
+    np.testing.assert_allclose(tuples(in_blocks), tuples(step_dropout_chain(activity)), rtol=1e-8)
+    with pytest.raises(ArithmeticError, match="not settled after 1 passes"):
+        step_dropout_chain(activity, matrix_limit=0, block_size=150, max_passes=1)

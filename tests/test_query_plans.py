@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.models.families import Recipe
+from lapsewatch.models.scoring import score_by_course
 from lapsewatch.operators import skew
 from lapsewatch.operators.activity import daily_counts
 from lapsewatch.operators.ordering import top_per_group
 from lapsewatch.operators.panel import panel_features, user_day_panel
 from lapsewatch.queries import engagement, engagement_sql, monitoring, monitoring_sql
+from lapsewatch.sources import scratch
 from lapsewatch.sources.scratch import materialize
 from tests.support import assert_same_rows, run_sql
 
@@ -61,6 +64,20 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(awkward, capsys):
     assert plan.index("Exchange hashpartitioning") < plan.index("50, Partial")
 
 
+@pytest.mark.parametrize("query", [engagement.study_sessions, engagement.step_difficulty])
+def test_hot_keys_cost_one_extra_scan_of_the_log(spark, awkward_dir, with_settings, monkeypatch, capsys, query):
+    with_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    write = scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda rows, *where: rows.explain() or write(rows, *where))
+    assert plan_of(query(spark, awkward_dir), capsys).count("submissions.parquet") == 2
+
+
+def test_scores_of_any_number_of_courses_are_read_from_one_table(awkward, capsys):
+    scores = score_by_course(awkward.course_features(), awkward.checkpoint, Recipe("boosted_trees", {"iterations": 1}))
+    assert len(re.findall("FileScan.*pred_proba", plan_of(scores, capsys))) == 1
+    assert scores.dropna().select("course_id").distinct().count() > 1
+
+
 def test_a_key_with_half_of_all_rows_is_joined_where_it_lies(spark, spread_out):
     rows = spark.range(40_000, numPartitions=8).withColumn("key", F.col("id") % 2 * F.col("id"))
     lookup = materialize(rows.where("id <> 1").groupBy("key").count())
