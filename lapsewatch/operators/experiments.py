@@ -34,6 +34,21 @@ def run_leaderboard(run_metrics: DataFrame, run_params: DataFrame, size: int = 3
     )
 
 
+def best_runs(run_metrics: DataFrame, run_params: DataFrame) -> DataFrame:
+    """For each model name, the run with the highest `logged_auc` at any checkpoint, with a map of all its `params`."""
+    runs = (
+        _by_run(run_metrics, "metric", "roc_auc")
+        .where(is_probability(F.col("roc_auc")))
+        .join(_by_run(run_params, "param", "checkpoint", "model_name").dropna(), "run_id")
+    )
+    return (
+        top_per_group(runs, ["model_name"], [F.desc("roc_auc"), "run_id"], 1)
+        .join(run_params, "run_id")
+        .groupBy("model_name", "run_id", F.col("roc_auc").alias("logged_auc"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("param", "param_value"))).alias("params"))
+    )
+
+
 def hyperparameter_effects(run_metrics: DataFrame, run_params: DataFrame) -> DataFrame:
     """The spread of ROC AUC, and the best run, for each value that a model family's hyperparameter has taken."""
     runs = (

@@ -40,7 +40,7 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
 
 def calibration_table(labelled: DataFrame, bands: int = 10) -> DataFrame:
     """Predicted against observed churn, with the Brier score, in equally wide probability bands of each batch."""
-    return labelled.groupBy(*BATCH, _band(bands).alias("band")).agg(
+    return labelled.groupBy(*BATCH, score_band(bands).alias("band")).agg(
         F.count("*").alias("n_scores"),
         F.avg("pred_proba").alias("mean_proba"),
         F.avg("label").alias("churn_rate"),
@@ -58,7 +58,7 @@ def score_drift(scores: DataFrame, bands: int = 10) -> DataFrame:
     shares = [(F.count_if(F.col("band") == band) + 0.5) / (F.count("*") + bands / 2) for band in range(bands)]
     terms = F.zip_with("shares", F.lag("shares").over(earlier), lambda now, then: (now - then) * F.log(now / then))
     return (
-        scores.withColumn("band", _band(bands))
+        scores.withColumn("band", score_band(bands))
         .groupBy("model_name", "checkpoint_day")
         .agg(F.count("*").alias("n_scores"), F.avg("pred_proba").alias("mean_proba"), F.array(shares).alias("shares"))
         .withColumn("previous_day", F.lag("checkpoint_day").over(earlier))
@@ -67,7 +67,7 @@ def score_drift(scores: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
-def _band(bands: int) -> Column:
+def score_band(bands: int) -> Column:
     """Which of so many equally wide bands a score lies in, from 0. A score of 1 belongs to the last."""
     return F.least(F.floor(F.col("pred_proba") * bands), F.lit(bands - 1)).cast("int")
 

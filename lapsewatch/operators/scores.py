@@ -29,15 +29,17 @@ def latest_scores(past_scores: DataFrame, model_name: str) -> DataFrame:
     return usable_scores(of_model.where(F.col("checkpoint_day") == of_model.agg(F.max("checkpoint_day")).scalar()))
 
 
-def labelled_scores(past_scores: DataFrame, activity: DataFrame) -> DataFrame:
+def labelled_scores(past_scores: DataFrame, activity: DataFrame, only_final: bool = False) -> DataFrame:
     """The usable scores of learners who had a feature row on the day scored, with that row's target as `label`.
 
     A label needs only the learner's active days, so no feature is computed: each score is looked up in its
-    learner's list of days, which is never longer than the calendar.
+    learner's list of days, which is never longer than the calendar. `only_final` leaves out the days that fewer than
+    14 observed days follow.
     """
     histories = materialize(activity.groupBy("user_id").agg(F.collect_set("day").alias("active_days")))
     calendar = observed_calendar(histories.select(F.explode("active_days").alias("day")))
-    horizons = calendar.select(
+    scored_days = calendar.where(F.col("day_no") + HORIZON <= F.col("last_day_no")) if only_final else calendar
+    horizons = scored_days.select(
         F.col("day").alias("checkpoint_day"), F.least(F.col("day_no") + HORIZON, "last_day_no").alias("day_no")
     ).join(calendar.select("day_no", F.col("day").alias("horizon_end")), "day_no")
     checkpoint, horizon_end = F.col("checkpoint_day"), F.col("horizon_end")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.models.families import SEED, Recipe
 from lapsewatch.operators import configs, experiments
+from lapsewatch.plans import retraining
 from lapsewatch.plans.config_batch import ConfigBatch
 from lapsewatch.plans.training import run_experiment
 from lapsewatch.queries.programme import Programme
@@ -33,6 +34,14 @@ def tracked_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.entries(run_experiment(programme.features(), programme.checkpoint, recipe, log=log).run_id)
 
 
+def retrain_best_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model family's best logged settings, refitted on the current learners; the winner is saved."""
+    programme = Programme(spark, data_dir)
+    logged = programme.table("run_metrics"), programme.table("run_params")
+    log, folder = _writable_log(programme), programme.new_path("promoted")
+    return retraining.retrain_best_runs(*logged, programme.features(), programme.checkpoint, log, folder)
+
+
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best logged runs for each checkpoint and model family."""
     programme = Programme(spark, data_dir)

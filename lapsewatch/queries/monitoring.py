@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.models import calibration
-from lapsewatch.operators import diagnostics, monitoring, report, scores, sketches
+from lapsewatch.operators import diagnostics, engagement, follow_up, monitoring, report, scores, sketches
 from lapsewatch.queries.programme import Programme
 from lapsewatch.sources.scratch import write_table
 
@@ -75,3 +75,18 @@ def outreach_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     programme = Programme(spark, data_dir)
     issued = scores.usable_scores(programme.table("past_scores").where(F.col("model_name") == programme.scoring_model))
     return scores.outreach_shortlist(issued, programme.activity("course_id"))
+
+
+def outreach_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often contacted and uncontacted at-risk learners came back, by channel and allowing for their risk."""
+    programme = Programme(spark, data_dir)
+    issued = programme.table("past_scores").where(F.col("model_name") == programme.scoring_model)
+    labelled = scores.labelled_scores(issued, programme.activity(), only_final=True)
+    return follow_up.outreach_effect(labelled, programme.table("outreach"))
+
+
+def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the issued scores warned of each departure, and how much sooner than 14 silent days would have."""
+    programme = Programme(spark, data_dir)
+    spells = engagement.activity_spells(programme.daily_submits())
+    return follow_up.warning_lead_time(scores.usable_scores(programme.table("past_scores")), spells)

@@ -1,5 +1,6 @@
 """What the queries of `monitoring` return, in plain SQL."""
 
+from lapsewatch.queries.engagement_sql import ACTIVITY_SPELLS
 from lapsewatch.queries.programme_sql import ACTIVITY, FEATURES, LABELLED, SCORED_TOTALS, SCORES, evaluation, mean_rank
 
 _BATCH = "checkpoint_day, model_name"
@@ -78,3 +79,38 @@ SELECT checkpoint_day, course_id,
        row_number() OVER (PARTITION BY checkpoint_day, course_id ORDER BY pred_proba DESC, user_id)::INTEGER AS place,
        user_id, pred_proba, last_active_day
 FROM candidates QUALIFY place <= 50"""
+
+OUTREACH_EFFECT = f"""WITH {LABELLED},
+    contacts AS (
+        SELECT user_id, contacted_on, coalesce(nullif(
+            translate(trim(channel, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''), 'unknown')
+            AS channel
+        FROM outreach),
+    cases AS (
+        SELECT checkpoint_day, channel, 1 - label AS came_back, least(floor(pred_proba * 10), 9) AS band
+        FROM labelled l JOIN calendar ON day = checkpoint_day
+        LEFT JOIN contacts c ON c.user_id = l.user_id AND contacted_on BETWEEN checkpoint_day AND checkpoint_day + 6
+        WHERE model_name = 'boosted_trees' AND pred_proba > 0.5 AND days_after >= 14
+        QUALIFY row_number() OVER (PARTITION BY l.user_id, checkpoint_day ORDER BY contacted_on, channel) = 1),
+    compared AS (
+        SELECT *, count(*) FILTER (channel IS NULL) OVER (PARTITION BY checkpoint_day) AS n_others,
+               avg(came_back) FILTER (channel IS NULL) OVER (PARTITION BY checkpoint_day) AS others_rate,
+               avg(came_back) FILTER (channel IS NULL) OVER (PARTITION BY checkpoint_day, band) AS peers_rate
+        FROM cases)
+SELECT checkpoint_day, channel, count(*) AS n_contacted, max(n_others) AS n_uncontacted,
+       avg(came_back) AS contacted_rate, max(others_rate) AS uncontacted_rate,
+       CASE WHEN count(peers_rate) = count(*) THEN avg(peers_rate) END AS expected_rate
+FROM compared WHERE channel IS NOT NULL GROUP BY checkpoint_day, channel"""
+
+WARNING_LEAD_TIME = f"""WITH {SCORES},
+    scored AS (
+        SELECT *, min(pred_proba) OVER (
+            PARTITION BY model_name, user_id, spell_no ORDER BY checkpoint_day DESC) > 0.5 AS stands
+        FROM ({ACTIVITY_SPELLS}) JOIN scores USING (user_id)
+        WHERE outcome <> 'open' AND checkpoint_day BETWEEN first_day AND last_day + 13)
+SELECT *, (last_day + 14 - warned_on)::INTEGER AS lead_days,
+       CASE WHEN warned_on IS NULL THEN 'missed' WHEN warned_on <= last_day THEN 'while_active'
+            ELSE 'while_silent' END AS verdict
+FROM (SELECT model_name, user_id, spell_no, last_day, count(*) AS n_scores,
+             min(checkpoint_day) FILTER (stands) AS warned_on
+      FROM scored GROUP BY 1, 2, 3, 4)"""

@@ -37,4 +37,5 @@ TABLES = {
     ),
     "run_metrics": "run_id string, metric string, metric_value double",
     "run_params": "run_id string, param string, param_value string",
+    "outreach": "user_id bigint, contacted_on date, channel string",
 }

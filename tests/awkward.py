@@ -48,6 +48,7 @@ _SCHEMAS = {
     },
     "run_metrics": {"run_id": _TEXT, "metric": _TEXT, "metric_value": _DOUBLE},
     "run_params": {"run_id": _TEXT, "param": _TEXT, "param_value": _TEXT},
+    "outreach": {"user_id": _LONG, "contacted_on": pa.date32(), "channel": _TEXT},
 }
 
 _TEXTS = [None, "", " padded ", 'a "quote", a comma', "back\\", "two\nlines", "three\r\nlines\r", "Привет 🙂", "NA"]
@@ -82,6 +83,7 @@ def write_awkward_programme(folder: Path, seed: int = 1) -> str:
         train_configs=_train_configs(),
         run_metrics=run_metrics,
         run_params=run_params,
+        outreach=_outreach(random.Random(seed)),
     )
 
 
@@ -187,3 +189,11 @@ def _run_log(chance: random.Random) -> tuple[list[tuple], list[tuple]]:
         rows = [(run, name, chance.choice(values)) for run in runs for name, values in choices.items()]
         logs.append(chance.sample(rows, len(rows) * 9 // 10) + chance.sample(rows, 40))
     return logs[0], logs[1]
+
+
+def _outreach(chance: random.Random) -> list[tuple]:
+    days = [None, *(START + timedelta(number) for number in range(120))]
+    channels = [None, "", " ", "email", " Email ", "PUSH", "Émail", "call\t"]
+    accounts = [*LEARNERS * 8, *[GUEST] * 200, ADMIN, 905]
+    contacts = [(account, chance.choice(days), chance.choice(channels)) for account in accounts]
+    return contacts + contacts[::9]
