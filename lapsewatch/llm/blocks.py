@@ -91,8 +91,8 @@ def block(shard: int, kind: int, columns: Columns) -> pa.RecordBatch:
 
 
 def _block_rows(shards: Sequence[int], kind: int, payloads: Sequence[bytes]) -> pa.RecordBatch:
-    columns = [pa.array(shards, pa.int64()), pa.array([kind] * len(shards), pa.int64()), pa.array(payloads, pa.binary())]
-    return pa.record_batch(columns, ["shard", "kind", "payload"])
+    addresses = [pa.array(numbers, pa.int64()) for numbers in (shards, [kind] * len(shards))]
+    return pa.record_batch([*addresses, pa.array(payloads, pa.binary())], ["shard", "kind", "payload"])
 
 
 def received(batches: Iterable[pa.RecordBatch], at_once: int = RECORDS_AT_ONCE) -> Iterator[tuple[int, int, Columns]]:
@@ -110,6 +110,11 @@ def received(batches: Iterable[pa.RecordBatch], at_once: int = RECORDS_AT_ONCE)
         yield *address, concatenate(parts)
 
 
+def by_shard(*blocks: DataFrame) -> DataFrame:
+    """Bring the blocks of each shard together, in the order of their kinds."""
+    return reduce(DataFrame.unionByName, blocks).repartition("shard").sortWithinPartitions("shard", "kind")
+
+
 @dataclass(frozen=True)
 class Router:
     """Takes records to one of `shards` shards.
@@ -126,12 +131,11 @@ class Router:
         return _split(self._strides()[0], kind, shard, columns)
 
     def deliver(self, sent: DataFrame, *stored: DataFrame) -> DataFrame:
-        """The blocks that tasks have `sent` beside the `stored` ones of the same shard, in the order of their kinds."""
+        """The blocks that tasks have `sent` and some `stored` ones, `by_shard`."""
         for stride, finer in pairwise(self._strides()):
             spread = sent.repartition("shard", F.pmod(F.xxhash64("payload"), F.lit(stride)))
             sent = spread.sortWithinPartitions("shard", "kind").mapInArrow(partial(_split_again, finer), BLOCK_SCHEMA)
-        blocks = reduce(lambda left, right: left.unionByName(right), stored, sent)
-        return blocks.repartition("shard").sortWithinPartitions("shard", "kind")
+        return by_shard(sent, *stored)
 
     def _strides(self) -> list[int]:
         strides = [1]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.llm.arrays import row_hashes, scramble, sum_by
-from lapsewatch.llm.blocks import BLOCK_SCHEMA, Columns, Router, block, concatenate, received, unpack
+from lapsewatch.llm.blocks import BLOCK_SCHEMA, Columns, Router, block, by_shard, concatenate, received, unpack
 from lapsewatch.llm.ngram_tables import (
     CONTEXTS,
     COUNTS,
@@ -43,6 +43,7 @@ from lapsewatch.sources.files import Location
 from lapsewatch.sources.scratch import scratch_folder
 
 _LEAST_FREQUENT_COUNT = 32
+_CONTEXTS_TO_FILL_A_SHARD = 8
 _DOCUMENTS_PER_SHARD = 20_000
 # Stands for a null `doc_id` inside blocks.
 _NO_ID = -(2**63)
@@ -143,8 +144,12 @@ def fit_katz(documents: DataFrame, settings: KatzSettings = KatzSettings(), fold
 def load_katz(spark: SparkSession, folder: str) -> KatzModel:
     """The model that `fit_katz` has stored in `folder`."""
     settings, word_shards = json.loads(Location(spark, f"{folder}/model.json").text())
-    no_texts, stored = spark.range(0).select(F.lit("").alias("text")), spark.read.schema(BLOCK_SCHEMA)
-    return _assemble(no_texts, KatzSettings(**settings), word_shards, lambda name, _: stored.parquet(f"{folder}/{name}"))
+    no_texts = spark.range(0).select(F.lit("").alias("text"))
+
+    def stored(name: str, _: DataFrame) -> DataFrame:
+        return spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/{name}")
+
+    return _assemble(no_texts, KatzSettings(**settings), word_shards, stored)
 
 
 def _assemble(
@@ -153,33 +158,45 @@ def _assemble(
     """Go through the orders from 1 up. `table` gives a stored table from its name and the way to compute it."""
     level = Level(1, Router(word_shards), spreads=Lookup([], [np.array([word_shards])]))
     short_ids, orders = Lookup(), []
-    while True:
+    for order in range(1, settings.order + 1):
         sent = texts.mapInArrow(partial(_send_counts, level, short_ids), BLOCK_SCHEMA)
-        counts = level.router.deliver(sent).mapInArrow(partial(_add_counts, level), BLOCK_SCHEMA)
-        counts = table(f"counts-{level.order}", counts)
+        counted = level.router.deliver(sent).mapInArrow(partial(_add_counts, level), BLOCK_SCHEMA)
+        counts = table(f"counts-{order}", counted)
         types_by_count, n_tokens = _count_spectrum(counts, settings.max_discounted + 2)
         level = replace(level, discounts=good_turing_discounts(types_by_count[:-1]))
+        contexts = table(f"contexts-{order}", _normalised_contexts(level, counts, orders[-1] if orders else None))
+        level = _with_extracts(level, counts, contexts, max(n_tokens / settings.max_frequent, _LEAST_FREQUENT_COUNT))
+        if order == 1:
+            n_types, short_ids = int(types_by_count.sum()), _short_ids(level.frequent)
+            level = replace(level, frequent=Lookup(short_ids.values, level.frequent.values))
+        orders.append(_Tables(level, counts, contexts))
+        level = _next_level(level, orders[0].level, n_tokens, settings.shard_size)
+    return KatzModel(n_tokens, n_types, short_ids, orders)
+
+
+def _with_extracts(level: Level, counts: DataFrame, contexts: DataFrame, least_count: float) -> Level:
+    """Add the rows that travel with every task: those of busy contexts, and of n-grams seen `least_count` times."""
+    *ids, total, backoff = _collect(contexts, partial(_busy_contexts, level), level.order + 1)
+    level = replace(level, busy=Lookup(ids, [total, backoff]))
+    choose = partial(_frequent_ngrams, level, least_count)
+    *ids, count, probability = _collect(by_shard(counts, contexts), choose, level.order + 2)
+    return replace(level, frequent=Lookup(ids, [count, probability]))
+
+
+def _short_ids(frequent_words: Lookup) -> Lookup:
+    """Number the frequent words from 1, commonest first."""
+    (hashes,), (count, _) = frequent_words.ids, frequent_words.values
+    return Lookup([hashes], [np.where(hashes == END, END, np.argsort(np.lexsort([hashes, -count])) + 1)])
+
 
-        contexts = table(f"contexts-{level.order}", _normalised_contexts(level, counts, orders[-1] if orders else None))
-        *ids, total, backoff = _collect(contexts, partial(_busy_contexts, level), level.order + 1)
-        level = replace(level, busy=Lookup(ids, [total, backoff]))
-        least_count = max(n_tokens / settings.max_frequent, _LEAST_FREQUENT_COUNT)
-        both = Router(1).deliver(counts, contexts)
-        *ids, count, probability = _collect(both, partial(_frequent_ngrams, level, least_count), level.order + 2)
-        if level.order == 1:
-            n_types, by_count = int(types_by_count.sum()), np.lexsort([ids[0], -count])
-            short_ids = Lookup(ids, [np.where(ids[0] == END, END, np.argsort(by_count) + 1)])
-            ids = short_ids.values
-        orders.append(_Tables(replace(level, frequent=Lookup(ids, [count, probability])), counts, contexts))
-        if level.order == settings.order:
-            return KatzModel(n_tokens, n_types, short_ids, orders)
-
-        # An n-gram is a context of the next order as often as it occurs, and each text starts in a context of ends.
-        n_texts, _ = orders[0].level.known([np.array([END])])
-        *ids, uses = sum_by([np.append(column, END) for column in ids], [np.append(count, n_texts)])
-        router = Router(max(math.ceil(n_tokens / settings.shard_size), 1))
-        spread = np.minimum(8 * uses // settings.shard_size + 1, router.shards)
-        level = Level(level.order + 1, router, Lookup([column[spread > 1] for column in ids], [spread[spread > 1]]))
+def _next_level(level: Level, words: Level, n_tokens: int, shard_size: int) -> Level:
+    """An n-gram is a context of the next order as often as it occurs, and each text starts in a context of ends."""
+    n_texts, _ = words.known([np.array([END])])
+    contexts = [np.append(column, END) for column in level.frequent.ids]
+    *contexts, uses = sum_by(contexts, [np.append(level.frequent.values[0], n_texts)])
+    router = Router(max(math.ceil(n_tokens / shard_size), 1))
+    spread = np.minimum(_CONTEXTS_TO_FILL_A_SHARD * uses // shard_size + 1, router.shards)
+    return Level(level.order + 1, router, Lookup([column[spread > 1] for column in contexts], [spread[spread > 1]]))
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -281,10 +298,9 @@ def _busy_contexts(level: Level, batches: Batches) -> Batches:
 def _frequent_ngrams(level: Level, least_count: float, batches: Batches) -> Batches:
     for number, arrivals in groupby(level.shards(batches), lambda arrival: arrival[0].number):
         *_, (shard, _, _) = arrivals
-        for count in shard.counts.values:
-            if (count >= least_count).any():
-                ids = [column[count >= least_count] for column in shard.counts.ids]
-                yield block(number, COUNTS, [*ids, *shard.answer(ids)])
+        if shard.counts.values and (is_frequent := shard.counts.values[0] >= least_count).any():
+            ids = [column[is_frequent] for column in shard.counts.ids]
+            yield block(number, COUNTS, [*ids, *shard.answer(ids)])
 
 
 def _settle_or_ask(

@@ -49,8 +49,8 @@ class OnePermutationMinHash:
         """
         lowest_bits = sum(1 << bit for bit in range(0, 32, self.bits))
 
-        def differing_bins(position: Column) -> Column:
-            ours, theirs = (F.conv(F.hex(F.substring(side, position, 4)), 16, 10).cast("long") for side in (left, right))
+        def differing_bits(byte: Column) -> Column:
+            ours, theirs = (F.conv(F.hex(F.substring(side, byte, 4)), 16, 10).cast("long") for side in (left, right))
             return ours.bitwiseXOR(theirs)
 
         def add_count(total: Column, differences: Column) -> Column:
@@ -60,7 +60,7 @@ class OnePermutationMinHash:
             return total + F.bit_count(folded.bitwiseAND(lowest_bits))
 
         positions = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(4))
-        differing = F.aggregate(F.transform(positions, differing_bins), F.lit(0), add_count)
+        differing = F.aggregate(F.transform(positions, differing_bits), F.lit(0), add_count)
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
         return F.when(left.isNotNull() & right.isNotNull(), F.greatest(estimate, F.lit(0.0)))
 

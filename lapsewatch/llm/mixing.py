@@ -138,7 +138,7 @@ def _reduce_tree(units: DataFrame, n_nodes: int, fan_in: int, seed: int) -> Data
         )
         duelled = store(queued.mapInArrow(_duel_within_nodes, queued.schema))
         if n_nodes == 1:
-            return reduce(lambda left, right: left.unionByName(right), settled, duelled)
+            return reduce(DataFrame.unionByName, settled, duelled)
         settled.append(duelled.where(~F.col("is_left_over")))
         units = duelled.where("is_left_over").withColumn("node", F.expr(f"node div {fan_in:d}"))
         n_nodes = math.ceil(n_nodes / fan_in)

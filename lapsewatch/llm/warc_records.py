@@ -14,7 +14,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _ANY_START = re.compile(GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)\r\n", re.DOTALL)
-_REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
+_REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _RECORD_END = b"\r\n\r\n"
 _CHUNK_BYTES = 16_384
 
@@ -114,7 +114,7 @@ def _read_record(archive: BinaryIO, size: int, max_bytes: int) -> Record:
     if not _VERSION_LINE.fullmatch(archive.readline(16)):
         raise _Damage("no version line")
     fields = _read_fields(archive, start + max_bytes)
-    if not all(name in fields for name in _REQUIRED_FIELDS) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+    if _REQUIRED_FIELDS - fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("incomplete header")
     block_start, length = archive.tell(), int(fields["content-length"])
     if block_start + length > size:

@@ -82,7 +82,8 @@ def test_an_edit_in_a_long_run_shifts_all_of_it():
 
 
 def test_lists_that_cannot_be_decoded_give_null(spark):
-    rows = table(spark, list(enumerate([None, [], [RANKS[b"a"], None], [10**9], [RANKS[b"a"]]])), "n long, ids array<int>")
+    lists = [None, [], [RANKS[b"a"], None], [10**9], [RANKS[b"a"]]]
+    rows = table(spark, list(enumerate(lists)), "n long, ids array<int>")
     assert [data for _, data in tuples(rows.select("n", CODEC.decode(F.col("ids"))))] == [None, b"", None, None, b"a"]
 
 

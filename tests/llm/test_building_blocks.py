@@ -15,6 +15,8 @@ from lapsewatch.llm.staging import store
 from lapsewatch.llm.words import SLICE_BYTES, SLICE_ROWS, Words, slices
 from tests.llm.corpora import components, table, words_of
 
+LONGS = st.integers(-(2**63), 2**63 - 1) | st.just(2**24 - 1)
+
 
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x85\xa0aZÉ🙂", max_size=12)), st.booleans())
@@ -32,7 +34,7 @@ def test_slices_cover_all_rows_and_are_bounded():
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1) | st.just(2**24 - 1), st.floats(allow_nan=False), st.text())))
+@given(st.lists(st.tuples(LONGS, st.floats(allow_nan=False), st.text())))
 def test_blocks_keep_every_value(records):
     whole, real, text = ([record[place] for record in records] for place in range(3))
     columns = unpack(pack([np.array(whole, np.int64), np.array(real, float), pa.array(["cut", *text])[1:]]))

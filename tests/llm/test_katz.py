@@ -35,8 +35,9 @@ class PlainKatz:
 
     def after(self, history):
         counts = self.successors[history]
-        total = counts.total() + all(count > 5 for count in counts.values())
-        seen = {word: count * self.discounts[len(history)][min(count, 6)] / total for word, count in counts.items()}
+        discounted = {word: count * self.discounts[len(history)][min(count, 6)] for word, count in counts.items()}
+        total = counts.total() + (discounted == counts)
+        seen = {word: count / total for word, count in discounted.items()}
         covered = sum(self.chance(history[1:], word) for word in seen) if history else 0
         return seen, (1 - sum(seen.values())) / (1 - covered)
 

@@ -9,7 +9,7 @@ from tests.support import tuples
 
 
 def jaccard(*texts):
-    left, right = ({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in map(words_of, texts))
+    left, right = ({tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for own in map(words_of, texts))
     return len(left & right) / len(left | right)
 
 

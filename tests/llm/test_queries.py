@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lapsewatch.llm import queries, queries_sql
+from lapsewatch.llm.__main__ import main
 from lapsewatch.llm.warc_records import sha1_base32
 from tests.llm.corpora import words_of
 from tests.llm.test_bpe import BY_PIECES
@@ -60,3 +61,14 @@ def test_language_model_scores(spark):
         expected = len(seen), np.count_nonzero(seen), base, plain.score(text)
         assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(expected)
     assert found.score[found.held_out].sum() > found.base_score[found.held_out].sum()
+
+
+def test_warc_round_trip_from_the_command_line(spark, tmp_path):
+    main(["warc_round_trip", DATA_DIR, "--output", str(tmp_path / "out")])
+    pages, first_with = pq.read_table(f"{DATA_DIR}/pages.parquet").sort_by("page_id").to_pylist(), {}
+    expected = []
+    for page in pages:
+        payload, first = page["html"].encode(), first_with.setdefault(page["html"], page["page_id"])
+        kind = ("response", None) if first == page["page_id"] else ("revisit", first)
+        expected.append((page["page_id"], len(payload), sha1_base32(payload), *kind))
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == expected

@@ -21,8 +21,9 @@ def plain_simhash(text):
 
 
 def plain_components(codes, max_distance=4):
-    pairs = combinations(range(len(codes)), 2)
-    return components(range(len(codes)), [(a, b) for a, b in pairs if (codes[a] ^ codes[b]).bit_count() <= max_distance])
+    places = range(len(codes))
+    links = [(a, b) for a, b in combinations(places, 2) if (codes[a] ^ codes[b]).bit_count() <= max_distance]
+    return components(places, links)
 
 
 def clustered_codes(seed):

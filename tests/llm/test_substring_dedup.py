@@ -32,8 +32,7 @@ def results(rows):
 
 
 @pytest.mark.parametrize(
-    ("bucket_size", "most_hot"),
-    [pytest.param(50_000, 1000, id="one bucket"), pytest.param(40, 1000, id="salted"), pytest.param(8, 0, id="overflow")],
+    ("bucket_size", "most_hot"), [(50_000, 1000), (40, 1000), (8, 0)], ids=["one bucket", "salted", "overflowing"]
 )
 def test_removal_equals_brute_force(spark, monkeypatch, bucket_size, most_hot):
     monkeypatch.setattr(substring_dedup, "MOST_HOT_MINIMISERS", most_hot)

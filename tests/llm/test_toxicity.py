@@ -66,7 +66,8 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
 
 
 def test_whole_and_odd_texts_are_scored(spark, model):
-    late, *odd = scores(spark, model, [f"{prose(1, 30_000)} {'idiot loser ' * 9}", *ODD_TEXTS, "4$1!" * 2000, "a " * 999])
+    toxic_at_the_end = f"{prose(1, 30_000)} {'idiot loser ' * 9}"
+    late, *odd = scores(spark, model, [toxic_at_the_end, *ODD_TEXTS, "4$1!" * 2000, "a " * 999])
     assert late > 0.3 and all(0 < score < 0.05 for score in odd)
 
 

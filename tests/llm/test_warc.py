@@ -31,7 +31,8 @@ def entries(data, max_record_bytes=10**6):
 def test_pages_come_back_with_equal_payloads_stored_once(spark, spread_out, tmp_path, compress):
     nested = f"<pre>\r\n\r\n{record(0).decode()}</pre>é🙂\0"
     pages = [(5, "http://a.example/", nested), (-3, "http://b.example/a b\r\nX: y", nested), (7, None, None)]
-    pages += [(8, "", ""), (8, "", ""), (None, "http://c.example/é", nested), (9, "http://d.example/", "x" * (17 << 20))]
+    pages += [(8, "", ""), (8, "", ""), (None, "http://c.example/é", nested)]
+    pages += [(9, "http://d.example/", "x" * (17 << 20))]
     given = with_clashing_columns(table(spark, pages, SCHEMA), "payload", "content", "refers_to")
     write_warc(given, str(tmp_path / "out"), datetime(2024, 5, 6, tzinfo=UTC), compress=compress)
 
