@@ -74,9 +74,11 @@ def _features_at(checkpoints: Sequence[date], counts: DataFrame, first_known: Ma
         for checkpoint in checkpoints
     ]
     arrivals = list_observed_days(counts.select(F.col("known_from").alias("day")))
+    first_places = [(day, bisect_left(checkpoints, day)) for day in arrivals]
+    last_places = [(day, bisect_right(frame_starts, day) - 1) for day in first_known]
     # Both have one row per date at most, like a calendar.
-    firsts = small_table(spark, [(day, bisect_left(checkpoints, day)) for day in arrivals], "known_from date, first int")
-    lasts = small_table(spark, [(day, bisect_right(frame_starts, day) - 1) for day in first_known], "day date, last int")
+    firsts = small_table(spark, first_places, "known_from date, first int")
+    lasts = small_table(spark, last_places, "day date, last int")
 
     place, history = F.col("place"), Window.partitionBy("user_id").orderBy("place")
     stretches = (

@@ -57,7 +57,9 @@ def read_export(spark: SparkSession, paths: Paths, columns: Mapping[str, str], m
     return typed(read_fields(spark, files, list(columns), multiline), columns)
 
 
-def read_fields(spark: SparkSession, files: Sequence[CsvFile], names: Sequence[str], multiline: bool = True) -> DataFrame:
+def read_fields(
+    spark: SparkSession, files: Sequence[CsvFile], names: Sequence[str], multiline: bool = True
+) -> DataFrame:
     """The named columns of sound files as text, and each row's `source_file`."""
     alike = defaultdict(list)
     for file in files:

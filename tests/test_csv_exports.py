@@ -111,7 +111,8 @@ def any_split_size(request, with_settings):
 
 
 def hundred_steps(path, titles):
-    path.write_text("step_id,step_cost,title\n" + "".join(f"{step},1,{titles.get(step, 'ok')}\n" for step in range(100)))
+    records = (f"{step},1,{titles.get(step, 'ok')}\n" for step in range(100))
+    path.write_text("step_id,step_cost,title\n" + "".join(records))
     return str(path)
 
 

@@ -10,7 +10,8 @@ from tests.support import files_in, stopped_before_publishing, tuples
 HEADER = ",".join(EXPORT_COLUMNS)
 NOON = int(datetime(2024, 2, 1, 12, tzinfo=UTC).timestamp())
 SOUND = {
-    "a b+100%.csv": '1,2,3,4,correct,1,5" disk,2024-02-01 12:00:00\n2,,,,,," a\\\r\n""b"" ",2024-02-01T13:00:00+01:00\n',
+    "a b+100%.csv": '1,2,3,4,correct,1,5" disk,2024-02-01 12:00:00\n'
+    '2,,,,,," a\\\r\n""b"" ",2024-02-01T13:00:00+01:00\n',
     "no rows.csv": "",
 }
 DAMAGED = {

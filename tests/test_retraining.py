@@ -25,7 +25,8 @@ RUNS = {
 def test_each_family_is_refitted_or_refused_and_the_winner_saved(spark, awkward, tmp_path):
     metrics = [(run_id, "roc_auc", area) for run_id, (area, _) in RUNS.items()]
     params = [(run_id, *entry) for run_id, (_, own) in RUNS.items() for entry in (SETTINGS | own).items()]
-    tables = small_table(spark, metrics * 2, TABLES["run_metrics"]), small_table(spark, params * 2, TABLES["run_params"])
+    given = {"run_metrics": metrics, "run_params": params}
+    tables = [small_table(spark, rows * 2, TABLES[name]) for name, rows in given.items()]
     log = RunLog(spark, str(tmp_path / "log"))
     result = retrain_best_runs(*tables, awkward.features(), CHECKPOINT, log, str(tmp_path / "best"))
 
