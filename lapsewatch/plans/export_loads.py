@@ -4,11 +4,13 @@ A load's id records how far the log had been exported, and how many rows that ma
 all the bookkeeping there is, and it can never disagree with the table's content.
 """
 
+import re
 from collections.abc import Callable, Iterable
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import midnight
@@ -31,6 +33,15 @@ class _Mark(NamedTuple):
     def load_id(self) -> str:
         return f"load_{self.number}_through_{self.through}_rows_{self.n_rows}"
 
+    @classmethod
+    def of(cls, load_id: str) -> "_Mark":
+        if not (parts := re.fullmatch(r"load_(\d+)_through_(-?\d+)_rows_(\d+)", load_id)):
+            raise LoadOrderError(f"Cannot tell which exports the load {load_id!r} held; rebuild in a new folder")
+        return cls(*map(int, parts.groups()))
+
+    def followed_by(self, latest: int | None, n_added: int) -> "_Mark":
+        return _Mark(self.number + 1, self.through if latest is None else latest, self.n_rows + n_added)
+
 
 def apply_new_exports(
     submissions: DataFrame, second_load_from: date, applied: Iterable[str], apply: Callable[[str, DataFrame], None]
@@ -40,28 +51,24 @@ def apply_new_exports(
     A new table gets two loads: what was exported before `second_load_from`, and the rest. Every later run adds one
     load with all newer exports, or none. The latest load is offered again first, in case it was stopped halfway.
     """
-    exported_at = F.col("exported_at")
-
-    def exported(after: int, through: int) -> DataFrame:
-        return submissions.where(exported_at.between(*(F.timestamp_micros(F.lit(end)) for end in (after + 1, through))))
-
-    marks = [_Mark(0, _BEFORE_ALL_EXPORTS, 0), *sorted(_Mark(*map(int, name.split("_")[1::2])) for name in applied)]
-    time, cut = F.unix_micros(exported_at), midnight(second_load_from) * 10**6
-    n_known, *ends = submissions.agg(
-        F.count_if(time <= marks[-1].through),
-        F.struct(F.max(F.when(time < cut, time)), F.count_if(time < cut)),
-        F.struct(F.max(time), F.count(time)),
-    ).first()
+    marks = [_Mark(0, _BEFORE_ALL_EXPORTS, 0), *sorted(map(_Mark.of, applied))]
+    n_applied, time = len(marks) - 1, F.unix_micros("exported_at")
+    is_new = time > marks[-1].through
+    in_first_load = F.lit(False) if n_applied else time < midnight(second_load_from) * 10**6
+
+    def extent(rows: Column) -> Column:
+        return F.struct(F.max(F.when(rows, time)).alias("latest"), F.count_if(rows).alias("n_rows"))
+
+    sizes = F.count_if(~is_new), extent(in_first_load), extent(is_new & ~in_first_load)
+    n_known, first_load, rest = submissions.agg(*sizes).first()
     if n_known > marks[-1].n_rows:
-        raise LoadOrderError("The log has new rows from before the table's latest load; rebuild it in a new folder")
-
-    latest_applied = max(len(marks) - 1, 1)
-    for through, n_rows in ends[len(marks) > 1 :]:
-        last = marks[-1]
-        if len(marks) < 3 or n_rows > n_known:
-            through = last.through if through is None else max(through, last.through)
-            marks.append(_Mark(last.number + 1, through, last.n_rows + n_rows - n_known))
-            n_known = n_rows
-    for before, mark in zip(marks[latest_applied - 1 :], marks[latest_applied:]):
-        apply(mark.load_id, exported(before.through, mark.through))
+        raise LoadOrderError("The log has new rows from before the table's latest load; rebuild in a new folder")
+    if not n_applied:
+        marks.append(marks[-1].followed_by(*first_load))
+    if n_applied < 2 or rest.n_rows:
+        marks.append(marks[-1].followed_by(*rest))
+
+    for before, mark in pairwise(marks[max(n_applied - 1, 0) :]):
+        first, last = (F.timestamp_micros(F.lit(end)) for end in (before.through + 1, mark.through))
+        apply(mark.load_id, submissions.where(F.col("exported_at").between(first, last)))
     return marks[-1].load_id

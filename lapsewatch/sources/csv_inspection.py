@@ -12,7 +12,7 @@ from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.files import Location
@@ -57,16 +57,32 @@ def inspect_files(spark: SparkSession, paths: Paths, required: Sequence[str], mu
     Without `multiline`, a quote must be closed on its own line.
     """
     lines = spark.read.text(_for_reader(paths), lineSep="\n")
+    first_lines, states = {}, {}
+    for uri, _, first_line, end_states in sorted(_summarise_splits(lines, multiline).collect()):
+        path = _path_of(uri)
+        first_lines.setdefault(path, first_line or "")
+        states[path] = end_states[states.get(path, _OUTSIDE)]
+
+    def judged(path: str) -> CsvFile:
+        if states.get(path, _OUTSIDE) != _OUTSIDE:
+            return CsvFile(path, None, f"has a quote that is never closed{'' if multiline else ' on its line'}")
+        if path not in states or not (layout := _layout(first_lines[path]) or _layout(_start_of(spark, path))):
+            return CsvFile(path, None, "has no header")
+        missing = ", ".join(name for name in required if name not in layout.names)
+        return CsvFile(path, layout, f"lacks required columns: {missing}" if missing else None)
+
+    return [judged(path) for path in sorted(map(_path_of, lines.inputFiles()))]
+
+
+def _summarise_splits(lines: DataFrame, multiline: bool) -> DataFrame:
+    """Per file and split: the file's first line, if it is there, and the end state for each state at its start."""
     line, place = F.col("value"), F.col("place")
     # A line's place and its end state for both states that it may start in, as one number that sorts by place.
     move = place * 16 + _end_state(line) + _end_state(F.concat(F.lit('"'), line)) * 4
-
-    def through_line(state: Column, own_move: Column) -> Column:
-        after = F.when(state == _OUTSIDE, own_move).when(state == _INSIDE, F.shiftright(own_move, 2)).otherwise(state)
-        return (after % 4 if multiline else F.when(after % 4 == _OUTSIDE, _OUTSIDE).otherwise(_BROKEN)).cast("int")
-
-    outcomes = F.array(*(F.aggregate("moves", F.lit(state), through_line) for state in (_OUTSIDE, _INSIDE, _BROKEN)))
-    splits = (
+    stuck = _BROKEN if multiline else _INSIDE
+    through_line = f"(state, move) -> if(state >= {stuck}, {_BROKEN}, int(shiftright(move, 2 * state) % 4))"
+    first_line = F.when(F.col("file_block_start") == 0, F.substring("first_line", 1, csv.field_size_limit()))
+    return (
         lines.where(~line.isin("", "\r"))
         .select("_metadata.file_path", "_metadata.file_block_start", line)
         .withColumn("place", F.monotonically_increasing_id())
@@ -75,27 +91,13 @@ def inspect_files(spark: SparkSession, paths: Paths, required: Sequence[str], mu
             F.min_by(line, place).alias("first_line"),
             F.sort_array(F.collect_list(F.when(line.contains('"'), move))).alias("moves"),
         )
-        .select("file_path", "file_block_start", "first_line", outcomes.alias("outcomes"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "outcomes")))
-    files = splits.groupBy("file_path").agg(
-        F.min_by(F.substring("first_line", 1, csv.field_size_limit()), "file_block_start"),
-        F.aggregate(in_order, F.lit(_OUTSIDE), lambda state, split: split["outcomes"][state]),
+        .select(
+            "file_path",
+            "file_block_start",
+            first_line,
+            F.expr(f"transform(sequence({_OUTSIDE}, {_BROKEN}), start -> aggregate(moves, start, {through_line}))"),
+        )
     )
-    seen = {_path_of(uri): (first_line, state) for uri, first_line, state in files.collect()}
-
-    def judged(path: str) -> CsvFile:
-        if path not in seen:
-            return CsvFile(path, None, "has no header")
-        first_line, state = seen[path]
-        if state != _OUTSIDE:
-            return CsvFile(path, None, f"has a quote that is never closed{'' if multiline else ' on its line'}")
-        if not (layout := _layout(first_line) or _layout(_start_of(spark, path))):
-            return CsvFile(path, None, "has no header")
-        missing = ", ".join(name for name in required if name not in layout.names)
-        return CsvFile(path, layout, f"lacks required columns: {missing}" if missing else None)
-
-    return [judged(path) for path in sorted(map(_path_of, lines.inputFiles()))]
 
 
 def _path_of(uri: str) -> str:

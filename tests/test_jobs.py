@@ -184,6 +184,12 @@ def test_the_command_line_reports_a_mistake_without_a_traceback(spark, config_fi
     assert capsys.readouterr().err == "lapsewatch: target is missing\n"
 
 
+def test_the_command_line_passes_on_a_promise_of_no_line_breaks(spark, config_file, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["score", "--config", config_file(), "--no-multiline"])
+    assert "submissions.csv has a quote that is never closed on its line" in capsys.readouterr().err
+
+
 def test_a_batch_finishes_each_run_once_however_often_it_is_stopped(spark, awkward, tmp_path):
     configs, daily = awkward.table("train_configs"), awkward.daily_counts(since=date.min)
     log = RunLog(spark, str(tmp_path / "log"))

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.literals import small_table
-from lapsewatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope, write_table
-from lapsewatch.sources.tables import DayTable, KeyedTable
+from lapsewatch.sources.scratch import (
+    CHECKPOINT_SETTING,
+    IteratedTable,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    write_table,
+)
+from lapsewatch.sources.tables import AppendTable, DayTable, KeyedTable
 from tests.support import files_in, stopped_before_publishing, tuples
 
 SCHEMA = "id bigint, value string"
@@ -80,6 +87,22 @@ def test_writing_a_day_replaces_all_of_that_day(spark, tmp_path):
     assert tuples(table.read()) == [(1, monday), (3, tuesday)]
 
 
+def test_unwanted_loads_of_a_growing_table_are_not_opened(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for number, load_id in enumerate("abc"):
+        table.append(load_id, small_table(spark, [(number, load_id)], SCHEMA))
+    wanted = table.read(lambda load_id: load_id == "b")
+    assert tuples(wanted) == [(1, "b")] and len(wanted.inputFiles()) == 1
+    assert table.read().count() == 3
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    state = IteratedTable()
+    first = state.store(spark.range(3))
+    assert tuples(state.store(first.select((F.col("id") + 1).alias("id")))) == [(1,), (2,), (3,)]
+    assert not any(Location(spark, file).exists() for file in first.inputFiles())
+
+
 def test_an_existing_output_is_never_replaced(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path / "out"))
     with pytest.raises(AnalysisException, match="already exists"):
