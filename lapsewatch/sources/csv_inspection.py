@@ -22,10 +22,10 @@ Paths = str | Sequence[str]
 # Where a line ends: between records, inside a quoted value, or after a closing quote that text follows.
 _OUTSIDE, _INSIDE, _BROKEN = range(3)
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_QUOTED_TEXT}" *+|(?!")[^,\r]*+)'
+_FIELD = rf'(?:{_QUOTED_TEXT}" *+|(?!")[^,\r\n]*+)'
 _LEADING_FIELDS = rf"\A(?:{_FIELD}[,\r])*+"
 
-_FIRST_RECORD = re.compile(r'[\r\n]*+((?:"[^"]*+"|[^"\r\n])++)(\r\n|\n|\r(?=.))', re.DOTALL)
+_FIRST_RECORD = re.compile(rf"[\r\n]*+({_FIELD}(?:,{_FIELD})*+)(\r\n|\n|\r(?=.))", re.DOTALL)
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 

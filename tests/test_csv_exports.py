@@ -112,7 +112,7 @@ def any_split_size(request, with_settings):
 
 def hundred_steps(path, titles):
     records = (f"{step},1,{titles.get(step, 'ok')}\n" for step in range(100))
-    path.write_text("step_id,step_cost,title\n" + "".join(records))
+    path.write_text('step_id,step_cost,size in "\n' + "".join(records))
     return str(path)
 
 
