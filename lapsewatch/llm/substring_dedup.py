@@ -60,7 +60,7 @@ def remove_repeated_passages(
     spans = store(
         repeats.union(findings.where(F.col("window").isNull()))
         .groupBy(F.col("doc_id").alias("owner"))
-        .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     )
 
     joined = documents.join(spans, documents["doc_id"] == spans["owner"], "left")
