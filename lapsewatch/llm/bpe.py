@@ -46,6 +46,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._vocabulary = Vocabulary(ranks)
+        self._tokens = pa.array(map(self._vocabulary.tokens.get, range(max(ranks.values()) + 1)), pa.binary())
         self._short_chunks = Memo(self._packed_ids)
 
     def encode(self, text: Column) -> Column:
@@ -57,20 +58,34 @@ class BytePairCodec:
 
     def decode(self, ids: Column) -> Column:
         """The bytes of a list of ids, as binary. Null if the list is null or holds a null or unknown id."""
-        ranks = self._vocabulary.ranks
-        known_ids, tokens = pa.array(ranks.values(), pa.int32()), pa.array(ranks, pa.binary())
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
-                sizes = lists.value_lengths().fill_null(0).to_numpy()
-                for rows in slices(4 * sizes):
-                    spelled = tokens.take(pc.index_in(lists[rows].flatten(), known_ids))
-                    ends = offsets_of(sizes[rows]).astype(np.int32)
-                    yield pc.binary_join(pa.ListArray.from_arrays(ends, spelled, mask=lists[rows].is_null()), b"")
+                for rows in slices(4 * lists.value_lengths().fill_null(0).to_numpy()):
+                    yield self.decode_slice(lists[rows])
 
         return decoded(ids.cast("array<int>"))
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's `ids` and the bytes `decoded` from them, with one Python worker instead of two."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self.encode_slice(texts)
+            return pa.StructArray.from_arrays([ids, self.decode_slice(ids)], ["ids", "decoded"])
+
+        return map_texts(there_and_back, F.make_valid_utf8(text), "ids array<int>, decoded binary")
+
+    def tokens(self, ids: pa.Array) -> pa.BinaryArray:
+        """In a task: the bytes of each id, or null."""
+        return self._tokens.take(pc.if_else(pc.less(ids.view(pa.uint32()), len(self._tokens)), ids, None))
+
+    def decode_slice(self, lists: pa.ListArray) -> pa.Array:
+        """In a task: `decode` for a slice of lists."""
+        spelled = self.tokens(lists.flatten())
+        ends = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, spelled, mask=lists.is_null()), b"")
+
     def encode_slice(self, texts: pa.Array) -> pa.Array:
         """In a task: `encode` for a slice of texts without nulls. Each distinct chunk is encoded once."""
         chunks, text_ends = _chunks(texts)
@@ -92,15 +107,17 @@ class BytePairCodec:
         return ids.tobytes()
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The texts cut before spaces that no white space follows, and how many chunks come before each text and in all.
+def piece_starts(data: np.ndarray) -> np.ndarray:
+    """The places of the spaces that no white space follows. A piece starts at each, whatever else the text holds."""
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    return spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_STARTS)]
 
-    A match of the pattern starts at every such space, so the chunks have the same pieces as the whole.
-    """
+
+def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The texts cut at their `piece_starts`, and how many chunks come before each text and in all."""
     data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-    spaces, text_ends = np.flatnonzero(data[:-1] == ord(" ")), offsets_of(byte_lengths(texts))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~np.isin(data[spaces + 1], _WHITE_SPACE_STARTS)
+    is_cut, text_ends = np.zeros(len(data) + 1, bool), offsets_of(byte_lengths(texts))
+    is_cut[piece_starts(data)] = True
     is_cut[text_ends] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])

@@ -12,6 +12,11 @@ from functools import cached_property
 MOST_REMEMBERED = 400_000
 # Byte strings up to this length share their prefixes' entries. A longer one gets a `PrefixTable` of its own.
 LONGEST_SHARED = 64
+# Stands for the last token of the empty prefix.
+START = -1
+
+# Two ids make one number, in this prime base above all ids.
+_PAIR_BASE = 2_654_435_761
 
 
 class Memo(dict):
@@ -35,24 +40,27 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         self.ranks = ranks
+        self.tokens = {rank: token for token, rank in ranks.items()} | {START: b""}
         self.longest = max(map(len, ranks))
-        self.is_valid_pair = Memo(self._merges_back_into)
-        self._last_tokens = Memo(self._last_token)
+        self._valid_pairs = Memo(self._merges_back_into)
+        self._last_tokens = Memo(self._shared_last_token)
 
     def encode(self, data: bytes) -> list[int]:
         if len(data) > LONGEST_SHARED:
             return PrefixTable(self, data).ids()
-        ids = []
+        ids, last_tokens, tokens = [], self._last_tokens, self.tokens
         while data:
-            token = self._last_tokens[data]
-            ids.append(self.ranks[token])
-            data = data[: -len(token)]
+            ids.append(last := last_tokens[data])
+            data = data.removesuffix(tokens[last])
         return ids[::-1]
 
-    def endings(self, data: bytes) -> list[bytes]:
-        """The tokens that `data` ends in, longest first."""
-        lengths, ranks, size = self._lengths_by_ending.get(data[-3:], (2, 1)), self.ranks, len(data)
-        return [token for length in lengths if length <= size and (token := data[-length:]) in ranks]
+    def last_token(self, ending: bytes, last_before: Callable[[int], int]) -> int:
+        """The valid last token of a prefix with this `ending`, given that of the prefix so many bytes shorter."""
+        for length in self._lengths_by_ending.get(ending[-3:], (2, 1)):
+            if length <= len(ending) and (token := self.ranks.get(ending[-length:])) is not None:
+                if self._valid_pairs[last_before(length) * _PAIR_BASE + token]:
+                    return token
+        return START
 
     @cached_property
     def _lengths_by_ending(self) -> dict[bytes, list[int]]:
@@ -61,39 +69,36 @@ class Vocabulary:
             lengths.setdefault(token[-3:], {2, 1}).add(len(token))
         return {ending: sorted(own, reverse=True) for ending, own in lengths.items()}
 
-    def _last_token(self, prefix: bytes) -> bytes:
-        for token in self.endings(prefix):
-            if self.is_valid_pair[self._last_tokens[prefix[: -len(token)]], token]:
-                return token
-        return b""
+    def _shared_last_token(self, prefix: bytes) -> int:
+        return self.last_token(prefix, lambda length: self._last_tokens[prefix[:-length]])
 
-    def _merges_back_into(self, pair: tuple[bytes, bytes]) -> bool:
-        """Whether merging the bytes of two tokens by rank gives those two again. The first is empty at the start."""
-        data, rank_of = b"".join(pair), self.ranks.get
+    def _merges_back_into(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens by rank gives those two again."""
+        left, right = map(self.tokens.get, divmod(pair, _PAIR_BASE))
+        data, rank_of = left + right, self.ranks.get
         cuts = list(range(len(data) + 1))
         merges = [rank_of(data[at : at + 2], math.inf) for at in range(len(data) - 1)]
-        while merges and (best := min(merges)) < math.inf and cuts[(at := merges.index(best)) + 1] != len(pair[0]):
+        while merges and (best := min(merges)) < math.inf and cuts[(at := merges.index(best)) + 1] != len(left):
             del cuts[at + 1], merges[at]
             for neighbour in (at - 1, at):
                 if 0 <= neighbour < len(merges):
                     merges[neighbour] = rank_of(data[cuts[neighbour] : cuts[neighbour + 2]], math.inf)
-        return merges == ([math.inf] if pair[0] else [])
+        return merges == ([math.inf] if left else [])
 
 
 class PrefixTable:
     """A byte string of any length, with the last token of each of its prefixes."""
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
-        self.data, self._vocabulary, self._last_tokens = bytearray(), vocabulary, [b""]
+        self.data, self._vocabulary, self._last_tokens = bytearray(), vocabulary, [START]
         self.append(data)
 
     def ids(self, length: int | None = None) -> list[int]:
         """The encoding of the first `length` bytes, by default of all."""
         ids, end = [], len(self.data) if length is None else length
         while end:
-            token = self._last_tokens[end]
-            ids.append(self._vocabulary.ranks[token])
-            end -= len(token)
+            ids.append(self._last_tokens[end])
+            end -= len(self._vocabulary.tokens[ids[-1]])
         return ids[::-1]
 
     def append(self, more: bytes) -> None:
@@ -119,5 +124,5 @@ class PrefixTable:
     def _fill(self, stop: int) -> None:
         vocabulary, entries = self._vocabulary, self._last_tokens
         for end in range(len(entries), stop + 1):
-            endings = vocabulary.endings(bytes(self.data[max(end - vocabulary.longest, 0) : end]))
-            entries.append(next(token for token in endings if vocabulary.is_valid_pair[entries[-len(token)], token]))
+            ending = bytes(self.data[max(end - vocabulary.longest, 0) : end])
+            entries.append(vocabulary.last_token(ending, lambda length: entries[-length]))

@@ -74,12 +74,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     codec = BytePairCodec(read_ranks(VOCABULARY_FILE))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("text"))
+    return coded.select(
         "doc_id",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.array_size("text.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("text.ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("text.decoded", 256).alias("decoded_sha256"),
     )
 
 
