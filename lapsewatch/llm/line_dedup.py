@@ -34,11 +34,13 @@ def remove_boilerplate(
     row_key = F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(text).alias("text"))
     lines = F.split(text, "\n")
 
-    numbered = documents.select(
-        row_key.alias("row_key"),
-        F.when(site.isNotNull(), F.xxhash64(site)).alias("site"),
-        F.posexplode(lines).alias("line_no", "line"),
-    ).withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
+    # The keys get a step of their own, or Spark would hash the whole text again for each of its lines.
+    site_key = F.when(site.isNotNull(), F.xxhash64(site))
+    numbered = (
+        documents.select(row_key.alias("row_key"), site_key.alias("site"), lines.alias("lines"))
+        .select("row_key", "site", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
+    )
     occurrences = store(numbered.where(F.col("line") != "").withColumn("line", F.unhex(F.md5("line"))))
     removals = store(
         _widespread(occurrences, min_sites, sketch_bits).groupBy("row_key").agg(F.collect_set("line_no").alias("gone"))

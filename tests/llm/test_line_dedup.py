@@ -46,12 +46,13 @@ def test_odd_rows_and_a_hot_line(spark, spread_out):
     assert_matches_brute_force(cleaned, rows, 3)
 
 
-def test_no_step_runs_python(spark, monkeypatch, capsys):
+def test_no_step_runs_python_or_hashes_a_text_once_per_line(spark, monkeypatch, capsys):
     store = line_dedup.store
     monkeypatch.setattr(line_dedup, "store", lambda rows: rows.explain() or store(rows))
     remove_boilerplate(table(spark, [(1, "line", "site")])).explain()
     plans = capsys.readouterr().out
     assert "partial_hll_sketch_agg" in plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+    assert plans.index("Generate posexplode") < plans.index("xxhash64(text")
 
 
 def test_no_documents(spark):
