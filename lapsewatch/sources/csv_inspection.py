@@ -7,12 +7,14 @@ a word. This check finds such files, and fetches every file's header in the same
 import codecs
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.files import Location
@@ -20,10 +22,9 @@ from lapsewatch.sources.files import Location
 Paths = str | Sequence[str]
 
 # Where a line ends: between records, inside a quoted value, or after a closing quote that text follows.
-_OUTSIDE, _INSIDE, _BROKEN = range(3)
+_STATES = _OUTSIDE, _INSIDE, _BROKEN = range(3)
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED_TEXT}" *+|(?!")[^,\r\n]*+)'
-_LEADING_FIELDS = rf"\A(?:{_FIELD}[,\r])*+"
 
 _FIRST_RECORD = re.compile(rf"[\r\n]*+({_FIELD}(?:,{_FIELD})*+)(\r\n|\n|\r(?=.))", re.DOTALL)
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
@@ -75,31 +76,50 @@ def inspect_files(spark: SparkSession, paths: Paths, required: Sequence[str], mu
 
 
 def _summarise_splits(lines: DataFrame, multiline: bool) -> DataFrame:
-    """Per file and split: the file's first line, if it is there, and the end state for each state at its start."""
-    line, place = F.col("value"), F.col("place")
-    # A line's place and its end state for both states that it may start in, as one number that sorts by place.
-    move = place * 16 + _end_state(line) + _end_state(F.concat(F.lit('"'), line)) * 4
-    stuck = _BROKEN if multiline else _INSIDE
-    through_line = f"(state, move) -> if(state >= {stuck}, {_BROKEN}, int(shiftright(move, 2 * state) % 4))"
-    first_line = F.when(F.col("file_block_start") == 0, F.substring("first_line", 1, csv.field_size_limit()))
+    """Per file and split: the file's first line, if it is there, and the end state for each state at its start.
+
+    A task holds one batch of lines at a time, and nothing is shuffled.
+    """
+    state_after, longest_header = _quote_follower(multiline), csv.field_size_limit()
+
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splits = {}
+        for batch in batches:
+            parts = pa.table(batch).group_by(["uri", "start"], use_threads=False).aggregate([("line", "list")])
+            columns = parts["uri"], parts["start"], pc.binary_join(parts["line_list"], b"\n")
+            for uri, start, text in zip(*(column.to_pylist() for column in columns)):
+                if (uri, start) not in splits:
+                    header = "" if start else text.partition(b"\n")[0].decode(errors="replace")[:longest_header]
+                    splits[uri, start] = {"uri": uri, "start": start, "first_line": header, "end_states": _STATES}
+                split = splits[uri, start]
+                split["end_states"] = [state_after(state, text) for state in split["end_states"]]
+        if splits:
+            yield pa.RecordBatch.from_pylist(list(splits.values()))
+
+    line, start = F.col("value"), F.col("_metadata.file_block_start")
     return (
-        lines.where(~line.isin("", "\r"))
-        .select("_metadata.file_path", "_metadata.file_block_start", line)
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file_path", "file_block_start")
-        .agg(
-            F.min_by(line, place).alias("first_line"),
-            F.sort_array(F.collect_list(F.when(line.contains('"'), move))).alias("moves"),
-        )
-        .select(
-            "file_path",
-            "file_block_start",
-            first_line,
-            F.expr(f"transform(sequence({_OUTSIDE}, {_BROKEN}), start -> aggregate(moves, start, {through_line}))"),
-        )
+        lines.where(line.contains('"') | ((start == 0) & ~line.isin("", "\r")))
+        .select(F.col("_metadata.file_path").alias("uri"), start.alias("start"), line.cast("binary").alias("line"))
+        .mapInArrow(summarise, "uri string, start bigint, first_line string, end_states array<bigint>")
     )
 
 
+def _quote_follower(multiline: bool) -> Callable[[int, bytes], int]:
+    """A function from the state before some whole lines to the state after them."""
+    plain = '[^"]*+' if multiline else r'[^"\n]*+'
+    opened = f'"{plain}(?:""{plain})*+'
+    stray, closed = r'(?<=[^,\r\n])"', rf'{opened}" *+(?![^,\r\n])'
+    sound = re.compile(f'[^"]*+(?:(?:{stray}|{closed})[^"]*+)*+({opened})?'.encode())
+
+    def state_after(state: int, text: bytes) -> int:
+        match = state != _BROKEN and sound.fullmatch(b'"' + text if state == _INSIDE else text)
+        if match and match[1] is None:
+            return _OUTSIDE
+        return _INSIDE if match and multiline else _BROKEN
+
+    return state_after
+
+
 def _path_of(uri: str) -> str:
     """Spark spells a URI without a host with one slash in some places and with three in others."""
     return unquote(uri.replace(":///", ":/", 1))
@@ -109,11 +129,6 @@ def _for_reader(paths: Paths) -> str | list[str]:
     return paths if isinstance(paths, str) else list(paths)
 
 
-def _end_state(line: Column) -> Column:
-    is_closed, is_open = (line.rlike(rf"{_LEADING_FIELDS}{last}\z") for last in (_FIELD, _QUOTED_TEXT))
-    return F.when(is_closed, _OUTSIDE).when(is_open, _INSIDE).otherwise(_BROKEN)
-
-
 def _layout(start: str) -> Layout | None:
     header = _FIRST_RECORD.match(start + "\n")
     return header and Layout(tuple(next(csv.reader([header[1]]))), header[2])

@@ -2,12 +2,15 @@
 
 import csv
 import gzip
+import io
+import random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from lapsewatch.plans.ingest import import_submissions
 from lapsewatch.sources.csv_exports import ExportError, read_course_structure, read_gradebook, read_submissions
+from lapsewatch.sources.csv_inspection import inspect_files
 from lapsewatch.sources.files import Location
 from lapsewatch.sources.schemas import SUBMISSION_COLUMNS
 from tests.support import tuples
@@ -141,6 +144,32 @@ def test_an_unclosed_quote_fails_and_names_its_file(spark, tmp_path, any_split_s
         read_course_structure(spark, str(tmp_path))
 
 
+def is_strict_csv(text):
+    try:
+        return bool(list(csv.reader(io.StringIO(text, newline=""), strict=True)))
+    except csv.Error:
+        return False
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_lines"), [("16", "2"), ("128m", "3"), ("128m", "10000")])
+def test_quotes_are_judged_as_by_a_strict_parser(spark, tmp_path, with_settings, split_bytes, batch_lines):
+    with_settings(
+        {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}
+    )
+    pieces = ["a", ",", '"', '""', ',"', '",', "\n", "\n", "\r\n"]
+    texts = ["id\n" + "".join(random.Random(seed).choices(pieces, k=20)) for seed in range(30)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number:02}.csv").write_bytes(text.encode())
+    expected = list(map(is_strict_csv, texts))
+    assert 5 <= sum(expected) <= 25
+    assert [file.fault is None for file in inspect_files(spark, str(tmp_path), ["id"])] == expected
+
+
+def test_bytes_that_are_no_utf8_do_not_stop_the_check(spark, tmp_path):
+    (tmp_path / "steps.csv").write_bytes(b'step_id,step_cost,caf\xe9\n1,2,"\xff\n\xfe"\n')
+    assert tuples(read_course_structure(spark, str(tmp_path))) == [(1, 2.0)]
+
+
 def test_a_broken_promise_of_no_line_breaks_is_noticed(spark, tmp_path):
     with pytest.raises(ExportError, match="never closed on its line"):
         read_course_structure(spark, hundred_steps(tmp_path / "steps.csv", {10: '"two\nlines"'}), multiline=False)
