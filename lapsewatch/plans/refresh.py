@@ -15,7 +15,7 @@ from lapsewatch.operators.activity import count_step_sets, daily_step_sets, of_l
 from lapsewatch.operators.calendar import calendar_of, list_observed_days
 from lapsewatch.operators.exports import newest_versions
 from lapsewatch.operators.features import churn_features, continued_features
-from lapsewatch.sources.schemas import TABLES
+from lapsewatch.sources.schemas import FEATURE_TABLE, TABLES
 from lapsewatch.sources.scratch import materialize, scratch_scope
 from lapsewatch.sources.tables import KeyedTable
 
@@ -110,10 +110,7 @@ class StoredFeatures:
     """The feature table, kept equal to what a full rebuild would give without reading earlier exports again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "user_id bigint, day date, solved_total bigint, days_offline int, success_rate_14d double, "
-            "avg_submits_14d double, target_14d int, change_type string"
-        )
+        schema = f"{FEATURE_TABLE}, change_type string"
         self.daily = StoredDailyStats(spark, f"{path}/daily")
         self.table = KeyedTable(spark, f"{path}/features", schema, ["user_id", "day"], by_day=True)
 

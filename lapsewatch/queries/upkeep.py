@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators import exports, sketches
 from lapsewatch.operators.calendar import list_observed_days
-from lapsewatch.plans import ingest, refresh
+from lapsewatch.plans import erasure, ingest, refresh
 from lapsewatch.plans.export_loads import apply_new_exports
 from lapsewatch.queries.programme import Programme
+from lapsewatch.sources.literals import small_table
+from lapsewatch.sources.schemas import FEATURE_TABLE, TABLES
+from lapsewatch.sources.scratch import materialize
+from lapsewatch.sources.tables import SnapshotTable
 
 
 def audit_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +74,30 @@ def upsert_latest_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.read()
 
 
+def erase_unenrolled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What goes from the stored log, features, scores and contacts when unenrolled accounts are erased."""
+    programme = Programme(spark, data_dir)
+    tables = _personal_tables(programme)
+    enrolled, staff = programme.table("gradebook"), programme.table("course_admins")
+    accounts = materialize(erasure.unenrolled_accounts((table.read() for table in tables.values()), enrolled, staff))
+    results = [
+        (name, *erasure.erase_accounts(table, accounts, erasure.PERSONAL_LOG_COLUMNS if name == "submissions" else ()))
+        for name, table in tables.items()
+    ]
+    return small_table(spark, results, f"table_name string, {erasure.ERASURE_SCHEMA}")
+
+
+def _personal_tables(programme: Programme) -> dict[str, SnapshotTable]:
+    """The stored tables that name accounts. One that is not there yet is filled from the data folder."""
+    schemas = {name: TABLES[name] for name in ("submissions", "past_scores", "outreach")}
+    tables = {}
+    for name, schema in (schemas | {"churn_features": FEATURE_TABLE}).items():
+        tables[name] = table = SnapshotTable(programme.spark, programme.state_path(f"personal/{name}"), schema)
+        if not table.exists():
+            table.replace(programme.table(name) if name in schemas else programme.features())
+    return tables
+
+
 def _apply_new_activity(programme: Programme, applied: set[str], apply: Callable[[str, DataFrame], None]) -> str:
     return apply_new_exports(
         programme.table("submissions"),

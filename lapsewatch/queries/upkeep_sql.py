@@ -68,3 +68,18 @@ SELECT user_id, model_name, checkpoint_day, pred_proba, lead(checkpoint_day) OVE
        pred_proba > 0.5 AND coalesce(lead(pred_proba) OVER back, 0) <= 0.5 AS newly_at_risk
 FROM scores WINDOW back AS (PARTITION BY user_id, model_name ORDER BY checkpoint_day DESC)
 QUALIFY row_number() OVER back = 1"""
+
+ERASE_UNENROLLED_ACCOUNTS = f"""WITH {FEATURES},
+    stored_rows AS (
+        SELECT 'submissions' AS table_name, user_id FROM submissions
+        UNION ALL SELECT 'churn_features', user_id FROM features
+        UNION ALL SELECT 'past_scores', user_id FROM past_scores
+        UNION ALL SELECT 'outreach', user_id FROM outreach),
+    staying AS (SELECT user_id FROM gradebook UNION SELECT user_id FROM course_admins),
+    judged AS (SELECT *, user_id IS NOT NULL AND user_id NOT IN (FROM staying) AS erased FROM stored_rows)
+SELECT table_name, count(DISTINCT user_id) FILTER (erased) AS n_erased_accounts,
+       count(*) FILTER (erased) AS n_erased_rows,
+       count(erased) FILTER (NOT erased OR table_name = 'submissions') AS n_rows,
+       count(DISTINCT user_id) FILTER (NOT erased) AS n_accounts
+FROM (VALUES ('submissions'), ('churn_features'), ('past_scores'), ('outreach')) AS stored(table_name)
+LEFT JOIN judged USING (table_name) GROUP BY 1"""

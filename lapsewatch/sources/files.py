@@ -72,6 +72,10 @@ class OwnFolder(Location):
         if not self._fs.rename(source._path, target._path):
             raise OSError(f"Could not create {destination}")
 
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        self._fs.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)

@@ -39,3 +39,8 @@ TABLES = {
     "run_params": "run_id string, param string, param_value string",
     "outreach": "user_id bigint, contacted_on date, channel string",
 }
+
+FEATURE_TABLE = (
+    "user_id bigint, day date, solved_total bigint, days_offline int, success_rate_14d double, "
+    "avg_submits_14d double, target_14d int"
+)

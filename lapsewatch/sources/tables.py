@@ -1,8 +1,8 @@
 """Parquet tables that take repeatable, all-or-nothing updates.
 
-Each load is written to a folder of its own and then published with one empty marker file. Nothing is rewritten or
-deleted, so a job that stops halfway leaves the table as it was, and readers are never disturbed. A load is known by
-its id: writing the same id again does nothing. A table has one writer at a time.
+Each load is written to a folder of its own and then published with one empty marker file. Nothing is rewritten, so a
+job that stops halfway leaves the table as it was. Only a `SnapshotTable` deletes anything; readers of the others are
+never disturbed. A load is known by its id: writing the same id again does nothing. A table has one writer at a time.
 """
 
 import uuid
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewatch.sources.files import Location
+from lapsewatch.sources.files import Location, OwnFolder
 from lapsewatch.sources.literals import small_table
 
 
@@ -201,6 +201,41 @@ class DayTable(_LoadedTable):
         return {day: load for load in self._loads() for day in self._days_of(load)}
 
 
+class SnapshotTable(_LoadedTable):
+    """A table that is replaced whole, for rows that must not linger in earlier versions.
+
+    A replaced version is deleted if this object wrote it. Any other is left for its owner, and `leftover_folders`
+    names it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._own_version: OwnFolder | None = None
+
+    def exists(self) -> bool:
+        return bool(self._loads())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows`, which may derive from `read`, the whole content of the table."""
+        number = f"{len(self._loads()):09d}"
+        version = OwnFolder(self.spark, f"{self.path}/load_no={number}", prefix="attempt=")
+        rows.select(self.columns).write.parquet(version.path, mode="append")
+        version.keep()
+        Location(self.spark, f"{self.path}/_loads/{number}.{version.path.rpartition('=')[2]}.whole.").create()
+        outdated, self._own_version = self._own_version, version
+        if outdated:
+            outdated.remove()
+
+    def read(self) -> DataFrame:
+        return self._scan(self._loads()[-1:]).select(self.columns)
+
+    def leftover_folders(self) -> list[str]:
+        """The replaced and the unpublished versions that are still there."""
+        loads = [f"{self.path}/{name}" for name in Location(self.spark, self.path).names() if "load_no=" in name]
+        versions = {f"{load}/{attempt}" for load in loads for attempt in Location(self.spark, load).names()}
+        return sorted(versions - {load.folder for load in self._loads()[-1:]})
+
+
 def match_rows(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join on `columns` in which null equals null."""
     others = others.select([F.col(name).alias(f"other_{name}") for name in columns])
