@@ -70,14 +70,15 @@ class LatticeHash:
         missed = 1 - (one_table._cells(here)[:, :1] == one_table._cells(there)).any(axis=1).mean()
         return cls(math.ceil(math.log(1 - recall) / math.log(max(missed, 0.01))), blocks, probes, scale, seed)
 
-    def cells(self, directions: np.ndarray, group: np.ndarray) -> np.ndarray:
+    def cells(self, directions: np.ndarray, group: np.ndarray, tables: range) -> np.ndarray:
         """Cell keys by unit vector, table and probe. Probe 0 is the vector's own cell; groups share no cells."""
         random = np.random.default_rng([self.seed, directions.shape[1]])
         keys = []
-        for table in range(self.tables):
+        for table in range(tables.stop):
             projection = random.normal(0, self.scale, (directions.shape[1], 8 * self.blocks))
-            points = directions @ projection + random.uniform(0, 2, 8 * self.blocks)
-            keys.append(scramble(self._cells(points) + scramble(group + table)[:, None]))
+            shift = random.uniform(0, 2, 8 * self.blocks)
+            if table in tables:
+                keys.append(scramble(self._cells(directions @ projection + shift) + scramble(group + table)[:, None]))
         return np.stack(keys, axis=1).view(np.int64)
 
     def _cells(self, points: np.ndarray) -> np.ndarray:

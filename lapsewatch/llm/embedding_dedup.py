@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: candidates meet in cells of the E8 lattice, and their cosine decides."""
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -14,8 +14,11 @@ from lapsewatch.llm.components import Forest, connected_components
 from lapsewatch.llm.e8 import LatticeHash
 from lapsewatch.llm.staging import store
 from lapsewatch.operators.skew import join_skewed
+from lapsewatch.sources.scratch import scratch_folder, scratch_scope
 
 _HASHED_AT_ONCE = 1024
+# The cell keys of all tables outweigh the vectors several times, so only a few tables are on disk at once.
+_TABLES_AT_ONCE = 3
 
 
 def embedding_duplicates(
@@ -42,17 +45,11 @@ def embedding_duplicates(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1)")
-    rows = store(_keyed_by_content(embeddings, F.col(within) if within else F.lit(0)))
-    distinct = store(
-        rows.where(F.col("content").isNotNull())
-        .groupBy("content", "group")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    )
+    rows, distinct = _merge_copies(_keyed_by_content(embeddings, F.col(within) if within else F.lit(0)))
     largest_group = distinct.groupBy("group").count().agg(F.max("count")).first()[0] or 0
     lattice = LatticeHash.tuned(threshold, recall, largest_group, probes, seed)
-    hashed = store(distinct.select("node", "group", "copies", "vector", _cell_keys(lattice).alias("cells")))
     compare = partial(_compare_tiles, lattice, threshold)
-    links = store(_tiles(hashed, lattice, tile_size).mapInArrow(compare, "node long, parent long, links long"))
+    links = store(_tiles(distinct, lattice, tile_size).mapInArrow(compare, "node long, parent long, links long"))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = distinct.join(degrees, "node", "left").join(connected_components(links), "node", "left")
@@ -79,44 +76,82 @@ def _keyed_by_content(embeddings: DataFrame, label: Column) -> DataFrame:
     return rows.select("vec_id", "vector", group.alias("group"), F.when(usable, content).alias("content"))
 
 
+def _merge_copies(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each id's `content`, and each distinct vector once. No other copy of the vectors stays on disk."""
+    folder = scratch_folder(keyed.sparkSession)
+    with scratch_scope():
+        rows = store(keyed)
+        distinct = (
+            rows.where(F.col("content").isNotNull())
+            .groupBy("content", "group")
+            .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        )
+        return store(rows.select("vec_id", "content"), f"{folder}/ids"), store(distinct, f"{folder}/vectors")
+
+
 def _directions(components: np.ndarray, n_vectors: int) -> np.ndarray:
     vectors = components.astype(np.float64).reshape(n_vectors, -1)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _cell_keys(lattice: LatticeHash) -> Column:
-    width = lattice.tables * (lattice.probes + 1)
+def _cell_keys(lattice: LatticeHash, tables: range, vectors: pa.Array, groups: pa.Array) -> np.ndarray:
+    """`LatticeHash.cells` for vectors of any lengths."""
+    keys = np.empty((len(vectors), len(tables), lattice.probes + 1), np.int64)
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        for rows in np.split(alike, range(_HASHED_AT_ONCE, len(alike), _HASHED_AT_ONCE)):
+            directions = _directions(vectors.take(rows).flatten().to_numpy(), len(rows))
+            keys[rows] = lattice.cells(directions, groups.take(rows).to_numpy(), tables)
+    return keys
+
+
+def _tiles(distinct: DataFrame, lattice: LatticeHash, tile_size: int) -> DataFrame:
+    """The vectors of each tile, sorted by tile. A tile that several tables produce counts for the first of them."""
+    folder, seats = scratch_folder(distinct.sparkSession), []
+    for first in range(0, lattice.tables, _TABLES_AT_ONCE):
+        with scratch_scope():
+            entries = _entries(distinct, lattice, range(lattice.tables)[first : first + _TABLES_AT_ONCE])
+            seats.append(store(_seats(entries, tile_size), f"{folder}/from_table_{first}"))
+    return (
+        reduce(DataFrame.union, seats)
+        .groupBy("node", "tile", "is_host", "is_guest")
+        .agg(F.min("table").alias("table"))
+        .join(distinct.drop("content"), "node")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "group")
+    )
+
+
+def _entries(distinct: DataFrame, lattice: LatticeHash, tables: range) -> DataFrame:
+    """Per vector and table: its `own` cell and the cells that it probes."""
+    per_table = lattice.probes + 1
 
     @F.arrow_udf("array<long>")
     def cell_keys(vectors: pa.Array, groups: pa.Array) -> pa.Array:
-        keys = np.empty((len(vectors), width), np.int64)
-        lengths = vectors.value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for rows in np.split(alike, range(_HASHED_AT_ONCE, len(alike), _HASHED_AT_ONCE)):
-                directions = _directions(vectors.take(rows).flatten().to_numpy(), len(rows))
-                keys[rows] = lattice.cells(directions, groups.take(rows).to_numpy()).reshape(-1, width)
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * width, keys.ravel())
+        starts = np.arange(len(vectors) + 1, dtype=np.int32) * len(tables) * per_table
+        return pa.ListArray.from_arrays(starts, _cell_keys(lattice, tables, vectors, groups).ravel())
 
-    return cell_keys("vector", "group")
+    hashed = store(distinct.select("node", cell_keys("vector", "group").alias("cells")))
+    table, own = tables.start + F.expr(f"slot div {per_table}"), F.col("slot") % per_table == 0
+    slots = hashed.select("node", F.posexplode("cells").alias("slot", "cell"))
+    return slots.select("node", "cell", table.alias("table"), own.alias("own"))
 
 
-def _tiles(hashed: DataFrame, lattice: LatticeHash, tile_size: int) -> DataFrame:
-    """The vectors of each tile, sorted by tile.
+def _seats(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Which vectors go to which tile, and in which role.
 
     A pair meets in the cell of its smaller id, the host, if the other, the guest, lies in that cell or probes it.
-    Cells are first sized on ids alone, so a vector travels only to cells in which it has somebody to meet.
+    Cells are sized on ids alone, so a vector travels only to cells in which it has somebody to meet. Tiles are named
+    after the cell's members, and so have the same name in all tables that bring the same vectors together.
     """
-    per_table = lattice.probes + 1
-    entries = hashed.select("node", F.posexplode("cells").alias("slot", "cell")).select(
-        "node", "cell", F.expr(f"slot div {per_table}").alias("table"), (F.col("slot") % per_table == 0).alias("own")
-    )
     meetings = entries.groupBy("cell").agg(
         F.count("*").alias("entries"),
         F.count_if("own").alias("residents"),
         F.min(F.when(F.col("own"), F.col("node"))).alias("first_host"),
         F.max("node").alias("last_guest"),
+        F.bit_xor(F.xxhash64("node", "own")).alias("members"),
     )
     meetings = store(meetings.where(F.col("first_host") < F.col("last_guest")))
     n_rows, n_columns = (F.ceil(F.col(size) / tile_size) for size in ("residents", "entries"))
@@ -125,20 +160,17 @@ def _tiles(hashed: DataFrame, lattice: LatticeHash, tile_size: int) -> DataFrame
     as_host = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
     as_guest = F.sequence(column, n_rows * n_columns - 1, n_columns)
     places = F.array_union(*(F.coalesce(tiles, F.array().cast("array<long>")) for tiles in (as_host, as_guest)))
-    seats = (
+    return (
         join_skewed(entries, meetings, ["cell"], "entries")
         .withColumn("place", F.explode(places))
         .select(
             "node",
             "table",
-            F.xxhash64("cell", "place").alias("tile"),
+            F.xxhash64("members", "first_host", "place").alias("tile"),
             row.eqNullSafe(F.floor(F.col("place") / n_columns)).alias("is_host"),
             column.eqNullSafe(F.col("place") % n_columns).alias("is_guest"),
         )
     )
-    # Half of each key is plenty to tell whether two given vectors have met before.
-    vectors = hashed.withColumn("cells", F.transform("cells", lambda cell: F.shiftright(cell, 32).cast("int")))
-    return seats.join(vectors, "node").repartition("tile").sortWithinPartitions("tile", "group")
 
 
 def _compare_tiles(
@@ -147,7 +179,8 @@ def _compare_tiles(
     """Per tile and linked vector: its number of links there, and the smallest id that they connect it with."""
     for batch, bounds in whole_groups(batches, "tile", "group"):
         node, copies, table, is_host, is_guest = columns_of(batch, "node", "copies", "table", "is_host", "is_guest")
-        cells = batch["cells"].flatten().to_numpy().reshape(len(batch), lattice.tables, -1)
+        # Hashing a vector again spares the shuffle all its keys.
+        cells = _cell_keys(lattice, range(max(table.max(), 1)), batch["vector"], batch["group"])
         components = batch["vector"].flatten().to_numpy()
         ends = offsets_of(batch["vector"].value_lengths().to_numpy())
         parent, links = node.copy(), np.zeros(len(batch), np.int64)

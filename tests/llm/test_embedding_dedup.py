@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from lapsewatch.llm import embedding_dedup
 from lapsewatch.llm.e8 import LatticeHash, nearest_points, neighbour_steps
 from lapsewatch.llm.embedding_dedup import embedding_duplicates
 from tests.llm.corpora import components, table, with_clashing_columns
@@ -64,6 +65,15 @@ def test_recall_right_at_the_threshold(spark):
     assert found.n_links.max() == 1 and found.n_links.mean() >= 0.99
 
 
+def test_a_pair_that_meets_in_every_table_travels_once(spark, monkeypatch):
+    random, tiles, sent = np.random.default_rng(3), embedding_dedup._tiles, []
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *arguments: sent.append(tiles(*arguments)) or sent[-1])
+    originals = random.normal(size=(50, 16))
+    twins = embeddings(spark, np.vstack([originals, 2 * originals]), np.arange(100) % 50)
+    assert tuples(embedding_duplicates(twins)) == [(node, 1, node % 50, node < 50) for node in range(100)]
+    assert sent[0].count() == 100
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
