@@ -4,17 +4,18 @@ import base64
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import BinaryIO
 
-GZIP_MAGIC = b"\x1f\x8b\x08"
+from lapsewatch.llm.gzip_members import GZIP_MAGIC, Member
 
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _ANY_START = re.compile(GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)\r\n", re.DOTALL)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_DIGEST = re.compile("(md5|sha1|sha256|sha512):(.*?)=*", re.DOTALL)
 _RECORD_END = b"\r\n\r\n"
 _CHUNK_BYTES = 16_384
 
@@ -59,25 +60,32 @@ def salvage(archive: BinaryIO, max_record_bytes: int, in_member: bool = False) -
 
     A member must inflate and match its checksum. A record needs its version line, well-formed and complete fields,
     its stated length, its closing blank lines and its block digest, if it names one. After a failed check the search
-    goes on from the next byte, for the next gzip member or version line that passes. A record or member of more
-    than `max_record_bytes` is a gap too. Damage inside a sound member is reported with that member's bytes.
+    goes on from the next byte, for the next gzip member or version line that passes. A record of more than
+    `max_record_bytes` is a gap too. Damage inside a member is reported with that member's bytes.
+
+    A member may be of any size, as when a file was gzipped as a whole. If one with several records is damaged, those
+    that still inflate and match their block digests are kept, though no checksum then vouches for their fields.
     """
     size, position, gap = archive.seek(0, io.SEEK_END), 0, None
     while position < size:
-        archive.seek(position)
-        is_member = not in_member and archive.read(len(GZIP_MAGIC)) == GZIP_MAGIC
         archive.seek(position)
         try:
-            found = _inflate(archive, max_record_bytes) if is_member else _read_record(archive, size, max_record_bytes)
+            if not in_member and archive.read(len(GZIP_MAGIC)) == GZIP_MAGIC:
+                member = Member(archive, position)
+                entries = _read_member(member, max_record_bytes)
+                stop, fault = member.stop, member.fault
+            else:
+                entries = [_read_record(archive, position, size, max_record_bytes)]
+                stop, fault = archive.tell(), None
         except _Damage as damage:
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(archive, position + 1, _VERSION_LINE if in_member else _ANY_START)
             continue
         if gap:
             yield replace(gap, stop=position)
-        start, position, gap = position, archive.tell(), None
-        for entry in salvage(io.BytesIO(found), max_record_bytes, in_member=True) if is_member else [found]:
-            yield replace(entry, start=start, stop=position)
+        for entry in entries:
+            yield replace(entry, start=position, stop=stop)
+        position, gap = stop, fault and Gap(stop, size, fault)
     if gap:
         yield gap
 
@@ -94,23 +102,25 @@ def _next_start(archive: BinaryIO, position: int, start: re.Pattern) -> int:
         position += _CHUNK_BYTES - overlap
 
 
-def _inflate(archive: BinaryIO, max_bytes: int) -> bytes:
-    inflater, parts, room = zlib.decompressobj(wbits=31), [], max_bytes
-    while not inflater.eof:
-        if not (chunk := archive.read(_CHUNK_BYTES)):
-            raise _Damage("truncated gzip member")
-        try:
-            parts.append(inflater.decompress(chunk, room + 1))
-        except zlib.error as error:
-            raise _Damage("corrupt gzip member") from error
-        if (room := room - len(parts[-1])) < 0:
-            raise _Damage("oversized record")
-    archive.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return b"".join(parts)
+def _read_member(member: Member, max_bytes: int) -> Iterable[Record | Gap]:
+    """A member's entries. A damaged one is cut after the last record that a block digest vouches for."""
+
+    def entries() -> Iterator[Record | Gap]:
+        for entry in salvage(member.content(), max_bytes, in_member=True):
+            is_unchecked = member.fault and isinstance(entry, Record) and not _stated_digest(entry.fields)
+            yield Gap(entry.start, entry.stop, member.fault) if is_unchecked else entry
 
+    if member.fault:
+        stops = deque((entry.stop for entry in entries() if isinstance(entry, Record)), maxlen=2)
+        # If a member's only record has a sound block, the damage may well be in its fields.
+        if len(stops) < 2:
+            raise _Damage(member.fault)
+        member.cut(stops[-1])
+    return entries()
 
-def _read_record(archive: BinaryIO, size: int, max_bytes: int) -> Record:
-    start = archive.tell()
+
+def _read_record(archive: BinaryIO, start: int, size: int, max_bytes: int) -> Record:
+    archive.seek(start)
     if not _VERSION_LINE.fullmatch(archive.readline(16)):
         raise _Damage("no version line")
     fields = _read_fields(archive, start + max_bytes)
@@ -124,7 +134,7 @@ def _read_record(archive: BinaryIO, size: int, max_bytes: int) -> Record:
     block = archive.read(length)
     if archive.read(len(_RECORD_END)) != _RECORD_END:
         raise _Damage("wrong length")
-    if not _digest_holds(fields.get("warc-block-digest", ""), block):
+    if not _digest_holds(fields, block):
         raise _Damage("wrong block digest")
     return Record(start, archive.tell(), fields, block)
 
@@ -145,10 +155,14 @@ def _read_fields(archive: BinaryIO, limit: int) -> dict[str, str]:
     return fields
 
 
-def _digest_holds(stated: str, data: bytes) -> bool:
+def _stated_digest(fields: Mapping[str, str]) -> re.Match | None:
+    """The algorithm and value of the block digest, if there is one that can be checked."""
+    return _DIGEST.fullmatch(fields.get("warc-block-digest", "").lower())
+
+
+def _digest_holds(fields: Mapping[str, str], block: bytes) -> bool:
     """Digests come in base 32 or in hex. One of an unknown algorithm cannot be checked and is let through."""
-    algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if not (stated := _stated_digest(fields)):
         return True
-    digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    digest = hashlib.new(stated[1], block).digest()
+    return stated[2] in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())

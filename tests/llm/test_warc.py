@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+import zlib
 from datetime import UTC, datetime
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lapsewatch.llm.gzip_members import PAGE_BYTES
 from lapsewatch.llm.warc import read_warc, write_warc
 from lapsewatch.llm.warc_records import Gap, Record, format_record, salvage, sha1_base32
 from tests.llm.corpora import prose, table, with_clashing_columns
@@ -110,6 +112,35 @@ def test_one_member_for_a_whole_file_and_folded_fields():
     assert [entry.fields["warc-type"] for entry in entries(gzip.compress(record(0) + folded))] == ["resource"] * 2
 
 
+@pytest.mark.parametrize("level", [0, 1, 9])
+@pytest.mark.parametrize("later", [[], [99]])
+def test_a_file_gzipped_whole_and_cut_off_keeps_what_still_inflates(level, later):
+    parts = list(map(record, range(8)))
+    whole = gzip.compress(b"".join(parts), level, mtime=0)
+    for length in range(len(whole) // 2, len(whole), 13):
+        inflated = zlib.decompressobj(wbits=31).decompress(whole[:length])
+        n_whole = sum(part in inflated for part in parts)
+        found = entries(whole[:length] + b"".join(gzip.compress(record(number), mtime=0) for number in later))
+        ids = [int(entry.fields["warc-record-id"][10:-1]) for entry in found if isinstance(entry, Record)]
+        # The bytes that follow may happen to complete the record that was cut.
+        assert ids in ([*range(n_whole), *later], [*range(n_whole + len(later)), *later])
+        assert [entry.stop for entry in found if isinstance(entry, Gap)] == [length]
+
+
+def test_in_a_corrupt_member_only_digests_vouch_for_records():
+    parts = [record(0), record(1, b"some block"), record(2).replace(b"Block-Digest", b"Remark"), record(3)]
+    found = entries(gzip.compress(b"".join(parts), compresslevel=0).replace(b"some block", b"same block"))
+    told = [entry.reason if isinstance(entry, Gap) else entry.fields["warc-record-id"] for entry in found]
+    assert told == ["<urn:test:0>", "wrong block digest", "corrupt gzip member", "<urn:test:3>", "corrupt gzip member"]
+
+
+def test_a_member_may_be_larger_than_any_record(spark, tmp_path):
+    whole = gzip.compress(b"".join(record(number, bytes(PAGE_BYTES // 3)) for number in range(20)))
+    (tmp_path / "whole.warc.gz").write_bytes(whole)
+    scan = read_warc(spark, str(tmp_path), with_payloads=False, max_record_bytes=PAGE_BYTES)
+    assert tuples(scan.entries.select("payload_bytes", "start", "stop")) == [(PAGE_BYTES // 3, 0, len(whole))] * 20
+
+
 @pytest.mark.parametrize("max_loaded_bytes", [0, 10**6])
 def test_a_damaged_file_is_salvaged_whether_loaded_or_streamed(spark, tmp_path, max_loaded_bytes):
     first, second, third = (gzip.compress(record(number)) for number in range(3))
