@@ -13,13 +13,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import offsets_of, run_bounds
+from lapsewatch.llm.staging import store
 
 BLOCK_SCHEMA = "shard long, kind long, payload binary"
 RECORDS_AT_ONCE = 250_000
+MOST_CROWDED_SHARDS = 100_000
 
 # The columns of some records: integers, doubles, or strings without nulls.
 Columns = Sequence[np.ndarray | pa.StringArray]
@@ -132,10 +134,34 @@ class Router:
 
     def deliver(self, sent: DataFrame, *stored: DataFrame) -> DataFrame:
         """The blocks that tasks have `sent` and some `stored` ones, `by_shard`."""
+        return by_shard(self._routed(sent), *stored)
+
+    def deliver_evenly(self, sent: DataFrame, stored: DataFrame, bytes_per_task: int) -> DataFrame:
+        """`deliver` for records that need their shard's `stored` blocks but not each other.
+
+        The blocks of a shard that is sent over `bytes_per_task` are dealt over several tasks, each with a copy of
+        the stored ones. Weighing the shards costs one more table of the sent blocks.
+        """
+        n_tasks = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        arrived = store(self._routed(sent).withColumn("bytes", F.length("payload")))
+        needs = arrived.groupBy("shard").agg(F.ceil(F.sum("bytes") / bytes_per_task).alias("need"))
+        crowded = F.broadcast(store(needs.where("need > 1").orderBy(F.desc("need")).limit(MOST_CROWDED_SHARDS)))
+        n_copies = F.least(F.coalesce("need", F.lit(1)), F.lit(n_tasks))
+
+        def placed(blocks: DataFrame, copy: Column) -> DataFrame:
+            return blocks.join(crowded, "shard", "left").select("shard", "kind", "payload", copy.alias("copy"))
+
+        dealt = placed(arrived, F.pmod(F.xxhash64("payload"), n_copies))
+        copied = placed(stored, F.explode(F.sequence(F.lit(0), n_copies - 1)))
+        # Copies go to consecutive tasks, so that no task gets the stored blocks of a shard twice.
+        task = F.pmod(F.col("shard") + F.col("copy"), F.lit(n_tasks)).cast("int")
+        return dealt.union(copied).repartitionById(n_tasks, task).drop("copy").sortWithinPartitions("shard", "kind")
+
+    def _routed(self, sent: DataFrame) -> DataFrame:
         for stride, finer in pairwise(self._strides()):
             spread = sent.repartition("shard", F.pmod(F.xxhash64("payload"), F.lit(stride)))
             sent = spread.sortWithinPartitions("shard", "kind").mapInArrow(partial(_split_again, finer), BLOCK_SCHEMA)
-        return by_shard(sent, *stored)
+        return sent
 
     def _strides(self) -> list[int]:
         strides = [1]

@@ -73,7 +73,9 @@ class _Tables:
     counts: DataFrame
     contexts: DataFrame
 
-    def beside(self, sent: DataFrame) -> DataFrame:
+    def beside(self, sent: DataFrame, bytes_per_task: int | None = None) -> DataFrame:
+        if bytes_per_task:
+            return self.level.router.deliver_evenly(sent, self.counts.union(self.contexts), bytes_per_task)
         return self.level.router.deliver(sent, self.counts, self.contexts)
 
 
@@ -83,12 +85,23 @@ class KatzModel:
 
     Both ways of scoring return one row per distinct `doc_id`, null included. Texts that share an id are scored
     apart and added up. Other columns are ignored.
+
+    Scored texts may far outweigh the training texts, or be full of a phrase that those lack. So a shard that is
+    asked over `question_bytes` of questions is copied to several tasks, which share them.
     """
 
     n_tokens: int
     n_types: int
     short_ids: Lookup
     tables: Sequence[_Tables]
+    question_bytes: int | None = 32 << 20
+
+    def for_own_corpus(self) -> "KatzModel":
+        """The same scores for less work, if most of the texts to be scored are the training texts.
+
+        What is common in them is then frequent in the model and never asked for, so no shard needs weighing.
+        """
+        return replace(self, question_bytes=None)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """`n_tokens` and `score`, the log10 probability of the whole text. A model of no texts scores 0."""
@@ -120,7 +133,7 @@ class KatzModel:
         for tables in reversed(orders):
             lower = orders[tables.level.order - 2].level if tables.level.order > 1 else None
             answer = partial(_answer, tables.level, lower, measure, to_documents)
-            answers = store(tables.beside(sent).mapInArrow(answer, BLOCK_SCHEMA))
+            answers = store(tables.beside(sent, self.question_bytes).mapInArrow(answer, BLOCK_SCHEMA))
             sums.append(answers.where(F.col("kind") == SUMS))
             sent = answers.where(F.col("kind") == QUESTIONS)
         schema = StructType.fromDDL(f"doc_id long, {sums_schema}")

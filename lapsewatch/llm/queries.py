@@ -86,7 +86,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a Katz model of nine tenths of the corpus, beside a unigram baseline."""
     documents = read_table(spark, data_dir, "documents")
-    model = fit_katz(documents.where(~in_fold(0, 10)))
+    model = fit_katz(documents.where(~in_fold(0, 10))).for_own_corpus()
     scores, baseline = model.score(documents), model.unigram_baseline(documents).withColumnRenamed("doc_id", "base_id")
     return scores.join(baseline, F.col("doc_id").eqNullSafe(F.col("base_id"))).select(
         "doc_id",

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import whole_groups
 from lapsewatch.llm.blocks import BLOCK_SCHEMA, Router, pack, received, unpack
@@ -78,3 +79,15 @@ def test_storing_a_step_leaves_the_session_settings_alone(spark):
     before = spark.conf.getAll
     assert store(spark.range(10).repartition(2, "id")).count() == 10
     assert spark.conf.getAll == before
+
+
+def test_a_crowded_shard_is_dealt_over_tasks_that_each_get_its_table(spark):
+    sent = [(0, 1, b"question %d" % number) for number in range(400)] + [(1, 1, b"one"), (1, 1, b"two")]
+    tables = table(spark, [(shard, 0, b"table") for shard in range(3)], BLOCK_SCHEMA)
+    delivered = Router(3).deliver_evenly(table(spark, sent, BLOCK_SCHEMA), tables, bytes_per_task=1000)
+    kinds = {}
+    for shard, task, kind in delivered.select("shard", F.spark_partition_id(), "kind").collect():
+        kinds.setdefault((shard, task), []).append(kind)
+    assert sorted(shard for shard, _ in kinds) == [0, 0, 0, 0, 0, 1, 2]
+    assert all(arrivals == [0] + [1] * (len(arrivals) - 1) and len(arrivals) < 120 for arrivals in kinds.values())
+    assert sum(map(sum, kinds.values())) == len(sent)

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
@@ -80,6 +81,14 @@ def test_scores_equal_the_definition(spark, settings):
     np.testing.assert_allclose(tuples(model.score(documents(spark, SCORED))), expected, rtol=1e-9)
 
 
+def test_a_phrase_that_floods_only_the_scored_texts(spark):
+    plain, model = PlainKatz(TRAINING, order=2), fit_katz(documents(spark, TRAINING), KatzSettings(shard_size=3000))
+    texts = [*SCORED, *["buy these unheard words now"] * 600]
+    expected = [(number, len(words_of(text)) + 1, plain.score(text)) for number, text in enumerate(texts)]
+    for scorer in (replace(model, question_bytes=200), model.for_own_corpus()):
+        np.testing.assert_allclose(tuples(scorer.score(documents(spark, texts))), expected, rtol=1e-9)
+
+
 def test_a_stored_model_with_odd_rows(spark, tmp_path):
     folder, plain = str(tmp_path / "model"), PlainKatz(TRAINING, order=2)
     fit_katz(documents(spark, TRAINING), KatzSettings(shard_size=500), folder)
