@@ -9,6 +9,8 @@ import corpus_pipeline
 from lapsewatch.llm.bpe import BytePairCodec, read_ranks
 from lapsewatch.llm.queries import VOCABULARY_FILE
 from lapsewatch.llm.staging import store
+from lapsewatch.sources.files import Location
+from lapsewatch.sources.scratch import checkpoint_root
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashing_columns, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -79,6 +81,45 @@ def test_the_tokens_decode_to_the_mix(outputs):
     assert Counter(map(tuple, decoded)) == Counter(map(tuple, outputs["source_mix"].select("doc_id", "text").collect()))
 
 
+@pytest.fixture
+def calls(monkeypatch):
+    """Swap in three cheap stages that each add their name to the text. Gives the list of those that were called."""
+    called = []
+
+    def appending(name):
+        def stage(spark, docs, folder):
+            called.append(name)
+            return store(docs).withColumn("text", F.concat("text", F.lit(name)))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "abc")))
+    return called
+
+
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, calls):
+    shared = Location(spark, checkpoint_root(spark))
+    before = set(shared.names())
+    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [(1, "-", "en", "site", 1)]))
+    assert len(set(shared.names()) - before) == 1 and result.first().text == "-abc"
+
+
+def test_a_stopped_run_goes_on_where_it_was_unless_the_input_has_changed(spark, tmp_path, monkeypatch, calls):
+    folder, work_dir = write_tables(spark, tmp_path, [(1, "-", "en", "site", 1)]), str(tmp_path / "work")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="cluster is gone"):
+        failing = "b", lambda spark, docs, folder: docs.where(F.raise_error("cluster is gone").isNull())
+        patch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], failing])
+        corpus_pipeline.run_resumably(spark, folder, work_dir)
+    assert Location(spark, work_dir).names() == ["a", "input_version.txt"]
+    for _ in range(2):
+        assert [row.text for row in corpus_pipeline.run_resumably(spark, folder, work_dir).collect()] == ["-abc"]
+    assert calls == ["a", "b", "c"]
+
+    table(spark, [(2, "new", "en", "site", 3)], SCHEMA).write.parquet(f"{folder}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other documents or labels"):
+        corpus_pipeline.run_resumably(spark, folder, work_dir)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert result.columns == ["doc_id", "source", "token_ids", "n_tokens"] and result.isEmpty()
