@@ -69,7 +69,10 @@ def read_fields(
 
 
 def typed(fields: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return fields.select([_typed(F.col(name), name, kind).alias(name) for name, kind in columns.items()])
+    """The `columns` of some text fields, each converted once per row whatever filters follow."""
+    row = F.struct([_typed(F.col(name), name, kind).alias(name) for name, kind in columns.items()])
+    # Spark would copy the conversions of a plain projection into every later filter, but not those of a generator.
+    return fields.select(F.inline(F.array(row)))
 
 
 def is_unreadable(text: Column, kind: str) -> Column:

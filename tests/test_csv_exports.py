@@ -82,6 +82,16 @@ def test_a_value_that_is_no_number_fails_the_job(spark, tmp_path, line):
         read_course_structure(spark, str(path)).collect()
 
 
+def test_filters_do_not_convert_a_field_again(spark, tmp_path, capsys):
+    steps = read_course_structure(spark, write_csv(tmp_path / "steps.csv", [["step_id", "step_cost"], [1, 2.0]]))
+
+    def conversions(rows):
+        rows.explain()
+        return capsys.readouterr().out.count("try_cast")
+
+    assert conversions(steps.where("step_id BETWEEN 1 AND 9 AND step_cost > 0")) == conversions(steps) > 0
+
+
 def test_a_missing_column_is_reported_with_its_file(spark, tmp_path):
     write_csv(tmp_path / "good.csv", [list(SUBMISSION_COLUMNS)])
     write_csv(tmp_path / "short.csv", [["submission_id", "step_id", "User_Id", "submission_time", "status"]])
