@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import members, run_bounds
+from lapsewatch.llm.staging import store
 from lapsewatch.llm.words import Words, byte_lengths, map_texts
+from lapsewatch.sources.scratch import scratch_scope
 
 ORDER = 5
 
@@ -43,13 +45,16 @@ _MOST_REMEMBERED = 200_000
 _PUNCTUATION = "\"'()[]{}<>.,;:?*#%&_-–—…«»“”‘’¿¡"
 
 
+@scratch_scope()
 def character_counts(texts: DataFrame, max_grams: int = 200_000) -> dict[str, float]:
     """The commonest character n-grams of the plainly spelled words in `text`, with a space around each word.
 
     A word counts by the square root of its frequency, so that a few function words do not drown the rest.
     """
-    tokens = texts.select(F.explode(F.split(F.lower(F.make_valid_utf8("text")), r"\s+")).alias("token"))
-    words = tokens.groupBy(F.btrim("token", F.lit(_PUNCTUATION + "!")).alias("word")).count()
+    tokens = texts.select(F.explode(F.split(F.make_valid_utf8("text"), r"\s+")).alias("token"))
+    # Counting comes first, so that each spelling is lowered and trimmed only once.
+    word = F.btrim(F.lower("token"), F.lit(_PUNCTUATION + "!")).alias("word")
+    words = store(tokens.groupBy("token").count()).groupBy(word).agg(F.sum("count").alias("count"))
     plain = words.where(F.col("word").rlike(r"^(?=[\p{L}\p{M}]{1,64}$)(?!.*(.)\1\1)"))
     padded = F.concat(F.lit(_BREAK), "word", F.lit(_BREAK))
     grams = (
@@ -58,7 +63,7 @@ def character_counts(texts: DataFrame, max_grams: int = 200_000) -> dict[str, fl
         .groupBy(F.substring(padded, F.col("last") - F.col("length") + 1, F.col("length")).alias("gram"))
         .agg(F.sum(F.round(F.sqrt("count"))).alias("weight"))
     )
-    return dict(grams.orderBy(F.desc("weight"), F.length("gram"), "gram").limit(max_grams).collect())
+    return dict(store(grams).orderBy(F.desc("weight"), F.length("gram"), "gram").limit(max_grams).collect())
 
 
 class Deobfuscator:

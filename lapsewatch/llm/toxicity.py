@@ -7,7 +7,6 @@ into a probability. Everything is learned from labelled texts, so there is no wo
 
 import json
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,14 +14,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import members, offsets_of, run_hashes
+from lapsewatch.llm.arrays import columns_of, members, offsets_of, run_hashes
 from lapsewatch.llm.deobfuscation import Deobfuscator, character_counts
 from lapsewatch.llm.staging import store
 from lapsewatch.llm.words import Words, map_texts, text_slices
 from lapsewatch.sources.files import Location
+from lapsewatch.sources.scratch import scratch_folder, scratch_scope
+from lapsewatch.sources.sieve import sieve
 
 # A cue has this many characters. It matches the longer words that begin with it or, if it ends in a space, one word.
 CUE_LENGTHS = range(3, 13)
@@ -52,44 +53,20 @@ class ToxicityModel:
         return pa.array(_logistic(terms.sum(axis=1)))
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, examples_per_class: int = 5_000, max_cues: int = 20_000
-) -> ToxicityModel:
-    """Learn from the texts of `documents` whose `doc_id` has `toxic` 0 or 1 in `labels`.
+@scratch_scope()
+def fit_toxicity(documents: DataFrame, labels: DataFrame, *, max_cues: int = 20_000) -> ToxicityModel:
+    """Learn from all texts of `documents` whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
-    The character model, the cues and the coefficients are all fitted on at most `examples_per_class` labelled ids of
-    each class, chosen by hash. Weights restore the true share of the classes, and make a group of near copies count
-    as one text. Null ids and other labels are ignored. An id with both labels is toxic, and one with several texts
-    gives the greatest. Without examples of both classes there are no cues, and all texts score alike.
+    The character model, the cues and the coefficients come from sums that Spark takes over every such text. Weights
+    make a group of near copies count as one text. Null ids and other labels are ignored. An id with both labels is
+    toxic, and one with several texts gives the greatest. Without examples of both classes there are no cues, and all
+    texts score alike.
     """
-    classes = store(
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
-    )
-    clean, toxic = (
-        classes.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples_per_class)
-        for label in (0, 1)
-    )
-    examples = store(
-        documents.select("doc_id", F.col("text").cast("string"))
-        .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
-    )
-    deobfuscator = Deobfuscator(character_counts(examples))
-    restored = store(examples.withColumn("text", deobfuscator.restore(F.col("text"))))
-    weighted = restored.join(F.broadcast(store(_copy_weights(restored))), "doc_id", "left").fillna({"weight": 1.0})
-    cues = _learn_cues(weighted, max_cues)
-
+    deobfuscator, examples = _prepare_examples(documents, labels, f"{scratch_folder(documents.sparkSession)}/rows")
+    cues = _learn_cues(examples, max_cues)
     features = map_texts(partial(_feature_lists, cues), F.col("text"), "array<double>").alias("features")
-    table = weighted.select("doc_id", "toxic", "weight", features).toArrow().sort_by("doc_id")
-    class_sizes = dict(classes.groupBy("toxic").count().collect())
-    stands_for = np.array([max(class_sizes.get(label, 0) / examples_per_class, 1) for label in (0, 1)])
-    is_toxic = table["toxic"].to_numpy()
-    inputs = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(_PRIOR_COEFFICIENTS))
-    coefficients = _fit_logistic(inputs, is_toxic, table["weight"].to_numpy() * stands_for[is_toxic] / stands_for.min())
+    cases = examples.select("toxic", "weight", features).groupBy("toxic", "features")
+    coefficients = _fit_logistic(store(cases.agg(F.sum("weight").alias("weight"))))
     return ToxicityModel(deobfuscator, cues, coefficients.tolist())
 
 
@@ -104,8 +81,34 @@ def load_model(spark: SparkSession, path: str) -> ToxicityModel:
     return ToxicityModel(Deobfuscator(parts["characters"]), parts["cues"], parts["coefficients"])
 
 
+@scratch_scope()
+def _prepare_examples(documents: DataFrame, labels: DataFrame, path: str) -> tuple[Deobfuscator, DataFrame]:
+    """The character model of the labelled texts, and those texts, restored and weighted, as a table at `path`."""
+    restored_path = f"{scratch_folder(documents.sparkSession)}/rows"
+    with scratch_scope():
+        texts = store(_labelled_texts(documents, labels))
+        deobfuscator = Deobfuscator(character_counts(texts))
+        restored = store(texts.withColumn("text", deobfuscator.restore(F.col("text"))), restored_path)
+    weighted = restored.join(store(_copy_weights(restored)), "doc_id", "left").fillna({"weight": 1.0})
+    return deobfuscator, store(weighted, path)
+
+
+def _labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """One `text` and class per labelled id. Texts without a label are left out before the shuffle."""
+    classes = store(
+        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    )
+    candidates, _ = sieve(documents.select("doc_id", F.col("text").cast("string")), classes, ["doc_id"])
+    return candidates.join(classes, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+
+
 def _copy_weights(examples: DataFrame) -> DataFrame:
-    """One over the number of examples that share a typical phrase of each, judged by its lowest phrase hashes."""
+    """One over the number of examples that share a typical phrase of each, judged by its lowest phrase hashes.
+
+    Only weights below 1 are listed.
+    """
 
     def sketches(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
@@ -114,21 +117,19 @@ def _copy_weights(examples: DataFrame) -> DataFrame:
         return pa.array(lowest, pa.list_(pa.int64()))
 
     sketched = examples.select("doc_id", map_texts(sketches, F.col("text"), "array<long>").alias("sketch"))
-    phrases = sketched.select("doc_id", F.explode("sketch").alias("phrase"))
-    shared = phrases.withColumn("sharers", F.count("*").over(Window.partitionBy("phrase")))
-    return shared.groupBy("doc_id").agg((1 / F.median("sharers")).alias("weight"))
+    phrases = store(sketched.select("doc_id", F.explode("sketch").alias("phrase")))
+    # Unlike a window, a join with the stored counts can be split where very many texts share one phrase.
+    counts = store(phrases.groupBy("phrase").agg(F.count("*").alias("sharers")).where(F.col("sharers") > 1))
+    shared = phrases.join(counts, "phrase", "left").fillna({"sharers": 1})
+    return shared.groupBy("doc_id").agg((1 / F.median("sharers")).alias("weight")).where(F.col("weight") < 1)
 
 
 def _learn_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     """Cues with their log lift. Each passes a likelihood-ratio test that allows for the number of stems tried."""
-    is_toxic = F.col("toxic") == 1
     stems = store(
-        examples.mapInArrow(_count_stems, "stem string, toxic long, uses double")
+        examples.mapInArrow(_count_stems, "stem string, in_toxic double, in_clean double")
         .groupBy("stem")
-        .agg(
-            F.round(F.sum(F.when(is_toxic, F.col("uses")).otherwise(0)), 6).alias("in_toxic"),
-            F.round(F.sum(F.when(~is_toxic, F.col("uses")).otherwise(0)), 6).alias("in_clean"),
-        )
+        .agg(*(F.round(F.sum(uses), 6).alias(uses) for uses in ("in_toxic", "in_clean")))
     )
     in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
     is_tried = in_toxic + in_clean > _MOST_USES_PER_TEXT
@@ -159,17 +160,30 @@ def _learn_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
 
 
 def _count_stems(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of restored texts: the weighted uses of each stem in either class."""
     for batch in text_slices(batches):
-        totals = Counter(), Counter()
-        for text, toxic, weight in zip(*(batch[name].to_pylist() for name in ("text", "toxic", "weight"))):
-            words = [word for word, count in Counter(text.split()).items() for _ in range(min(count, 2))]
-            uses = Counter(word[:length] for length in CUE_LENGTHS for word in words if len(word) > length)
-            uses.update(f"{word} " for word in words if len(word) + 1 in CUE_LENGTHS)
-            for stem, count in uses.items():
-                totals[toxic][stem] += weight * min(count, _MOST_USES_PER_TEXT)
-        for toxic, uses in enumerate(totals):
-            if uses:
-                yield pa.record_batch({"stem": list(uses), "toxic": [toxic] * len(uses), "uses": list(uses.values())})
+        toxic, weight = columns_of(batch, "toxic", "weight")
+        words = Words.of(batch["text"])
+        codes, distinct = words.coded()
+        *pairs, count = _count_pairs(members(words.counts)[0], codes)
+        text, word = (np.repeat(side, np.minimum(count, 2)) for side in pairs)
+        spaced, word_lengths = pc.binary_join_element_wise(distinct, "", " "), pc.utf8_length(distinct).to_numpy()
+        for length in CUE_LENGTHS:
+            has_stem = (word_lengths > length) | (word_lengths + 1 == length)
+            if not has_stem.any():
+                continue
+            stems = pc.utf8_slice_codeunits(spaced.filter(has_stem), 0, length).dictionary_encode()
+            stem_of, is_use = stems.indices.to_numpy()[np.cumsum(has_stem) - 1], has_stem[word]
+            user, stem, count = _count_pairs(text[is_use], stem_of[word[is_use]])
+            uses = weight[user] * np.minimum(count, _MOST_USES_PER_TEXT)
+            in_toxic, in_clean = (np.bincount(stem, uses * (toxic[user] == label)) for label in (1, 0))
+            yield pa.record_batch({"stem": stems.dictionary, "in_toxic": in_toxic, "in_clean": in_clean})
+
+
+def _count_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of 32-bit codes, and how often each occurs."""
+    pairs, counts = np.unique(firsts.astype(np.int64) << 32 | seconds, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _features(cues: Mapping[str, float], restored: pa.Array) -> np.ndarray:
@@ -202,21 +216,36 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Damped Newton steps on the log loss with a unit Gaussian prior around `_PRIOR_COEFFICIENTS`."""
-    prior = np.array(_PRIOR_COEFFICIENTS)
+def _fit_logistic(cases: DataFrame) -> np.ndarray:
+    """Damped Newton steps on the log loss with a unit Gaussian prior around `_PRIOR_COEFFICIENTS`.
 
-    def loss(candidate: np.ndarray) -> float:
-        against = (1 - 2 * labels) * (inputs @ candidate)
-        return weights @ np.logaddexp(0, against) + np.square(candidate - prior).sum() / 2
+    Each step is one aggregation of the stored `features`, `toxic` and `weight`. Only its sums leave the executors.
+    """
+    prior, size = np.array(_PRIOR_COEFFICIENTS), len(_PRIOR_COEFFICIENTS)
+    inputs, label, margin = [F.col("features")[place] for place in range(size)], F.col("toxic"), F.col("margin")
+    chance = 1 / (1 + F.exp(-margin))
+    error, variance = chance - label, chance * (1 - chance)
+    terms = [
+        F.greatest((1 - 2 * label) * margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))),
+        *(error * value for value in inputs),
+        *(variance * value * other for value in inputs for other in inputs),
+    ]
+    sums = F.array([F.coalesce(F.sum(F.col("weight") * term), F.lit(0.0)) for term in terms])
+
+    def loss_gradient_and_step(candidate: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        scored = cases.withColumn("margin", sum(value * factor for value, factor in zip(inputs, candidate.tolist())))
+        (loss,), gradient, curvature = np.split(np.array(scored.agg(sums).first()[0]), [1, 1 + size])
+        offset = candidate - prior
+        step = np.linalg.solve(curvature.reshape(size, size) + np.eye(size), gradient + offset)
+        return loss + offset @ offset / 2, gradient + offset, step
 
     coefficients = prior
-    while True:
-        chance = _logistic(inputs @ coefficients)
-        curvature = (inputs.T * weights * chance * (1 - chance)) @ inputs + np.eye(len(prior))
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (chance - labels)) + coefficients - prior)
-        while np.abs(step).max() > 1e-9 and loss(coefficients - step) >= loss(coefficients):
-            step /= 2
-        if np.abs(step).max() <= 1e-9:
-            return coefficients
-        coefficients = coefficients - step
+    loss, gradient, step = loss_gradient_and_step(prior)
+    while gradient @ step > 1e-12 * loss:
+        trial = loss_gradient_and_step(coefficients - step)
+        if trial[0] < loss:
+            coefficients, (loss, gradient, step) = coefficients - step, trial
+        else:
+            step = step / 2
+    # The last digits depend on the order in which the tasks' sums are added.
+    return (coefficients - step).round(10)

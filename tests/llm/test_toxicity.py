@@ -1,5 +1,6 @@
 """The texts, insults and disguises here are made up for the test."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ def model(spark):
     texts, toxic = labelled_corpus()
     labels = [*enumerate(toxic), (0, 0), (None, 1), (1, None), (2, 7), (len(texts), 0), (10**9, 1)]
     given = with_clashing_columns(documents(spark, [*texts, *ODD_TEXTS]), "toxic", "weight", "features")
-    return fit_toxicity(given, table(spark, labels, LABEL_SCHEMA), examples_per_class=300)
+    return fit_toxicity(given, table(spark, labels, LABEL_SCHEMA))
 
 
 def scores(spark, model, texts):
@@ -83,6 +84,16 @@ def test_without_both_classes_nothing_is_toxic(spark, texts):
     assert max(scores(spark, fitted, ["1d10t", ""])) < 0.05
 
 
+def test_characters_cues_and_coefficients_come_from_every_labelled_text(spark):
+    rows = spark.range(2 * 6400).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    fitted = fit_toxicity(rows.withColumn("text", F.when(F.col("toxic") == 1, "fool").otherwise("kind")), rows)
+    assert fitted.deobfuscator.counts["f"] == fitted.deobfuscator.counts["k"] == math.sqrt(6400)
+    assert fitted.cues == {"fool ": pytest.approx(math.log(6400 / 0.5))}
+    # At the optimum, the errors on all texts balance the prior's pull on the constant.
+    toxic, clean = scores(spark, fitted, ["fool", "kind"])
+    assert 6400 * (1 - toxic - clean) == pytest.approx(fitted.coefficients[0] + 3, abs=1e-6)
+
+
 def test_held_out_accuracy(spark):
     labels = read_table(spark, given_data("sf0.1"), "labels")
     held_out = toxicity_scores(spark, given_data("sf0.1")).where("held_out").join(labels, "doc_id").toPandas()
