@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.sizing import spread_by
 from lapsewatch.sources.csv_exports import is_unreadable, read_fields, typed
 from lapsewatch.sources.csv_inspection import CsvFile, Paths, inspect_files, list_files, literal_paths
 from lapsewatch.sources.literals import small_table
@@ -53,6 +54,23 @@ class ExportIntake:
         """Every row of the loaded files, with its `source_file`."""
         return self._rows.read(self._ledger.load_ids().__contains__)
 
+    def accounts(self) -> DataFrame:
+        """The ledger, with each file's stored `n_rows`, distinct `n_submissions` and `reply_bytes`."""
+        # The distinct count keeps an entry per file and submission, so a number stands in for the file's long path.
+        ledger = materialize(self.ledger().withColumn("file_no", F.monotonically_increasing_id()))
+        stored, key = self.read(), ["file_no", "submission_id"]
+        numbered = stored.join(F.broadcast(ledger.select("source_file", "file_no")), "source_file")
+        totals = (
+            spread_by(numbered.select(*key, F.octet_length("reply").alias("reply_bytes")), key, stored.count())
+            .groupBy("file_no")
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_distinct("submission_id").alias("n_submissions"),
+                F.sum("reply_bytes").alias("reply_bytes"),
+            )
+        )
+        return ledger.join(totals, "file_no", "left").drop("file_no").fillna(0)
+
     def _fields(self, files: Sequence[CsvFile]) -> DataFrame:
         if not files:
             return small_table(self.spark, [], ddl(dict.fromkeys(_STORED_COLUMNS, "string")))
