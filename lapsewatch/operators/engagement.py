@@ -12,6 +12,7 @@ from lapsewatch.functions.rules import HORIZON, TARGET, is_solved
 from lapsewatch.operators.activity import of_learners
 from lapsewatch.operators.calendar import last_observed_day, observed_calendar, with_quiet_gaps
 from lapsewatch.operators.features import recency_counts
+from lapsewatch.operators.sizing import spread_by
 from lapsewatch.operators.skew import join_skewed, split_hot
 from lapsewatch.sources.scratch import materialize
 
@@ -142,6 +143,8 @@ def study_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     time = F.col("submission_time")
     rows = of_learners(activity).select("user_id", "submission_id", "step_id", time, is_solved().alias("solved"))
     hot, others = split_hot(rows, ["user_id"])
+    # Counting holds each row twice, as a submission and as a step.
+    others = spread_by(others, ["user_id"], 2 * others.count())
     placed = _with_start_time(others.withColumns({"first_time": time, "last_time": time}), gap_seconds)
 
     hot = hot.withColumn("slot", F.floor(time / gap_seconds))
