@@ -16,18 +16,22 @@ from lapsewatch.functions.numbers import sum_if
 from lapsewatch.functions.rules import HORIZON, TARGET, avg_submits, churn_label_of_gap, days_offline, success_rate
 from lapsewatch.operators.activity import COUNTS, of_learners
 from lapsewatch.operators.calendar import each_day, full_calendar, observed_calendar, with_quiet_gaps
+from lapsewatch.operators.sizing import spread_by
 
 FEATURE_COLUMNS = ("solved_total", "days_offline", "success_rate_14d", "avg_submits_14d")
 
 
-def churn_features(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def churn_features(daily: DataFrame, by: Sequence[str] = (), bounded_tasks: bool = False) -> DataFrame:
     """The four features and the label of each learner on every observed day from their first.
 
     `target_14d` is 1 when the next 14 observed days, or as many as remain, hold no submission. It is therefore 0
     for everyone on the last day. With `by`, such as `course_id`, each group has its own calendar and histories.
+
+    Ask for `bounded_tasks` if the result will be grouped by learner. At the price of one more pass over `daily`,
+    tasks are then sized by the rows that they make, not by the far fewer active days that they read.
     """
-    calendar = observed_calendar(daily, by)
-    return _learner_days(daily, calendar, by, [HORIZON]).select(*by, "user_id", "day", *FEATURE_COLUMNS, TARGET)
+    rows = _learner_days(daily, observed_calendar(daily, by), by, [HORIZON], bounded_tasks=bounded_tasks)
+    return rows.select(*by, "user_id", "day", *FEATURE_COLUMNS, TARGET)
 
 
 def continued_features(daily: DataFrame, before: DataFrame, calendar: DataFrame, first_day_no: int) -> DataFrame:
@@ -95,9 +99,19 @@ def recency_counts(daily: DataFrame) -> DataFrame:
 
 
 def _learner_days(
-    daily: DataFrame, calendar: DataFrame, by: Sequence[str], horizons: Sequence[int], first_day_no: int = 0
+    daily: DataFrame,
+    calendar: DataFrame,
+    by: Sequence[str],
+    horizons: Sequence[int],
+    first_day_no: int = 0,
+    bounded_tasks: bool = False,
 ) -> DataFrame:
-    by_learner = of_learners(daily).repartition(*by, "user_id")
+    learner = [*by, "user_id"]
+    if bounded_tasks:
+        grid_size = daily.agg(F.count_distinct(F.struct(learner)) * F.count_distinct("day")).first()[0]
+        by_learner = spread_by(of_learners(daily), learner, grid_size)
+    else:
+        by_learner = of_learners(daily).repartition(*learner)
     stretches = _stretches(with_quiet_gaps(by_learner, calendar, by), by, horizons)
     if first_day_no:
         start = F.greatest("start", F.lit(first_day_no))

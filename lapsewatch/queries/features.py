@@ -72,7 +72,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed churn rate at every value of each feature."""
     daily = Programme(spark, data_dir).daily_counts()
-    return diagnostics.churn_rate_by_feature(features.churn_features(daily), daily)
+    return diagnostics.churn_rate_by_feature(features.churn_features(daily, bounded_tasks=True), daily)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
