@@ -9,6 +9,7 @@ from lapsewatch.functions.dates import SECONDS_PER_DAY, is_dated_from, utc_day
 from lapsewatch.functions.numbers import nan_to_null, sum_if
 from lapsewatch.functions.rules import CORRECT_STATUS, is_probability
 from lapsewatch.operators.ordering import running_totals
+from lapsewatch.sources.sieve import sieve
 
 USABLE = "usable"
 
@@ -42,15 +43,20 @@ def verdict_counts(judged: DataFrame) -> DataFrame:
 
 
 def newest_versions(submissions: DataFrame) -> DataFrame:
-    """Each submission once, as its latest export has it, nulls included, with the time of its first export."""
+    """Each submission once, as its latest export has it, nulls included, with the time of its first export.
+
+    The ids are counted first, so that the answer texts of submissions with a single row need not be shuffled.
+    """
+    repeated = submissions.groupBy("submission_id").count().where(F.col("count") > 1)
+    versions, single = sieve(submissions.withColumn("score", nan_to_null(F.col("score"))), repeated, ["submission_id"])
     return (
-        submissions.withColumn("score", nan_to_null(F.col("score")))
-        .groupBy("submission_id")
+        versions.groupBy("submission_id")
         .agg(
             F.max_by(F.struct(submissions.drop("submission_id").columns), "exported_at").alias("newest"),
             F.min("exported_at").alias("first_exported_at"),
         )
         .select("submission_id", "newest.*", "first_exported_at")
+        .unionByName(single.withColumn("first_exported_at", F.col("exported_at")))
     )
 
 

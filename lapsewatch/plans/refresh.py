@@ -17,6 +17,7 @@ from lapsewatch.operators.exports import newest_versions
 from lapsewatch.operators.features import churn_features, continued_features
 from lapsewatch.sources.schemas import FEATURE_TABLE, TABLES
 from lapsewatch.sources.scratch import materialize, scratch_scope
+from lapsewatch.sources.sieve import sieve
 from lapsewatch.sources.tables import KeyedTable
 
 
@@ -32,17 +33,18 @@ class CurrentSubmissions:
         """Merge exported rows. Loads may overlap and come in any order: an older version never wins.
 
         The stored table is looked up by its ids and times alone. Its answer texts, most of its size, are read only
-        for the rare submission of which an even earlier export turns up.
+        for the rare submission of which an even earlier export turns up. New submissions go straight into the table.
         """
         if self.table.has(load_id):
             return
-        arriving = newest_versions(exported)
         if not self.table.load_ids():
-            self.table.upsert(load_id, arriving)
+            self.table.upsert(load_id, newest_versions(exported))
             return
         known = self.table.read(exported.select("submission_id")).select(
             "submission_id", F.col("exported_at").alias("known_last"), F.col("first_exported_at").alias("known_first")
         )
+        known = materialize(known)
+        arriving, new = map(newest_versions, sieve(exported, known, ["submission_id"]))
         is_newer = F.coalesce(F.col("exported_at") > F.col("known_last"), F.lit(True))
         changes = materialize(
             arriving.join(known, "submission_id", "left")
@@ -50,12 +52,13 @@ class CurrentSubmissions:
             .withColumn("first_exported_at", F.least("first_exported_at", "known_first"))
         )
         earlier = materialize(changes.where(~is_newer).select("submission_id", "first_exported_at"))
-        outdated = self.table.read(earlier.select("submission_id"))
+        outdated = self.table.read(earlier.select("submission_id"), wide=True)
         backdated = outdated.drop("first_exported_at").join(earlier, "submission_id")
-        self.table.upsert(load_id, changes.where(is_newer).select(self.table.columns).unionByName(backdated))
+        newer = changes.where(is_newer).select(self.table.columns)
+        self.table.upsert(load_id, newer.unionByName(backdated).unionByName(new.select(self.table.columns)))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read(wide=True)
 
 
 class StoredDailyStats:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.sources.files import Location, OwnFolder
 from lapsewatch.sources.literals import small_table
+from lapsewatch.sources.sieve import sieve
 
 
 class _Load(NamedTuple):
@@ -146,14 +147,19 @@ class KeyedTable(_LoadedTable):
         """The days of a table stored `by_day`, known from folder names alone; or those of some of its recent loads."""
         return {day for load in self._live_loads() if is_wanted(load.load_id) for day in self._days_of(load)}
 
-    def read(self, matching: DataFrame | None = None, days: Container[date] | None = None) -> DataFrame:
+    def read(
+        self, matching: DataFrame | None = None, days: Container[date] | None = None, wide: bool = False
+    ) -> DataFrame:
         """The current rows; with `matching`, which holds some of the key columns, only those that occur in it.
 
-        A table stored `by_day` can be read for some `days` alone.
+        A table stored `by_day` can be read for some `days` alone. Pass `wide` for rows that are far larger than their
+        keys: the keys are then compared first, so that only rows which may match or be replaced are shuffled.
         """
 
         def scan(loads: Sequence[_Load]) -> DataFrame:
             rows = self._scan(loads, days)
+            if wide and matching is not None:
+                rows, _ = sieve(rows, matching, matching.columns)
             return rows if matching is None else match_rows(rows, matching.distinct(), matching.columns, "left_semi")
 
         live = self._live_loads()
@@ -165,6 +171,10 @@ class KeyedTable(_LoadedTable):
             values = [name for name in self.columns if name not in self.key]
             later = later.groupBy(self.key).agg(*(F.max_by(name, "load_no").alias(name) for name in values))
         later = later.select(self.columns)
+        if wide and matching is None:
+            replaced = match_rows(base.select(self.key), later, self.key, "left_semi")
+            suspects, untouched = sieve(base, replaced, self.key)
+            return match_rows(suspects, later, self.key, "left_anti").unionByName(untouched).unionByName(later)
         return match_rows(base, later, self.key, "left_anti").unionByName(later)
 
     def superseded_folders(self) -> list[str]:
