@@ -55,6 +55,15 @@ def test_exactly_the_toxic_documents_go(outputs):
     assert ids(outputs["input"]) - ids(outputs["toxicity"]) == Counter(range(300, 340))
 
 
+def test_a_rare_insult_is_learned_among_many_labelled_documents(spark, tmp_path):
+    labels = spark.range(16_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    rare = [row.doc_id for row in labels.where("toxic = 1").orderBy(F.xxhash64("doc_id").desc()).take(30)]
+    text = F.when(F.col("doc_id").isin(rare), "nitwit").when(F.col("toxic") == 1, "stupid").otherwise("gentle")
+    kept = corpus_pipeline.drop_toxic(spark, labels.select("doc_id", text.alias("text")), str(tmp_path))
+    assert ids(kept) == Counter(range(0, 16_000, 2))
+
+
 def test_the_footer_goes_and_so_does_a_document_of_nothing_else(outputs):
     assert ids(outputs["toxicity"]) - ids(outputs["line_dedup"]) == Counter([502])
     row = outputs["line_dedup"].where("doc_id = 5").first()
