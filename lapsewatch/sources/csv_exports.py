@@ -14,7 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lapsewatch.functions.numbers import nan_to_null, round2
 from lapsewatch.sources.csv_inspection import CsvFile, Layout, Paths, inspect_files, literal_paths
+from lapsewatch.sources.csv_parts import part_bytes, write_parts
 from lapsewatch.sources.schemas import GRADEBOOK_COLUMNS, STEP_COLUMNS, SUBMISSION_COLUMNS
+from lapsewatch.sources.scratch import scratch_folder
 
 # How spreadsheets and dataframe libraries spell a missing number, in lower case.
 MISSING_NUMBERS = ("", "nan", "na", "n/a", "#n/a", "<na>", "null", "none")
@@ -45,8 +47,8 @@ def read_export(spark: SparkSession, paths: Paths, columns: Mapping[str, str], m
     Empty text and NaN become null. A file that lacks a column or leaves a quote open raises `ExportError` at once; a
     field that is no number fails the job that reads it.
 
-    Because of quoted line breaks, each file is parsed by one task, whatever its size. Pass `multiline=False` for
-    exports without such breaks, and every file is split freely.
+    Because of quoted line breaks, a large file is first copied to scratch space in parts that tasks can share. Pass
+    `multiline=False` for exports without such breaks, and every file is split where it lies.
     """
     files = inspect_files(spark, paths, list(columns), multiline)
     if not files:
@@ -62,9 +64,16 @@ def read_fields(
 ) -> DataFrame:
     """The named columns of sound files as text, and each row's `source_file`."""
     alike = defaultdict(list)
-    for file in files:
-        alike[file.layout].append(file.path)
-    scans = (_scan(spark, literal_paths(paths), layout, names, multiline) for layout, paths in alike.items())
+    for file, size in zip(files, part_bytes(spark, files)):
+        alike[file.layout, size if multiline else None].append(file)
+    scans = []
+    for (layout, size), group in alike.items():
+        whole = {file.path for file in group}
+        if size and (cut := write_parts(spark, group, folder := f"{scratch_folder(spark)}/parts")):
+            scans.append(_scan_parts(spark, folder, cut, layout, names))
+            whole -= set(cut)
+        if whole:
+            scans.append(_scan(spark, literal_paths(sorted(whole)), layout, names, multiline))
     return reduce(DataFrame.unionByName, scans)
 
 
@@ -88,13 +97,19 @@ def _scan(spark: SparkSession, paths: list[str], layout: Layout, names: Sequence
         taken.add(name.lower())
     # Left to guess the line ending, the reader would also rewrite it inside quoted values.
     line_breaks = {"multiLine": True, "lineSep": layout.line_end} if multiline else {}
-    fields = spark.read.options(escape='"', **line_breaks).csv(paths, schema, header=True)
+    fields = spark.read.options(escape='"', recursiveFileLookup=True, **line_breaks).csv(paths, schema, header=True)
     uri = fields.metadataColumn("_metadata")["file_path"]
     fields = fields.select("*", F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
     by_place = fields.toDF(*map(str, range(len(layout.names))), "source_file")
     return by_place.select(*(F.col(str(layout.names.index(name))).alias(name) for name in names), "source_file")
 
 
+def _scan_parts(spark: SparkSession, folder: str, paths: list[str], layout: Layout, names: Sequence[str]) -> DataFrame:
+    fields = _scan(spark, literal_paths([folder]), layout, names, multiline=True)
+    file_no = F.regexp_extract("source_file", r"/file_no=(\d+)/[^/]+$", 1).cast("int")
+    return fields.withColumn("source_file", F.lit(paths)[file_no])
+
+
 def _typed(text: Column, name: str, kind: str) -> Column:
     if kind == "string":
         return F.nullif(text, F.lit(""))

@@ -7,6 +7,7 @@ a word. This check finds such files, and fetches every file's header in the same
 import codecs
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
 from typing import NamedTuple
@@ -14,7 +15,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.files import Location
@@ -35,12 +36,27 @@ class Layout(NamedTuple):
     line_end: str
 
 
+class Blocks(NamedTuple):
+    """The byte offsets at which a file is split; `starts.stop` is its size.
+
+    `continued` leads from each block that begins inside a quoted value to the block where that record begins.
+    """
+
+    uri: str
+    starts: range
+    continued: dict[int, int]
+
+
 class CsvFile(NamedTuple):
-    """A file with its layout, and the reason why it cannot be read, if there is one."""
+    """A file with its layout, and the reason why it cannot be read, if there is one.
+
+    `starts` are the byte offsets at which the check split it, up to its size.
+    """
 
     path: str
     layout: Layout | None
     fault: str | None
+    starts: range = range(0)
 
 
 def list_files(spark: SparkSession, paths: Paths) -> list[str]:
@@ -58,11 +74,13 @@ def inspect_files(spark: SparkSession, paths: Paths, required: Sequence[str], mu
     Without `multiline`, a quote must be closed on its own line.
     """
     lines = spark.read.text(_for_reader(paths), lineSep="\n")
-    first_lines, states = {}, {}
-    for uri, _, first_line, end_states in sorted(_summarise_splits(lines, multiline).collect()):
-        path = _path_of(uri)
-        first_lines.setdefault(path, first_line or "")
-        states[path] = end_states[states.get(path, _OUTSIDE)]
+    first_lines, states, starts = {}, {}, defaultdict(lambda: range(0))
+    for split in sorted(_summarise_splits(lines, multiline).collect()):
+        path = _path_of(split.uri)
+        first_lines.setdefault(path, split.first_line or "")
+        states[path] = split.end_states[states.get(path, _OUTSIDE)]
+        if split.first_line.strip("\r"):
+            starts[path] = range(0, split.file_bytes, split.n_bytes)
 
     def judged(path: str) -> CsvFile:
         if states.get(path, _OUTSIDE) != _OUTSIDE:
@@ -70,46 +88,111 @@ def inspect_files(spark: SparkSession, paths: Paths, required: Sequence[str], mu
         if path not in states or not (layout := _layout(first_lines[path]) or _layout(_start_of(spark, path))):
             return CsvFile(path, None, "has no header")
         missing = ", ".join(name for name in required if name not in layout.names)
-        return CsvFile(path, layout, f"lacks required columns: {missing}" if missing else None)
+        return CsvFile(path, layout, f"lacks required columns: {missing}" if missing else None, starts[path])
 
     return [judged(path) for path in sorted(map(_path_of, lines.inputFiles()))]
 
 
+def find_blocks(lines: DataFrame, files: Sequence[CsvFile]) -> dict[str, Blocks]:
+    """By path, the blocks of those `files` whose `lines` close every quote. The lines are split as in their check."""
+    splits = defaultdict(list)
+    for split in sorted(_summarise_splits(lines, multiline=True).collect()):
+        splits[_path_of(split.uri)].append(split)
+    return {file.path: blocks for file in files if (blocks := _blocks(file.starts, splits[file.path]))}
+
+
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """The lines of a text scan as bytes, each with its file and block."""
+    return lines.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_block_length").alias("n_bytes"),
+        F.col("_metadata.file_size").alias("file_bytes"),
+        F.col("value").cast("binary").alias("line"),
+    )
+
+
+def block_joiner(line_end: bytes = b"\n") -> Callable[[pa.RecordBatch], Iterator[tuple]]:
+    """A function from a batch of `placed_lines` to one such row per block, with its lines joined."""
+
+    def join_blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
+        place = batch.schema.names[:-1]
+        blocks = pa.table(batch).group_by(place, use_threads=False).aggregate([("line", "list")])
+        columns = *blocks.select(place).columns, pc.binary_join(blocks["line_list"], line_end)
+        return zip(*(column.to_pylist() for column in columns))
+
+    return join_blocks
+
+
+def record_end_finder() -> Callable[[bytes], int | None]:
+    """A function from whole lines that begin inside a quoted value to where its record ends; None if it goes on."""
+    _, passed = _quote_patterns(multiline=True)
+    rest = re.compile(rf'(?:{passed}[^"\n]*+)++(?![^\n])'.encode())
+
+    def record_end(text: bytes) -> int | None:
+        match = rest.match(b'"' + text)
+        return match.end() - 1 if match else None
+
+    return record_end
+
+
+def _blocks(starts: range, splits: Sequence[Row]) -> Blocks | None:
+    """The blocks of one file, from the summaries of its splits. A split without quotes may have none."""
+    summaries = {split.start: split for split in splits}
+    state, record_start, continued = _OUTSIDE, 0, {}
+    for start in starts:
+        if state == _INSIDE:
+            continued[start] = record_start
+        if split := summaries.get(start):
+            if state == _OUTSIDE or split.ends_record:
+                record_start = start
+            state = split.end_states[state]
+    return Blocks(splits[0].uri, starts, continued) if state == _OUTSIDE else None
+
+
 def _summarise_splits(lines: DataFrame, multiline: bool) -> DataFrame:
     """Per file and split: the file's first line, if it is there, and the end state for each state at its start.
 
-    A task holds one batch of lines at a time, and nothing is shuffled.
+    `ends_record` tells whether a record ends in the split, should it begin inside a quoted value. A task holds one
+    batch of lines at a time, and nothing is shuffled.
     """
     state_after, longest_header = _quote_follower(multiline), csv.field_size_limit()
+    join_blocks, record_end = block_joiner(), record_end_finder()
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splits = {}
         for batch in batches:
-            parts = pa.table(batch).group_by(["uri", "start"], use_threads=False).aggregate([("line", "list")])
-            columns = parts["uri"], parts["start"], pc.binary_join(parts["line_list"], b"\n")
-            for uri, start, text in zip(*(column.to_pylist() for column in columns)):
+            for uri, start, n_bytes, file_bytes, text in join_blocks(batch):
                 if (uri, start) not in splits:
                     header = "" if start else text.partition(b"\n")[0].decode(errors="replace")[:longest_header]
-                    splits[uri, start] = {"uri": uri, "start": start, "first_line": header, "end_states": _STATES}
+                    place = {"uri": uri, "start": start, "n_bytes": n_bytes, "file_bytes": file_bytes}
+                    splits[uri, start] = place | {"first_line": header, "end_states": _STATES, "ends_record": False}
                 split = splits[uri, start]
                 split["end_states"] = [state_after(state, text) for state in split["end_states"]]
+                split["ends_record"] = split["ends_record"] or record_end(text) is not None
         if splits:
             yield pa.RecordBatch.from_pylist(list(splits.values()))
 
     line, start = F.col("value"), F.col("_metadata.file_block_start")
-    return (
-        lines.where(line.contains('"') | ((start == 0) & ~line.isin("", "\r")))
-        .select(F.col("_metadata.file_path").alias("uri"), start.alias("start"), line.cast("binary").alias("line"))
-        .mapInArrow(summarise, "uri string, start bigint, first_line string, end_states array<bigint>")
+    return placed_lines(lines.where(line.contains('"') | ((start == 0) & ~line.isin("", "\r")))).mapInArrow(
+        summarise,
+        "uri string, start bigint, n_bytes bigint, file_bytes bigint, "
+        "first_line string, end_states array<bigint>, ends_record boolean",
     )
 
 
-def _quote_follower(multiline: bool) -> Callable[[int, bytes], int]:
-    """A function from the state before some whole lines to the state after them."""
+def _quote_patterns(multiline: bool) -> tuple[str, str]:
+    """Patterns for a quoted value that is still open, and for a closed one or a quote that is only text."""
     plain = '[^"]*+' if multiline else r'[^"\n]*+'
     opened = f'"{plain}(?:""{plain})*+'
     stray, closed = r'(?<=[^,\r\n])"', rf'{opened}" *+(?![^,\r\n])'
-    sound = re.compile(f'[^"]*+(?:(?:{stray}|{closed})[^"]*+)*+({opened})?'.encode())
+    return opened, f"(?:{stray}|{closed})"
+
+
+def _quote_follower(multiline: bool) -> Callable[[int, bytes], int]:
+    """A function from the state before some whole lines to the state after them."""
+    opened, passed = _quote_patterns(multiline)
+    sound = re.compile(f'[^"]*+(?:{passed}[^"]*+)*+({opened})?'.encode())
 
     def state_after(state: int, text: bytes) -> int:
         match = state != _BROKEN and sound.fullmatch(b'"' + text if state == _INSIDE else text)
