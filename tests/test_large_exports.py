@@ -47,3 +47,7 @@ def test_feature_table(spark, exports, tmp_path_factory, assert_shares_the_log):
         return feature_table.build_feature_table(spark, *exports[:2], START, [ADMIN], output)
 
     assert_shares_the_log(build)
+
+
+def test_clean_activity(spark, exports, assert_shares_the_log):
+    assert_shares_the_log(lambda: feature_table.activity_from_exports(spark, *exports[:2], START, [ADMIN]))
