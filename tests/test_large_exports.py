@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.plans import feature_table
+from lapsewatch.plans.scoring import risk_report
 from lapsewatch.sources.csv_exports import read_submissions
 from tests.awkward import ADMIN, START
-from tests.support import assert_same_rows
+from tests.support import CHECKPOINT, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +52,7 @@ def test_feature_table(spark, exports, tmp_path_factory, assert_shares_the_log):
 
 def test_clean_activity(spark, exports, assert_shares_the_log):
     assert_shares_the_log(lambda: feature_table.activity_from_exports(spark, *exports[:2], START, [ADMIN]))
+
+
+def test_risk_report(spark, exports, assert_shares_the_log):
+    assert_shares_the_log(lambda: risk_report(spark, *exports, START, [ADMIN], CHECKPOINT, 80))
