@@ -1,12 +1,17 @@
 """The jobs share a log that comes as one file, with quoted line breaks, among many tasks. The log is made up."""
 
+from dataclasses import asdict
+
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+import yaml
 from pyspark.sql import functions as F
 
+from lapsewatch.config import JobConfig
 from lapsewatch.plans import feature_table
 from lapsewatch.plans.scoring import risk_report
+from lapsewatch.plans.training import train_and_evaluate
 from lapsewatch.sources.csv_exports import read_submissions
 from tests.awkward import ADMIN, START
 from tests.support import CHECKPOINT, assert_same_rows
@@ -56,3 +61,9 @@ def test_clean_activity(spark, exports, assert_shares_the_log):
 
 def test_risk_report(spark, exports, assert_shares_the_log):
     assert_shares_the_log(lambda: risk_report(spark, *exports, START, [ADMIN], CHECKPOINT, 80))
+
+
+def test_train_and_evaluate(spark, exports, tmp_path, assert_shares_the_log):
+    path = tmp_path / "job.yaml"
+    path.write_text(yaml.safe_dump(asdict(JobConfig(*exports[:2], START, [ADMIN], CHECKPOINT))))
+    assert_shares_the_log(lambda: train_and_evaluate(spark, str(path)))
