@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.config import JobConfig
 from lapsewatch.plans import feature_table
-from lapsewatch.plans.scoring import risk_report
+from lapsewatch.plans.scoring import risk_report, score_at_checkpoint
 from lapsewatch.plans.training import train_and_evaluate
 from lapsewatch.sources.csv_exports import read_submissions
 from tests.awkward import ADMIN, START
@@ -67,3 +67,7 @@ def test_train_and_evaluate(spark, exports, tmp_path, assert_shares_the_log):
     path = tmp_path / "job.yaml"
     path.write_text(yaml.safe_dump(asdict(JobConfig(*exports[:2], START, [ADMIN], CHECKPOINT))))
     assert_shares_the_log(lambda: train_and_evaluate(spark, str(path)))
+
+
+def test_score_at_checkpoint(spark, exports, assert_shares_the_log):
+    assert_shares_the_log(lambda: score_at_checkpoint(spark, JobConfig(*exports[:2], START, [ADMIN], CHECKPOINT)))
